@@ -7,7 +7,7 @@ import pytest
 
 from shoptrail.session import build_session
 from tests.hostile_shop import write_hostile_shop
-from tests.support import write_shop
+from tests.support import action, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +46,41 @@ def hostile_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def tiny_shop(tmp_path_factory):
+    """Twelve actions: users 1 and 2 are at the age bounds, 3 is too old and 9 is unknown."""
+    columns = (
+        "user_id",
+        "session_id",
+        "page_id",
+        "click_category_id",
+        "click_product_id",
+        "order_category_ids",
+        "pay_category_ids",
+        "city_id",
+    )
+    rows = [
+        ("1", "s1", 1, 1, 1, None, None, 1),
+        ("1", "s1", 2, 1, 3, None, None, 1),
+        ("1", "s1", 9, -1, -1, None, None, 1),
+        ("1", "s1", 3, -1, -1, "1,2,2", None, 1),
+        ("2", "s2", 1, 2, 1, None, None, 2),
+        ("2", "s2", 2, 2, 2, "3", None, 2),
+        ("2", "s2", 3, -1, -1, None, "2,3,", 2),
+        ("2", "s2", 1, -1, -1, None, None, 2),
+        ("3", "s3", 1, 3, 1, None, None, 1),
+        ("3", "s3", 2, 3, 1, None, None, 1),
+        ("9", "s4", 1, 3, 4, None, None, 3),
+        ("9", "s4", 2, 3, 5, None, None, 3),
+    ]
+    return write_shop(
+        tmp_path_factory.mktemp("tiny"),
+        user_visit_action=[
+            action(second, **dict(zip(columns, row))) for second, row in enumerate(rows)
+        ],
+        user_info=[{"user_id": user, "age": age} for user, age in [(1, 20), (2, 50), (3, 51)]],
+        product_info=list(enumerate(["pen", "ink", "pen", "cup", "mug"], start=1)),
+        city_info=[(1, "港城", "北区"), (2, "山城", "北区"), (3, "湖城", "北区")],
+    )
