@@ -2,20 +2,20 @@
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period
-from shoptrail.operators.trails import hourly_trails, page_stops
+from shoptrail.operators.skew import by_key_size
+from shoptrail.operators.trails import hourly_trails, page_stops, whole_trails
 from shoptrail.session import shuffle_width
 from shoptrail.sources.scratch import materialize
 
 # PrefixSpan keeps growing a prefix on the cluster until what follows it has this few items.
 _ITEMS_PER_TASK = 2_000_000
-# Trails up to this length are cheaper to search than to thin.
-_SHORT_TRAIL = 32
 _HOURS_PER_WEEK = 168
 
 
@@ -40,13 +40,18 @@ def frequent_page_sequences(
 ) -> DataFrame:
     """The sequences of two or more pages that enough sessions follow, detours allowed.
 
-    Takes conformed actions. A trail is assembled hour by hour and week by week, and thinned at each
-    stage, so even an endless session becomes a short array with the same short subsequences.
+    Takes conformed actions. A busy session's trail is assembled hour by hour and week by week, and
+    thinned at each stage, so even an endless one becomes a short array with the same subsequences.
     """
-    hours = hourly_trails(page_stops(actions), max_length)
-    hours = hours.withColumn("week", period(F.col("hour"), _HOURS_PER_WEEK))
-    weeks = _chained(hours, ["session_id", "week"], "hour", max_length)
-    trails = _chained(weeks, ["session_id"], "week", max_length)
+
+    def piece_by_piece(stops: DataFrame) -> DataFrame:
+        hours = hourly_trails(stops, max_length)
+        hours = hours.withColumn("week", period(F.col("hour"), _HOURS_PER_WEEK))
+        weeks = _chained(hours, ["session_id", "week"], "hour", max_length)
+        return _chained(weeks, ["session_id"], "week", max_length)
+
+    at_once = partial(whole_trails, most_copies=max_length)
+    trails = by_key_size(page_stops(actions), ["session_id"], at_once, piece_by_piece)
     patterns = _frequent_subsequences(
         trails.select(thinned(F.col("pages"), max_length).alias("items")),
         min_sessions,
@@ -56,32 +61,42 @@ def frequent_page_sequences(
     return patterns.toDF("pages", "session_count", "support").where(F.array_size("pages") > 1)
 
 
-def thinned(pages: Column, max_length: int) -> Column:
+def thinned(pages: Column, max_length: int, block: int = 256) -> Column:
     """Drop the pages that add no subsequence of `max_length` or fewer pages to an array.
 
-    A position's depth is the length of the shortest sequence that is first completed there. Matching
-    a sequence as early as possible uses only positions no deeper than its length, so deeper ones
-    can go (Fleischer and Kufleitner, "Testing Simon's Congruence", 2018). `depths` holds the depth
-    that each page seen so far would have if it came next.
+    A position's depth is the length of the shortest sequence that is first completed there.
+    Matching a sequence as early as possible uses only positions no deeper than its length, so
+    deeper ones can go (Fleischer and Kufleitner, "Testing Simon's Congruence", 2018).
+    `levels[d - 1]` holds the pages that would be deeper than `d` if they came next.
+
+    Appending copies an array, so the result grows a `block` at a time. An array of one block is
+    cheaper to search than to thin, and is left as it is.
     """
+    nothing = F.struct(F.array(), F.array()).cast(
+        "struct<kept: array<bigint>, levels: array<array<bigint>>>"
+    )
 
     def keep_if_needed(state: Column, page: Column) -> Column:
-        depth = F.coalesce(F.try_element_at(state.depths, page), F.lit(1))
-        others = F.transform_values(
-            F.map_filter(state.depths, lambda other, _: other != page),
-            lambda _, theirs: F.least(theirs, depth + 1),
-        )
+        passed = F.array_size(F.filter(state.levels, lambda level: F.array_contains(level, page)))
+        joined = F.array_append(F.coalesce(F.get(state.levels, passed), F.array()), page)
         extended = F.struct(
-            F.array_append(state.kept, page).alias("kept"),
-            F.map_concat(others, F.create_map(page, depth + 1)).alias("depths"),
+            F.concat(state.kept, F.array(page)).alias("kept"),
+            F.concat(F.slice(state.levels, 1, passed), F.array(joined)).alias("levels"),
+        )
+        too_deep = F.array_contains(F.get(state.levels, max_length - 1), page)
+        return F.when(too_deep, state).otherwise(extended)
+
+    def add_block(state: Column, start: Column) -> Column:
+        return F.aggregate(
+            F.slice(pages, start, block),
+            nothing.withField("levels", state.levels),
+            keep_if_needed,
+            lambda after: after.withField("kept", F.concat(state.kept, after.kept)),
         )
-        return F.when(depth <= max_length, extended).otherwise(state)
 
-    nothing = F.struct(F.array(), F.create_map()).cast(
-        "struct<kept: array<bigint>, depths: map<bigint, int>>"
-    )
-    kept = F.aggregate(pages, nothing, keep_if_needed, lambda state: state.kept)
-    return F.when(F.array_size(pages) > _SHORT_TRAIL, kept).otherwise(pages)
+    size = F.array_size(pages)
+    starts = F.sequence(F.lit(1), size, F.lit(block))
+    return F.when(size > block, F.aggregate(starts, nothing, add_block)["kept"]).otherwise(pages)
 
 
 def _chained(pieces: DataFrame, groups: list[str], order: str, max_length: int) -> DataFrame:

@@ -8,18 +8,18 @@ from shoptrail.functions.text import as_integer
 from shoptrail.functions.times import DAY_MILLIS
 from shoptrail.operators.joins import with_membership
 from shoptrail.operators.sequences import asof_join
+from shoptrail.sources.scratch import materialize
 
 
 def shopper_clicks(clicks: DataFrame) -> DataFrame:
-    """The clicks whose user is an integer, keyed like actions.
+    """The clicks keyed like actions: `user_id` is read as an integer, which may give null.
 
     `second` is the first whole second that is not before the click, since actions are timed in
     whole seconds.
     """
-    keyed = clicks.withColumns(
+    return clicks.withColumns(
         {"user_id": as_integer(F.col("user_id")), "second": F.ceil(F.col("ts") / 1_000)}
     )
-    return keyed.where(F.col("user_id").isNotNull())
 
 
 def order_moments(actions: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def credit_orders_to_ads(
     clicks: DataFrame, actions: DataFrame, within_millis: int = DAY_MILLIS
 ) -> DataFrame:
     """Orders and buyers per ad that was clicked last before the order; null for no recent click."""
-    orders = order_moments(actions).groupBy("user_id", "second").agg(F.count("*").alias("orders"))
+    orders = materialize(order_moments(actions).groupBy("user_id", "second").count(), "orders")
     # The join prefers small values, so the latest click and then the greatest id come first.
     offers = shopper_clicks(clicks).select(
         "user_id",
@@ -46,7 +46,7 @@ def credit_orders_to_ads(
     return (
         asof_join(orders, offers, ["user_id"], "second")
         .groupBy(F.when(recent, F.col("match.ad_id")).alias("ad_id"))
-        .agg(F.sum("orders").alias("order_count"), F.count_distinct("user_id").alias("buyer_count"))
+        .agg(F.sum("count").alias("order_count"), F.count_distinct("user_id").alias("buyer_count"))
     )
 
 

@@ -10,6 +10,7 @@ from shoptrail.functions.times import DAY_MILLIS, HOUR_MILLIS, period
 from shoptrail.operators.joins import join_lookup, with_membership
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.sequences import with_running
+from shoptrail.sources.scratch import materialize
 
 # A user is banned for good by this many clicks on one ad in one day.
 BAN_THRESHOLD = 100
@@ -120,12 +121,12 @@ def rolling_day_offenders(clicks: DataFrame, threshold: int = BAN_THRESHOLD) ->
     entering = F.struct(ts.alias("moment"), F.lit(1).alias("change"))
     leaving = F.struct((ts + DAY_MILLIS).alias("moment"), F.lit(-1).alias("change"))
     changes = (
-        join_lookup(clicks, suspects, pair)
+        join_lookup(clicks, materialize(suspects, "suspects"), pair)
         .select(*pair, "peak_day_clicks", F.inline(F.array(entering, leaving)))
         .groupBy(*pair, "peak_day_clicks", "moment")
         .agg(F.sum("change").alias("change"))
     )
-    hour = period(F.col("moment"), HOUR_MILLIS)
+    changes, hour = materialize(changes, "rolling_changes"), period(F.col("moment"), HOUR_MILLIS)
     return (
         with_running(changes, pair, ["moment"], hour, F.sum, "change", "rolling")
         .where(F.col("rolling") >= threshold)

@@ -59,7 +59,7 @@ def within_ages(users: DataFrame, bounds: CohortBounds) -> DataFrame:
 def of_known_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Each action once per row of its user, with `user_id` parsed and no user columns added."""
     keyed = parse_columns(actions, ["user_id"])
-    return keyed.join(users.select("user_id"), "user_id").select(*actions.columns)
+    return join_lookup(keyed, users.select("user_id").dropna(), ["user_id"])
 
 
 def select_cohort(actions: DataFrame, users: DataFrame, bounds: CohortBounds) -> DataFrame:
@@ -69,7 +69,8 @@ def select_cohort(actions: DataFrame, users: DataFrame, bounds: CohortBounds) ->
 
 def user_weights(users: DataFrame, *traits: str | Column) -> DataFrame:
     """One row per user and set of `traits`; `weight` counts the user rows behind it."""
-    return users.groupBy("user_id", *traits).agg(F.count("*").alias("weight"))
+    known = users.dropna(subset="user_id")
+    return known.groupBy("user_id", *traits).agg(F.count("*").alias("weight"))
 
 
 def weighted_cohort(actions: DataFrame, users: DataFrame, bounds: CohortBounds) -> DataFrame:

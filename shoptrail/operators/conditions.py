@@ -1,8 +1,8 @@
 """Reports for all saved conditions at once.
 
-The log is not scanned once per condition. Each condition is resolved to the days of the log that
-it covers, and the actions meet their conditions in one join on the date. All functions take
-conformed actions.
+A condition looks only at an action's date and its user's age. So the log is read once and boiled
+down to figures per date and age, and only those are repeated for the conditions that admit them.
+All functions take conformed actions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,11 @@ from shoptrail.operators.categories import (
 from shoptrail.operators.cohorts import user_weights
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import top_k_per_group
-from shoptrail.operators.trails import move_rates, page_stops
+from shoptrail.operators.sequences import with_neighbours
+from shoptrail.operators.trails import departure_rates, page_stops, ways_out
+from shoptrail.sources.scratch import materialize
 
+# Dates have four-digit years.
 _LAST_CENTURY = 99
 
 
@@ -35,15 +38,15 @@ def _century(date: str, default: int) -> Column:
     return F.coalesce(F.floor(F.year(date) / 100), F.lit(default))
 
 
-def _covered_days(conditions: DataFrame, actions: DataFrame) -> DataFrame:
-    """One row per condition and date of the log within its bounds, with its age bounds."""
+def _covered_days(conditions: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per condition and date of `rows` within its bounds, with its age bounds."""
     bounds = conditions.select(
         "condition_id",
         *(as_date(F.col(name)).alias(name) for name in ("start_date", "end_date")),
         *(F.nullif(name, F.lit(0)).alias(name) for name in ("start_age", "end_age")),
     )
     centuries = F.sequence(_century("start_date", 0), _century("end_date", _LAST_CENTURY))
-    days = actions.select("date").distinct().withColumn("century", _century("date", 0))
+    days = rows.select("date").distinct().withColumn("century", _century("date", 0))
     return (
         bounds.withColumn("century", F.explode(centuries))
         .join(days, "century")
@@ -56,17 +59,18 @@ def _with_ages(rows: DataFrame, users: DataFrame) -> DataFrame:
     return join_lookup(rows, user_weights(users, "age"), ["user_id"])
 
 
-def _per_condition(rows: DataFrame, conditions: DataFrame, actions: DataFrame) -> DataFrame:
+def _per_condition(figures: DataFrame, conditions: DataFrame) -> DataFrame:
     """Repeat each row, which has a `date` and an `age`, for every condition that admits it."""
-    candidates = join_lookup(rows, _covered_days(conditions, actions), ["date"])
-    return candidates.where(_within("age", "start_age", "end_age"))
+    figures = materialize(figures, "shared_figures")
+    days = materialize(_covered_days(conditions, figures), "covered_days")
+    return join_lookup(figures, days, ["date"]).where(_within("age", "start_age", "end_age"))
 
 
 def cohort_sizes(actions: DataFrame, users: DataFrame, conditions: DataFrame) -> DataFrame:
     """The actions, sessions and users in each condition's cohort; zeros for an empty one."""
     activity = actions.groupBy("user_id", "session_id", "date").agg(F.count("*").alias("rows"))
     sizes = (
-        _per_condition(_with_ages(activity, users), conditions, actions)
+        _per_condition(_with_ages(activity, users), conditions)
         .groupBy("condition_id")
         .agg(
             F.sum(F.col("rows") * F.col("weight")).alias("action_count"),
@@ -80,10 +84,10 @@ def cohort_sizes(actions: DataFrame, users: DataFrame, conditions: DataFrame) ->
 def top_categories_per_condition(
     actions: DataFrame, users: DataFrame, conditions: DataFrame, k: int = 10
 ) -> DataFrame:
-    """The first `k` categories of each cohort, from counts per date and age that all share."""
+    """The first `k` categories of each condition's cohort."""
     shared = count_by_category(_with_ages(actions, users), ["date", "age"])
     counts = (
-        _per_condition(shared, conditions, actions)
+        _per_condition(shared, conditions)
         .groupBy("condition_id", "category_id")
         .agg(*summed_counts())
     )
@@ -99,11 +103,50 @@ def condition_steps(conditions: DataFrame) -> DataFrame:
 def conversion_per_condition(
     actions: DataFrame, users: DataFrame, conditions: DataFrame
 ) -> DataFrame:
-    """Single-step conversion along each condition's own flow, within its own cohort."""
+    """Single-step conversion along each condition's own flow, within its own cohort.
+
+    A trail consists of *stretches* with one date and age, which a condition admits whole or not at
+    all. So the moves within stretches are counted once for all conditions, and only the stops where
+    two stretches meet are put in order again for each.
+    """
+    figures = _per_condition(_stretch_figures(actions, users), conditions)
+    order = ["second", "page_id", "date", "age", "leaves"]
+    at_border = F.col("second").isNotNull()
+    borders = figures.where(at_border).select(
+        "condition_id", "session_id", *order, F.col("rows").alias("copies")
+    )
+    crossings = with_neighbours(
+        borders, ["condition_id", "session_id"], order, {"next_page_id": ("page_id", 1)}
+    )
+    way = ["condition_id", "page_id", "next_page_id"]
+    ways = figures.where(~F.col("leaves")).select(*way, "rows")
+    ways = ways.union(crossings.where("leaves").select(*way, "copies"))
+
     steps = condition_steps(conditions)
-    with_a_flow = conditions.join(steps.select("condition_id"), "condition_id", "left_semi")
-    cohorts = _per_condition(_with_ages(actions, users), with_a_flow, actions)
-    rates = move_rates(page_stops(cohorts, ["condition_id"]), ["condition_id"])
-    return rates.join(steps, steps.columns, "left_semi").select(
-        "condition_id", "page_flow", "moves", "visits", "rate"
+    rates = departure_rates(ways, ["condition_id"]).join(steps, way, "left_semi")
+    return rates.select("condition_id", "page_flow", "moves", "visits", "rate")
+
+
+def _stretch_figures(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Sum departures by date and age. Those at a border of stretches keep session and second.
+
+    A departure that `leaves` its stretch has no next page yet, since that depends on the condition.
+    """
+    aged = _with_ages(actions, users).withColumn("stretch", F.struct("date", "age"))
+    linked = with_neighbours(
+        page_stops(aged, ["stretch"]),
+        ["session_id"],
+        ["second", "page_id", "stretch"],
+        {"before": ("stretch", -1), "after": ("stretch", 1), "following": ("page_id", 1)},
+        sized_by=actions,
+    )
+    stretch = F.col("stretch")
+    opens, closes = (F.coalesce(side, stretch) != stretch for side in ("before", "after"))
+    leaves = closes & F.col("next_page_id").isNull()
+    place = (F.when(opens | leaves, F.col(name)).alias(name) for name in ("session_id", "second"))
+    return (
+        linked.select("*", ways_out(F.when(~closes, F.col("following"))))
+        .select("stretch.*", *place, "page_id", "next_page_id", leaves.alias("leaves"), "rows")
+        .groupBy("date", "age", "session_id", "second", "page_id", "next_page_id", "leaves")
+        .agg(F.sum("rows").alias("rows"))
     )

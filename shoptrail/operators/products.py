@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_second, is_product_click, kind_counts, products
 from shoptrail.functions.times import DAY_SECONDS, time_at
+from shoptrail.operators.actions import row_weight
 from shoptrail.operators.categories import COUNT_COLUMNS
 from shoptrail.operators.joins import with_group_totals
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.sequences import asof_join, with_neighbours
+from shoptrail.sources.scratch import materialize
 
 
 def listed_products(actions: DataFrame, *kinds: str) -> DataFrame:
@@ -37,17 +39,15 @@ def funnel_counts(actions: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def match_payments(actions: DataFrame, within_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each ordered product with its user's first payment for it in the time allowed, if any."""
-
-    def moments(kind: str) -> DataFrame:
-        return (
-            listed_products(actions, kind)
-            .select("user_id", "product_id", action_second().alias("second"))
-            .dropna()
-        )
-
+    purchases = materialize(
+        listed_products(actions, "order", "pay")
+        .select("kind", "user_id", "product_id", action_second().alias("second"))
+        .distinct(),
+        "purchases",
+    ).dropna()
     matched = asof_join(
-        moments("order").distinct(),
-        moments("pay"),
+        purchases.where(F.col("kind") == "order").drop("kind"),
+        purchases.where(F.col("kind") == "pay").drop("kind"),
         ["user_id", "product_id"],
         "second",
         direction="forward",
@@ -65,9 +65,9 @@ def match_payments(actions: DataFrame, within_seconds: int = DAY_SECONDS) -> Dat
 
 
 def click_stops(actions: DataFrame) -> DataFrame:
-    """The distinct `session_id, second, product_id` of the product clicks."""
-    clicks = clicked_products(actions)
-    return clicks.select("session_id", action_second().alias("second"), "product_id").distinct()
+    """Each product click as `session_id, second, product_id, copies`."""
+    second, copies = action_second().alias("second"), row_weight(actions).alias("copies")
+    return clicked_products(actions).select("session_id", second, "product_id", copies)
 
 
 def product_hops(actions: DataFrame) -> DataFrame:

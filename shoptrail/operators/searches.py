@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import action_second, is_product_click, is_search, search_term
+from shoptrail.functions.actions import action_second, is_search, search_term
 from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.products import clicked_products
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.sequences import asof_join
 from shoptrail.sources.scratch import materialize
@@ -32,32 +33,23 @@ def credit_clicks_to_terms(actions: DataFrame) -> DataFrame:
     A click goes to the latest search of its session that is not after it. Among searches of the
     same second, the smallest term wins.
     """
-    events = materialize(
-        actions.where(is_search() | is_product_click())
-        .groupBy(
-            "session_id",
-            action_second().alias("second"),
-            F.when(is_search(), search_term()).alias("term"),
-            F.when(is_product_click(), F.col("click_product_id")).alias("product_id"),
-        )
-        .agg(F.count("*").alias("copies")),
-        "search_events",
-    ).where(F.col("second").isNotNull())
-    asked = events.where(F.col("term").isNotNull())
-    clicked = events.where(F.col("product_id").isNotNull()).drop("term")
+    second = action_second().alias("second")
+    asked = materialize(searches(actions).select("session_id", second, "term"), "searches")
+    clicked = clicked_products(actions).select("session_id", second, "product_id")
 
     leader = F.min(F.struct((-F.col("clicks")).alias("lead"), "product_id"))
     credited = (
-        asof_join(clicked, asked.select("session_id", "second", "term"), ["session_id"], "second")
+        asof_join(clicked, asked, ["session_id"], "second")
         .where(F.col("match").isNotNull())
         .groupBy(F.col("match.term").alias("term"), "product_id")
-        .agg(F.sum("copies").alias("clicks"))
+        .agg(F.count("*").alias("clicks"))
         .groupBy("term")
         .agg(F.sum("clicks").alias("click_count"), leader["product_id"].alias("top_product_id"))
     )
     return (
-        asked.groupBy("term")
-        .agg(F.sum("copies").alias("search_count"))
+        asked.dropna(subset="second")
+        .groupBy("term")
+        .agg(F.count("*").alias("search_count"))
         .join(credited, "term", "left")
         .fillna(0, "click_count")
     )

@@ -1,19 +1,20 @@
 """Ordered work on sessions, users and other keys of any size.
 
-A window over a key sorts all of its rows in one task, and one robot or one shared account can own
-a third of a log. These operators cut every key's rows into slices of time, work on the slices in
-parallel and pass only a few rows per slice across the cuts. The results are exact, whatever the
+Most keys get a plain window. A busy key's rows are cut into slices of time that are worked on in
+parallel, and only a few rows per slice pass across the cuts. The results are exact, whatever the
 slice length.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR_SECONDS, period
 from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.skew import by_key_size, merge_copies
+from shoptrail.sources.scratch import materialize
 
 
 def with_neighbours(
@@ -22,37 +23,43 @@ def with_neighbours(
     order: Sequence[str],
     neighbours: Mapping[str, tuple[str, int]],
     slice_length: int = HOUR_SECONDS,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add values of nearby rows of the same key, as `lead` and `lag` do.
 
-    `neighbours` maps each new column to a source column, which must not be null, and an offset:
-    1 is the next row and -1 the previous one. `order` starts with an integer clock and must tell
-    a key's rows apart, so collapse copies first. Rows without a clock are kept, but they have no
-    neighbours and are nobody's neighbour.
+    `rows` consists of `keys`, `order` and `copies`, the number of equal rows that each stands for;
+    equal rows may be merged. `neighbours` maps each new column to a source column, which must not
+    be null, and an offset: 1 is the next row and -1 the previous one. `order` starts with an
+    integer clock. Rows without one are kept, but have no neighbours and are nobody's neighbour.
     """
-    clock = F.col(order[0])
-    reach = max(abs(offset) for _, offset in neighbours.values())
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    is_timed = F.col(order[0]).isNotNull()
     in_key = Window.partitionBy(*keys).orderBy(*order)
 
-    near_start = F.lag(clock, reach).over(in_slice).isNull()
-    near_end = F.lead(clock, reach).over(in_slice).isNull()
-    sliced = rows.withColumn("_slice", period(clock, slice_length)).select(
-        *rows.columns,
-        *(
-            F.when(clock.isNotNull(), F.lead(source, offset).over(in_slice)).alias(name)
-            for name, (source, offset) in neighbours.items()
-        ),
-        (clock.isNotNull() & (near_start | near_end)).alias("_at_cut"),
-    )
-    # A neighbour in another slice is reached through rows that all lie near a cut.
-    stitched = sliced.where("_at_cut").withColumns(
-        {
-            name: F.coalesce(name, F.lead(source, offset).over(in_key))
+    def seen_within(window: WindowSpec) -> dict[str, Column]:
+        return {
+            name: F.when(is_timed, F.lead(F.when(is_timed, F.col(source)), offset).over(window))
             for name, (source, offset) in neighbours.items()
         }
-    )
-    return sliced.where(~F.col("_at_cut")).unionByName(stitched).drop("_at_cut")
+
+    def at_once(part: DataFrame) -> DataFrame:
+        return part.withColumns(seen_within(in_key))
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        reach = max(abs(offset) for _, offset in neighbours.values())
+        in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+        near_start = F.lag(order[0], reach).over(in_slice).isNull()
+        near_end = F.lead(order[0], reach).over(in_slice).isNull()
+        sliced = (
+            merge_copies(part)
+            .withColumn("_slice", period(F.col(order[0]), slice_length))
+            .withColumns({**seen_within(in_slice), "_at_cut": is_timed & (near_start | near_end)})
+        )
+        # A neighbour in another slice is reached through rows that all lie near a cut.
+        across = {name: F.coalesce(name, value) for name, value in seen_within(in_key).items()}
+        stitched = sliced.where("_at_cut").withColumns(across)
+        return sliced.where(~F.col("_at_cut")).unionByName(stitched).drop("_slice", "_at_cut")
+
+    return by_key_size(rows, keys, at_once, in_slices, sized_by)
 
 
 def with_running(
@@ -66,22 +73,19 @@ def with_running(
 ) -> DataFrame:
     """Add the running `F.sum`, `F.min` or `F.max` of `value`, up to and including each row.
 
-    `slice_of` must never decrease along `order`. Each slice is opened by one extra row that carries
-    the aggregate of the slices before it.
+    `slice_of` must never decrease along `order`; it is null throughout a key that needs no slices.
+    Each slice is opened by one extra row that carries the aggregate of the slices before it.
     """
     sliced = rows.withColumns({"_slice": slice_of, "_carry": F.lit(False)})
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where(F.col("_slice").isNotNull())
+        .groupBy(*keys, "_slice")
         .agg(aggregate(value).alias(value))
         .withColumns({value: aggregate(value).over(earlier), "_carry": F.lit(True)})
         .where(F.col(value).isNotNull())
     )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.desc("_carry"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = _up_to_each_row([*keys, "_slice"], [F.desc("_carry"), *order])
     return (
         sliced.unionByName(carries, allowMissingColumns=True)
         .withColumn(name, aggregate(value).over(so_far))
@@ -90,6 +94,11 @@ def with_running(
     )
 
 
+def _up_to_each_row(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -102,25 +111,32 @@ def asof_join(
 
     Looking backward finds the latest right row that is not later, and looking forward the
     earliest that is not earlier. Among right rows of the same moment, the smallest wins, comparing
-    their other columns in order. `match` is null if there is none. No pairs of rows are formed.
+    their other columns in order. `match` is null if there is none, and rows without a clock match
+    nothing. No pairs of rows are formed.
     """
     position = F.col(clock) if direction == "backward" else -F.col(clock)
     payload = [name for name in right.columns if name not in (*keys, clock)]
-    offers = right.groupBy(*keys, clock).agg(
-        F.min(F.struct((-position).alias("_distance"), clock, *payload)).alias("_offer")
+    # Of the offers up to any position, the smallest is the nearest.
+    offer = F.when(position.isNotNull(), F.struct((-position).alias("_distance"), clock, *payload))
+    timeline = left.withColumn("_is_left", F.lit(True)).unionByName(
+        right.select(*keys, clock, offer.alias("_offer"), F.lit(False).alias("_is_left")),
+        allowMissingColumns=True,
     )
-    timeline = left.unionByName(offers, allowMissingColumns=True)
-    is_left = F.col("_offer").isNull()
-    matched = with_running(
-        timeline,
-        keys,
-        order=[position, is_left],
-        slice_of=period(position, slice_length),
-        aggregate=F.min,
-        value="_offer",
-        name="match",
-    )
-    return matched.where(is_left).select(
+    is_left = F.col("_is_left")
+
+    def at_once(part: DataFrame) -> DataFrame:
+        nearest = F.min("_offer").over(_up_to_each_row(keys, [position, is_left]))
+        return part.withColumn("match", nearest).where(is_left)
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        moments = part.groupBy(*keys, clock).agg(F.min("_offer").alias("_offer"))
+        slice_of = period(position, slice_length)
+        matches = with_running(moments, keys, [position], slice_of, F.min, "_offer", "match")
+        # Stored, so that Spark knows their size and can leave a flood of left rows where it is.
+        matches = materialize(matches.drop("_offer"), "matches")
+        return join_lookup(part.where(is_left), matches, [*keys, clock])
+
+    return by_key_size(timeline, keys, at_once, in_slices).select(
         *left.columns, F.col("match").dropFields("_distance").alias("match")
     )
 
@@ -129,24 +145,25 @@ def with_runs(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap:
     """Group each key's spans of time into runs that pauses longer than `gap` separate.
 
     Adds `run_number`, from 1 per key, `run_start` and `run_end`. Spans that start in the same
-    interval of `gap` ticks are always in one run, so a key is sorted as one row per interval.
+    interval of `gap` ticks are always in one run, so a busy key is sorted as one row per interval.
     """
-    celled = spans.withColumn("_cell", period(F.col(start), gap))
-    in_order = Window.partitionBy(*keys).orderBy("_cell")
-    in_run = Window.partitionBy(*keys, "run_number")
-    reached = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_run = F.coalesce(F.col("_start") - reached > gap, F.lit(True))
-    runs = (
-        celled.groupBy(*keys, "_cell")
-        .agg(F.min(start).alias("_start"), F.max(end).alias("_end"))
-        .withColumn("_opens_run", opens_run)
-        .withColumn("run_number", F.count_if("_opens_run").over(in_order))
-        .select(
-            *keys,
-            "_cell",
-            "run_number",
-            F.min("_start").over(in_run).alias("run_start"),
-            F.max("_end").over(in_run).alias("run_end"),
+
+    def at_once(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(start)
+        in_run = Window.partitionBy(*keys, "run_number")
+        reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            part.withColumn("_opens_run", F.coalesce(F.col(start) - reached > gap, F.lit(True)))
+            .withColumn("run_number", F.count_if("_opens_run").over(in_order))
+            .withColumn("run_start", F.min(start).over(in_run))
+            .withColumn("run_end", F.max(end).over(in_run))
+            .drop("_opens_run")
         )
-    )
-    return join_lookup(celled, runs, [*keys, "_cell"]).drop("_cell")
+
+    def by_interval(part: DataFrame) -> DataFrame:
+        cell = [*keys, "_interval"]
+        placed = part.withColumn("_interval", period(F.col(start), gap))
+        intervals = placed.groupBy(*cell).agg(F.min(start).alias(start), F.max(end).alias(end))
+        return join_lookup(placed, at_once(intervals).drop(start, end), cell).drop("_interval")
+
+    return by_key_size(spans, keys, at_once, by_interval)

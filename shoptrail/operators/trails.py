@@ -1,8 +1,8 @@
 """How sessions move through the site.
 
 A session's trail is its timed rows in order of time, then page; a move is two neighbouring rows.
-Rows with the same session, second and page are first collapsed into one *stop* with a number of
-`copies`. That happens before the shuffle and limits an hour of any session to 3,600 stops per page.
+A *stop* stands for a number of `copies` of a row with the same session, second and page. In a busy
+session all equal rows are merged into one stop, which limits an hour to 3,600 stops per page.
 
 All functions take conformed actions, weighted or not.
 """
@@ -20,15 +20,15 @@ from shoptrail.functions.times import HOUR_SECONDS, period
 from shoptrail.operators.actions import row_weight
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.sequences import with_neighbours
+from shoptrail.operators.skew import by_key_size, merge_copies
 
 PATH_COLUMNS = ("first_page", "second_page", "third_page")
 
 
 def page_stops(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Collapse actions into `session_id, second, page_id, copies`; untimed ones have no second."""
-    return actions.groupBy(*by, "session_id", action_second().alias("second"), "page_id").agg(
-        F.sum(row_weight(actions)).alias("copies")
-    )
+    """Each action as `session_id, second, page_id, copies`; untimed ones have no second."""
+    second, copies = action_second().alias("second"), row_weight(actions).alias("copies")
+    return actions.select(*by, "session_id", second, "page_id", copies)
 
 
 def along_trail(
@@ -39,18 +39,20 @@ def along_trail(
 
 
 def departures(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Where the rows of each stop go: `next_page_id`, null for nowhere, and their number, `rows`.
-
-    The last copy of a stop goes to the next stop, and the others move to their own page.
-    """
+    """Where the rows of each stop go: `next_page_id`, null for nowhere, and their number, `rows`."""
     linked = along_trail(stops, {"_following": ("page_id", 1)}, by)
-    onward = F.struct(F.col("_following").alias("next_page_id"), F.lit(1).alias("rows"))
+    return linked.select(*by, "session_id", "second", "page_id", ways_out(F.col("_following")))
+
+
+def ways_out(following_page: Column) -> Column:
+    """Generate a stop's departures: its last copy goes on, and the others go to their own page."""
+    onward = F.struct(following_page.alias("next_page_id"), F.lit(1).alias("rows"))
     in_place = F.struct(
         F.when(F.col("second").isNotNull(), F.col("page_id")).alias("next_page_id"),
         (F.col("copies") - 1).alias("rows"),
     )
     ways = F.when(F.col("copies") > 1, F.array(onward, in_place)).otherwise(F.array(onward))
-    return linked.select(*by, "session_id", "second", "page_id", F.inline(ways))
+    return F.inline(ways)
 
 
 def session_moves(stops: DataFrame) -> DataFrame:
@@ -63,9 +65,9 @@ def session_moves(stops: DataFrame) -> DataFrame:
     )
 
 
-def move_rates(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def move_rates(stops: DataFrame) -> DataFrame:
     """Every page-to-page move with its share of all rows on its source page, untimed included."""
-    return departure_rates(departures(stops, by), by)
+    return departure_rates(departures(stops))
 
 
 def departure_rates(ways: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -148,44 +150,61 @@ def top_paths(actions: DataFrame, k: int = 100) -> DataFrame:
     return top_k(counts, [F.desc("path_count"), *map(F.asc, PATH_COLUMNS)], k)
 
 
-def hourly_trails(stops: DataFrame, most_copies: int) -> DataFrame:
-    """Each session's trail as one array of `pages` per `hour`.
+def whole_trails(stops: DataFrame, most_copies: int, by: Sequence[Column] = ()) -> DataFrame:
+    """Each session's trail as an array of `pages`. Busy sessions need `hourly_trails` instead.
 
     A stop is repeated at most `most_copies` times, which loses nothing when looking for page
     sequences no longer than that.
     """
-    repeats = F.least("copies", F.lit(most_copies)).cast("int")
-    stop = F.struct("second", "page_id", F.array_repeat("page_id", repeats).alias("pages"))
+    repeats = F.least("copies", F.lit(most_copies)).cast("int").alias("repeats")
+    stop = F.when(F.col("second").isNotNull(), F.struct("second", "page_id", repeats))
+    pages = F.transform("stops", lambda stop: F.array_repeat(stop.page_id, stop.repeats))
     return (
-        stops.where(F.col("second").isNotNull())
-        .groupBy("session_id", period(F.col("second"), HOUR_SECONDS).alias("hour"))
-        .agg(F.flatten(F.sort_array(F.collect_list(stop))["pages"]).alias("pages"))
+        stops.groupBy("session_id", *by)
+        .agg(F.sort_array(F.collect_list(stop)).alias("stops"))
+        .where(F.array_size("stops") > 0)
+        .withColumn("pages", F.flatten(pages))
+        .drop("stops")
     )
 
 
-def ordered_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
-    """How many sessions visit the first 1, 2, ... pages of `flow` in order, detours allowed.
+def hourly_trails(stops: DataFrame, most_copies: int) -> DataFrame:
+    """Like `whole_trails`, but with one array of bounded length per session and `hour`."""
+    hour = period(F.col("second"), HOUR_SECONDS).alias("hour")
+    return whole_trails(merge_copies(stops), most_copies, [hour])
 
-    Each hour of a session is reduced to a table that gives, for every stage the session may have
-    reached before, the stage it has reached afterwards. Chaining the hours gives its final stage.
+
+def _funnel_depths(stops: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """For each session, the `depth`: how many pages of `flow` it visits in order.
+
+    Each hour of a busy session is reduced to a table that gives, for every depth the session may
+    have reached before, the depth it has reached afterwards. These tables are then chained.
     """
     awaited = F.lit(list(flow))
 
-    def stage_after(entered: Column) -> Column:
+    def depth_after(entered: Column) -> Column:
         return F.aggregate(
             "pages",
             entered,
-            lambda stage, page: F.when(F.get(awaited, stage) == page, stage + 1).otherwise(stage),
+            lambda depth, page: F.when(F.get(awaited, depth) == page, depth + 1).otherwise(depth),
         )
 
-    progress = F.transform(F.lit(list(range(len(flow) + 1))), stage_after)
-    hours = F.sort_array(F.collect_list(F.struct("hour", progress.alias("progress"))))
-    depths = (
-        hourly_trails(page_stops(on_pages(actions, flow)), len(flow))
-        .groupBy("session_id")
-        .agg(F.aggregate(hours, F.lit(0), lambda stage, hour: hour.progress[stage]).alias("depth"))
-    )
+    def at_once(part: DataFrame) -> DataFrame:
+        return whole_trails(part, len(flow)).select(depth_after(F.lit(0)).alias("depth"))
+
+    def hour_by_hour(part: DataFrame) -> DataFrame:
+        progress = F.transform(F.lit(list(range(len(flow) + 1))), depth_after)
+        hours = F.sort_array(F.collect_list(F.struct("hour", progress.alias("progress"))))
+        chained = F.aggregate(hours, F.lit(0), lambda depth, hour: hour.progress[depth])
+        sessions = hourly_trails(part, len(flow)).groupBy("session_id")
+        return sessions.agg(chained.alias("depth")).select("depth")
 
+    return by_key_size(stops, ["session_id"], at_once, hour_by_hour)
+
+
+def ordered_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """How many sessions visit the first 1, 2, ... pages of `flow` in order, detours allowed."""
+    depths = _funnel_depths(page_stops(on_pages(actions, flow)), flow)
     reached = [F.count_if(F.col("depth") > passed) for passed in range(len(flow))]
     stages = [
         F.struct(

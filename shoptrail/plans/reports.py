@@ -27,16 +27,14 @@ AREA_PRODUCTS = "area_product_top3"
 
 # These tables keep their definitions from run to run; the others are dropped and created anew.
 _KEPT_TABLES = (TOP_CATEGORIES, CONVERSION)
-_COHORT_COLUMNS = (
-    "session_id",
-    "page_id",
-    "action_time",
-    "kind",
-    "click_category_id",
-    "order_category_ids",
-    "pay_category_ids",
-    "weight",
-)
+# What the category reports and the conversion report read of a cohort, besides sessions and weights.
+_CATEGORY_COLUMNS = ("kind", "click_category_id", "order_category_ids", "pay_category_ids")
+_TRAIL_COLUMNS = ("action_time", "page_id")
+
+
+def _stored(cohort: DataFrame, *columns: str) -> DataFrame:
+    """Store a cohort for several passes, so that the log is parsed and joined only once."""
+    return materialize(cohort.select("session_id", "weight", *columns), "cohort")
 
 
 def with_task_id(rows: DataFrame, task_id: str | None = None) -> DataFrame:
@@ -87,7 +85,7 @@ def category_top_sessions(
     task_id: str | None = None,
 ) -> DataFrame:
     """Publish the ten busiest sessions of each of the cohort's ten leading categories."""
-    cohort = Shop(spark, data_dir).cohort(bounds)
+    cohort = _stored(Shop(spark, data_dir).cohort(bounds), *_CATEGORY_COLUMNS)
     sessions = categories.top_sessions(cohort, categories.top_categories(cohort))
     return publish(store, {TOP_SESSIONS: with_task_id(sessions, task_id)})[TOP_SESSIONS]
 
@@ -101,7 +99,8 @@ def page_conversion(
     task_id: str | None = None,
 ) -> DataFrame:
     """Publish the share of the cohort's visits to each page of a flow that go on to the next."""
-    rates = trails.flow_conversion(Shop(spark, data_dir).cohort(bounds), flow)
+    cohort = _stored(Shop(spark, data_dir).cohort(bounds), *_TRAIL_COLUMNS)
+    rates = trails.flow_conversion(cohort, flow)
     return publish(store, {CONVERSION: with_task_id(rates, task_id)})[CONVERSION]
 
 
@@ -128,7 +127,7 @@ def run_reports(
     task_id = task_id or str(uuid.uuid4())
     actions = warehouse.read("user_visit_action")
     cohort = weighted_cohort(actions, warehouse.read("user_info"), bounds)
-    cohort = materialize(cohort.select(*_COHORT_COLUMNS), "cohort")
+    cohort = _stored(cohort, *_CATEGORY_COLUMNS, *_TRAIL_COLUMNS)
     top = materialize(categories.top_categories(cohort), "top_categories")
     by_city = regions.city_clicks(
         actions, warehouse.read("city_info"), warehouse.read("product_info")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shoptrail.operators import skew
 from shoptrail.session import build_session
 from tests.hostile_shop import write_hostile_shop
 from tests.support import action, write_shop
@@ -23,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # No result may depend on the session's zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -38,11 +38,30 @@ def sample_shop():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def busy_from(monkeypatch):
+    """A function that makes keys count as busy from a given, small number of rows."""
+
+    def set_limit(rows):
+        monkeypatch.setattr(skew, "SAMPLE_SHARE", 1.0)
+        monkeypatch.setattr(skew, "NEVER_BUSY_BELOW", rows)
+        monkeypatch.setattr(skew, "ALWAYS_BUSY_FROM", rows)
+
+    return set_limit
+
+
 @pytest.fixture(scope="session")
-def hostile_shop(tmp_path_factory):
+def hostile_tables(tmp_path_factory):
     return write_hostile_shop(tmp_path_factory.mktemp("hostile"))
 
 
+@pytest.fixture
+def hostile_shop(hostile_tables, busy_from):
+    """The shop of boundary cases, whose larger sessions and users take the route for busy keys."""
+    busy_from(12)
+    return hostile_tables
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))

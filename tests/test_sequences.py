@@ -1,4 +1,4 @@
-"""The sliced sequence operators give the same results as plain loops, for any slice length."""
+"""The sequence operators give the same results as plain loops, however the keys are sliced."""
 
 import random
 from collections import defaultdict
@@ -15,6 +15,11 @@ SCHEMA = "key string, clock bigint, value bigint"
 SLICE_LENGTHS = [1, 7, 1_000]
 
 
+@pytest.fixture(params=[1, 30, 10_000], ids=["all busy", "one busy", "none busy"])
+def any_route(request, busy_from):
+    busy_from(request.param)
+
+
 def random_rows(seed, count=150):
     chance = random.Random(seed)
     keys = ["hot"] * 5 + [None, "", "a"] + [f"rare {number}" for number in range(4)]
@@ -30,7 +35,7 @@ def in_order_per_key(rows):
 
 
 @pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
-def test_neighbours_are_found_across_any_number_of_cuts(spark, slice_length):
+def test_neighbours_are_found_across_any_number_of_cuts(spark, any_route, slice_length):
     rows, offsets = random_rows(1), [-2, -1, 1, 3]
     expected = [
         (*row, *(group[at + by][2] if 0 <= at + by < len(group) else None for by in offsets))
@@ -39,13 +44,14 @@ def test_neighbours_are_found_across_any_number_of_cuts(spark, slice_length):
     ]
     untimed = [("hot", None, 1), ("hot", None, 2)]
     found = sequences.with_neighbours(
-        spark.createDataFrame(rows + untimed, SCHEMA),
+        spark.createDataFrame(rows + untimed, SCHEMA).withColumn("copies", F.lit(1)),
         ["key"],
         ["clock", "value"],
         {f"near_{index}": ("value", offset) for index, offset in enumerate(offsets)},
         slice_length,
     )
-    assert_rows(found, expected + [(*row, None, None, None, None) for row in untimed])
+    expected += [(*row, None, None, None, None) for row in untimed]
+    assert_rows(found.drop("copies"), expected)
 
 
 @pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
@@ -65,7 +71,9 @@ def test_running_sums_carry_over_the_cuts(spark, slice_length):
 
 @pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
 @pytest.mark.parametrize(("direction", "sign"), [("backward", 1), ("forward", -1)])
-def test_asof_join_takes_the_nearest_row_and_then_the_smallest(spark, direction, sign, slice_length):
+def test_asof_join_takes_the_nearest_row_and_then_the_smallest(
+    spark, any_route, direction, sign, slice_length
+):
     left, right = random_rows(3) * 2, random_rows(4, count=50)
 
     def nearest(key, clock):
@@ -73,19 +81,20 @@ def test_asof_join_takes_the_nearest_row_and_then_the_smallest(spark, direction,
         _, value, at = min((offer for offer in offers if offer[0] >= 0), default=(0, None, None))
         return at, value
 
+    untimed = ("hot", None, 0)
     found = sequences.asof_join(
-        spark.createDataFrame(left, SCHEMA),
-        spark.createDataFrame(right, SCHEMA),
+        spark.createDataFrame([*left, untimed], SCHEMA),
+        spark.createDataFrame([*right, untimed], SCHEMA),
         ["key"],
         "clock",
         direction,
         slice_length,
     )
-    expected = [(*row, *nearest(*row[:2])) for row in left]
+    expected = [(*row, *nearest(*row[:2])) for row in left] + [(*untimed, None, None)]
     assert_rows(found.select("key", "clock", "value", "match.*").toDF(*"abcde"), expected)
 
 
-def test_runs_break_only_at_pauses_longer_than_the_gap(spark):
+def test_runs_break_only_at_pauses_longer_than_the_gap(spark, any_route):
     spans = [(0, 0), (10, 10), (21, 90), (35, 35), (70, 70), (100, 100), (111, 111), (-11, -11)]
     rows = spark.createDataFrame([(None, *span) for span in spans], "key string, first int, last int")
     found = sequences.with_runs(rows, ["key"], "first", "last", gap=10)
@@ -95,7 +104,7 @@ def test_runs_break_only_at_pauses_longer_than_the_gap(spark):
     )
 
 
-def test_a_funnel_may_repeat_pages_and_span_hours(spark):
+def test_a_funnel_may_repeat_pages_and_span_hours(spark, any_route):
     visits = {
         "copies": [(0, 1), (0, 1), (9_000, 2), (90_000, 1)],
         "detours": [(0, 2), (1, 1), (4_000, 9), (8_000, 1), (8_001, 1)],
