@@ -20,6 +20,11 @@ def is_valid_line(value: Column) -> Column:
     return value.rlike(_VALID_LINE)
 
 
+def line_field(value: Column, number: int) -> Column:
+    """A valid line's field, counted from 1. Unlike a split, this leaves the other fields alone."""
+    return F.substring_index(F.substring_index(value, ",", number), ",", -1)
+
+
 def reject_reason(value: Column) -> Column:
     """Why a line is unusable; null for a valid click."""
     return (

@@ -8,11 +8,14 @@ from shoptrail.operators.joins import join_lookup
 from shoptrail.session import shuffle_width
 from shoptrail.sources.scratch import materialize
 
-# A bulk order is cut into pieces of this many products, which different tasks work on.
+BULK_SIZE = 256
+# A long list is cut into pieces of this many products, which different tasks find partners for.
 _ANCHORS_PER_PIECE = 32
 
 
-def product_pairs(actions: DataFrame, min_baskets: int = 2) -> DataFrame:
+def product_pairs(
+    actions: DataFrame, min_baskets: int = 2, bulk_size: int = BULK_SIZE
+) -> DataFrame:
     """The pairs of products that share `min_baskets` or more orders, with their lift.
 
     Takes conformed actions. Equal baskets are counted once with a weight, and products in too few
@@ -22,42 +25,74 @@ def product_pairs(actions: DataFrame, min_baskets: int = 2) -> DataFrame:
         actions.where(F.col("kind") == "order")
         .groupBy(F.sort_array(products()).alias("items"))
         .agg(F.count("*").alias("orders"))
-        .where(F.array_size("items") > 0)
         .withColumn("basket", F.monotonically_increasing_id()),
         "baskets",
-    )
-    all_baskets = baskets.agg(F.sum("orders")).first()[0] or 0
-    items = baskets.select("basket", "orders", F.explode("items").alias("product"))
+    ).where(F.array_size("items") > 0)
+    all_baskets, largest = baskets.agg(F.sum("orders"), F.max(F.array_size("items"))).first()
     frequent = (
-        items.groupBy("product")
+        _items(baskets)
+        .groupBy("product")
         .agg(F.sum("orders").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
     pruned = (
-        join_lookup(items, frequent, ["product"])
+        join_lookup(_items(baskets), frequent, ["product"])
         .groupBy("basket", "orders")
-        .agg(F.sort_array(F.collect_list("product")).alias("items"))
+        .agg(F.sort_array(F.collect_list("product")).alias("items"), F.sum("baskets").alias("reach"))
         .where(F.array_size("items") > 1)
     )
+    if (largest or 0) > bulk_size:
+        sightings = _pairs_that_can_recur(materialize(pruned, "baskets"), min_baskets, bulk_size)
+    else:
+        sightings = _pairs(pruned)
 
-    pairs = _pair_counts(pruned).where(F.col("together") >= min_baskets)
+    pairs = (
+        sightings.groupBy("product_a", "product_b")
+        .agg(F.sum("orders").alias("together"))
+        .where(F.col("together") >= min_baskets)
+    )
     for side in "ab":
         supports = frequent.toDF(f"product_{side}", f"baskets_{side}")
         pairs = join_lookup(pairs, supports, [f"product_{side}"])
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.withColumn("lift", F.col("together") * float(all_baskets) / by_chance)
+    return pairs.withColumn("lift", F.col("together") * float(all_baskets or 0) / by_chance)
+
+
+def _items(baskets: DataFrame) -> DataFrame:
+    return baskets.select("basket", "orders", F.explode("items").alias("product"))
+
 
+def _pairs_that_can_recur(baskets: DataFrame, min_baskets: int, bulk_size: int) -> DataFrame:
+    """Like `_pairs`, but a bulk order yields only the pairs that it shares with another basket.
 
-def _pair_counts(baskets: DataFrame) -> DataFrame:
+    Finding those takes `reach` steps, the number of times that its products were ordered. So it is
+    done for the orders that have more pairs than that.
+    """
+    size = F.array_size("items").cast("bigint")
+    is_bulk = (size > bulk_size) & (size * size / 2 > F.col("reach"))
+    is_bulk &= F.col("orders") < min_baskets
+    others = _items(baskets).select(F.col("basket").alias("other"), "product")
+    overlaps = (
+        _items(baskets.where(is_bulk))
+        .join(others, "product")
+        .where(F.col("other") != F.col("basket"))
+        .groupBy("basket", "orders", "other")
+        .agg(F.sort_array(F.collect_list("product")).alias("items"))
+        .where(F.array_size("items") > 1)
+    )
+    return _pairs(baskets.where(~is_bulk)).unionByName(_pairs(overlaps).distinct())
+
+
+def _pairs(baskets: DataFrame) -> DataFrame:
+    """Each `basket` with its `orders`, once per `product_a < product_b` of its sorted `items`."""
     size = F.array_size("items")
     starts = F.sequence(F.lit(1), size - 1, F.lit(_ANCHORS_PER_PIECE))
     anchors = F.posexplode(F.slice("items", 1, _ANCHORS_PER_PIECE)).alias("position", "product_a")
+    partners = F.explode(F.slice("items", F.col("position") + 2, size)).alias("product_b")
     return (
         baskets.withColumn("start", F.explode(starts))
-        .select("orders", F.slice("items", F.col("start"), size).alias("items"))
-        .repartition(shuffle_width(baskets.sparkSession), "items")
-        .select("orders", "items", anchors)
-        .withColumn("product_b", F.explode(F.slice("items", F.col("position") + 2, size)))
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("orders").alias("together"))
+        .select("basket", "orders", F.slice("items", F.col("start"), size).alias("items"))
+        .repartition(shuffle_width(baskets.sparkSession), "basket", "items")
+        .select("*", anchors)
+        .select("basket", "orders", "product_a", partners)
     )

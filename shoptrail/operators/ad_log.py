@@ -9,6 +9,7 @@ from shoptrail.functions.ads import (
     encoded_line,
     fits_one_line,
     is_valid_line,
+    line_field,
     reject_reason,
 )
 
@@ -20,12 +21,12 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
 
     Fields are exact text, possibly empty. Any beyond the fifth are ignored.
     """
-    carried = [name for name in messages.columns if name != "value"]
-    fields = (F.get("_fields", index).alias(name) for index, name in enumerate(CLICK_FIELDS))
+    value = F.col("value")
+    fields = {name: line_field(value, number) for number, name in enumerate(CLICK_FIELDS, start=1)}
     return (
-        messages.where(is_valid_line(F.col("value")))
-        .withColumn("_fields", F.split("value", ",", len(CLICK_FIELDS) + 1))
-        .select(*carried, *fields)
+        messages.where(is_valid_line(value))
+        .withColumns(fields)
+        .drop("value")
         .withColumn("ts", F.col("ts").try_cast("bigint"))
         .withColumn("day", click_day(F.col("ts")))
     )

@@ -1,5 +1,8 @@
 """Checking the raw action log against its formats and its dimensions."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,23 +11,38 @@ from shoptrail.functions.actions import is_click, is_product_click
 from shoptrail.functions.text import as_integer, tokens
 from shoptrail.functions.times import as_date, as_time
 from shoptrail.operators.actions import LIST_COLUMNS
-from shoptrail.operators.joins import with_membership
+from shoptrail.operators.joins import join_lookup
+from shoptrail.sources.scratch import materialize
 
 REPEATED_ROW = "repeated_row"
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """The rows, nulls and exact distinct values of each column, from one scan."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+    """The rows, nulls and exact distinct values of each column, reading each column once."""
+    by_type = defaultdict(list)
+    for name, kind in rows.dtypes:
+        by_type[kind].append(name)
+    return reduce(DataFrame.union, (_profile_alike(rows, names) for names in by_type.values()))
+
+
+def _profile_alike(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Profile columns of one type by stacking them, which is far cheaper than several distincts."""
+    values = rows.select(F.posexplode(F.array(*names)).alias("position", "value"))
+    # A count of nothing gives each column a row, also in an empty table.
+    nothing = rows.sparkSession.range(len(names), numPartitions=1).select("id", F.lit(None), F.lit(0))
+    return (
+        values.groupBy("position", "value")
+        .count()
+        .union(nothing)
+        .groupBy("position")
+        .agg(
+            F.get(F.lit(names), F.col("position")).alias("column_name"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
         )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+        .drop("position")
+    )
 
 
 def _row_rules() -> dict[str, Column]:
@@ -44,10 +62,10 @@ def _row_rules() -> dict[str, Column]:
         "bad_time": time.isNull(),
         "date_mismatch": date != time.cast("date"),
         "bad_user": user.isNull(),
-        "unknown_user": user.isNotNull() & ~F.col("_known_user"),
+        "unknown_user": user.isNotNull() & F.col("_stray_user"),
         "no_session": F.coalesce("session_id", F.lit("")) == "",
-        "unknown_city": ~F.col("_known_city"),
-        "unknown_product": is_product_click() & ~F.col("_known_product"),
+        "unknown_city": F.col("_stray_city"),
+        "unknown_product": is_product_click() & F.col("_stray_product"),
         "mixed_kind": sum(filled.cast("int") for filled in filled_kinds) >= 2,
         "bad_list": F.greatest(*bad_lists),
     }
@@ -61,24 +79,23 @@ def check_actions(
     Equal rows are checked once. Their first copy comes out as one row, and all further copies as
     one more row that also fails `repeated_row`, so a flood of resends costs two rows.
     """
-    distinct = (
-        raw_actions.groupBy(*schemas.ACTIONS.names)
-        .agg(F.count("*").alias("_total"))
-        .withColumns(
-            {
-                "_date": as_date(F.col("date")),
-                "_time": as_time(F.col("action_time")),
-                "_user": as_integer(F.col("user_id")),
-            }
-        )
-    )
-    dimensions = {
-        "_known_user": users.select(F.col("user_id").alias("_user")),
-        "_known_city": cities.select("city_id"),
-        "_known_product": products.select(F.col("product_id").alias("click_product_id")),
+    parsed = {
+        "_date": as_date(F.col("date")),
+        "_time": as_time(F.col("action_time")),
+        "_user": as_integer(F.col("user_id")),
     }
-    for flag, members in dimensions.items():
-        distinct = with_membership(distinct, members, flag)
+    distinct = raw_actions.groupBy(*schemas.ACTIONS.names).agg(F.count("*").alias("_total"))
+    distinct = distinct.withColumns(parsed)
+    dimensions = [
+        ("_stray_user", "_user", users.select("user_id")),
+        ("_stray_city", "city_id", cities.select("city_id")),
+        ("_stray_product", "click_product_id", products.select("product_id")),
+    ]
+    # The keys that a dimension lacks are normally few, so the wide rows need no shuffle to meet them.
+    for flag, key, known in dimensions:
+        used = raw_actions.withColumns(parsed).select(key).distinct()
+        strays = used.join(known.toDF(key), key, "left_anti").withColumn(flag, F.lit(True))
+        distinct = join_lookup(distinct, materialize(strays, "stray_keys"), [key], "left")
 
     repeats = F.col("_total") - 1
     is_repeat = F.col("_part") == 1

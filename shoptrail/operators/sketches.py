@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shoptrail.operators.categories import category_touches
 from shoptrail.operators.searches import searches
 from shoptrail.session import shuffle_width
-from shoptrail.sources.scratch import materialize
 
 # HyperLogLog with 2^14 registers takes at most about 8 KB and has a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -84,23 +83,30 @@ def audience_overlaps(actions: DataFrame) -> DataFrame:
     """Estimated users who clicked either or both of each two categories.
 
     The log is reduced to one sketch per category. Only those sketches are paired, once for each
-    row of the result.
+    row of the result, in a grid of blocks that different tasks work on.
     """
-    audiences = materialize(
-        actions.where((F.col("kind") == "click") & F.col("user_id").isNotNull())
-        .groupBy(F.col("click_category_id").alias("category"))
-        .agg(_distinct_sketch("user_id").alias("users")),
-        "audiences",
+    audiences = (
+        actions.where(F.col("kind") == "click")
+        .groupBy("click_category_id")
+        .agg(_distinct_sketch("user_id").alias("users"))
+        .where(F.hll_sketch_estimate("users") > 0)
     )
-    higher = Window.orderBy("category").rowsBetween(1, Window.unboundedFollowing)
-    pairs = audiences.select(
-        F.col("category").alias("category_a"),
-        F.collect_list("category").over(higher).alias("partners"),
-    ).select("category_a", F.explode("partners").alias("category_b"))
-    pairs = pairs.repartition(shuffle_width(actions.sparkSession))
-    for side in "ab":
-        pairs = pairs.join(audiences.toDF(f"category_{side}", f"users_{side}"), f"category_{side}")
+    width = shuffle_width(actions.sparkSession)
+    blocks = 2 * math.isqrt(width)
+
+    def in_grid(side: str, other: str) -> DataFrame:
+        return (
+            audiences.toDF(f"category_{side}", f"users_{side}")
+            .withColumn(f"block_{side}", F.pmod(F.hash(f"category_{side}"), F.lit(blocks)))
+            .withColumn(f"block_{other}", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+            .repartition(width, "block_a", "block_b")
+        )
 
+    pairs = (
+        in_grid("a", "b")
+        .join(in_grid("b", "a").hint("merge"), ["block_a", "block_b"])
+        .where(F.col("category_a") < F.col("category_b"))
+    )
     size_a, size_b = F.hll_sketch_estimate("users_a"), F.hll_sketch_estimate("users_b")
     either = F.hll_sketch_estimate(F.hll_union("users_a", "users_b"))
     both = F.greatest(F.least(size_a + size_b - either, size_a, size_b, either), F.lit(0))

@@ -67,17 +67,42 @@ def test_thinning_keeps_exactly_the_short_subsequences(spark):
     trails = [chance.choices([1, 2, 3, 4], [60, 30, 3, 1], k=150) for _ in range(30)]
     trails.append([1, 2] * 5_000 + [3] + [2, 1] * 5_000)
     rows = spark.createDataFrame([(trail,) for trail in trails], "pages array<bigint>")
-    for whole, thin in rows.select("pages", patterns.thinned(F.col("pages"), 4)).collect():
+    thinned = patterns.thinned(F.col("pages"), max_length=4, block=32)
+    for whole, thin in rows.select("pages", thinned).collect():
         assert len(thin) < 70
         assert follows(whole, thin)
         for pattern in product([1, 2, 3, 4], repeat=4):
             assert follows(thin, pattern) == follows(whole, pattern)
 
 
-def test_bulk_orders_count_every_pair(spark):
-    def order(products):
-        return action(order_category_ids="1", order_product_ids=",".join(map(str, products)))
+def order(products):
+    return action(order_category_ids="1", order_product_ids=",".join(map(str, products)))
+
+
+@pytest.mark.parametrize("min_baskets", [1, 2, 3])
+def test_pairs_found_through_overlaps_match_brute_force(spark, min_baskets):
+    chance = random.Random(2)
+    baskets = [chance.sample(range(90), size) for size in [2, 3, 4] * 20 + [40, 50, 60, 70]]
+    baskets += [baskets[0], baskets[-1]]
+    alone = Counter(item for basket in baskets for item in basket)
+    together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    assert_rows(
+        product_pairs(conformed(spark, map(order, baskets)), min_baskets, bulk_size=10),
+        [
+            (a, b, count, alone[a], alone[b], count * len(baskets) / alone[a] / alone[b])
+            for (a, b), count in together.items()
+            if count >= min_baskets
+        ],
+    )
 
+
+def test_an_order_of_the_whole_catalogue_is_not_expanded_into_its_two_billion_pairs(spark):
+    couples = [(item, item + 1) for item in range(0, 64_000, 2)]
+    pairs = product_pairs(conformed(spark, map(order, [range(64_000), *couples])))
+    assert_rows(pairs.select("product_a", "product_b"), couples)
+
+
+def test_bulk_orders_count_every_pair(spark):
     actions = conformed(spark, [order(range(100)), order(range(3, 20_000)), order([])])
     assert_rows(
         product_pairs(actions), [(a, b, 2, 2, 2, 1.0) for a, b in combinations(range(3, 100), 2)]
