@@ -69,5 +69,4 @@ def propagator(edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> Iter
     links = sharded.unionByName(loops, allowMissingColumns=True)
     width = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with cached(links.repartition(width, "source", "shard")) as laid_out:
-        laid_out.count()
         yield Propagator(laid_out)

@@ -64,7 +64,7 @@ def stream_ban_feedback(
     """The counters that the ban loop ends with; they stop growing once their user is banned."""
     job = BanLoop(spark, threshold=threshold)
     _play_live(job, Shop(spark, data_dir), deliveries)
-    return with_membership(job.counters.read(), job.blacklist.read().select("user_id"), "banned")
+    return with_membership(job.counters(), job.blacklist.read().select("user_id"), "banned")
 
 
 def stream_threshold_bans(

@@ -14,6 +14,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression takes longer than planning most jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Click counters never expire, so on a cluster they are kept on disk instead of on the heap.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -24,7 +35,11 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if not runs_in_one_process(spark):
+        for name, value in LARGE_STATE_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

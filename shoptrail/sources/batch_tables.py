@@ -7,8 +7,9 @@ streaming checkpoints, this needs atomic renames and one writer per table.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources import files
@@ -17,84 +18,65 @@ from shoptrail.sources.scratch import unique_name
 # The number for rows that a table starts with, before the first micro-batch.
 SEED_BATCH = -1
 
+# A folder `mergedK=N` stands for the folders of the tier below it, up to batch N.
+_TIERS = ("batch", "merged1", "merged2", "merged3")
 
-def _commit(rows: DataFrame, table_path: str, name: str) -> None:
-    pending = f"{table_path}/{unique_name('_pending')}"
-    rows.write.parquet(pending)
-    files.rename(rows.sparkSession, pending, f"{table_path}/{name}")
 
-
-def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
+def write_atomically(rows: DataFrame, parent: str, name: str, **options: str) -> None:
+    """Write a new Parquet folder that appears under `parent` complete or not at all."""
+    pending = f"{parent}/{unique_name('_pending')}"
+    rows.write.options(**options).parquet(pending)
+    files.rename(rows.sparkSession, pending, f"{parent}/{name}")
 
 
 @dataclass(frozen=True)
-class _BatchFolders:
+class BatchTable:
+    """A table under `path` whose columns are declared by `schema` in DDL."""
+
     spark: SparkSession
     path: str
     schema: str
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the stored batches, ascending; with `before`, only the earlier ones."""
-        return self._numbers("batch", before)
+        return _numbers(files.entry_names(self.spark, self.path), "batch", before)
 
     def has(self, batch_id: int) -> bool:
         """Tell whether a batch is stored."""
         return files.exists(self.spark, f"{self.path}/batch={batch_id}")
 
-    def _numbers(self, label: str, before: int | None) -> list[int]:
-        numbers = files.numbered_folders(self.spark, self.path, label)
-        return [number for number in numbers if before is None or number < before]
+    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+
+def _numbers(names: Sequence[str], label: str, before: int | None) -> list[int]:
+    return [number for number in files.numbers(names, label) if before is None or number < before]
 
 
 @dataclass(frozen=True)
-class SnapshotTable(_BatchFolders):
+class SnapshotTable(BatchTable):
     """A small table, such as a leader board, that each batch replaces as a whole."""
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Publish `rows` as the table's content, unless this batch is stored already."""
         if not self.has(batch_id):
-            _commit(rows, self.path, f"batch={batch_id}")
+            write_atomically(rows, self.path, f"batch={batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest content; with `before`, the content that batch found."""
-        latest = [f"{self.path}/batch={number}" for number in self.batches(before)[-1:]]
-        return _scan(self.spark, self.schema, latest)
+        return self._scan([f"batch={number}" for number in self.batches(before)[-1:]], self.schema)
 
 
 @dataclass(frozen=True, kw_only=True)
-class _GrowingTable(_BatchFolders):
-    """Batches of changes, folded into one `compacted=N` folder now and then to keep reads short."""
-
-    compact_every: int = 64
-
-    def _store(self, changes: DataFrame, batch_id: int) -> None:
-        if self.has(batch_id):
-            return
-        if any(number > batch_id for number in self.batches()):
-            raise ValueError(f"batch {batch_id} comes after a later one in {self.path}")
-        stamped = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        _commit(stamped, self.path, f"batch={batch_id}")
-        if len(self._live_folders(None)) > self.compact_every:
-            folded = self._fold(self._changes(self._live_folders(None)))
-            _commit(self._laid_out(folded), self.path, f"compacted={batch_id}")
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        base = self._numbers("compacted", before)[-1:]
-        later = [number for number in self.batches(before) if not base or number > base[0]]
-        return [f"compacted={number}" for number in base] + [f"batch={number}" for number in later]
+class _GrowingTable(BatchTable):
+    """A table of changes. Every `fan_in` folders of a tier are merged into one of the next.
 
-    def _changes(self, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return _scan(self.spark, f"{self.schema}, _batch bigint, _removed boolean", paths)
-
-    def _fold(self, changes: DataFrame) -> DataFrame:
-        return changes
+    So a read opens few folders, and no row is written more than once per tier.
+    """
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance")
+    fan_in: int = 32
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content; with `before`, the content that batch found."""
@@ -111,6 +93,34 @@ class _GrowingTable(_BatchFolders):
         """
         return self._content(self._live_folders(before), wanted)
 
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        stored = self.batches()
+        if batch_id in stored:
+            return
+        if stored and stored[-1] > batch_id:
+            raise ValueError(f"batch {batch_id} comes after a later one in {self.path}")
+        stamped = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        write_atomically(stamped, self.path, f"batch={batch_id}")
+        for tier, next_tier in pairwise(_TIERS):
+            folders = [name for name in self._live_folders() if name.startswith(tier)]
+            if len(folders) < self.fan_in:
+                break
+            merged = self._fold(self._changes(folders))
+            write_atomically(merged, self.path, f"{next_tier}={batch_id}")
+
+    def _live_folders(self, before: int | None = None) -> list[str]:
+        names = files.entry_names(self.spark, self.path)
+        live, covered = [], float("-inf")
+        for tier in reversed(_TIERS):
+            for number in _numbers(names, tier, before):
+                if number > covered:
+                    live.append(f"{tier}={number}")
+                    covered = number
+        return live
+
+    def _changes(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders, f"{self.schema}, _batch bigint, _removed boolean")
+
     def _content(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
         rows = self._changes(folders)
         if wanted is not None:
@@ -120,6 +130,9 @@ class _GrowingTable(_BatchFolders):
             rows = self._fold(rows)
         return rows.where(F.col("_removed").isNull()).drop("_batch", "_removed")
 
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        return changes
+
 
 @dataclass(frozen=True)
 class AppendTable(_GrowingTable):
@@ -131,11 +144,22 @@ class AppendTable(_GrowingTable):
 
 
 @dataclass(frozen=True)
-class KeyedTable(_GrowingTable):
-    """A table with one row per key. A batch writes only its changes, and the newest one wins."""
-
+class _OneRowPerKey(_GrowingTable):
     keys: Sequence[str]
 
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in changes.columns if name not in self.keys]
+        folded = changes.groupBy(*self.keys).agg(*(self._folded(name).alias(name) for name in values))
+        return folded.select(*changes.columns)
+
+    def _folded(self, column: str) -> Column:
+        return F.max_by(column, "_batch")
+
+
+@dataclass(frozen=True)
+class KeyedTable(_OneRowPerKey):
+    """A table with one row per key. A batch writes only its changes, and the newest one wins."""
+
     def upsert(self, rows: DataFrame, batch_id: int, superseded: DataFrame | None = None) -> None:
         """Insert or update `rows`, one per key, unless this batch is stored already.
 
@@ -147,13 +171,17 @@ class KeyedTable(_GrowingTable):
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self._store(rows, batch_id)
 
-    def _fold(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in changes.columns if name not in self.keys]
-        newest = changes.groupBy(*self.keys).agg(
-            *(F.max_by(name, "_batch").alias(name) for name in values)
-        )
-        return newest.where(F.col("_removed").isNull()).select(*changes.columns)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Sorted by key, so that a filter on the first key skips most files."""
-        return rows.orderBy(*self.keys)
+
+@dataclass(frozen=True)
+class TallyTable(_OneRowPerKey):
+    """A table of counts per key, to which a batch can add without reading it."""
+
+    def add(self, increments: DataFrame, batch_id: int) -> None:
+        """Insert new keys and raise the counts of old ones, unless this batch is stored already.
+
+        `increments` has one row per key.
+        """
+        self._store(increments, batch_id)
+
+    def _folded(self, column: str) -> Column:
+        return F.max(column) if column in ("_batch", "_removed") else F.sum(column)

@@ -3,6 +3,9 @@
 They go through Hadoop, so they work on every store that Spark itself can reach.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -39,11 +42,19 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
-    """The numbers N of all `label=N` entries in a folder, ascending."""
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    # The paths are fetched as one text, since each object would take its own call to the JVM.
+    jvm = spark._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = jvm.java.util.Arrays.deepToString(jvm.java.util.Collections.singleton(paths).toArray())
+    return re.findall(r"/([^/]+?)(?:, |\]\]$)", listing)
+
+
+def numbers(names: Iterable[str], label: str) -> list[int]:
+    """The numbers N of all names `label=N`, ascending."""
     prefix = f"{label}="
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))

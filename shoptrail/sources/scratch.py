@@ -64,8 +64,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors during a block. Lost blocks are computed again."""
+    """Keep `rows` on the executors during a block. Lost blocks are computed again.
+
+    They are computed at once, so that joins in the block are planned from their real size.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

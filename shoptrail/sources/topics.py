@@ -14,10 +14,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptrail import schemas
 from shoptrail.sources import files
-from shoptrail.sources.scratch import unique_name
+from shoptrail.sources.batch_tables import write_atomically
 
 StartPosition = Literal["earliest", "latest"]
 
+# A micro-batch may be a few files, which only small row groups let all cores share.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
+
 # A Kafka message id is its offset, with the partition number in the low bits.
 _PARTITION_BITS = 16
 
@@ -99,9 +102,9 @@ class FolderTopic:
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages that keep their ids and arrival times. They become visible together."""
-        pending = f"{self.path}/{unique_name('_pending')}"
-        messages.select(*schemas.MESSAGES.names).write.parquet(pending)
-        files.rename(self.spark, pending, f"{self.path}/segment={self._next_segment()}")
+        segment = f"segment={self._next_segment()}"
+        rows = messages.select(*schemas.MESSAGES.names)
+        write_atomically(rows, self.path, segment, **SMALL_ROW_GROUPS)
 
     def read(self) -> DataFrame:
         """All messages in the folder."""
@@ -109,7 +112,7 @@ class FolderTopic:
 
     def subscribe(self, work_dir: str, start: StartPosition = "latest") -> DataFrame:
         """The stream of messages. The files of a skipped backlog are never opened."""
-        saved = files.numbered_folders(self.spark, work_dir, "first_segment")
+        saved = files.numbers(files.entry_names(self.spark, work_dir), "first_segment")
         if saved:
             first = saved[0]
         else:
@@ -124,4 +127,5 @@ class FolderTopic:
         return reader.schema(layout).parquet(self.path)
 
     def _next_segment(self) -> int:
-        return max(files.numbered_folders(self.spark, self.path, "segment"), default=-1) + 1
+        segments = files.numbers(files.entry_names(self.spark, self.path), "segment")
+        return max(segments, default=-1) + 1

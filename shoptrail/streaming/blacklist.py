@@ -1,8 +1,9 @@
 """The ban loop: count ad clicks, ban users at a threshold, and ignore them from then on.
 
-A streaming plan cannot read its own output, so the loop's state is the two tables it publishes.
-Each micro-batch reads them as they stood before it and stores its changes under its own number.
-Repeating a batch, even one that was half written, therefore gives the same tables.
+A streaming plan cannot read its own output, and it need not. Up to a user's ban none of their
+clicks is dropped, so a plain running count of all clicks, kept in Spark's state store, tells when
+the ban is due. The bans then decide which of the batch's clicks go into the published counters.
+A batch reads no table but the blacklist, so its cost does not grow with the clicks before it.
 """
 
 from collections.abc import Callable
@@ -13,12 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.ads import arrival_tick, counter_key
 from shoptrail.operators.ad_log import REJECT_SCHEMA, parse_clicks, rejected_messages
-from shoptrail.operators.bans import BAN_THRESHOLD, COUNTER_KEYS, without_banned
+from shoptrail.operators.bans import BAN_THRESHOLD, COUNTER_KEYS, daily_counters, without_banned
 from shoptrail.operators.joins import join_lookup
-from shoptrail.sources.batch_tables import SEED_BATCH, AppendTable
+from shoptrail.session import overridden
+from shoptrail.sources.batch_tables import SEED_BATCH, AppendTable, TallyTable
 from shoptrail.sources.scratch import cached
-from shoptrail.streaming.ad_totals import counter_table
 from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.sinks import appending, once_per_batch, read_appended
 
 
 def blacklist_table(spark: SparkSession, path: str) -> AppendTable:
@@ -40,9 +42,9 @@ def add_bans(blacklist: AppendTable, entries: DataFrame, batch_id: int | None =
     """
     if batch_id is None:
         batch_id = max(blacklist.batches(), default=SEED_BATCH) + 1
-    earliest = F.min(F.struct("banned_at", "origin")).alias("entry")
-    new = without_banned(entries.groupBy("user_id").agg(earliest), blacklist.read(before=batch_id))
-    blacklist.append(new.select("user_id", "entry.origin", "entry.banned_at"), batch_id)
+    new = without_banned(entries, blacklist.read(before=batch_id))
+    earliest = new.groupBy("user_id").agg(F.min(F.struct("banned_at", "origin")).alias("entry"))
+    blacklist.append(earliest.select("user_id", "entry.origin", "entry.banned_at"), batch_id)
 
 
 class BanLoop(StreamJob):
@@ -54,8 +56,8 @@ class BanLoop(StreamJob):
 
     `manual_bans` is called for every batch and its users are banned at once. `stored_counters`
     (`counter_key`, `stored_count`) are counts inherited from another system; they ban nobody until
-    the next click. The job keeps four tables: `blacklist`, `counters`, `quarantine` for unusable
-    messages, and `verdicts`, which says per batch how many clicks of each user counted.
+    the next click. The job keeps a `blacklist`, a quarantine, and the `tallies` of counted and
+    dropped clicks per user, day and ad.
     """
 
     def __init__(
@@ -71,70 +73,87 @@ class BanLoop(StreamJob):
         self.manual_bans = manual_bans
         self.stored_counters = stored_counters
         self.blacklist = blacklist_table(spark, self.folder("blacklist"))
-        self.counters = counter_table(spark, self.folder("counters"))
-        self.quarantine = AppendTable(spark, self.folder("quarantine"), REJECT_SCHEMA)
-        self.verdicts = AppendTable(
-            spark, self.folder("verdicts"), "user_id string, counted boolean, clicks bigint"
+        self.tallies = TallyTable(
+            spark,
+            self.folder("counters"),
+            "user_id string, day string, ad_id string, click_count bigint, dropped_clicks bigint",
+            COUNTER_KEYS,
         )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        if self.manual_bans:
+        if self.manual_bans and not self.blacklist.batches():
             add_bans(self.blacklist, manual_entries(self.manual_bans()), SEED_BATCH)
-        return {"ban_loop": messages.writeStream.foreachBatch(self.apply)}
-
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch."""
-        self.quarantine.append(rejected_messages(messages), batch_id)
-        per_tick = (
-            parse_clicks(messages)
-            .groupBy(*COUNTER_KEYS, arrival_tick(F.col("received_at")).alias("tick"))
-            .agg(F.count("*").alias("clicks"))
+        tick = arrival_tick(F.col("received_at")).alias("tick")
+        clicks = parse_clicks(messages).select(*COUNTER_KEYS, tick)
+        totals = self._with_inherited(daily_counters(clicks))
+        clicks_and_full_counters = clicks.unionByName(
+            totals.where(F.col("click_count") >= self.threshold), allowMissingColumns=True
         )
-        with cached(per_tick), cached(self._with_earlier_counts(per_tick, batch_id)) as ticks:
-            add_bans(self.blacklist, self._ban_candidates(ticks), batch_id)
-            self._count(ticks, batch_id)
-
-    def _with_earlier_counts(self, ticks: DataFrame, batch_id: int) -> DataFrame:
-        """Add `earlier`, each counter's value before the batch, reading only the batch's days."""
-        days = [row.day for row in ticks.select("day").distinct().collect()]
-        own = self.counters.lookup(ticks.select(*COUNTER_KEYS), before=batch_id)
-        joined = join_lookup(ticks, own.where(F.col("day").isin(days)), COUNTER_KEYS, "left")
-        inherited = F.lit(0)
-        if self.stored_counters is not None:
-            keyed = joined.withColumn("counter_key", counter_key())
-            joined = join_lookup(keyed, self.stored_counters, ["counter_key"], "left")
-            inherited = F.coalesce("stored_count", inherited)
-        return joined.select(*ticks.columns, F.coalesce("click_count", inherited).alias("earlier"))
-
-    def _ban_candidates(self, ticks: DataFrame) -> DataFrame:
-        # A counter has at most one row per tick, however fast its user clicks.
-        so_far = F.sum("clicks").over(Window.partitionBy(*COUNTER_KEYS).orderBy("tick"))
-        crossings = (
-            ticks.withColumn("reached", F.col("earlier") + so_far)
-            .where(F.col("reached") >= self.threshold)
-            .select("user_id", F.lit("threshold").alias("origin"), F.col("tick").alias("banned_at"))
-        )
-        if self.manual_bans:
-            return crossings.unionByName(manual_entries(self.manual_bans()))
-        return crossings
-
-    def _count(self, ticks: DataFrame, batch_id: int) -> None:
-        bans = self.blacklist.read(before=batch_id + 1)
-        in_time = F.col("origin").isNull() | (F.col("tick") <= F.col("banned_at"))
-        judged = join_lookup(ticks, bans, ["user_id"], "left").withColumn(
-            "counted", F.coalesce(in_time, F.lit(False))
-        )
-        click_count = (F.max("earlier") + F.sum("clicks")).alias("click_count")
-        changed = judged.where("counted").groupBy(*COUNTER_KEYS).agg(click_count)
-        self.counters.upsert(changed, batch_id)
-        verdicts = judged.groupBy("user_id", "counted").agg(F.sum("clicks").alias("clicks"))
-        self.verdicts.append(verdicts, batch_id)
+        sink = once_per_batch(self.tallies, self._apply)
+        return {
+            "bans": clicks_and_full_counters.writeStream.outputMode("update").foreachBatch(sink),
+            "quarantine": appending(rejected_messages(messages), self.folder("quarantine")),
+        }
+
+    def counters(self) -> DataFrame:
+        """The current value of every counter that this job has added a click to."""
+        counted = self.tallies.read().where(F.col("click_count") > 0)
+        return self._with_inherited(counted.drop("dropped_clicks"))
 
     def user_accounts(self) -> DataFrame:
         """For every user with a valid click: the clicks counted and dropped, and `banned_at`."""
-        counted, clicks = F.col("counted"), F.col("clicks")
-        totals = self.verdicts.read().groupBy("user_id").agg(
-            F.sum(F.when(counted, clicks).otherwise(0)).alias("counted_clicks"),
-            F.sum(F.when(~counted, clicks).otherwise(0)).alias("dropped_clicks"),
+        totals = self.tallies.read().groupBy("user_id").agg(
+            F.sum("click_count").alias("counted_clicks"),
+            F.sum("dropped_clicks").alias("dropped_clicks"),
         )
         return totals.join(self.blacklist.read().drop("origin"), "user_id", "left")
+
+    def quarantine(self) -> DataFrame:
+        """The unusable messages so far, with their reasons."""
+        return read_appended(self.spark, self.folder("quarantine"), REJECT_SCHEMA)
+
+    def _with_inherited(self, counters: DataFrame) -> DataFrame:
+        if self.stored_counters is None:
+            return counters
+        total = F.col("click_count") + F.coalesce("stored_count", F.lit(0))
+        return (
+            counters.withColumn("counter_key", counter_key())
+            .join(self.stored_counters, "counter_key", "left")
+            .select(*COUNTER_KEYS, total.alias("click_count"))
+        )
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take a batch's clicks and, without a `tick`, the counters it left at the threshold."""
+        # Spark turns adaptive execution off for a stateful query, but these are plain batch jobs.
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
+            clicks = batch.where(F.col("tick").isNotNull()).drop("click_count")
+            full = batch.where(F.col("tick").isNull()).drop("tick")
+            with cached(without_banned(full, self.blacklist.read(before=batch_id))) as due:
+                entries = self._earned_bans(clicks, due)
+                if self.manual_bans:
+                    entries = entries.unionByName(manual_entries(self.manual_bans()))
+                add_bans(self.blacklist, entries, batch_id)
+            self.tallies.add(_tally(clicks, self.blacklist.read(before=batch_id + 1)), batch_id)
+
+    def _earned_bans(self, clicks: DataFrame, full_counters: DataFrame) -> DataFrame:
+        """An entry for each tick at whose end a counter was full, counting back from its total."""
+        # A counter has one row per tick here, however fast its user clicks.
+        backwards = Window.partitionBy(*COUNTER_KEYS).orderBy(F.desc("tick"))
+        later_clicks = F.sum("count").over(backwards) - F.col("count")
+        return (
+            join_lookup(clicks, full_counters, COUNTER_KEYS)
+            .groupBy(*COUNTER_KEYS, "click_count", "tick")
+            .count()
+            .withColumn("reached", F.col("click_count") - later_clicks)
+            .where(F.col("reached") >= self.threshold)
+            .select("user_id", F.lit("threshold").alias("origin"), F.col("tick").alias("banned_at"))
+        )
+
+
+def _tally(clicks: DataFrame, bans: DataFrame) -> DataFrame:
+    counted = F.count_if(F.col("origin").isNull() | (F.col("tick") <= F.col("banned_at")))
+    return (
+        join_lookup(clicks, bans, ["user_id"], "left")
+        .groupBy(*COUNTER_KEYS)
+        .agg(counted.alias("click_count"), (F.count("*") - counted).alias("dropped_clicks"))
+    )

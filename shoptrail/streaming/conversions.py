@@ -55,11 +55,10 @@ class AdConversions(StreamJob):
         around = new.select(
             "user_id", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
         )
-        old = self.events.lookup(around.distinct(), before=batch_id)
-        both = new.withColumn("is_new", F.lit(True)).unionByName(
-            old.withColumn("is_new", F.lit(False))
-        )
-        with cached(both):
+        with cached(self.events.lookup(around.distinct(), before=batch_id)) as old:
+            both = new.withColumn("is_new", F.lit(True)).unionByName(
+                old.withColumn("is_new", F.lit(False))
+            )
             self.conversions.upsert(self._new_conversions(both), batch_id)
 
     def _new_conversions(self, events: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from shoptrail.operators.cohorts import CohortBounds, user_weights, within_ages,
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.trails import departure_rates, departures, on_flow, on_pages, page_stops
-from shoptrail.sources.batch_tables import AppendTable, SnapshotTable
+from shoptrail.sources.batch_tables import AppendTable, SnapshotTable, TallyTable
+from shoptrail.sources.scratch import cached
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.lookups import join_static
 from shoptrail.streaming.sinks import republishing
@@ -68,8 +69,11 @@ class LivePageConversion(StreamJob):
             self.folder("stops"),
             "session_id string, second bigint, page_id bigint, copies bigint",
         )
-        self.tallies = SnapshotTable(
-            spark, self.folder("tallies"), "page_id bigint, next_page_id bigint, rows bigint"
+        self.tallies = TallyTable(
+            spark,
+            self.folder("tallies"),
+            "page_id bigint, next_page_id bigint, rows bigint",
+            ["page_id", "next_page_id"],
         )
         self.rates = SnapshotTable(
             spark,
@@ -85,16 +89,11 @@ class LivePageConversion(StreamJob):
         """Fit one micro-batch into the stored trails and publish the new rates."""
         self.stops.append(page_stops(actions), batch_id)
         new = self.stops.read_batch(batch_id)
-        old = _surroundings(self.stops.read(before=batch_id), new)
-        tallies = (
-            self.tallies.read(before=batch_id)
-            .unionByName(on_pages(_changed_departures(old, new), self.flow))
-            .groupBy("page_id", "next_page_id")
-            .agg(F.sum("rows").alias("rows"))
-            .where(F.col("rows") != 0)
-        )
-        self.tallies.replace(tallies, batch_id)
-        rates = on_flow(departure_rates(self.tallies.read(before=batch_id + 1)), self.flow)
+        with cached(_surroundings(self.stops.read(before=batch_id), new)) as old:
+            changes = on_pages(_changed_departures(old, new), self.flow).groupBy(*self.tallies.keys)
+            self.tallies.add(changes.agg(F.sum("rows").alias("rows")), batch_id)
+        standing = self.tallies.read(before=batch_id + 1).where(F.col("rows") != 0)
+        rates = on_flow(departure_rates(standing), self.flow)
         self.rates.replace(rates.drop("page_id", "next_page_id"), batch_id)
 
 
@@ -119,11 +118,8 @@ def _surroundings(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def _changed_departures(old: DataFrame, new: DataFrame) -> DataFrame:
     """The departures of old and new stops together, less those of the old ones alone."""
-    versions = (
-        old.withColumn("sign", F.explode(F.lit([-1, 1])))
-        .unionByName(new.withColumn("sign", F.lit(1)))
-        .groupBy("sign", "session_id", "second", "page_id")
-        .agg(F.sum("copies").alias("copies"))
+    versions = old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+        new.withColumn("sign", F.lit(1))
     )
     return departures(versions, ["sign"]).select(
         "page_id", "next_page_id", (F.col("sign") * F.col("rows")).alias("rows")

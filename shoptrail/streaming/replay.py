@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import as_date
 from shoptrail.sources.scratch import fresh_folder
-from shoptrail.sources.topics import FolderTopic
+from shoptrail.sources.topics import SMALL_ROW_GROUPS, FolderTopic
 from shoptrail.streaming.job import WITHOUT_PAUSE, StreamJob
 
 
@@ -50,7 +50,7 @@ def feed_with_restarts(job: StreamJob, deliveries: Sequence[DataFrame]) -> None:
     """Start a new job once per delivery, as a scheduler would; it resumes from its checkpoint."""
     inbox = fresh_folder(job.spark, "inbox")
     for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
+        delivery.write.options(**SMALL_ROW_GROUPS).mode("append").parquet(inbox)
         job.catch_up(job.spark.readStream.schema(delivery.schema).parquet(inbox))
 
 

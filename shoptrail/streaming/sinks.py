@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.sources import files
-from shoptrail.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable
+from shoptrail.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -39,7 +39,7 @@ def republishing(
     return aggregate.writeStream.outputMode("complete").foreachBatch(once_per_batch(table, publish))
 
 
-def once_per_batch(table: AppendTable | KeyedTable | SnapshotTable, write: BatchSink) -> BatchSink:
+def once_per_batch(table: BatchTable, write: BatchSink) -> BatchSink:
     """The sink of a stateful query: `write`, unless `table` has the batch already.
 
     A replayed batch is still read to its end, because that is what makes Spark save its state.

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.plans import streams, streams_sql
-from shoptrail.sources.batch_tables import KeyedTable
+from shoptrail.session import LARGE_STATE_SETTINGS, overridden
+from shoptrail.sources.batch_tables import TallyTable
 from shoptrail.sources.topics import FolderTopic
 from shoptrail.streaming import replay
 from shoptrail.streaming.blacklist import BanLoop
@@ -33,9 +34,9 @@ def test_the_crossing_tick_counts_in_full_and_later_ones_not_at_all(spark):
         feed(delivery(spark, 4, third_tick))
 
     assert_rows(job.blacklist.read().drop("banned_at"), [("a", "threshold"), ("b", "threshold")])
-    assert_rows(job.quarantine.read(), [(4_003, "oops,north", "too_few_fields")])
+    assert_rows(job.quarantine(), [(4_003, "oops,north", "too_few_fields")])
     assert_rows(
-        job.counters.read(),
+        job.counters(),
         [
             ("a", TODAY, "1", 4),
             ("a", TODAY, "2", 1),
@@ -50,22 +51,34 @@ def test_the_crossing_tick_counts_in_full_and_later_ones_not_at_all(spark):
 
 def test_the_hundredth_click_bans_and_the_ninety_ninth_does_not(spark):
     job = BanLoop(spark)
-    job.apply(delivery(spark, 0, [line("a")] * 100 + [line("b")] * 99 + [line("b", "2")]), 0)
+    with replay.live_feed(job) as feed:
+        feed(delivery(spark, 0, [line("a")] * 100 + [line("b")] * 99 + [line("b", "2")]))
     assert_rows(job.blacklist.read().select("user_id"), [("a",)])
 
 
 def test_a_tick_that_is_split_over_two_batches_still_counts_in_full(spark):
     job = BanLoop(spark, threshold=2)
-    for batch_id, second in enumerate([0, 1, 2]):
-        job.apply(delivery(spark, second, [line("a")] * 2), batch_id)
+    with replay.live_feed(job) as feed:
+        for second in [0, 1, 2]:
+            feed(delivery(spark, second, [line("a")] * 2))
     assert_rows(job.user_accounts(), [("a", 4, 2, NOON.replace(tzinfo=None))])
 
 
+def test_a_lagging_partition_does_not_bring_dropped_clicks_back(spark):
+    job = BanLoop(spark, threshold=2)
+    with replay.live_feed(job) as feed:
+        for second in [10, 20, 0]:
+            feed(delivery(spark, second, [line("a")] * 2))
+    assert_rows(job.counters(), [("a", TODAY, "1", 4)])
+
+
 def test_a_stored_count_bans_only_with_the_next_click(spark):
     stored = [(f"a:{TODAY}:1", 500), (f"b:{TODAY}:1", 500), (f"c:{TODAY}:1", 98)]
     job = BanLoop(spark, stored_counters=frame(spark, "ad_counter_store", stored))
-    job.apply(delivery(spark, 0, [line("a"), line("b", "2"), line("c")]), 0)
-    job.apply(delivery(spark, 3, [line("a"), line("c")]), 1)
+    with replay.live_feed(job) as feed:
+        feed(delivery(spark, 0, [line("a"), line("b", "2"), line("c")]))
+        feed(delivery(spark, 3, [line("a"), line("c")]))
+    assert_rows(job.counters().drop("day"), [("a", "1", 501), ("b", "2", 1), ("c", "1", 100)])
     noon = NOON.replace(tzinfo=None)
     assert_rows(
         job.user_accounts(),
@@ -84,7 +97,7 @@ def test_staff_entries_take_effect_while_the_job_runs(spark):
         job.blacklist.read().drop("banned_at"),
         [("early", "manual"), ("late", "manual"), ("cheat", "threshold")],
     )
-    assert_rows(job.counters.read(), [("late", TODAY, "1", 1), ("cheat", TODAY, "1", 2)])
+    assert_rows(job.counters(), [("late", TODAY, "1", 1), ("cheat", TODAY, "1", 2)])
 
 
 def test_a_crash_between_two_tables_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
@@ -102,17 +115,23 @@ def test_a_crash_between_two_tables_loses_and_repeats_nothing(spark, tmp_path, m
     run()
     topic.deliver(delivery(spark, 2, [line("a")] * 2 + [line("b"), None]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", crash)
+        patch.setattr(TallyTable, "add", crash)
         run()
     topic.deliver(delivery(spark, 4, [line("a")]))
 
     job = run()
-    assert_rows(job.counters.read(), [("a", TODAY, "1", 3), ("b", TODAY, "1", 2)])
+    assert_rows(job.counters(), [("a", TODAY, "1", 3), ("b", TODAY, "1", 2)])
     assert_rows(job.user_accounts().drop("banned_at"), [("a", 3, 1), ("b", 2, 0)])
-    assert job.blacklist.read().count() == job.quarantine.read().count() == 1
+    assert job.blacklist.read().count() == job.quarantine().count() == 1
 
 
 @pytest.mark.parametrize("deliveries", [1, 6])
 def test_the_accounts_do_not_depend_on_the_number_of_restarts(spark, hostile_shop, deliveries):
     accounts = streams.ad_blacklist_restart(spark, hostile_shop, deliveries=deliveries)
     assert_matches_sql(accounts, hostile_shop, streams_sql.AD_BLACKLIST_RESTART)
+
+
+def test_the_loop_also_resumes_from_the_state_store_that_clusters_use(spark, hostile_shop):
+    with overridden(spark, LARGE_STATE_SETTINGS):
+        accounts = streams.ad_blacklist_restart(spark, hostile_shop)
+    assert_matches_sql(accounts, hostile_shop, streams_sql.AD_BLACKLIST_RESTART)

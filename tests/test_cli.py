@@ -47,9 +47,13 @@ def test_publishing_clicks_and_banning_their_users(spark, hostile_shop, tmp_path
 
 
 def test_the_ban_loop_runs_until_it_is_stopped(spark, hostile_shop, tmp_path):
+    def first_batch_is_done():
+        queries = spark.streams.active
+        return queries and all(query.lastProgress for query in queries)
+
     def stop_after_the_first_batch():
         deadline = time.monotonic() + 120
-        while time.monotonic() < deadline and not any(q.lastProgress for q in spark.streams.active):
+        while time.monotonic() < deadline and not first_batch_is_done():
             time.sleep(0.2)
         for query in spark.streams.active:
             query.stop()

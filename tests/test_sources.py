@@ -14,7 +14,7 @@ from shoptrail.operators.ad_log import encode_clicks, parse_clicks
 from shoptrail.plans import loading
 from shoptrail.plans.inputs import Shop
 from shoptrail.sources import scratch
-from shoptrail.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable
+from shoptrail.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable, TallyTable
 from shoptrail.sources.jdbc import JdbcDatabase
 from shoptrail.sources.topics import FolderTopic, KafkaTopic, kafka_messages
 from shoptrail.sources.warehouse import Warehouse
@@ -121,9 +121,9 @@ def test_kafka_options_reach_the_connector(spark):
     }
 
 
-@pytest.mark.parametrize("compact_every", [2, 64])
-def test_a_keyed_table_upserts_removes_and_ignores_replays(spark, tmp_path, compact_every):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], compact_every=compact_every)
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_a_keyed_table_upserts_removes_and_ignores_replays(spark, tmp_path, fan_in):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], fan_in=fan_in)
     table.upsert(pairs(spark, ("a", 1), ("b", 1), (None, 1)), 0)
     table.upsert(pairs(spark, ("a", None)), 1)
     table.upsert(pairs(spark, (None, 3)), 2, superseded=pairs(spark, ("b", 1), (None, 1)))
@@ -134,11 +134,29 @@ def test_a_keyed_table_upserts_removes_and_ignores_replays(spark, tmp_path, comp
     assert_rows(table.read(before=3), [("a", None), (None, 3)])
     assert_rows(table.read(before=1), [("a", 1), ("b", 1), (None, 1)])
     assert_rows(table.lookup(pairs(spark, (None, 0), ("z", 0)).select("name")), [(None, 3)])
-    assert any(tmp_path.glob("compacted=*")) == (compact_every == 2)
+    assert any(tmp_path.glob("merged2=*")) == (fan_in == 2)
+
+
+def test_a_removed_key_stays_removed_when_only_newer_batches_are_merged(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], fan_in=2)
+    for batch_id in range(4):
+        table.upsert(pairs(spark, ("old", batch_id)), batch_id)
+    table.upsert(pairs(spark), 4, superseded=pairs(spark, ("old", 3)))
+    table.upsert(pairs(spark, ("new", 5)), 5)
+    assert (tmp_path / "merged1=5").is_dir()
+    assert_rows(table.read(), [("new", 5)])
+
+
+def test_a_tally_table_adds_each_batch_once(spark, tmp_path):
+    table = TallyTable(spark, str(tmp_path / "odd, name"), PAIRS, ["name"], fan_in=2)
+    for batch_id in [0, 1, 1, 2, 3, 4, 4]:
+        table.add(pairs(spark, ("a", 1), (None, batch_id)), batch_id)
+    assert_rows(table.read(), [("a", 5), (None, 10)])
+    assert_rows(table.read(before=3), [("a", 3), (None, 3)])
 
 
 def test_an_append_table_reads_few_folders_however_many_batches_it_has(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), PAIRS, compact_every=3)
+    table = AppendTable(spark, str(tmp_path), PAIRS, fan_in=3)
     for batch_id in range(9):
         table.append(pairs(spark, ("same", batch_id // 2)), batch_id)
     assert_rows(table.read(), [("same", batch_id // 2) for batch_id in range(9)])
