@@ -15,8 +15,9 @@ def forecast_category_clicks(
     """Forecast each category seen before `cutoff` for the days from it on, next to the true count.
 
     Takes conformed actions. The forecast is the category's share of the clicks in the last
-    `history_days` days times the whole site's usual clicks on that weekday. Pooling the weekly
-    rhythm over all categories takes out most of the noise in a single category's past.
+    `history_days` days times the whole site's usual clicks on that weekday, scaled to the level of
+    the latest week. Pooling the weekly rhythm and the level over all categories takes out most of
+    the noise in a single category's past.
     """
     daily = materialize(
         actions.where(F.col("kind") == "click")
@@ -49,8 +50,14 @@ def forecast_category_clicks(
 
 
 def _share_of_day(site_clicks: dict[date, int], day: date) -> float:
-    """The usual clicks on the weekday of `day`, as a share of all clicks in the history."""
+    """The site's expected clicks on `day`, as a share of all clicks in the history."""
     if not site_clicks:
         return 0.0
-    alike = [clicks for past, clicks in site_clicks.items() if past.weekday() == day.weekday()]
-    return fmean(alike or site_clicks.values()) / sum(site_clicks.values())
+
+    def usual(on: date) -> float:
+        alike = [clicks for past, clicks in site_clicks.items() if past.weekday() == on.weekday()]
+        return fmean(alike or site_clicks.values())
+
+    latest_week = sorted(site_clicks)[-7:]
+    level = sum(map(site_clicks.get, latest_week)) / sum(map(usual, latest_week))
+    return level * usual(day) / sum(site_clicks.values())

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.models.embeddings import embed_products
+from shoptrail.models.forecast import forecast_category_clicks
 from shoptrail.models.recommendations import recommend
 from shoptrail.models.segments import segment_shoppers
 from shoptrail.plans import predictions
@@ -43,7 +44,8 @@ SELECT user_id, bool_or(date BETWEEN {CUTOFF} AND {CUTOFF} + 6) AS returned
 FROM actions WHERE user_id IS NOT NULL GROUP BY ALL HAVING min(date) < {CUTOFF}"""
 
 CLICKERS_TO_SCORE = f"""{WITH_CLICKS}
-SELECT user_id, count(*) AS click_count, user_id IN (SELECT user_id FROM manual_bans) AS banned_later
+SELECT user_id, count(*) AS click_count,
+       user_id IN (SELECT user_id FROM manual_bans) AS banned_later
 FROM clicks
 ANTI JOIN (FROM manual_bans WHERE added_at IS NULL OR epoch(added_at) < epoch({CUTOFF}))
     USING (user_id)
@@ -77,7 +79,8 @@ def shop_with_another_future(sample_shop, tmp_path_factory):
     actions = [
         row
         for row in read_rows(sample_shop, "user_visit_action")
-        if (row["session_id"] or "") < "8" or min(row["date"] or "", row["action_time"] or "") < cutoff
+        if (row["session_id"] or "") < "8"
+        or min(row["date"] or "", row["action_time"] or "") < cutoff
     ]
     bans = [
         row
@@ -132,7 +135,8 @@ def test_other_new_sessions_have_no_bearing(spark, sample_shop, shop_with_anothe
         scored = predictions.session_order_propensity(spark, data_dir)
         return scored.where(F.col("session_id") < "8")
 
-    assert_rows(unchanged_sessions(shop_with_another_future), tuples(unchanged_sessions(sample_shop)))
+    expected = tuples(unchanged_sessions(sample_shop))
+    assert_rows(unchanged_sessions(shop_with_another_future), expected)
 
 
 def test_next_page_guesses_are_counted_right_and_rival_the_page_alone(spark, shop):
@@ -183,9 +187,9 @@ def test_recommendations_equal_those_from_scoring_every_product(spark):
     for user, own in seen.items():
         taste = Counter(product % 3 for product in own)
         scores = {
-            product: taste[product % 3] * (count / on_shelf[product % 3]) + 5 * (count / len(actions))
-            for product, count in sorted(shoppers.items())
-            if product not in own
+            item: taste[item % 3] * (count / on_shelf[item % 3]) + 5 * (count / len(actions))
+            for item, count in sorted(shoppers.items())
+            if item not in own
         }
         best = sorted(scores, key=scores.get, reverse=True)[:10]
         expected += [(user, place, item, scores[item]) for place, item in enumerate(best, start=1)]
@@ -204,7 +208,22 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_shop):
     )
     rows = tuples(forecast)
     error = sum(abs(actual - guess) for *_, actual, guess in rows)
-    assert error < sum(abs(actual - counts[key, day - timedelta(7)]) for key, day, actual, _ in rows)
+    naive = sum(abs(actual - counts[key, day - timedelta(7)]) for key, day, actual, _ in rows)
+    assert error < naive
+
+
+def test_the_forecast_follows_a_site_that_has_grown(spark):
+    weekdays = [1, 1, 1, 1, 2, 3, 3]
+    actions = [
+        action(date=str(MODEL_CUTOFF + timedelta(day - 14)), click_category_id=5)
+        for day, clicks in enumerate(weekdays + [3 * clicks for clicks in weekdays])
+        for _ in range(clicks)
+    ]
+    forecast = forecast_category_clicks(conformed(spark, actions), MODEL_CUTOFF)
+    assert_rows(
+        forecast.select("date", "forecast_clicks"),
+        [(MODEL_CUTOFF + timedelta(day), 3.0 * clicks) for day, clicks in enumerate(weekdays)],
+    )
 
 
 def category_shares(data_dir):
@@ -264,7 +283,9 @@ def test_embeddings_tell_held_out_hops_from_random_pairs(spark, sample_shop):
 
 def test_every_clicked_product_gets_a_unit_vector(spark, hostile_shop):
     embeddings = predictions.product_embeddings(spark, hostile_shop)
-    clicked = "SELECT DISTINCT click_product_id AS product_id FROM user_visit_action WHERE product_id > -1"
+    clicked = """
+        SELECT DISTINCT click_product_id AS product_id
+        FROM user_visit_action WHERE product_id > -1"""
     assert_matches_sql(embeddings.select("product_id"), hostile_shop, clicked)
     for *_, vector in tuples(embeddings):
         assert np.linalg.norm(vector) == pytest.approx(1, abs=1e-5)
