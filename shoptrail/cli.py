@@ -77,15 +77,15 @@ def _blacklist(options: argparse.Namespace) -> None:
     def manual_bans() -> DataFrame:
         return spark.read.schema(schemas.MANUAL_BANS).parquet(options.manual_bans)
 
-    stored_counters = None
+    inherited = None
     if options.stored_counters:
-        stored_counters = spark.read.schema(schemas.STORED_COUNTERS).parquet(options.stored_counters)
+        inherited = spark.read.schema(schemas.STORED_COUNTERS).parquet(options.stored_counters)
     job = BanLoop(
         spark,
         options.work_dir,
         options.threshold,
         manual_bans if options.manual_bans else None,
-        stored_counters,
+        inherited,
     )
     messages = _topic(spark, options).subscribe(job.work_dir, options.start)
     if options.once:
@@ -143,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add_command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data-dir", required=True)
-    run.add_argument("--output", help="a new folder for the whole result; else print its first rows")
+    run.add_argument("--output", help="a new folder for the result; else print its first rows")
 
     add_command("jobs", _jobs)
     return parser

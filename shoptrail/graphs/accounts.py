@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.graphs.components import connected_groups
-from shoptrail.operators.bans import BAN_THRESHOLD, COUNTER_KEYS, daily_counters, over_threshold
+from shoptrail.operators.bans import BAN_THRESHOLD, COUNTER_KEYS, over_threshold
 from shoptrail.operators.joins import with_membership
+from shoptrail.sources.scratch import materialize
 
 
 def sharing_sessions(actions: DataFrame) -> DataFrame:
@@ -21,7 +22,9 @@ def fraud_rings(
 
     `over_threshold` marks the members whom the per-user ban catches anyway.
     """
-    heavy = clicks.groupBy(*COUNTER_KEYS, "city").count().where(F.col("count") >= min_clicks)
+    per_city = materialize(clicks.groupBy(*COUNTER_KEYS, "city").count(), "clicks_per_city")
+    heavy = per_city.where(F.col("count") >= min_clicks)
     rings = connected_groups(heavy, "user_id", ["day", "ad_id", "city"])
-    caught = over_threshold(daily_counters(clicks), threshold)
+    counters = per_city.groupBy(*COUNTER_KEYS).agg(F.sum("count").alias("click_count"))
+    caught = over_threshold(counters, threshold)
     return with_membership(rings.toDF("user_id", "ring_id", "ring_size"), caught, "over_threshold")

@@ -24,7 +24,7 @@ def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.05)
         F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
     )
     graph = _summed(edges.select(F.inline(both_ways), "weight"))
-    members = graph.select(F.col("source").alias("node"), F.col("source").alias("vertex")).distinct()
+    members = graph.select("source", "source").toDF("node", "vertex").distinct()
     volume, modularity = _measure(graph)
 
     for level in count():
@@ -80,7 +80,7 @@ def _sweep(graph: DataFrame, labels: DataFrame, volume: float, may_move_down: Co
     masses = labels.groupBy("community").agg(F.sum("degree").alias("mass"))
     neighbours = _relabel(graph.where(F.col("source") != F.col("target")), labels, "target")
     ties = (
-        neighbours.select(F.col("source").alias("vertex"), F.col("target").alias("option"), "weight")
+        neighbours.toDF("vertex", "option", "weight")
         .union(labels.select("vertex", "community", F.lit(0)))
         .groupBy("vertex", "option")
         .agg(F.sum("weight").alias("weight"))

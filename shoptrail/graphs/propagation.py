@@ -2,30 +2,34 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_lookup
-from shoptrail.session import overridden
-from shoptrail.sources.scratch import cached, checkpoint
+from shoptrail.session import SHUFFLE_SETTING, overridden, width_for
+from shoptrail.sources.scratch import cached, checkpoint, materialize
 
 EDGES_PER_SHARD = 100_000
 
 
+@dataclass(frozen=True)
 class Propagator:
     """Sends values along weighted edges, step after step, without moving the edges again.
 
-    The edges are partitioned once by source. A source with very many edges is split into shards,
-    and its value is copied to each. A vector is a DataFrame of `node`, `shards` and values.
+    The edges are partitioned once by `keys`, normally just the source, so a step takes one shuffle.
+    If some sources have very many edges, those are split by a second key, `shard`, and their values
+    are copied to each shard. A vector is a DataFrame of `node`, `shards` and values.
     """
 
-    def __init__(self, links: DataFrame) -> None:
-        self._links = links
+    links: DataFrame
+    keys: list[str]
+    partitions: int
 
     def start(self, **values: Column) -> DataFrame:
         """A vector over all nodes; the expressions may refer to `node`."""
-        nodes = self._links.where(F.col("shards").isNotNull())
+        nodes = self.links.where(F.col("shards").isNotNull())
         return nodes.select(F.col("target").alias("node"), "shards").withColumns(values)
 
     def advance(self, vector: DataFrame, updates: Mapping[str, Column], steps: int) -> DataFrame:
@@ -34,39 +38,49 @@ class Propagator:
         In a step, each value becomes the weighted sum that flows into its node, and is then
         replaced by its expression in `updates`. The last step's input is kept as `previous_<name>`.
         """
+        offer = [F.col("node").alias("source"), *map(F.col, updates)]
+        if "shard" in self.keys:
+            offer.append(F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+        is_own_row = F.col("shards").isNotNull()
+        inflow = [F.max("shards").alias("shards")]
+        for name in updates:
+            inflow.append(F.sum(F.col("weight") * F.col(name)).alias(name))
+            inflow.append(F.max(F.when(is_own_row, F.col(name))).alias(f"previous_{name}"))
+
         for _ in range(steps):
-            vector = self._step(vector, list(updates)).withColumns(dict(updates))
+            vector = (
+                self.links.join(vector.select(*offer).hint("shuffle_hash"), self.keys)
+                .groupBy(F.col("target").alias("node"))
+                .agg(*inflow)
+                .withColumns(dict(updates))
+            )
         # The plan is the same at every step, and planning it anew would lose the partitioning.
-        with overridden(vector.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        settings = {"spark.sql.adaptive.enabled": "false", SHUFFLE_SETTING: str(self.partitions)}
+        with overridden(vector.sparkSession, settings):
             return checkpoint(vector)
 
-    def _step(self, vector: DataFrame, names: list[str]) -> DataFrame:
-        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        offered = vector.select(F.col("node").alias("source"), shard.alias("shard"), *names)
-        is_own_row = F.col("shards").isNotNull()
-        return (
-            self._links.join(offered.hint("shuffle_hash"), ["source", "shard"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.max("shards").alias("shards"),
-                *(F.sum(F.col("weight") * F.col(name)).alias(name) for name in names),
-                *(F.max(F.when(is_own_row, F.col(name))).alias(f"previous_{name}") for name in names),
-            )
-        )
-
 
 @contextmanager
 def propagator(edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> Iterator[Propagator]:
     """Lay out `source, target, weight` edges for the duration of a block."""
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("side", "source"))
-    shards = F.floor(F.count_if(F.col("side") == 0) / edges_per_shard) + 1
-    nodes = ends.groupBy("source").agg(shards.alias("shards"))
-    sharded = join_lookup(edges, nodes, ["source"]).select(
-        "source", F.pmod(F.xxhash64("target"), F.col("shards")).alias("shard"), "target", "weight"
-    )
+    degrees = ends.groupBy("source").agg(F.count_if(F.col("side") == 0).alias("degree"))
+    degrees = materialize(degrees, "degrees")
+    edge_count, highest_degree = degrees.agg(F.sum("degree"), F.max("degree")).first()
+    shards = F.floor(F.col("degree") / edges_per_shard) + 1
+    nodes = degrees.select("source", shards.alias("shards"))
     # A weightless loop keeps each node in the vector and tells it its number of shards.
-    loops = nodes.withColumns({"shard": F.lit(0), "target": F.col("source"), "weight": F.lit(0.0)})
-    links = sharded.unionByName(loops, allowMissingColumns=True)
-    width = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(links.repartition(width, "source", "shard")) as laid_out:
-        yield Propagator(laid_out)
+    loops = nodes.withColumns({"target": F.col("source"), "weight": F.lit(0.0)})
+
+    keys = ["source"]
+    if (highest_degree or 0) >= edges_per_shard:
+        hubs = nodes.where(F.col("shards") > 1)
+        keys.append("shard")
+        shard = F.pmod(F.xxhash64("target"), F.coalesce("shards", F.lit(1)))
+        edges = join_lookup(edges, hubs, ["source"], "left").withColumn("shard", shard)
+        loops = loops.withColumn("shard", F.lit(0))
+
+    links = edges.select(*keys, "target", "weight").unionByName(loops, allowMissingColumns=True)
+    width = width_for(edges.sparkSession, edge_count or 0)
+    with cached(links.repartition(width, *keys)) as laid_out:
+        yield Propagator(laid_out, keys, width)

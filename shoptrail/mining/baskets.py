@@ -1,6 +1,6 @@
 """Products that are ordered together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import products
@@ -38,7 +38,7 @@ def product_pairs(
     pruned = (
         join_lookup(_items(baskets), frequent, ["product"])
         .groupBy("basket", "orders")
-        .agg(F.sort_array(F.collect_list("product")).alias("items"), F.sum("baskets").alias("reach"))
+        .agg(_sorted_items(), F.sum("baskets").alias("reach"))
         .where(F.array_size("items") > 1)
     )
     if (largest or 0) > bulk_size:
@@ -62,6 +62,10 @@ def _items(baskets: DataFrame) -> DataFrame:
     return baskets.select("basket", "orders", F.explode("items").alias("product"))
 
 
+def _sorted_items() -> Column:
+    return F.sort_array(F.collect_list("product")).alias("items")
+
+
 def _pairs_that_can_recur(baskets: DataFrame, min_baskets: int, bulk_size: int) -> DataFrame:
     """Like `_pairs`, but a bulk order yields only the pairs that it shares with another basket.
 
@@ -77,7 +81,7 @@ def _pairs_that_can_recur(baskets: DataFrame, min_baskets: int, bulk_size: int)
         .join(others, "product")
         .where(F.col("other") != F.col("basket"))
         .groupBy("basket", "orders", "other")
-        .agg(F.sort_array(F.collect_list("product")).alias("items"))
+        .agg(_sorted_items())
         .where(F.array_size("items") > 1)
     )
     return _pairs(baskets.where(~is_bulk)).unionByName(_pairs(overlaps).distinct())

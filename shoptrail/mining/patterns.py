@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import period
 from shoptrail.operators.skew import by_key_size
 from shoptrail.operators.trails import hourly_trails, page_stops, whole_trails
-from shoptrail.session import shuffle_width
+from shoptrail.session import ROWS_PER_PARTITION, width_for
 from shoptrail.sources.scratch import materialize
 
-# PrefixSpan keeps growing a prefix on the cluster until what follows it has this few items.
-_ITEMS_PER_TASK = 2_000_000
 _HOURS_PER_WEEK = 168
 
 
@@ -110,17 +108,18 @@ def _frequent_subsequences(
 ) -> DataFrame:
     """Each subsequence of the `items` arrays that meets both minimums, its count and its share."""
     stored = materialize(rows, "sequences")
-    total = stored.count()
+    total, items = stored.agg(F.count("*"), F.sum(F.array_size("items"))).first()
     needed = max(min_count, math.ceil(Fraction(str(min_support)) * total), 1)
     if needed > total:
         return stored.limit(0).select("items", F.lit(0).cast("bigint"), F.lit(0.0))
-    # PrefixSpan rounds its share of the total up, and half a row less is safe from float error.
     miner = PrefixSpan(
+        # PrefixSpan rounds its share of the total up, and half a row less is safe from float error.
         minSupport=(needed - 0.5) / total,
         maxPatternLength=max_length,
-        maxLocalProjDBSize=_ITEMS_PER_TASK,
+        # A prefix keeps growing on the cluster until what follows it is this small.
+        maxLocalProjDBSize=ROWS_PER_PARTITION,
     )
     sequences = stored.select(F.transform("items", lambda item: F.array(item)).alias("sequence"))
-    spread = sequences.repartition(shuffle_width(rows.sparkSession))
+    spread = sequences.repartition(width_for(rows.sparkSession, items))
     found = miner.findFrequentSequentialPatterns(spread)
     return found.select(F.flatten("sequence"), "freq", F.col("freq") / total)

@@ -57,9 +57,8 @@ def _numbered(items: DataFrame, large_set: int) -> DataFrame:
     """Number each set's items from 1, rarest first. A large set is numbered in many slices."""
     rarity = F.col("owners") * _BUCKETS + F.pmod(F.xxhash64("item"), F.lit(_BUCKETS))
     slice_of = F.when(F.col("size") > large_set, rarity)
-    numbered = with_running(
-        items.withColumn("one", F.lit(1)), ["owner"], [rarity, "item"], slice_of, F.sum, "one", "rank"
-    )
+    ones = items.withColumn("one", F.lit(1))
+    numbered = with_running(ones, ["owner"], [rarity, "item"], slice_of, F.sum, "one", "rank")
     return numbered.select("owner", "size", "item", "rank")
 
 
@@ -74,7 +73,8 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
 
     def prefixes(side: str, smallest_partner: Column) -> DataFrame:
         length = size - overlap_needed(size, smallest_partner) + matches_needed(size)
-        return items.where(F.col("rank") <= length).toDF(side, f"{side}_size", "item", f"{side}_rank")
+        prefix = items.where(F.col("rank") <= length)
+        return prefix.toDF(side, f"{side}_size", "item", f"{side}_rank")
 
     size, small_size, large_size = F.col("size"), F.col("small_size"), F.col("large_size")
     slack = matches_needed(small_size) - overlap_needed(small_size, large_size)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.products import click_stops
 from shoptrail.operators.sequences import with_neighbours
-from shoptrail.session import shuffle_width
+from shoptrail.operators.skew import merge_copies
+from shoptrail.session import width_for
 from shoptrail.sources.scratch import enable_checkpoints, materialize
 
 
@@ -23,7 +24,8 @@ def embed_products(
     """
     spark = actions.sparkSession
     pairs = materialize(_context_counts(actions, window), "product_contexts")
-    vocabulary = materialize(_vocabulary(pairs), "product_vocabulary")
+    blocks = width_for(spark, pairs.count())
+    vocabulary = materialize(_vocabulary(pairs, blocks), "product_vocabulary")
     if vocabulary.isEmpty():
         nothing = F.lit(None).cast("array<float>")
         return vocabulary.select("product_id", "context_count", nothing.alias("embedding"))
@@ -38,8 +40,8 @@ def embed_products(
         implicitPrefs=True,
         alpha=10.0,
         regParam=0.1,
-        numUserBlocks=shuffle_width(spark),
-        numItemBlocks=shuffle_width(spark),
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         seed=seed,
     ).fit(ratings.select("user", "item", F.log1p("times").alias("rating")))
 
@@ -56,7 +58,10 @@ def _context_counts(actions: DataFrame, window: int) -> DataFrame:
     """How often each `context` product was near each product. A product is its own context once."""
     offsets = [offset for offset in range(-window, window + 1) if offset]
     nearby = {f"_near_{index}": ("product_id", offset) for index, offset in enumerate(offsets)}
-    linked = with_neighbours(click_stops(actions), ["session_id"], ["second", "product_id"], nearby)
+    stops = merge_copies(click_stops(actions))
+    linked = with_neighbours(
+        stops, ["session_id"], ["second", "product_id"], nearby, sized_by=actions
+    )
     is_own = F.col("product_id") == F.col("context")
     return (
         linked.select("product_id", F.explode(F.array("product_id", *nearby)).alias("context"))
@@ -66,9 +71,8 @@ def _context_counts(actions: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _vocabulary(pairs: DataFrame) -> DataFrame:
+def _vocabulary(pairs: DataFrame, buckets: int) -> DataFrame:
     """Give each product the 32-bit `id` that ALS needs, numbering hash buckets side by side."""
-    buckets = shuffle_width(pairs.sparkSession)
     bucket = F.pmod(F.hash("product_id"), F.lit(buckets))
     number = F.row_number().over(Window.partitionBy(bucket).orderBy("product_id"))
     return (

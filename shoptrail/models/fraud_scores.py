@@ -44,7 +44,8 @@ def _habits(clicks: DataFrame) -> DataFrame:
         period(ts, HOUR_MILLIS).alias("hour"),
         period(ts, 60_000).alias("minute"),
     )
-    tallies = facets.groupingSets([["user_id", facet] for facet in _FACETS], *facets.columns).count()
+    groupings = [["user_id", facet] for facet in _FACETS]
+    tallies = facets.groupingSets(groupings, *facets.columns).count()
 
     def clicks_by(facet: str) -> Column:
         return F.when(F.col(facet).isNotNull(), F.col("count"))

@@ -17,9 +17,9 @@ CONTEXT = ("previous_page_id", "page_id")
 def predict_next_pages(actions: DataFrame, cutoff: date, prior_moves: float = 50.0) -> DataFrame:
     """Learn from the moves that end before `cutoff`, and test each context's guess on the rest.
 
-    Takes conformed actions. A context's own counts are smoothed with `prior_moves` moves spread like
-    all those from its page, so a rare context falls back on its page, and an unseen page on the
-    site's most common target.
+    Takes conformed actions. A context's own counts are smoothed with `prior_moves` moves spread
+    like all those from its page, so a rare context falls back on its page, and an unseen page on
+    the site's most common target.
     """
     moves = materialize(_moves_in_context(actions, cutoff), "page_contexts")
     training, tests = moves.where("is_training"), moves.where(~F.col("is_training"))

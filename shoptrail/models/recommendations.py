@@ -60,11 +60,12 @@ def recommend(actions: DataFrame, k: int = 10, general_interest: float = 5.0) ->
 def _shelves(clicks: DataFrame) -> DataFrame:
     """Every product on its category's shelf and on the general one, where `shelf` is null."""
     usual_category = F.coalesce(F.mode("category", deterministic=True), F.lit(NO_CLICK))
-    placed = (
+    placed = materialize(
         clicks.groupBy("product_id")
         .agg(F.count("*").alias("shoppers"), usual_category.alias("category"))
         .withColumn("shelf", F.explode(F.array("category", F.lit(None))))
-        .withColumn("one", F.lit(1))
+        .withColumn("one", F.lit(1)),
+        "placed_products",
     )
     most_first = -F.col("shoppers")
     slice_of = F.struct(most_first.alias("lead"), F.shiftright("product_id", 20).alias("range"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import top_k
-from shoptrail.session import shuffle_width
+from shoptrail.session import width_for
 from shoptrail.sources.scratch import cached, materialize
 
 
@@ -50,7 +50,7 @@ def _cluster(shares: DataFrame, segments: int, dimensions: int, seed: int) -> Da
     )
     # K-means samples by position, so a fixed layout makes the segments repeatable.
     vectors = (
-        shares.repartition(shuffle_width(shares.sparkSession), "user_id")
+        shares.repartition(width_for(shares.sparkSession, shares.count()), "user_id")
         .groupBy("user_id", axis.alias("axis"))
         .agg(F.sum("share").alias("share"))
         .groupBy("user_id")

@@ -35,7 +35,8 @@ def flag_surges(clicks: DataFrame, min_score: float = 5.0, min_clicks: int = 10)
         return (count >= min_clicks) & (_deviations(count, expected) >= min_score)
 
     first_fit = _with_expectation(cells.withColumn("normal", observed.cast("double")))
-    calmed = first_fit.withColumn("normal", F.when(is_surge(observed), expected).otherwise(observed))
+    without_surge = F.when(is_surge(observed), expected).otherwise(observed)
+    calmed = first_fit.withColumn("normal", without_surge)
     fitted = _with_expectation(materialize(calmed, "normal_ad_clicks"))
     spread = is_surge(observed - F.col("top_user_clicks"))
     return fitted.where(is_surge(observed)).select(
@@ -52,7 +53,7 @@ def flag_surges(clicks: DataFrame, min_score: float = 5.0, min_clicks: int = 10)
 
 
 def _with_expectation(cells: DataFrame) -> DataFrame:
-    """Predict each cell from the `normal` clicks of the other cells, with one click of smoothing."""
+    """Predict each cell from the `normal` clicks of the others, with one click of smoothing."""
     own = F.col("normal")
     everything = cells.agg(F.sum(own)).first()[0] or 0.0
     by_hour = cells.groupBy("hour").agg(F.sum(own).alias("hour_total"))

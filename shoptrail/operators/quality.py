@@ -29,11 +29,11 @@ def _profile_alike(rows: DataFrame, names: list[str]) -> DataFrame:
     """Profile columns of one type by stacking them, which is far cheaper than several distincts."""
     values = rows.select(F.posexplode(F.array(*names)).alias("position", "value"))
     # A count of nothing gives each column a row, also in an empty table.
-    nothing = rows.sparkSession.range(len(names), numPartitions=1).select("id", F.lit(None), F.lit(0))
+    positions = rows.sparkSession.range(len(names), numPartitions=1)
     return (
         values.groupBy("position", "value")
         .count()
-        .union(nothing)
+        .union(positions.select("id", F.lit(None), F.lit(0)))
         .groupBy("position")
         .agg(
             F.get(F.lit(names), F.col("position")).alias("column_name"),
@@ -91,7 +91,7 @@ def check_actions(
         ("_stray_city", "city_id", cities.select("city_id")),
         ("_stray_product", "click_product_id", products.select("product_id")),
     ]
-    # The keys that a dimension lacks are normally few, so the wide rows need no shuffle to meet them.
+    # The keys a dimension lacks are normally few, so the wide rows meet them without a shuffle.
     for flag, key, known in dimensions:
         used = raw_actions.withColumns(parsed).select(key).distinct()
         strays = used.join(known.toDF(key), key, "left_anti").withColumn(flag, F.lit(True))

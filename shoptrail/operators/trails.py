@@ -39,7 +39,7 @@ def along_trail(
 
 
 def departures(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Where the rows of each stop go: `next_page_id`, null for nowhere, and their number, `rows`."""
+    """How many `rows` of each stop go to which `next_page_id`, which is null for nowhere."""
     linked = along_trail(stops, {"_following": ("page_id", 1)}, by)
     return linked.select(*by, "session_id", "second", "page_id", ways_out(F.col("_following")))
 

@@ -21,7 +21,8 @@ SELECT day, page_id, len(dwells) AS dwell_count,
 FROM (SELECT action_time::DATE AS day, page_id, list(dwell ORDER BY dwell) AS dwells
       FROM trails WHERE dwell IS NOT NULL GROUP BY ALL)"""
 
-EXACT_SEARCH_COUNTS = f"{WITH_ACTIONS} SELECT term, count(*) AS searches FROM searches GROUP BY term"
+EXACT_SEARCH_COUNTS = f"""{WITH_ACTIONS}
+SELECT term, count(*) AS searches FROM searches GROUP BY term"""
 
 EXACT_AUDIENCE_OVERLAP = f"""{WITH_ACTIONS},
 audiences AS (

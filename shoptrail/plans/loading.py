@@ -14,6 +14,7 @@ from shoptrail import maintenance
 from shoptrail.operators import quality, regions
 from shoptrail.operators.actions import conform, encode
 from shoptrail.plans.inputs import STANDARD_COHORT, Shop
+from shoptrail.session import side_by_side
 from shoptrail.sources.scratch import cached, fresh_folder, materialize
 from shoptrail.sources.warehouse import Warehouse
 
@@ -25,10 +26,8 @@ def warehouse_load(spark: SparkSession, data_dir: str, database: str | None = No
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, database)
     inputs = {table: shop.read_checked(table) for table in STAR_TABLES}
     profiles = [
-        quality.column_profile(warehouse.replace(table, rows)).select(
-            F.lit(table).alias("table_name"), "*"
-        )
-        for table, rows in inputs.items()
+        quality.column_profile(stored).select(F.lit(table).alias("table_name"), "*")
+        for table, stored in side_by_side(warehouse.replace, inputs).items()
     ]
     return reduce(DataFrame.unionByName, profiles)
 
@@ -68,9 +67,12 @@ def action_quality_audit(
     )
     passes = F.array_size("failed_rules") == 0
     with cached(checked):
-        warehouse.replace("clean_actions", checked.where(passes).drop("failed_rules", "copies"))
-        warehouse.replace("quarantined_actions", checked.where(~passes))
-        return warehouse.replace("action_audit", quality.failures_per_rule(checked))
+        tables = {
+            "clean_actions": checked.where(passes).drop("failed_rules", "copies"),
+            "quarantined_actions": checked.where(~passes),
+            "action_audit": quality.failures_per_rule(checked),
+        }
+        return side_by_side(warehouse.replace, tables)["action_audit"]
 
 
 def action_day_reload(

@@ -16,6 +16,7 @@ from shoptrail.operators import categories, regions, trails
 from shoptrail.operators.cohorts import CohortBounds, select_cohort, weighted_cohort
 from shoptrail.plans.inputs import STANDARD_COHORT, Shop
 from shoptrail.plans.loading import STAR_TABLES
+from shoptrail.session import side_by_side
 from shoptrail.sources.report_stores import ReportStore, throwaway_store
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ AREA_PRODUCTS = "area_product_top3"
 
 # These tables keep their definitions from run to run; the others are dropped and created anew.
 _KEPT_TABLES = (TOP_CATEGORIES, CONVERSION)
-# What the category reports and the conversion report read of a cohort, besides sessions and weights.
+# What the category and conversion reports read of a cohort, besides its sessions and weights.
 _CATEGORY_COLUMNS = ("kind", "click_category_id", "order_category_ids", "pay_category_ids")
 _TRAIL_COLUMNS = ("action_time", "page_id")
 
@@ -48,7 +49,7 @@ def publish(store: ReportStore | None, reports: dict[str, DataFrame]) -> dict[st
     All are computed before the first table is touched, so a run that fails while computing leaves
     the previous reports in place.
     """
-    finished = {table: materialize(rows, table) for table, rows in reports.items()}
+    finished = side_by_side(lambda table, rows: materialize(rows, table), reports)
     stored = {}
     for table, rows in finished.items():
         store = store or throwaway_store(rows.sparkSession)

@@ -1,10 +1,16 @@
 """Creating and inspecting the Spark session."""
 
+import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+ROWS_PER_PARTITION = 2_000_000
 
 # Joins on users, sessions and products count on adaptive execution to split hot keys, also
 # where that costs the next step its partitioning.
@@ -16,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every expression takes longer than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat their plans, and should not have to compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Click counters never expire, so on a cluster they are kept on disk instead of on the heap.
@@ -48,9 +56,30 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions for work that is heavier than its input's size suggests."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """The number of partitions for work of unknown size: as configured, but one per core or more.
+
+    Spark's default of 200 is not applied to a local session.
+    """
+    if runs_in_one_process(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_SETTING)), spark.sparkContext.defaultParallelism)
+
+
+def width_for(spark: SparkSession, rows: int) -> int:
+    """The number of partitions for iterating over counted rows, which Spark does not adapt."""
+    return max(math.ceil(rows / ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(
+    write: Callable[[str, DataFrame], DataFrame], tables: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Write independent tables at once, so that no job's last tasks leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(rows.sparkSession)(write), name, rows)
+            for name, rows in tables.items()
+        }
+        return {name: job.result() for name, job in running.items()}
 
 
 @contextmanager

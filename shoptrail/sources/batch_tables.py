@@ -149,8 +149,8 @@ class _OneRowPerKey(_GrowingTable):
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         values = [name for name in changes.columns if name not in self.keys]
-        folded = changes.groupBy(*self.keys).agg(*(self._folded(name).alias(name) for name in values))
-        return folded.select(*changes.columns)
+        folded = (self._folded(name).alias(name) for name in values)
+        return changes.groupBy(*self.keys).agg(*folded).select(*changes.columns)
 
     def _folded(self, column: str) -> Column:
         return F.max_by(column, "_batch")

@@ -48,9 +48,9 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     # The paths are fetched as one text, since each object would take its own call to the JVM.
-    jvm = spark._jvm
-    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = jvm.java.util.Arrays.deepToString(jvm.java.util.Collections.singleton(paths).toArray())
+    hadoop, util = spark._jvm.org.apache.hadoop, spark._jvm.java.util
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = util.Arrays.deepToString(util.Collections.singleton(paths).toArray())
     return re.findall(r"/([^/]+?)(?:, |\]\]$)", listing)
 
 

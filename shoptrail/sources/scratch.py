@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.session import runs_in_one_process
+from shoptrail.session import overridden, runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -68,8 +68,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They are computed at once, so that joins in the block are planned from their real size.
     """
+    # Otherwise Spark would neither merge small partitions nor split skewed ones in the last stage.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with overridden(rows.sparkSession, adaptive):
+        rows.persist()
     try:
-        rows.persist().count()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

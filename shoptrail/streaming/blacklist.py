@@ -3,10 +3,11 @@
 A streaming plan cannot read its own output, and it need not. Up to a user's ban none of their
 clicks is dropped, so a plain running count of all clicks, kept in Spark's state store, tells when
 the ban is due. The bans then decide which of the batch's clicks go into the published counters.
-A batch reads no table but the blacklist, so its cost does not grow with the clicks before it.
+A batch never reads those counters, so its cost does not grow with the clicks before it.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -129,10 +130,11 @@ class BanLoop(StreamJob):
             clicks = batch.where(F.col("tick").isNotNull()).drop("click_count")
             full = batch.where(F.col("tick").isNull()).drop("tick")
             with cached(without_banned(full, self.blacklist.read(before=batch_id))) as due:
-                entries = self._earned_bans(clicks, due)
+                entries = [] if due.isEmpty() else [self._earned_bans(clicks, due)]
                 if self.manual_bans:
-                    entries = entries.unionByName(manual_entries(self.manual_bans()))
-                add_bans(self.blacklist, entries, batch_id)
+                    entries.append(manual_entries(self.manual_bans()))
+                if entries:
+                    add_bans(self.blacklist, reduce(DataFrame.unionByName, entries), batch_id)
             self.tallies.add(_tally(clicks, self.blacklist.read(before=batch_id + 1)), batch_id)
 
     def _earned_bans(self, clicks: DataFrame, full_counters: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.session import SHUFFLE_SETTING, overridden, shuffle_width
 from shoptrail.sources.scratch import fresh_folder
 
 Trigger = Mapping[str, str | bool]
@@ -43,8 +44,7 @@ class StreamJob(ABC):
         with ExitStack() as stack:
             queries = []
             for name, writer in self.writers(*streams).items():
-                checkpoint = self.folder(f"checkpoints/{name}")
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                queries.append(self._start(name, writer.trigger(**trigger)))
                 stack.callback(queries[-1].stop)
             yield queries
 
@@ -59,3 +59,8 @@ class StreamJob(ABC):
         with self.running(*streams, trigger=trigger) as queries:
             while not any(query.awaitTermination(1) for query in queries):
                 continue
+
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        # A query keeps the number of state partitions that it first starts with.
+        with overridden(self.spark, {SHUFFLE_SETTING: str(shuffle_width(self.spark))}):
+            return writer.start(checkpointLocation=self.folder(f"checkpoints/{name}"))

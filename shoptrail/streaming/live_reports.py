@@ -103,6 +103,7 @@ def _surroundings(stored: DataFrame, new: DataFrame) -> DataFrame:
     spans = new.groupBy("session_id").agg(F.min(second).alias("first"), F.max(second).alias("last"))
     is_before, is_after = second < F.col("first"), second > F.col("last")
     position = F.struct("second", "page_id")
+    nearest = F.when(F.col("before"), F.col("latest")).otherwise(F.col("earliest"))
     return (
         join_lookup(stored.dropna(subset="second"), spans.dropna(subset="first"), ["session_id"])
         .groupBy("session_id", is_before.alias("before"), F.when(~is_before & ~is_after, position))
@@ -111,7 +112,7 @@ def _surroundings(stored: DataFrame, new: DataFrame) -> DataFrame:
             F.max(position).alias("latest"),
             F.sum("copies").alias("copies"),
         )
-        .withColumn("nearest", F.when(F.col("before"), F.col("latest")).otherwise(F.col("earliest")))
+        .withColumn("nearest", nearest)
         .select("session_id", "nearest.*", "copies")
     )
 

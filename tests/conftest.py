@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "6g",
+            "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's zone, so the tests run far from UTC.

@@ -16,7 +16,16 @@ MOMENTS = [0, 1, 59, 60, 61, 1_799, 1_800, 1_801, 3_599, 3_600, 3_601, 5_401, 7_
 DAYS = [0, 3, 7, 8, 9, 10, 13, 14, 15, 17, 18, 20]
 
 BAD_USERS = [None, "", " 7", "007", "+7 ", "-3", "7.0", "7\n", "\t7", "٧", "u7", str(BIG), "9" * 20]
-BAD_DATES = [None, "", "2019/07/20", "2019-7-20", "2019-07-20 ", "2019-02-29", "2019-07-2x", "0000-01-01"]
+BAD_DATES = [
+    None,
+    "",
+    "2019/07/20",
+    "2019-7-20",
+    "2019-07-20 ",
+    "2019-02-29",
+    "2019-07-2x",
+    "0000-01-01",
+]
 BAD_TIMES = [
     None,
     "",
@@ -148,7 +157,8 @@ def _actions(chance):
 
 def _action(chance, user, session, page, time):
     filed = time + timedelta(days=_rarely(chance, [1, 3], 0))
-    fills = _rarely(chance, ["click order", "order pay"], chance.choice(["click", "click", "order", "pay", ""]))
+    one_kind = chance.choice(["click", "click", "order", "pay", ""])
+    fills = _rarely(chance, ["click order", "order pay"], one_kind)
     row = {
         "date": _rarely(chance, BAD_DATES, f"{filed:%Y-%m-%d}"),
         "user_id": _rarely(chance, BAD_USERS, user, 0.03),

@@ -1,6 +1,8 @@
 """Building small shops and comparing results."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -84,6 +86,13 @@ def run_sql(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
+def plan_of(rows, mode="simple"):
+    """A DataFrame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode=mode)
+    return text.getvalue()
+
+
 def tuples(result):
     """The rows of a DataFrame or an Arrow table, with lists as tuples and times in plain UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

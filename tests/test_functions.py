@@ -47,7 +47,8 @@ def test_percentages_round_half_to_even_without_a_leading_zero(spark):
 
 def test_dates_must_be_exact_and_real(spark):
     unreadable = ["2019-02-29", "2019-7-1", "2019-07-01 ", "2019-07-01\n", "2019", "0000-01-01", ""]
-    assert_maps(spark, times.as_date, {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(unreadable)})
+    cases = {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(unreadable)}
+    assert_maps(spark, times.as_date, cases)
 
 
 def test_times_must_be_exact_and_real(spark):
@@ -82,7 +83,13 @@ def test_a_line_is_rejected_for_the_first_reason_that_applies(spark):
 
 
 def test_a_flow_has_each_pair_of_adjacent_integers_once(spark):
-    cases = {"1,2,1,2": [(1, 2), (2, 1)], "1, 2,x,4,05": [(1, 2), (4, 5)], "1": [], ",": [], None: None}
+    cases = {
+        "1,2,1,2": [(1, 2), (2, 1)],
+        "1, 2,x,4,05": [(1, 2), (4, 5)],
+        "1": [],
+        ",": [],
+        None: None,
+    }
     assert_maps(spark, flows.steps_of, cases)
 
 

@@ -30,7 +30,8 @@ def solved_pagerank(edges, damping=0.85):
         weights[index[target], index[source]] += weight
     weights[:, weights.sum(axis=0) == 0] = 1
     system = np.eye(len(nodes)) - damping * weights / weights.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
+    jumps = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(system, jumps)))
 
 
 def modularity(edges, community_of):
@@ -85,7 +86,8 @@ def test_product_pagerank_solves_its_equations(spark, request, shop):
 
 @pytest.mark.parametrize("direct_solve_states", [100, 0], ids=["solved", "iterated"])
 def test_reach_probability_handles_loops_dead_ends_and_distant_states(spark, direct_solve_states):
-    transitions = [(1, 1, 0.5), (1, 7, 0.25), (1, None, 0.25), (7, 2, 1.0), (2, 2, 0.5), (2, None, 0.5)]
+    transitions = [(1, 1, 0.5), (1, 7, 0.25), (1, None, 0.25), (7, 2, 1.0)]
+    transitions += [(2, 2, 0.5), (2, None, 0.5)]
     expected = {1: 0.5, 7: 1.0, 2: 0.0}
     for distance, (closer, state) in enumerate(pairwise([1, *range(100, 120)]), start=1):
         transitions += [(state, closer, 0.1), (state, None, 0.9)]
@@ -97,7 +99,8 @@ def test_reach_probability_handles_loops_dead_ends_and_distant_states(spark, dir
 
 @pytest.mark.parametrize("goal", [7, 555])
 def test_page_goal_probability_is_the_limit_of_the_walk(spark, hostile_shop, goal):
-    steps = tuples(run_sql(hostile_shop, f"{WITH_ACTIONS} SELECT page_id, next_page_id FROM trails"))
+    statement = f"{WITH_ACTIONS} SELECT page_id, next_page_id FROM trails"
+    steps = tuples(run_sql(hostile_shop, statement))
     rows_on = Counter(page for page, _ in steps)
     expected = dict.fromkeys(rows_on, 0.0)
     for _ in range(500):

@@ -1,14 +1,16 @@
-"""Every job whose result can be stated in SQL returns exactly that."""
+"""Every job whose result can be stated in SQL returns exactly that, by plans fit for a cluster."""
 
 import importlib
 import importlib.util
 import inspect
+import re
+import threading
 
 import pytest
 
 from shoptrail.plans.index import all_jobs
 from shoptrail.plans.inputs_sql import TASK_ID
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = all_jobs()
 
@@ -24,6 +26,23 @@ STATED = [name for name in JOBS if statement_of(name)]
 UNSTATED = [name for name in JOBS if not statement_of(name)]
 
 
+@pytest.fixture(autouse=True)
+def no_cross_joins_or_python_rows(spark, monkeypatch):
+    """Inspect the plan of everything that a job writes or returns."""
+    frame_type, one_at_a_time = type(spark.range(0)), threading.Lock()
+
+    def inspected(method):
+        def call(rows):
+            with one_at_a_time:
+                assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(rows))
+            return method(rows)
+
+        return call
+
+    monkeypatch.setattr(frame_type, "write", property(inspected(frame_type.write.fget)))
+    monkeypatch.setattr(frame_type, "toArrow", inspected(frame_type.toArrow))
+
+
 @pytest.mark.parametrize("shop", ["hostile_shop", "sample_shop", "empty_shop"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_returns_what_its_sql_states(spark, request, name, shop):

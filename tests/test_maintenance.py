@@ -55,7 +55,8 @@ def test_a_delivery_of_clicks_counts_once(spark, hostile_shop, tmp_path):
 
 
 def test_a_new_delivery_adds_to_the_earlier_ones(spark, tmp_path):
-    store = maintenance.open_counter_store(spark, str(tmp_path), frame(spark, "ad_counter_store", []))
+    nothing_stored = frame(spark, "ad_counter_store", [])
+    store = maintenance.open_counter_store(spark, str(tmp_path), nothing_stored)
     clicks = parse_clicks(frame(spark, "ads_log", messages([line("u")] * 2)))
     for delivery_id in (0, 1, 0):
         maintenance.add_clicks(store, clicks, delivery_id)

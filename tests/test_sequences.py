@@ -23,7 +23,9 @@ def any_route(request, busy_from):
 def random_rows(seed, count=150):
     chance = random.Random(seed)
     keys = ["hot"] * 5 + [None, "", "a"] + [f"rare {number}" for number in range(4)]
-    rows = {(chance.choice(keys), chance.randint(-40, 40), chance.randrange(3)) for _ in range(count)}
+    rows = {
+        (chance.choice(keys), chance.randint(-40, 40), chance.randrange(3)) for _ in range(count)
+    }
     return sorted(rows, key=repr)
 
 
@@ -63,9 +65,8 @@ def test_running_sums_carry_over_the_cuts(spark, slice_length):
         for row, total in zip(group, accumulate(value for *_, value in group))
     ]
     slice_of = period(F.col("clock"), slice_length)
-    found = sequences.with_running(
-        spark.createDataFrame(rows, SCHEMA), ["key"], ["clock", "value"], slice_of, F.sum, "value", "sum"
-    )
+    table, order = spark.createDataFrame(rows, SCHEMA), ["clock", "value"]
+    found = sequences.with_running(table, ["key"], order, slice_of, F.sum, "value", "sum")
     assert_rows(found, expected)
 
 
@@ -96,7 +97,7 @@ def test_asof_join_takes_the_nearest_row_and_then_the_smallest(
 
 def test_runs_break_only_at_pauses_longer_than_the_gap(spark, any_route):
     spans = [(0, 0), (10, 10), (21, 90), (35, 35), (70, 70), (100, 100), (111, 111), (-11, -11)]
-    rows = spark.createDataFrame([(None, *span) for span in spans], "key string, first int, last int")
+    rows = spark.createDataFrame([(None, *span) for span in spans], "key int, first int, last int")
     found = sequences.with_runs(rows, ["key"], "first", "last", gap=10)
     assert_rows(
         found.groupBy("run_number", "run_start", "run_end").count(),

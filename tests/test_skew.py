@@ -13,9 +13,9 @@ ROWS = 300_000
 def log(spark, busy_key, busy_clock):
     """A log in which one key has a third of the rows, and each of the others a handful."""
     number = F.col("id")
-    is_busy = number % 3 == 0
+    is_busy, usual_key = number % 3 == 0, F.floor(number / 10).cast("string")
     return spark.range(ROWS, numPartitions=8).select(
-        F.when(is_busy, F.lit(busy_key)).otherwise(F.floor(number / 10).cast("string")).alias("key"),
+        F.when(is_busy, F.lit(busy_key)).otherwise(usual_key).alias("key"),
         F.when(is_busy, busy_clock).otherwise(number).alias("clock"),
         F.lit(1).alias("copies"),
     )

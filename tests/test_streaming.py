@@ -170,7 +170,8 @@ def test_ingest_sends_every_message_to_exactly_one_table(spark, hostile_shop):
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, hostile_shop, tmp_path, how):
     shop = Shop(spark, hostile_shop)
     table = shop.ad_messages().where("message_id % 3 = 0").select("value")
-    joined = join_static(shop.stream(ADS), table, "value", how, F.col("message_id"), broadcast_limit=0)
+    spread_by = F.col("message_id")
+    joined = join_static(shop.stream(ADS), table, "value", how, spread_by, broadcast_limit=0)
     job = ad_ingest.MessageArchive(spark, str(tmp_path))
     job.catch_up(joined)
     expected = shop.ad_messages().join(table, "value", how)
