@@ -1,4 +1,4 @@
-"""The command line: load the warehouse, publish the reports, run the ban loop or any named job."""
+"""The command line: load the warehouse, publish the reports, run a stream or any named job."""
 
 import argparse
 import inspect
@@ -23,7 +23,31 @@ from shoptrail.sources.jdbc import JdbcDatabase
 from shoptrail.sources.report_stores import ReportStore
 from shoptrail.sources.topics import FolderTopic, KafkaTopic, Topic
 from shoptrail.sources.warehouse import Warehouse
+from shoptrail.streaming import ad_ingest, ad_totals
 from shoptrail.streaming.blacklist import BanLoop
+from shoptrail.streaming.bursts import ClickBursts
+from shoptrail.streaming.job import StreamJob
+
+# The streaming jobs that need nothing but the click topic.
+TOPIC_JOBS = {
+    "ingest": ad_ingest.ClickIngest,
+    "resend-filter": ad_ingest.ResendFilter,
+    "daily-counts": ad_totals.DailyClickCounts,
+    "area-board": ad_totals.AreaAdBoard,
+    "sliding-hour": ad_totals.SlidingHourCounts,
+    "late-clicks": ad_totals.LateClickRouting,
+    "bursts": ClickBursts,
+}
+
+# The parameters that `run` passes on to the jobs that have them, with their types and meanings.
+JOB_PARAMETERS = {
+    "database": (str, "the catalog database for the job's tables"),
+    "table_path": (str, "the stored table that the job updates"),
+    "work_dir": (str, "keeps a stream's position and tables between runs"),
+    "delivery_id": (int, "the number of this delivery; one that was applied is skipped"),
+    "threshold": (int, "clicks on one ad in one day that earn a ban"),
+    "cutoff": (date.fromisoformat, "a model learns only from before this day"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -87,7 +111,16 @@ def _blacklist(options: argparse.Namespace) -> None:
         manual_bans if options.manual_bans else None,
         inherited,
     )
-    messages = _topic(spark, options).subscribe(job.work_dir, options.start)
+    _follow_topic(job, options)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run another streaming job on the click topic."""
+    _follow_topic(TOPIC_JOBS[options.job](_session(options), options.work_dir), options)
+
+
+def _follow_topic(job: StreamJob, options: argparse.Namespace) -> None:
+    messages = _topic(job.spark, options).subscribe(job.work_dir, options.start)
     if options.once:
         job.catch_up(messages)
     else:
@@ -96,7 +129,11 @@ def _blacklist(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a named job on a data folder."""
-    result = all_jobs()[options.job](_session(options), options.data_dir)
+    job = all_jobs()[options.job]
+    given = {name: value for name, value in vars(options).items() if name in JOB_PARAMETERS}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} takes no {', '.join(sorted(unknown))}")
+    result = job(_session(options), options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -140,10 +177,17 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_blacklist_arguments(add_command("blacklist", _blacklist))
 
+    stream = add_command("stream", _stream)
+    stream.add_argument("job", choices=TOPIC_JOBS)
+    _add_stream_arguments(stream)
+
     run = add_command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data-dir", required=True)
     run.add_argument("--output", help="a new folder for the result; else print its first rows")
+    for name, (kind, meaning) in JOB_PARAMETERS.items():
+        flag = f"--{name.replace('_', '-')}"
+        run.add_argument(flag, type=kind, default=argparse.SUPPRESS, help=meaning)
 
     add_command("jobs", _jobs)
     return parser
@@ -174,12 +218,16 @@ def _add_topic_arguments(command: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_blacklist_arguments(command: argparse.ArgumentParser) -> None:
+def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     _add_topic_arguments(command)
     command.add_argument("--work-dir", required=True, help="keeps the job's position and tables")
-    command.add_argument("--threshold", type=int, default=BAN_THRESHOLD)
-    command.add_argument("--manual-bans", help="Parquet path of the staff's list, read every batch")
-    command.add_argument("--stored-counters", help="Parquet path of counters to continue from")
     command.add_argument("--start", choices=("latest", "earliest"), default="latest")
     command.add_argument("--interval", default="2 seconds", help="time between micro-batches")
     command.add_argument("--once", action="store_true", help="stop after catching up")
+
+
+def _add_blacklist_arguments(command: argparse.ArgumentParser) -> None:
+    _add_stream_arguments(command)
+    command.add_argument("--threshold", type=int, default=BAN_THRESHOLD)
+    command.add_argument("--manual-bans", help="Parquet path of the staff's list, read every batch")
+    command.add_argument("--stored-counters", help="Parquet path of counters to continue from")

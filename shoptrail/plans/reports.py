@@ -59,11 +59,15 @@ def publish(store: ReportStore | None, reports: dict[str, DataFrame]) -> dict[st
 
 
 def action_cohort(
-    spark: SparkSession, data_dir: str, bounds: CohortBounds = STANDARD_COHORT
+    spark: SparkSession,
+    data_dir: str,
+    bounds: CohortBounds = STANDARD_COHORT,
+    database: str | None = None,
 ) -> DataFrame:
-    """The actions of known users within the bounds, stored once for any number of readers."""
+    """Write the table `action_cohort`: known users' actions within the bounds, for any report."""
     shop = Shop(spark, data_dir)
-    return materialize(select_cohort(shop.raw_actions(), shop.users(), bounds), "cohort")
+    cohort = select_cohort(shop.raw_actions(), shop.users(), bounds)
+    return Warehouse.open(spark, database).replace("action_cohort", cohort)
 
 
 def category_top10(

@@ -9,8 +9,11 @@ import pytest
 from shoptrail.cli import main
 from shoptrail.plans import categories_sql, reports_sql, streams_sql
 from shoptrail.plans.index import all_jobs
+from shoptrail.plans.inputs import Shop
 from shoptrail.plans.inputs_sql import TASK_ID
 from shoptrail.sources.jdbc import JdbcDatabase
+from shoptrail.sources.topics import FolderTopic
+from shoptrail.streaming.ad_totals import AreaAdBoard
 from shoptrail.streaming.blacklist import BanLoop
 from tests.support import assert_matches_sql
 
@@ -74,6 +77,32 @@ def test_running_a_job_by_name(spark, hostile_shop, tmp_path):
     assert_matches_sql(written, hostile_shop, categories_sql.CATEGORY_ACTION_COUNTS)
 
 
+def test_another_stream_runs_on_the_topic(spark, hostile_shop, tmp_path):
+    topic, work_dir = tmp_path / "topic", tmp_path / "job"
+    FolderTopic(spark, str(topic)).deliver(Shop(spark, hostile_shop).ad_messages())
+    run(f"stream area-board --topic-folder {topic} --work-dir {work_dir} --start earliest --once")
+    board = AreaAdBoard(spark, str(work_dir)).board.read()
+    assert_matches_sql(board, hostile_shop, streams_sql.STREAM_AREA_AD_TOP3)
+
+
+def test_a_job_keeps_its_table_between_runs(spark, hostile_shop, tmp_path):
+    def total_after(delivery, output):
+        run(
+            f"run ad_counter_upsert --data-dir {hostile_shop} --table-path {tmp_path}/counters"
+            f" --delivery-id {delivery} --output {tmp_path}/{output}"
+        )
+        return spark.read.parquet(f"{tmp_path}/{output}").groupBy().sum("click_count").first()[0]
+
+    first = total_after(1, "first")
+    assert total_after(1, "again") == first
+    assert total_after(2, "next") == first + Shop(spark, hostile_shop).ad_clicks().count()
+
+
+def test_a_parameter_that_the_job_lacks_is_refused():
+    with pytest.raises(SystemExit, match="takes no threshold"):
+        run("run user_retention --data-dir anywhere --threshold 5")
+
+
 def test_every_job_is_listed_with_a_description(capsys):
     run("jobs")
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
