@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import period
 from shoptrail.operators.skew import by_key_size
 from shoptrail.operators.trails import hourly_trails, page_stops, whole_trails
-from shoptrail.session import ROWS_PER_PARTITION, width_for
+from shoptrail.session import width_for
 from shoptrail.sources.scratch import materialize
 
+# PrefixSpan keeps growing a prefix on the cluster until what follows it has this few items.
+_ITEMS_PER_TASK = 250_000
 _HOURS_PER_WEEK = 168
 
 
@@ -116,8 +118,7 @@ def _frequent_subsequences(
         # PrefixSpan rounds its share of the total up, and half a row less is safe from float error.
         minSupport=(needed - 0.5) / total,
         maxPatternLength=max_length,
-        # A prefix keeps growing on the cluster until what follows it is this small.
-        maxLocalProjDBSize=ROWS_PER_PARTITION,
+        maxLocalProjDBSize=_ITEMS_PER_TASK,
     )
     sequences = stored.select(F.transform("items", lambda item: F.array(item)).alias("sequence"))
     spread = sequences.repartition(width_for(rows.sparkSession, items))

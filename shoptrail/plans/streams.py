@@ -219,6 +219,6 @@ def stream_category_top10(
 def stream_page_conversion(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The live step conversion of the buying flow, corrected for actions that came late."""
     job = live_reports.LivePageConversion(spark)
-    raw_actions = Shop(spark, data_dir).raw_actions()
+    raw_actions = Shop(spark, data_dir).raw_actions().select("date", *job.INPUT_COLUMNS)
     replay.feed_with_restarts(job, replay.action_deliveries(raw_actions, deliveries))
     return job.rates.read()

@@ -73,10 +73,12 @@ class SnapshotTable(BatchTable):
 class _GrowingTable(BatchTable):
     """A table of changes. Every `fan_in` folders of a tier are merged into one of the next.
 
-    So a read opens few folders, and no row is written more than once per tier.
+    So a read opens few folders, and no row is written more than once per tier. Merged folders are
+    sorted by `sort_by`, which lets a filter on its first column skip most of their files.
     """
 
     fan_in: int = 32
+    sort_by: Sequence[str] = ()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content; with `before`, the content that batch found."""
@@ -106,6 +108,8 @@ class _GrowingTable(BatchTable):
             if len(folders) < self.fan_in:
                 break
             merged = self._fold(self._changes(folders))
+            if self.sort_by:
+                merged = merged.orderBy(*self.sort_by)
             write_atomically(merged, self.path, f"{next_tier}={batch_id}")
 
     def _live_folders(self, before: int | None = None) -> list[str]:

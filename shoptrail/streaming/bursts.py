@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.times import period
+from shoptrail.functions.times import DAY_MILLIS, period
 from shoptrail.operators.ad_log import parse_clicks
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.sequences import with_runs
 from shoptrail.sources.batch_tables import KeyedTable
 from shoptrail.sources.scratch import cached
 from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.lookups import on_days_of
 
 _RUN_SCHEMA = "user_id string, start_ts bigint, end_ts bigint, click_count bigint"
 
@@ -35,7 +36,11 @@ class ClickBursts(StreamJob):
         self.min_clicks = min_clicks
         run = ["user_id", "start_ts"]
         self.runs = KeyedTable(
-            spark, self.folder("runs"), f"{_RUN_SCHEMA}, ad_id string", [*run, "ad_id"]
+            spark,
+            self.folder("runs"),
+            f"{_RUN_SCHEMA}, ad_id string",
+            [*run, "end_ts", "ad_id"],
+            sort_by=["end_ts", "user_id"],
         )
         self.alerts = KeyedTable(
             spark, self.folder("alerts"), f"{_RUN_SCHEMA}, ad_count bigint", run
@@ -65,11 +70,14 @@ class ClickBursts(StreamJob):
             self.alerts.upsert(self._bursts(merged), batch_id, superseded=self._bursts(old))
 
     def _runs_near(self, spans: DataFrame, batch_id: int) -> DataFrame:
+        earliest = (F.col("start_ts") - self.gap_millis).alias("earliest")
+        latest = (F.col("end_ts") + self.gap_millis).alias("latest")
         reach = spans.groupBy("user_id").agg(
-            (F.min("start_ts") - self.gap_millis).alias("earliest"),
-            (F.max("end_ts") + self.gap_millis).alias("latest"),
+            F.min(earliest).alias("earliest"), F.max(latest).alias("latest")
+        )
+        stored = self.runs.lookup(reach.select("user_id"), before=batch_id).where(
+            on_days_of(spans.select(earliest, latest), "start_ts", "end_ts", DAY_MILLIS)
         )
-        stored = self.runs.lookup(reach.select("user_id"), before=batch_id)
         near = (F.col("end_ts") >= F.col("earliest")) & (F.col("start_ts") <= F.col("latest"))
         return join_lookup(stored, reach, ["user_id"]).where(near).select(*stored.columns)
 

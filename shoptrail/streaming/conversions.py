@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.times import period, time_at
+from shoptrail.functions.times import DAY_SECONDS, period, time_at
 from shoptrail.operators.actions import conform
 from shoptrail.operators.ad_log import parse_clicks
 from shoptrail.operators.advertising import order_moments, shopper_clicks
@@ -12,6 +12,7 @@ from shoptrail.operators.sequences import asof_join
 from shoptrail.sources.batch_tables import AppendTable, KeyedTable
 from shoptrail.sources.scratch import cached
 from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.lookups import on_days_of
 
 
 class AdConversions(StreamJob):
@@ -29,7 +30,10 @@ class AdConversions(StreamJob):
         self.within_seconds = within_seconds
         click = "message_id bigint, user_id bigint, ad_id string"
         self.events = AppendTable(
-            spark, self.folder("events"), f"{click}, ts bigint, second bigint, stretch bigint"
+            spark,
+            self.folder("events"),
+            f"{click}, ts bigint, second bigint, stretch bigint",
+            sort_by=["second", "message_id"],
         )
         self.conversions = KeyedTable(
             spark,
@@ -51,16 +55,24 @@ class AdConversions(StreamJob):
         """Store one micro-batch of clicks and orders, and the conversions that it brings about."""
         self.events.append(events, batch_id)
         new = self.events.read_batch(batch_id)
-        stretch = F.col("stretch")
-        around = new.select(
-            "user_id", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
-        )
-        with cached(self.events.lookup(around.distinct(), before=batch_id)) as old:
+        with cached(self._events_near(new, batch_id)) as old:
             both = new.withColumn("is_new", F.lit(True)).unionByName(
                 old.withColumn("is_new", F.lit(False))
             )
             self.conversions.upsert(self._new_conversions(both), batch_id)
 
+    def _events_near(self, new: DataFrame, batch_id: int) -> DataFrame:
+        stretch, second = F.col("stretch"), F.col("second")
+        around = new.select(
+            "user_id", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch")
+        )
+        reach = new.select(
+            (second - self.within_seconds).alias("earliest"),
+            (second + self.within_seconds).alias("latest"),
+        )
+        stored = self.events.lookup(around.distinct(), before=batch_id)
+        return stored.where(on_days_of(reach, "second", "second", DAY_SECONDS))
+
     def _new_conversions(self, events: DataFrame) -> DataFrame:
         is_click = F.col("message_id").isNotNull()
         orders = events.where(~is_click).select("user_id", "second", "is_new")

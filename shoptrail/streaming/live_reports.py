@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.flows import BUYING_FLOW
-from shoptrail.operators.actions import conform
+from shoptrail.operators.actions import conform, parse_columns
 from shoptrail.operators.categories import COUNT_COLUMNS, by_popularity, count_by_category
 from shoptrail.operators.cohorts import CohortBounds, user_weights, within_ages, within_dates
 from shoptrail.operators.joins import join_lookup
@@ -59,6 +59,8 @@ class LivePageConversion(StreamJob):
     actions, and adds the difference to the running `tallies`.
     """
 
+    INPUT_COLUMNS = ("session_id", "action_time", "page_id")
+
     def __init__(
         self, spark: SparkSession, work_dir: str | None = None, flow: Sequence[int] = BUYING_FLOW
     ) -> None:
@@ -82,7 +84,7 @@ class LivePageConversion(StreamJob):
         )
 
     def writers(self, raw_actions: DataFrame) -> dict[str, DataStreamWriter]:
-        actions = conform(raw_actions).select("session_id", "action_time", "page_id")
+        actions = parse_columns(raw_actions.select(*self.INPUT_COLUMNS), ["action_time"])
         return {"rates": actions.writeStream.foreachBatch(self.apply)}
 
     def apply(self, actions: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,14 @@
-"""Joining a stream to a static table."""
+"""Looking things up for a stream: in a static table, or in what earlier batches stored."""
+
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import period
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
@@ -28,3 +34,22 @@ def join_static(
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def on_days_of(wanted: DataFrame, start: str, end: str, day_length: int, ranges: int = 8) -> Column:
+    """A filter on stored spans from `start` to `end` that lets a scan skip most of the history.
+
+    It keeps at least every span that shares a day with one of `wanted`, whose two columns are a
+    start and an end. A batch has stragglers from long ago, so its days are described by several
+    `ranges`, cut at the widest gaps.
+    """
+    touched = F.sequence(*(period(F.col(name), day_length) for name in wanted.columns))
+    days = sorted(day for (day,) in wanted.select(F.explode(touched)).distinct().collect())
+    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: ranges - 1]
+    firsts = days[:1] + sorted(after for _, after in gaps)
+    lasts = sorted(before for before, _ in gaps) + days[-1:]
+    overlaps = (
+        (F.col(end) >= first * day_length) & (F.col(start) < (last + 1) * day_length)
+        for first, last in zip(firsts, lasts)
+    )
+    return reduce(or_, overlaps, F.lit(False))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans import streams, streams_sql
 from shoptrail.plans.inputs import Shop
+from shoptrail.sources.batch_tables import KeyedTable
 from shoptrail.streaming import ad_ingest, ad_totals, live_reports, replay
 from shoptrail.streaming.blacklist import BanLoop
 from shoptrail.streaming.bursts import ClickBursts
 from shoptrail.streaming.conversions import AdConversions
-from shoptrail.streaming.lookups import join_static
+from shoptrail.streaming.lookups import join_static, on_days_of
 from tests.support import (
     NOON_MILLIS,
     action,
@@ -21,6 +22,7 @@ from tests.support import (
     frame,
     line,
     messages,
+    plan_of,
     tuples,
 )
 
@@ -176,3 +178,16 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, hostile_shop,
     job.catch_up(joined)
     expected = shop.ad_messages().join(table, "value", how)
     assert_rows(job.messages().select(*expected.columns), tuples(expected))
+
+
+@pytest.mark.parametrize(("ranges", "days"), [(3, [-3, 50, 51, 54]), (2, [-3, *range(50, 55)])])
+def test_a_batch_reads_only_the_history_around_its_own_days(spark, tmp_path, ranges, days):
+    table = KeyedTable(
+        spark, str(tmp_path), "hour bigint, n int", ["hour"], fan_in=2, sort_by=["hour"]
+    )
+    for batch_id in range(3):
+        table.upsert(spark.range(-240, 2_400).selectExpr("id AS hour", "1 AS n"), batch_id)
+    wanted = spark.createDataFrame([(-60, -60), (1_223, 1_224), (1_300, 1_301)])
+    found = table.read().where(on_days_of(wanted, "hour", "hour", 24, ranges))
+    assert_rows(found, [(24 * day + hour, 1) for day in days for hour in range(24)])
+    assert "PushedFilters: [Or(" in plan_of(found)
