@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
+MINUTE_MILLIS = 60_000
 HOUR_MILLIS = 1_000 * HOUR_SECONDS
 DAY_MILLIS = 1_000 * DAY_SECONDS
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY_MILLIS, HOUR_MILLIS, date_of_millis, period
+from shoptrail.functions.times import DAY_MILLIS, HOUR_MILLIS, MINUTE_MILLIS, date_of_millis, period
 from shoptrail.models.classifier import learn_score
 from shoptrail.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def _habits(clicks: DataFrame) -> DataFrame:
         "city",
         period(ts, DAY_MILLIS).alias("day"),
         period(ts, HOUR_MILLIS).alias("hour"),
-        period(ts, 60_000).alias("minute"),
+        period(ts, MINUTE_MILLIS).alias("minute"),
     )
     groupings = [["user_id", facet] for facet in _FACETS]
     tallies = facets.groupingSets(groupings, *facets.columns).count()

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import as_integer
-from shoptrail.functions.times import DAY_MILLIS, HOUR_MILLIS, period
+from shoptrail.functions.times import DAY_MILLIS, HOUR_MILLIS, MINUTE_MILLIS, period
 from shoptrail.operators.joins import join_lookup, with_membership
 from shoptrail.operators.ranking import top_k_per_group
-from shoptrail.operators.sequences import with_running
+from shoptrail.operators.sequences import with_neighbours, with_running
+from shoptrail.operators.skew import merge_copies
 from shoptrail.sources.scratch import materialize
 
 # A user is banned for good by this many clicks on one ad in one day.
@@ -138,3 +139,40 @@ def rolling_day_offenders(clicks: DataFrame, threshold: int = BAN_THRESHOLD) ->
         )
         .withColumn("dodged", F.col("peak_day_clicks") < threshold)
     )
+
+
+def spread_offenders(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """The days on which a user made `threshold` clicks in all, but stayed below it on every ad."""
+    return (
+        daily_counters(clicks)
+        .groupBy("user_id", "day")
+        .agg(
+            F.sum("click_count").alias("click_count"),
+            F.count("*").alias("ad_count"),
+            F.max("click_count").alias("peak_ad_clicks"),
+        )
+        .where((F.col("click_count") >= threshold) & (F.col("peak_ad_clicks") < threshold))
+    )
+
+
+def steady_clickers(clicks: DataFrame, min_beats: int = 20, jitter_percent: int = 10) -> DataFrame:
+    """Users with `min_beats` or more clicks on a beat, if those are at least half of their clicks.
+
+    A click is on a beat if the pause after it is within `jitter_percent` of the pause before it.
+    Clicks at the same millisecond count as one, so resent lines do not break a beat.
+    """
+    moments = merge_copies(clicks.select("user_id", "ts", F.lit(1).alias("copies")))
+    around = {"previous": ("ts", -1), "next": ("ts", 1)}
+    before, after = F.col("ts") - F.col("previous"), F.col("next") - F.col("ts")
+    on_beat = F.abs(after - before) * 100 <= before * jitter_percent
+    beats = F.col("beat_count")
+    return (
+        with_neighbours(moments, ["user_id"], ["ts"], around, MINUTE_MILLIS, sized_by=clicks)
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("click_count"),
+            F.count_if(on_beat).alias("beat_count"),
+            (F.avg(F.when(on_beat, before)) / 1_000).alias("mean_pause_seconds"),
+        )
+        .where((beats >= min_beats) & (2 * beats >= F.col("click_count")))
+    )

@@ -78,6 +78,18 @@ def ad_rolling_day_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return bans.rolling_day_offenders(Shop(spark, data_dir).ad_clicks())
 
 
+def ad_spread_offenders(
+    spark: SparkSession, data_dir: str, threshold: int = bans.BAN_THRESHOLD
+) -> DataFrame:
+    """Users who dodge the ban by dividing a day's hundred or more clicks among several ads."""
+    return bans.spread_offenders(Shop(spark, data_dir).ad_clicks(), threshold)
+
+
+def ad_steady_clickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who click at a steady beat, as scripts do that stay below the ban threshold."""
+    return bans.steady_clickers(Shop(spark, data_dir).ad_clicks())
+
+
 def ad_geo_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad server's areas and cities, checked against the city table."""
     shop = Shop(spark, data_dir)

@@ -54,6 +54,21 @@ FROM (SELECT *, count(*) OVER (PARTITION BY user_id, ad_id, day) AS daily,
       FROM clicks)
 GROUP BY user_id, ad_id HAVING max(rolling) >= 100"""
 
+AD_SPREAD_OFFENDERS = f"""{WITH_CLICKS}
+SELECT user_id, day, sum(click_count)::BIGINT AS click_count, count(*) AS ad_count,
+       max(counters.click_count) AS peak_ad_clicks
+FROM counters GROUP BY user_id, day
+HAVING sum(counters.click_count) >= 100 AND peak_ad_clicks < 100"""
+
+AD_STEADY_CLICKERS = f"""{WITH_CLICKS}
+SELECT user_id, count(*) AS click_count, count(*) FILTER (on_beat) AS beat_count,
+       avg(pause) FILTER (on_beat) / 1000 AS mean_pause_seconds
+FROM (SELECT *, abs(next_pause - pause) * 10 <= pause AS on_beat
+      FROM (SELECT user_id, ts - lag(ts) OVER own AS pause, lead(ts) OVER own - ts AS next_pause
+            FROM (SELECT DISTINCT user_id, ts FROM clicks)
+            WINDOW own AS (PARTITION BY user_id ORDER BY ts)))
+GROUP BY user_id HAVING beat_count >= 20 AND 2 * beat_count >= click_count"""
+
 AD_GEO_MISMATCHES = f"""{WITH_CLICKS}
 SELECT area, city,
        CASE WHEN EXISTS (FROM city_info WHERE city_name = city AND city_info.area = clicks.area)
