@@ -94,9 +94,8 @@ def add_clicks(store: KeyedTable, clicks: DataFrame, delivery_id: int) -> None:
     `outcome` records whether a counter's latest change inserted or updated it.
     """
     added = clicks.groupBy(counter_key().alias("counter_key")).count()
-    stored = store.lookup(added.select("counter_key"), before=delivery_id)
     before = F.col("click_count")
-    changed = added.join(stored, "counter_key", "left").select(
+    changed = added.join(store.read(before=delivery_id), "counter_key", "left").select(
         "counter_key",
         (F.coalesce(before, F.lit(0)) + F.col("count")).alias("click_count"),
         F.when(before.isNull(), "inserted").otherwise("updated").alias("outcome"),

@@ -1,5 +1,6 @@
 """The logistic regression that the scoring jobs share."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -7,6 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.sources.scratch import materialize
+
 
 def learn_score(
     examples: DataFrame, features: Sequence[Column], label: Column, regularization: float = 0.01
@@ -17,14 +20,17 @@ def learn_score(
     show both outcomes, the score is their smoothed base rate.
     """
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
-    positives, total = examples.agg(F.count_if(label), F.count("*")).first()
-    if positives in (0, total):
-        return F.lit((positives + 1) / (total + 2))
+    # Equal examples become one with a weight, which is all that the iterations then pass over.
+    named = (value.alias(f"x{index}") for index, value in enumerate(values))
+    distinct = materialize(examples.groupBy(*named, label.alias("label")).count(), "examples")
+    outcomes = Counter(dict(distinct.groupBy("label").sum("count").collect()))
+    if not (outcomes[True] and outcomes[False]):
+        return F.lit((outcomes[True] + 1) / (outcomes.total() + 2))
 
-    training = examples.select(
-        array_to_vector(F.array(*values)).alias("features"), label.cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=regularization, maxIter=25, tol=1e-5).fit(training)
+    vector = array_to_vector(F.array(*distinct.columns[: len(values)]))
+    training = distinct.select(vector.alias("features"), F.col("label").cast("double"), "count")
+    learner = LogisticRegression(regParam=regularization, maxIter=25, tol=1e-5, weightCol="count")
+    model = learner.fit(training)
     terms = (float(weight) * value for weight, value in zip(model.coefficients, values))
     log_odds = sum(terms, F.lit(model.intercept))
     # Sums of floats depend on the order of the rows in their last digits.

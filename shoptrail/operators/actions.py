@@ -11,6 +11,7 @@ from shoptrail.functions.text import as_integer, tokens
 from shoptrail.functions.times import as_date, as_time
 
 CLICK_COLUMNS = ("click_category_id", "click_product_id")
+CATEGORY_COLUMNS = ("click_category_id", "order_category_ids", "pay_category_ids")
 LIST_COLUMNS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
 _PARSERS: dict[str, Callable[[Column], Column]] = {
@@ -25,7 +26,7 @@ def parse_columns(actions: DataFrame, names: Sequence[str]) -> DataFrame:
     """Parse those of the named columns that are still text. Unreadable values become null."""
     types = dict(actions.dtypes)
     return actions.withColumns(
-        {name: _PARSERS[name](F.col(name)) for name in names if types[name] == "string"}
+        {name: _PARSERS[name](F.col(name)) for name in names if types.get(name) == "string"}
     )
 
 
@@ -33,9 +34,11 @@ def conform(actions: DataFrame) -> DataFrame:
     """Type every column of the action log and add each action's `kind`.
 
     No row is dropped and none fails. Missing click ids become -1. Columns that are typed already
-    and extra columns pass through. Spark parses only the columns that a later step reads.
+    and extra columns pass through, and all but the three category columns may be absent. Spark
+    parses only the columns that a later step reads.
     """
-    clicks = {name: F.coalesce(name, F.lit(NO_CLICK)) for name in CLICK_COLUMNS}
+    present = [name for name in CLICK_COLUMNS if name in actions.columns]
+    clicks = {name: F.coalesce(name, F.lit(NO_CLICK)) for name in present}
     return parse_columns(actions.withColumns({"kind": kind(), **clicks}), list(_PARSERS))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.flows import BUYING_FLOW
 from shoptrail.operators import categories, regions, trails
+from shoptrail.operators.actions import CATEGORY_COLUMNS
 from shoptrail.operators.cohorts import CohortBounds, select_cohort, weighted_cohort
 from shoptrail.plans.inputs import STANDARD_COHORT, Shop
 from shoptrail.plans.loading import STAR_TABLES
@@ -29,8 +30,8 @@ AREA_PRODUCTS = "area_product_top3"
 # These tables keep their definitions from run to run; the others are dropped and created anew.
 _KEPT_TABLES = (TOP_CATEGORIES, CONVERSION)
 # What the category and conversion reports read of a cohort, besides its sessions and weights.
-_CATEGORY_COLUMNS = ("kind", "click_category_id", "order_category_ids", "pay_category_ids")
-_TRAIL_COLUMNS = ("action_time", "page_id")
+_FOR_CATEGORIES = ("kind", *CATEGORY_COLUMNS)
+_FOR_CONVERSION = ("action_time", "page_id")
 
 
 def _stored(cohort: DataFrame, *columns: str) -> DataFrame:
@@ -90,7 +91,7 @@ def category_top_sessions(
     task_id: str | None = None,
 ) -> DataFrame:
     """Publish the ten busiest sessions of each of the cohort's ten leading categories."""
-    cohort = _stored(Shop(spark, data_dir).cohort(bounds), *_CATEGORY_COLUMNS)
+    cohort = _stored(Shop(spark, data_dir).cohort(bounds), *_FOR_CATEGORIES)
     sessions = categories.top_sessions(cohort, categories.top_categories(cohort))
     return publish(store, {TOP_SESSIONS: with_task_id(sessions, task_id)})[TOP_SESSIONS]
 
@@ -104,7 +105,7 @@ def page_conversion(
     task_id: str | None = None,
 ) -> DataFrame:
     """Publish the share of the cohort's visits to each page of a flow that go on to the next."""
-    cohort = _stored(Shop(spark, data_dir).cohort(bounds), *_TRAIL_COLUMNS)
+    cohort = _stored(Shop(spark, data_dir).cohort(bounds), *_FOR_CONVERSION)
     rates = trails.flow_conversion(cohort, flow)
     return publish(store, {CONVERSION: with_task_id(rates, task_id)})[CONVERSION]
 
@@ -132,7 +133,7 @@ def run_reports(
     task_id = task_id or str(uuid.uuid4())
     actions = warehouse.read("user_visit_action")
     cohort = weighted_cohort(actions, warehouse.read("user_info"), bounds)
-    cohort = _stored(cohort, *_CATEGORY_COLUMNS, *_TRAIL_COLUMNS)
+    cohort = _stored(cohort, *_FOR_CATEGORIES, *_FOR_CONVERSION)
     top = materialize(categories.top_categories(cohort), "top_categories")
     by_city = regions.city_clicks(
         actions, warehouse.read("city_info"), warehouse.read("product_info")

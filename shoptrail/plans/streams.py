@@ -212,7 +212,8 @@ def stream_category_top10(
     """The live board of the ten leading categories, restarted between deliveries."""
     shop = Shop(spark, data_dir)
     job = live_reports.CategoryBoard(spark, shop.users(), bounds)
-    replay.feed_with_restarts(job, replay.action_deliveries(shop.raw_actions(), deliveries))
+    raw_actions = shop.raw_actions().select(*job.INPUT_COLUMNS)
+    replay.feed_with_restarts(job, replay.action_deliveries(raw_actions, deliveries))
     return job.board.read()
 
 

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterations repeat their plans, and should not have to compile them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # By default, a task that keeps sketches for over 128 groups sorts its whole input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 # Click counters never expire, so on a cluster they are kept on disk instead of on the heap.

@@ -76,9 +76,7 @@ class CityClickCounts(StreamJob):
         self.totals = KeyedTable(spark, self.folder("totals"), schema, self.KEYS)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        honest = join_static(
-            parse_clicks(messages), self.banned, "user_id", "left_anti", F.col("message_id")
-        )
+        honest = join_static(parse_clicks(messages), self.banned, "user_id", "left_anti")
         totals = _count_by(honest, *self.KEYS).withColumn("export_key", place_key())
         return {"totals": upserting(totals, self.totals)}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.flows import BUYING_FLOW
-from shoptrail.operators.actions import conform, parse_columns
+from shoptrail.operators.actions import CATEGORY_COLUMNS, conform, parse_columns
 from shoptrail.operators.categories import COUNT_COLUMNS, by_popularity, count_by_category
 from shoptrail.operators.cohorts import CohortBounds, user_weights, within_ages, within_dates
 from shoptrail.operators.joins import join_lookup
@@ -23,6 +23,8 @@ from shoptrail.streaming.sinks import republishing
 class CategoryBoard(StreamJob):
     """Keeps in `board` the `k` most popular categories of a cohort."""
 
+    INPUT_COLUMNS = ("date", "user_id", *CATEGORY_COLUMNS)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -43,8 +45,7 @@ class CategoryBoard(StreamJob):
     def writers(self, raw_actions: DataFrame) -> dict[str, DataStreamWriter]:
         actions = conform(within_dates(raw_actions, self.bounds))
         weights = user_weights(within_ages(self.users, self.bounds))
-        spread_by = F.struct("session_id", "action_time")
-        cohort = join_static(actions, weights, "user_id", "inner", spread_by)
+        cohort = join_static(actions, weights, "user_id", "inner")
         return {"board": republishing(count_by_category(cohort), self.board, self._leaders)}
 
     def _leaders(self, counts: DataFrame) -> DataFrame:

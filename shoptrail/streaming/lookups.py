@@ -18,7 +18,6 @@ def join_static(
     table: DataFrame,
     key: str,
     how: str,
-    spread_by: Column,
     salts: int = 32,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
@@ -26,13 +25,13 @@ def join_static(
 
     Stateful queries run without adaptive execution, so the choice is made here. A table that is
     measured to be small is broadcast. A larger one is repeated `salts` times, and each key's stream
-    rows are spread over those copies by the hash of `spread_by`.
+    rows are spread over those copies by the task that read them, even if they are all equal.
     """
     row_bytes = F.octet_length(F.concat_ws("", *table.columns)) + _ROW_OVERHEAD_BYTES
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit:
         return stream.join(F.broadcast(table), key, how)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    salted = stream.withColumn("_salt", F.spark_partition_id() % salts)
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 

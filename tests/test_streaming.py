@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.plans import streams, streams_sql
 from shoptrail.plans.inputs import Shop
@@ -172,8 +171,7 @@ def test_ingest_sends_every_message_to_exactly_one_table(spark, hostile_shop):
 def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, hostile_shop, tmp_path, how):
     shop = Shop(spark, hostile_shop)
     table = shop.ad_messages().where("message_id % 3 = 0").select("value")
-    spread_by = F.col("message_id")
-    joined = join_static(shop.stream(ADS), table, "value", how, spread_by, broadcast_limit=0)
+    joined = join_static(shop.stream(ADS), table, "value", how, broadcast_limit=0)
     job = ad_ingest.MessageArchive(spark, str(tmp_path))
     job.catch_up(joined)
     expected = shop.ad_messages().join(table, "value", how)
