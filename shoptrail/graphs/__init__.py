@@ -1 +1 @@
-"""Graph algorithms on DataFrames of edges. Each pass is saved in the cluster's shared folder."""
+"""Graph algorithms on DataFrames of edges. Their progress is saved in the shared folder."""

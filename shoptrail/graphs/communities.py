@@ -4,6 +4,7 @@ All nodes look for a better community at once. After a few such sweeps each comm
 into one node, and the same is done on that smaller graph, until modularity stops rising.
 """
 
+import logging
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 
 def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.05) -> DataFrame:
     """Put every `node` of the `source, target, weight` edges, read as undirected, in a community.
@@ -36,6 +39,7 @@ def find_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.05)
             labels = materialize(moved, "community_labels")
         graph = _summed(_relabel(_relabel(graph, labels, "source"), labels, "target"))
         before, modularity = modularity, _measure(graph)[1]
+        _log.info("modularity is %.3f after level %d", modularity, level)
         if modularity > before:
             members = _relabel(members, labels, "vertex")
         if modularity - before <= min_gain:

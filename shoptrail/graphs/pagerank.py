@@ -1,5 +1,7 @@
 """Weighted PageRank."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from shoptrail.graphs.propagation import EDGES_PER_SHARD, propagator
 from shoptrail.operators.joins import with_group_totals
 from shoptrail.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 _STEPS_PER_CHECK = 8
 # The error left is about the last change times 1 / (1 - damping); this is the margin on top.
 _SAFETY_FACTOR = 3
@@ -36,5 +40,6 @@ def pagerank(
             scores = graph.advance(scores, update, _STEPS_PER_CHECK)
             change = F.abs(score - F.col("previous_score")) / score
             unsettled, total = scores.agg(F.count_if(change > small_change), F.sum(score)).first()
+            _log.info("%d scores are still changing", unsettled)
             if not unsettled:
                 return scores.select("node", (score / F.lit(total)).alias("score"))

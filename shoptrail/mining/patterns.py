@@ -76,6 +76,9 @@ def thinned(pages: Column, max_length: int, block: int = 256) -> Column:
         "struct<kept: array<bigint>, levels: array<array<bigint>>>"
     )
 
+    def too_deep(state: Column) -> Column:
+        return F.get(state.levels, max_length - 1)
+
     def keep_if_needed(state: Column, page: Column) -> Column:
         passed = F.array_size(F.filter(state.levels, lambda level: F.array_contains(level, page)))
         joined = F.array_append(F.coalesce(F.get(state.levels, passed), F.array()), page)
@@ -83,16 +86,18 @@ def thinned(pages: Column, max_length: int, block: int = 256) -> Column:
             F.concat(state.kept, F.array(page)).alias("kept"),
             F.concat(F.slice(state.levels, 1, passed), F.array(joined)).alias("levels"),
         )
-        too_deep = F.array_contains(F.get(state.levels, max_length - 1), page)
-        return F.when(too_deep, state).otherwise(extended)
+        return F.when(F.array_contains(too_deep(state), page), state).otherwise(extended)
 
     def add_block(state: Column, start: Column) -> Column:
-        return F.aggregate(
-            F.slice(pages, start, block),
+        piece = F.slice(pages, start, block)
+        extended = F.aggregate(
+            piece,
             nothing.withField("levels", state.levels),
             keep_if_needed,
             lambda after: after.withField("kept", F.concat(state.kept, after.kept)),
         )
+        adds_nothing = F.array_size(F.array_except(piece, too_deep(state))) == 0
+        return F.when(adds_nothing, state).otherwise(extended)
 
     size = F.array_size(pages)
     starts = F.sequence(F.lit(1), size, F.lit(block))

@@ -5,6 +5,7 @@ a third of a log. Splitting a key over many tasks takes about three times the wo
 window, so it is done only for the keys that need it.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.session import shuffle_width
 
+_log = logging.getLogger(__name__)
+
 Treatment = Callable[[DataFrame], DataFrame]
 
 # Key sizes are estimated from this share of the rows.
@@ -38,6 +41,7 @@ def by_key_size(
     hashes = _busy_hashes(rows if sized_by is None else sized_by, keys)
     if not hashes:
         return usual(rows)
+    _log.info("splitting %d busy values of %s", len(hashes), ", ".join(keys))
     is_busy = F.xxhash64(*keys).isin(hashes)
     return usual(rows.where(~is_busy)).unionByName(busy(rows.where(is_busy)))
 

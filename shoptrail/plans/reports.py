@@ -4,6 +4,7 @@ Each report takes a `store`, normally a `JdbcDatabase`, and returns the rows rea
 Without one, it publishes to a throwaway store.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -22,6 +23,8 @@ from shoptrail.sources.report_stores import ReportStore, throwaway_store
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 TOP_CATEGORIES = "category_top10"
 TOP_SESSIONS = "category_top10_session_count"
 CONVERSION = "page_conversion_rate"
@@ -56,6 +59,7 @@ def publish(store: ReportStore | None, reports: dict[str, DataFrame]) -> dict[st
         store = store or throwaway_store(rows.sparkSession)
         write = store.refill if table in _KEPT_TABLES else store.replace
         stored[table] = write(table, rows)
+        _log.info("published %s", table)
     return stored
 
 

@@ -5,6 +5,7 @@ nothing, and a batch that is delivered again finds its folder and is skipped. Li
 streaming checkpoints, this needs atomic renames and one writer per table.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from shoptrail.sources import files
 from shoptrail.sources.scratch import unique_name
 
+_log = logging.getLogger(__name__)
+
 # The number for rows that a table starts with, before the first micro-batch.
 SEED_BATCH = -1
 
@@ -98,6 +101,7 @@ class _GrowingTable(BatchTable):
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         stored = self.batches()
         if batch_id in stored:
+            _log.info("skipping batch %d, which %s has already", batch_id, self.path)
             return
         if stored and stored[-1] > batch_id:
             raise ValueError(f"batch {batch_id} comes after a later one in {self.path}")
