@@ -43,8 +43,13 @@ def portions(
             yield batch.slice(start, end - start)
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """The runs of rows that agree in some non-null integer columns, across batch borders."""
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
+    """Group consecutive rows that agree in some non-null integer columns, across batch borders.
+
+    Yields the values and the group's rows, which are read only as they are asked for.
+    """
 
     def runs():
         for batch in batches:
@@ -54,8 +59,21 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
                 for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
                     yield values[start].tolist(), batch.slice(start, end - start)
 
-    for _, parts in groupby(runs(), key=itemgetter(0)):
-        yield pa.Table.from_batches([part for _, part in parts])
+    for values, parts in groupby(runs(), key=itemgetter(0)):
+        yield values, map(itemgetter(1), parts)
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """The places in a sorted array where a new value begins."""
+    return np.flatnonzero(np.concatenate([[len(ordered) > 0], ordered[1:] != ordered[:-1]]))
+
+
+def find_sorted(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted values a sorted array holds, and the places of those."""
+    places = np.searchsorted(ordered, wanted)
+    found = places < len(ordered)
+    found[found] = ordered[places[found]] == wanted[found]
+    return found, places[found]
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
