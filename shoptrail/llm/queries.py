@@ -5,7 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm import licenses, mixing, packing, quality_classifier, quality_rules
+from shoptrail.llm import (
+    html_extraction,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # The sources, in code point order with null last, take these weights in turn.
@@ -14,6 +24,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 HELD_OUT_FOLD = 2
 CLASSIFIER_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
+# The vectors whose id is a multiple of this look for their neighbours.
+QUERY_ID_STEP = 100
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +108,30 @@ def packed_pieces(
 ) -> DataFrame:
     """The packing manifest of all documents."""
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of each query vector, among all embeddings."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    index = neighbours.build_index(embeddings)
+    return neighbours.search_index(index, queries, neighbours.tune_effort(index, queries))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is similar to."""
+    classes = near_duplicates.jaccard_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each text is under models of the documents outside the held-out fold."""
+    documents, fold = read_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
+    model = language_model.fit_language_model(documents.where(~fold))
+    scores = language_model.score_texts(documents, model)
+    return scores.select("doc_id", fold.alias("held_out"), *scores.columns[1:])
