@@ -10,6 +10,7 @@ too, since those often vary like content.
 import math
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 from shoptrail.llm.html_tree import (
@@ -31,8 +32,9 @@ CONSTANT_SHARE = 0.9
 VERSIONS_SHARE = 2 / 3
 # A slot is a menu if more than this share of its text is links.
 MENU_LINK_SHARE = 0.7
-# In the search for the article, recurring text counts little and text in <article> or <main> much.
-RECURRING_WEIGHT, DECLARED_WEIGHT = 0.1, 4
+# What text counts for in the search for the article: if it recurs, if its container comes right
+# under a headline, and if it is inside <article> or <main>.
+RECURRING_WEIGHT, HEADLINE_WEIGHT, DECLARED_WEIGHT = 0.1, 2, 4
 
 
 class Shape(NamedTuple):
@@ -163,16 +165,22 @@ def _ancestors(elements) -> set[Element]:
     return found
 
 
+def _leads(blocks: list[Block]) -> list[Element]:
+    """The elements with the first prose after each headline."""
+    prose = [b.element for b in blocks if b.element.tag == "h1" or 2 * b.link_chars < len(b.text)]
+    return [element for before, element in pairwise(prose) if before.tag == "h1"]
+
+
 class _Layout:
     """One aligned page, without the parts that its markup names as furniture."""
 
     def __init__(self, page: Page, slots: dict[Element, Slot]):
-        around_headline, around_prose, around_main = (
+        around_headline, around_main = (
             _ancestors(element for element in page.elements if element.tag == tag)
-            for tag in ("h1", "p", "main")
+            for tag in ("h1", "main")
         )
         # A form, or a class such as "has-sidebar", may well wrap the whole article.
-        wrappers = around_main | (around_headline & around_prose)
+        wrappers = around_main | (around_headline & _ancestors(_leads(page.blocks)))
 
         root = page.elements[0]
         self._slots = slots
@@ -191,6 +199,7 @@ class _Layout:
             holds = element.tag in CONTAINERS and not _is_paragraph(element)
             self._holders[element] = element if holds else self._holders[element.parent]
         self.blocks = [block for block in page.blocks if block.element in self._holders]
+        self._under_headline = {self._holders[element] for element in _leads(self.blocks)}
 
     def key(self, block: Block) -> tuple[Slot, str]:
         return self._slots[block.element], block.text
@@ -234,6 +243,7 @@ class _Layout:
     def _promise(self, element: Element) -> float:
         slot = self._slots[element]
         weight = DECLARED_WEIGHT if self._declared[element] else 1
+        weight *= HEADLINE_WEIGHT if element in self._under_headline else 1
         return weight * slot.held_prose / max(slot.occurrences, 1)
 
     def _from_headline(
