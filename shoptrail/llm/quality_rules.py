@@ -16,7 +16,7 @@ Everything here is DataFrame code; no row reaches Python.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -37,7 +37,8 @@ from shoptrail.sources.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-WINDOW_WORDS = 8
+WINDOW_DOUBLINGS = 3
+WINDOW_WORDS = 2**WINDOW_DOUBLINGS
 LEVELS = 32
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -178,16 +179,12 @@ def _judge(rows: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule]) -> DataFr
 def _measure(rows: DataFrame) -> DataFrame:
     """Add the measures of `text`, and `base_failed`."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1),
-        lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)),
-    )
     parts = rows.withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
         }
-    ).withColumn("windows", F.when(F.size(words) > WINDOW_WORDS, windows))
+    ).withColumn("windows", F.when(F.size(words) > WINDOW_WORDS, _window_hashes(words)))
 
     def characters(pattern: str) -> Column:
         return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
@@ -207,12 +204,29 @@ def _measure(rows: DataFrame) -> DataFrame:
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of each window, made by doubling the width from one word on."""
+
+    def doubled(width: int) -> Callable[[Column], Column]:
+        return lambda hashes: F.transform(
+            hashes,
+            lambda own, start: F.shiftleft(own, width).bitwiseXOR(F.get(hashes, start + width)),
+        )
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for step in range(WINDOW_DOUBLINGS):
+        hashes = _with_value(hashes, doubled(2**step))
+    return F.array_compact(hashes)
+
+
 def _words_in_repeated(windows: Column) -> Column:
     """How many words are covered by windows that occur twice. Sorting makes those neighbours."""
 
-    def with_value(value: Column, use) -> Column:
-        return F.transform(F.array(value), use)[0]
-
     def repeated_starts(ordered: Column) -> Column:
         repeated = F.filter(
             ordered,
@@ -231,7 +245,7 @@ def _words_in_repeated(windows: Column) -> Column:
     placed = F.transform(
         windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
     )
-    words = with_value(with_value(F.sort_array(placed), repeated_starts), covered)
+    words = _with_value(_with_value(F.sort_array(placed), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), words).otherwise(0)
 
 
