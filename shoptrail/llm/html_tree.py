@@ -1,6 +1,7 @@
 """A forgiving reader that reduces HTML to its block elements and their texts."""
 
 import re
+import string
 from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -57,9 +58,10 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for t
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. `names` are the words of its class, id and role."""
+    """A block element, with its `label` (class or id) and the `names` (words) in its attributes."""
 
     tag: str
+    label: str = ""
     names: frozenset[str] = frozenset()
     parent: "Element | None" = None
     depth: int = 0
@@ -107,18 +109,21 @@ def read_page(html: str) -> Page:
         elif tag in RAW_TEXT:
             position = _RAW_TEXT_ENDS[tag].search(html, position).end()
         else:
-            builder.open(tag, *_names_and_visibility(attributes))
+            builder.open(tag, *_read_attributes(attributes, tag in CONTAINERS))
     builder.text(html[position:])
     builder.end_block()
     return builder.page
 
 
 @lru_cache(maxsize=256)
-def _names_and_visibility(attributes: str) -> tuple[frozenset[str], bool]:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return frozenset(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", naming))), hidden
+def _read_attributes(attributes: str, is_container: bool) -> tuple[str, frozenset[str], bool]:
+    """An element's label, the words of its class, id and role, and whether it is hidden."""
+    values = defaultdict(str)
+    values.update((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(attributes))
+    label = values["class"] or (values["id"] if is_container else "")
+    words = re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", "{class} {id} {role}".format_map(values))
+    hidden = "hidden" in values or "display:none" in values["style"].replace(" ", "")
+    return label, frozenset(word.lower().rstrip(string.digits) for word in words), hidden
 
 
 class _Builder:
@@ -141,7 +146,7 @@ class _Builder:
                 self.page.blocks.append(Block(self._stack[-1].element, text, links))
             self._pieces, self._link_chars = [], 0
 
-    def open(self, tag: str, names: frozenset[str], hidden: bool) -> None:
+    def open(self, tag: str, label: str, names: frozenset[str], hidden: bool) -> None:
         if tag in BLOCKS:
             ends = IMPLIED_ENDS.get(tag, ())
             while (current := self._stack[-1].element.tag) == "p" or current in ends:
@@ -150,7 +155,7 @@ class _Builder:
         _, element, muted, linked = self._stack[-1]
         if tag in BLOCKS:
             parent = element if element.depth < MAX_DEPTH else element.parent
-            element = Element(tag, names, parent, parent.depth + 1)
+            element = Element(tag, label, names, parent, parent.depth + 1)
             parent.children.append(element)
             self.page.elements.append(element)
         elif tag in WIDGETS or names & ADVERT_WORDS:

@@ -32,16 +32,18 @@ CONSTANT_SHARE = 0.9
 VERSIONS_SHARE = 2 / 3
 # A slot is a menu if more than this share of its text is links.
 MENU_LINK_SHARE = 0.7
+# A repeated container is a record, such as a comment, if it has a field shorter than this.
+SHORT_FIELD_CHARS = 40
 # What text counts for in the search for the article: if it recurs, if its container comes right
 # under a headline, and if it is inside <article> or <main>.
-RECURRING_WEIGHT, HEADLINE_WEIGHT, DECLARED_WEIGHT = 0.1, 2, 4
+RECURRING_WEIGHT, HEADLINE_WEIGHT, DECLARED_WEIGHT = 0.1, 3, 4
 
 
 class Shape(NamedTuple):
     """An element's structure without its texts, and with repeated children folded into one."""
 
     tag: str
-    names: frozenset[str]
+    label: str
     children: tuple["Shape", ...]
 
 
@@ -50,7 +52,7 @@ class Slot:
     """A node of the template, with totals over the elements aligned to it."""
 
     tag: str
-    names: frozenset[str]
+    label: str
     children: list["Slot"] = field(default_factory=list)
     occurrences: int = 0
     held_prose: float = 0
@@ -60,6 +62,18 @@ class Slot:
     blocks: int = 0
     recurring_blocks: int = 0
 
+    def is_record_in(self, parent: "Slot") -> bool:
+        """Whether this repeats, and pairs its text with a name or a date rather than a heading."""
+        return (
+            self.tag in ("div", "li", "article")
+            and self.occurrences > parent.occurrences
+            and len(self.children) > 1
+            and any(
+                child.tag in ("div", "p") and 0 < child.chars < SHORT_FIELD_CHARS * child.blocks
+                for child in self.children
+            )
+        )
+
 
 def extract_articles(pages: list[Page]) -> list[str]:
     """Induce a wrapper from pages of one site, and return each page's article."""
@@ -87,7 +101,7 @@ def extract_articles(pages: list[Page]) -> list[str]:
 def match_trees(slot: Slot, shape: Shape) -> tuple[int, dict[int, int]]:
     """The best top-down, order-keeping matching: its score, and the slot of each matched child.
 
-    Nodes match by tag. Equal names count extra, which decides between look-alike siblings.
+    Nodes match by tag. Equal labels count extra, which decides between look-alike siblings.
     """
     if slot.tag != shape.tag:
         return 0, {}
@@ -108,14 +122,14 @@ def match_trees(slot: Slot, shape: Shape) -> tuple[int, dict[int, int]]:
         else:
             row, column = row - 1, column - 1
             pairs[column] = row
-    return best[-1][-1] + 1 + 2 * (slot.names == shape.names), pairs
+    return best[-1][-1] + 1 + 2 * (slot.label == shape.label), pairs
 
 
 class Template:
     """The union of the trees aligned so far."""
 
     def __init__(self):
-        self._root = Slot("body", frozenset())
+        self._root = Slot("body", "")
         self._placements: dict[Shape, tuple] = {}
 
     def align(self, page: Page) -> dict[Element, Slot]:
@@ -136,7 +150,7 @@ class Template:
             if number in matched:
                 position = slot.children.index(matched[number], position)
             else:
-                slot.children.insert(position, Slot(child.tag, child.names))
+                slot.children.insert(position, Slot(child.tag, child.label))
             placements.append(self._merge(slot.children[position], child))
             position += 1
         return slot, placements
@@ -149,10 +163,10 @@ def _fold(page: Page) -> tuple[dict[Element, Shape], dict[Element, int]]:
         distinct, seen = {}, {}
         for child in element.children:
             shape = shapes[child]
-            if child.tag in ("div", "td") and not child.names:
+            if _is_nameless(child):
                 seen[shape] = min(seen.get(shape, 0) + 1, DISTINCT_NAMELESS)
             places[child] = distinct.setdefault((shape, seen.get(shape)), len(distinct))
-        shapes[element] = Shape(element.tag, element.names, tuple(shape for shape, _ in distinct))
+        shapes[element] = Shape(element.tag, element.label, tuple(shape for shape, _ in distinct))
     return shapes, places
 
 
@@ -222,10 +236,7 @@ class _Layout:
         best = max(self._holders, key=self._promise)
         if self._declared[best] and self._declared[best].tag == "article":
             best = self._declared[best]
-        region = set()
-        for element in self._holders:
-            if element.parent in region or self._slots[element] is self._slots[best]:
-                region.add(element)
+        region = self._region(best)
         slots = {self._slots[element] for element in region}
         recurring_chars = sum(slot.recurring_chars for slot in slots)
         are_versions = recurring_chars > VERSIONS_SHARE * sum(slot.chars for slot in slots)
@@ -240,6 +251,20 @@ class _Layout:
 
         return self._from_headline(list(filter(is_content, self.blocks)), region, best.parent)
 
+    def _region(self, best: Element) -> set[Element]:
+        """The element and its repeats, with everything in them but lists of records."""
+        region, slots = set(), self._slots
+        for element in self._holders:
+            if element.parent in region:
+                belongs = not slots[element].is_record_in(slots[element.parent])
+            elif element.parent is best.parent and not _is_nameless(best):
+                belongs = (element.tag, element.label) == (best.tag, best.label)
+            else:
+                belongs = slots[element] is slots[best]
+            if belongs:
+                region.add(element)
+        return region
+
     def _promise(self, element: Element) -> float:
         slot = self._slots[element]
         weight = DECLARED_WEIGHT if self._declared[element] else 1
@@ -263,13 +288,18 @@ class _Layout:
         ]
 
 
+def _is_nameless(element: Element) -> bool:
+    """Whether nothing but its position tells what an element is for."""
+    return element.tag in ("div", "td") and not element.label
+
+
 def _is_paragraph(element: Element) -> bool:
     """Whether a <div> is used like <p>: it holds only text, as does a look-alike sibling."""
     return (
         element.tag == "div"
         and not element.children
         and any(
-            (other.tag, other.names) == ("div", element.names) and not other.children
+            (other.tag, other.label) == ("div", element.label) and not other.children
             for other in element.parent.children
             if other is not element
         )

@@ -28,6 +28,10 @@ LAYOUTS = {
     "<div class=u>{comments}</div></div><div class=i><p>{notice}<p>{notice}</div>",
     "bare": "<div><p>{notice}</p></div><div>{menu}</div><div><p>{advert}</p></div>"
     "<div><h1>{title}</h1>{body}<p>{notice}</p></div><div>{comments}</div>",
+    "numbered": "<div class=c1><p>{advert}</div><h1>{title}</h1><div class='c2 7ad3f'>{body}</div>"
+    "<div class=c3><p>{advert}</div><div class=c4><p>{notice}</div>",
+    "flat": "<div class=m>{menu}</div><div class=n><h1>{title}</h1>{body}<div class=k>{comments}"
+    "</div></div>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}"
     "<tr><td>{notice}</table></form>",
 }
@@ -73,6 +77,12 @@ def test_one_host_may_use_several_layouts():
     assert extracted(pages) == list(articles)
 
 
+def test_sections_of_different_shapes_make_one_article():
+    parts = [f"<p>{prose(1)}", f"<h2>sub</h2><p>{prose(2, 200)}", "<ul><li>one<li>two</ul>"]
+    page = "<div><h1>top</h1>" + "".join(f"<section>{part}</section>" for part in parts)
+    assert extracted([page]) == [f"top\n{prose(1)}\nsub\n{prose(2, 200)}\none\ntwo"]
+
+
 def test_only_other_pages_reveal_an_unmarked_notice():
     (page, article), (other, _) = site("obscure", pages=2)
     assert extracted([page] * 3) == [f"{article}\n{prose('notice', 50)}"] * 3
@@ -113,7 +123,7 @@ def test_markup_is_read_like_a_browser_would(page, text):
 
 def test_tree_matching_keeps_order_and_prefers_larger_subtrees():
     def tree(kind, tag, *children):
-        return kind(tag, frozenset(), children)
+        return kind(tag, "", children)
 
     def node(kind, spec):
         return tree(kind, spec[0], *(tree(kind, tag) for tag in spec[1:]))
