@@ -86,6 +86,6 @@ def violations(value, schema: Schema, path: str = "$") -> Iterator[str]:
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     elif isinstance(value, dict):
+        named, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name, item in value.items():
-            expected = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(item, expected, f"{path}.{name}")
+            yield from violations(item, named.get(name, others), f"{path}.{name}")

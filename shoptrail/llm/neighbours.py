@@ -83,7 +83,8 @@ def build_index(
     vectors = materialize(_one_per_id(usable, dimension), "vectors")
 
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(pivot_count).collect()
-    distinct = np.unique(np.reshape([row.vector for row in sample], (len(sample), dimension)), axis=0)
+    drawn = np.reshape([row.vector for row in sample], (len(sample), dimension))
+    distinct = np.unique(drawn, axis=0)
     pivots = Pivots(distinct, min(prefix_length, len(distinct)))
 
     def list_pivots(batches: Batches) -> Batches:

@@ -84,18 +84,18 @@ def pack_pieces(
     places = levels.pop()
     while levels:
         places = _nest(levels.pop(), places)
-    return stored.join(places, "item").select("piece.*", F.col("bin").alias("sequence_id"), "offset")
+    return stored.join(places, "item").selectExpr("piece.*", "bin AS sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into `sequence_id`, `ids`, and the `doc_ids` and `offsets` of its parts."""
+    """Join packed pieces into `sequence_id`, `ids`, and its parts' `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, part: F.concat(ids, part)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, new: F.concat(ids, new)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -105,7 +105,8 @@ def calibrate_cutoffs(
         p_value=binomial_cdf(F.col("good_rejected"), F.col("n_good"), risk),
     )
     certified = tested.where(F.col("p_value") * sequences <= error_probability)
-    best = top_k_per_group(certified, ["stratum"], [gain.desc(), "good_rejected", "level", "off"], 1)
+    preference = [gain.desc(), *map(F.asc, ("good_rejected", "level", "off"))]
+    best = top_k_per_group(certified, ["stratum"], preference, 1)
     cutoffs = [
         F.when(F.col("off") != rule.name, rule.cutoff(F.col("level"))).alias(rule.name)
         for rule in rules

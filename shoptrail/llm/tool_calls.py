@@ -70,26 +70,23 @@ def format_chats(
     crowded = events.groupBy("conv_id", span("turn")).agg(parts).where(F.col("parts") > 1)
     crowded = broadcast_if_small(materialize(crowded, "crowded_spans"))
     messages = _link(events).withColumn("span", span("position.turn"))
+    own_turn = F.when(F.col("parts") > 1, F.col("position.turn"))
+    part = F.coalesce(F.floor(F.col("position.tie") / 2.0**63 * F.col("parts")), F.lit(0))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "kind", "message", "issues")))
     records = (
         join_lookup(messages, crowded, ["conv_id", "span"], "left")
-        .groupBy(
-            "conv_id",
-            "span",
-            F.when(F.col("parts") > 1, F.col("position.turn")),
-            F.coalesce(F.floor(F.col("position.tie") / 2.0**63 * F.col("parts")), F.lit(0)).alias(
-                "part"
-            ),
-        )
-        .agg(F.sort_array(F.collect_set(F.struct("position", "kind", "message", "issues"))).alias("m"))
+        .groupBy("conv_id", "span", own_turn, part.alias("part"))
+        .agg(in_order.alias("entries"))
     )
+    issues = F.sort_array(F.array_distinct(F.flatten("entries.issues")))
     return records.select(
         "conv_id",
-        F.col("m")[0].position.turn.alias("first_turn"),
+        F.col("entries")[0].position.turn.alias("first_turn"),
         "part",
-        F.size("m").alias("n_messages"),
-        F.size(F.filter("m.kind", lambda kind: kind == "call")).alias("n_calls"),
-        F.array_join(F.sort_array(F.array_distinct(F.flatten("m.issues"))), "; ").alias("issues"),
-        F.concat(F.lit("["), F.array_join("m.message", ","), F.lit("]")).alias("messages"),
+        F.size("entries").alias("n_messages"),
+        F.size(F.filter("entries.kind", lambda kind: kind == "call")).alias("n_calls"),
+        F.array_join(issues, "; ").alias("issues"),
+        F.concat(F.lit("["), F.array_join("entries.message", ","), F.lit("]")).alias("messages"),
     )
 
 
@@ -243,6 +240,5 @@ def _link(events: DataFrame) -> DataFrame:
         F.concat("issues", found).alias("issues"),
     )
     texts = events.where(F.col("kind") == "text")
-    return linked.union(
-        texts.select("conv_id", position.withField("answers", F.lit(False)), "kind", "body", "issues")
-    )
+    in_place = position.withField("answers", F.lit(False))
+    return linked.union(texts.select("conv_id", in_place, "kind", "body", "issues"))

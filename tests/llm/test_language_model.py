@@ -80,7 +80,8 @@ def test_scores_match_the_sequential_definition(spark, depth, shards):
 
 
 def test_the_chances_of_all_next_bytes_sum_to_one():
-    grams, counts = np.unique(np.random.default_rng(0).integers(4, size=(900, 4)), axis=0, return_counts=True)
+    drawn = np.random.default_rng(0).integers(4, size=(900, 4))
+    grams, counts = np.unique(drawn, axis=0, return_counts=True)
     subtrees = Subtrees(grams @ 256 ** np.arange(4), counts, depth=3)
     crown = build_crown(subtrees.crown_sums())
     for context in (0x010203, 0x0102FF, 0x01FFFF, 0xFFFFFF):
@@ -106,7 +107,7 @@ def test_an_empty_model_takes_eight_bits_a_byte(spark):
     )
 
 
-def test_the_job_holds_a_fold_out_and_prefers_good_text(spark, sample_shop):
+def test_the_job_holds_a_fold_out_and_compresses_it(spark, sample_shop):
     rows = sample_rows(sample_shop, "documents", "doc_id", "text")
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     scores = queries.language_scores(spark, sample_shop).toArrow()

@@ -39,8 +39,8 @@ def scanned(doc_id, text, *_):
     places = [
         (start, label)
         for phrase, label in PHRASES.items()
-        for start, word in enumerate(words)
-        if phrase.startswith(word) and words[start : start + phrase.count(" ") + 1] == phrase.split()
+        for start in range(len(words))
+        if words[start : start + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, named = [start for start, _ in places], {label for _, label in places}
     return (
@@ -68,7 +68,9 @@ def test_the_filters_lose_no_match(spark, threshold):
         for doc_id in range(60)
     ]
     expected = [
-        (doc_id, *match) for doc_id, text in rows for match in all_matches(text, templates, threshold)
+        (doc_id, *match)
+        for doc_id, text in rows
+        for match in all_matches(text, templates, threshold)
     ]
     assert len(expected) > 50
     assert_rows(matching_blocks(documents(spark, rows), templates, threshold), expected)

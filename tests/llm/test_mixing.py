@@ -30,9 +30,10 @@ def shared_out(sizes, weights, scale=1.5, cap=2):
 
 
 def assert_balanced(mix, weights, scale=1.5, cap=2):
-    rows = mix.toPandas()
-    groups = {None if name != name else name: some for name, some in rows.groupby("source", dropna=False)}
-    targets = shared_out({name: some["size"].sum() for name, some in groups.items()}, weights, scale, cap)
+    by_source = mix.toPandas().groupby("source", dropna=False)
+    groups = {some.source.iloc[0]: some for _, some in by_source}
+    sizes = {name: some["size"].sum() for name, some in groups.items()}
+    targets = shared_out(sizes, weights, scale, cap)
     for name, some in groups.items():
         size, target = some["size"], targets[name]
         assert set(some.source_size) == {size.sum()}

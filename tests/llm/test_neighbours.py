@@ -16,7 +16,7 @@ EMBEDDINGS = "vec_id long, embedding array<double>"
 
 def true_neighbours(vectors, query_ids, k=10):
     for query in query_ids:
-        others = sorted((math.dist(vectors[query], to), n) for n, to in vectors.items() if n != query)
+        others = sorted((math.dist(vectors[query], v), n) for n, v in vectors.items() if n != query)
         for rank, (distance, vec_id) in enumerate(others[:k], start=1):
             yield query, rank, vec_id, distance
 

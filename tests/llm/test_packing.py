@@ -53,8 +53,8 @@ def expected_pieces(tokenizer, rows, capacity):
 
 def count_sequences(packed, capacity):
     """Check that every sequence is gapless and fits, and return how many there are."""
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(tuples(packed.select(["sequence_id", "offset", "length"]))):
+    filled, places = defaultdict(int), packed.select(["sequence_id", "offset", "length"])
+    for sequence, offset, length in sorted(tuples(places)):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= capacity
@@ -128,7 +128,8 @@ def test_no_documents_give_no_pieces(spark):
 
 def test_the_job_comes_within_a_percent_of_the_lower_bound(spark, sample_shop, tokenizer):
     texts = sample_rows(sample_shop, "documents", "doc_id", "text")
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(tokenizer, texts, 1024)]
+    pieces = expected_pieces(tokenizer, texts, 1024)
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     packed = queries.packed_pieces(spark, sample_shop).toArrow()
     assert_rows(packed.drop_columns(["sequence_id", "offset"]), expected)
     assert count_sequences(packed, 1024) <= 1.01 * sum(piece[3] for piece in expected) / 1024

@@ -78,7 +78,7 @@ def test_measures_match_brute_force_on_odd_rows(spark, calibrated):
     rows += [(100 + n, "".join(chance.choices("a #\n", k=n * 9)), "en") for n in range(40)]
     block = prose("block", 15)
     rows += [(200 + n, f"{block} {prose(n, n)} {block}", "en") for n in (69, 70)]
-    clashing = with_clashes(documents(spark, rows), "words", "n_words", "stratum", "kept", "cutoffs")
+    clashing = with_clashes(documents(spark, rows), "words", "n_words", "stratum", "cutoffs")
     verdicts = judge_documents(clashing, calibrated)
     assert_rows(verdicts.select("doc_id", *MEASURES, "base_failed"), [measured(*r) for r in rows])
     assert [measured(*row)[-1] for row in rows[-2:]] == [True, False]
