@@ -1,63 +1,22 @@
 """The chance that a random walk ever reaches a goal."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.graphs.propagation import propagator
 from shoptrail.sources.scratch import materialize
 
-# A chain of up to this many states is a matrix of at most 2 MB.
-DIRECT_SOLVE_STATES = 500
 _STEPS_PER_CHECK = 8
 
 
-def reach_probability(
-    transitions: DataFrame,
-    goal: int,
-    tolerance: float = 1e-5,
-    direct_solve_states: int = DIRECT_SOLVE_STATES,
-) -> DataFrame:
+def reach_probability(transitions: DataFrame, goal: int, tolerance: float = 1e-6) -> DataFrame:
     """For every `state`, the `probability` of getting to `goal` before leaving the chain.
 
     `transitions` has `state`, `next_state` (null for leaving) and `chance`, and every state can
-    eventually leave. A chain that is counted to be small, as a site's pages are, is solved exactly
-    as a linear system. A larger one is iterated on the cluster to the relative `tolerance`.
+    eventually leave. The iteration tracks the chance of having `arrived` after k steps and that of
+    `walking` still. The latter bounds the error, and has to fall below the relative `tolerance`.
     """
     chain = materialize(transitions, "transitions")
-    if chain.select("state").distinct().count() <= direct_solve_states:
-        return _solve(chain, goal)
-    return _iterate(chain, goal, tolerance)
-
-
-def _solve(chain: DataFrame, goal: int) -> DataFrame:
-    rows = chain.collect()
-    states = sorted({row.state for row in rows})
-    index = {state: position for position, state in enumerate(states)}
-    chances = np.zeros((len(states), len(states)))
-    for row in rows:
-        if row.next_state is not None and row.state != goal:
-            chances[index[row.state], index[row.next_state]] = row.chance
-
-    # States with no way to the goal are left out, so that they get exactly 0.
-    at_goal = np.array([state == goal for state in states], dtype=bool)
-    hopeful = at_goal
-    while (wider := hopeful | (chances @ hopeful > 0)).sum() > hopeful.sum():
-        hopeful = wider
-    probabilities = np.zeros(len(states))
-    system = np.eye(hopeful.sum()) - chances[np.ix_(hopeful, hopeful)]
-    probabilities[hopeful] = np.linalg.solve(system, at_goal[hopeful].astype(float)).clip(0, 1)
-    probabilities[at_goal] = 1.0
-
-    solved = F.arrays_zip(
-        F.lit(states).cast("array<bigint>").alias("state"),
-        F.lit(probabilities.tolist()).cast("array<double>").alias("probability"),
-    )
-    return chain.sparkSession.range(1, numPartitions=1).select(F.inline(solved))
-
-
-def _iterate(chain: DataFrame, goal: int, tolerance: float) -> DataFrame:
-    """Track the chance of having `arrived` after k steps and of `walking` still: the error left."""
     stays = F.col("next_state").isNotNull()
     backwards = chain.select(
         F.coalesce("next_state", "state").alias("source"),

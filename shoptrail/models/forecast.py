@@ -3,21 +3,21 @@
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import materialize
 
 
 def forecast_category_clicks(
-    actions: DataFrame, cutoff: date, horizon_days: int = 7, history_days: int = 28
+    actions: DataFrame, cutoff: date, horizon_days: int = 7, memory_weeks: float = 4
 ) -> DataFrame:
     """Forecast each category seen before `cutoff` for the days from it on, next to the true count.
 
-    Takes conformed actions. The forecast is the category's share of the clicks in the last
-    `history_days` days times the whole site's usual clicks on that weekday, scaled to the level of
-    the latest week. Pooling the weekly rhythm and the level over all categories takes out most of
-    the noise in a single category's past.
+    Takes conformed actions. The forecast is the category's share of the clicks times the whole
+    site's usual clicks on that weekday, scaled to the level of the latest week. Pooling the weekly
+    rhythm and the level over all categories takes out most of the noise in a single category's
+    past. Every earlier day counts, with a weight that falls to a quarter in `memory_weeks`.
     """
     daily = materialize(
         actions.where(F.col("kind") == "click")
@@ -25,39 +25,41 @@ def forecast_category_clicks(
         .agg(F.count("*").alias("actual_clicks")),
         "daily_clicks",
     )
-    past = daily.where(F.col("date") < F.lit(cutoff))
-    is_recent = F.col("date") >= F.lit(cutoff - timedelta(history_days))
-    site_clicks = dict(past.where(is_recent).groupBy("date").sum("actual_clicks").collect())
+    weeks_ago = F.floor((F.datediff(F.lit(cutoff), "date") - 1) / 7)
+    past = daily.where(F.col("date") < F.lit(cutoff)).withColumn(
+        "weight", F.pow(1 + weeks_ago / memory_weeks, -2)
+    )
+    history = past.groupBy("date", "weight").agg(F.sum("actual_clicks").alias("clicks")).collect()
 
     days = [cutoff + timedelta(offset) for offset in range(horizon_days)]
     outlook = [
-        F.struct(F.lit(day).alias("date"), F.lit(_share_of_day(site_clicks, day)).alias("factor"))
+        F.struct(F.lit(day).alias("date"), F.lit(_share_of_day(history, day)).alias("factor"))
         for day in days
     ]
-    recent_clicks = F.sum(F.when(is_recent, F.col("actual_clicks")).otherwise(0))
+    weighted_clicks = F.sum(F.col("weight") * F.col("actual_clicks"))
     return (
         past.groupBy("category_id")
-        .agg(recent_clicks.alias("recent_clicks"))
+        .agg(weighted_clicks.alias("weighted_clicks"))
         .select("*", F.inline(F.array(*outlook)))
         .join(daily, ["category_id", "date"], "left")
         .select(
             "category_id",
             "date",
             F.coalesce("actual_clicks", F.lit(0)).alias("actual_clicks"),
-            (F.col("recent_clicks") * F.col("factor")).alias("forecast_clicks"),
+            (F.col("weighted_clicks") * F.col("factor")).alias("forecast_clicks"),
         )
     )
 
 
-def _share_of_day(site_clicks: dict[date, int], day: date) -> float:
-    """The site's expected clicks on `day`, as a share of all clicks in the history."""
-    if not site_clicks:
+def _share_of_day(history: list[Row], day: date) -> float:
+    """The site's expected clicks on `day`, as a share of the weighted clicks of all past days."""
+    if not history:
         return 0.0
 
     def usual(on: date) -> float:
-        alike = [clicks for past, clicks in site_clicks.items() if past.weekday() == on.weekday()]
-        return fmean(alike or site_clicks.values())
+        alike = [past for past in history if past.date.weekday() == on.weekday()] or history
+        return fmean([past.clicks for past in alike], [past.weight for past in alike])
 
-    latest_week = sorted(site_clicks)[-7:]
-    level = sum(map(site_clicks.get, latest_week)) / sum(map(usual, latest_week))
-    return level * usual(day) / sum(site_clicks.values())
+    latest_week = sorted(history)[-7:]
+    level = sum(past.clicks for past in latest_week) / sum(usual(past.date) for past in latest_week)
+    return level * usual(day) / sum(past.weight * past.clicks for past in history)

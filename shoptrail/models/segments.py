@@ -1,24 +1,24 @@
 """Clustering shoppers by the mix of categories that they click."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.ranking import top_k
 from shoptrail.session import width_for
-from shoptrail.sources.scratch import cached, materialize
+from shoptrail.sources.scratch import cached, fresh_folder, materialize
 
 
 def segment_shoppers(
-    actions: DataFrame, segments: int = 8, min_clicks: int = 5, dimensions: int = 256, seed: int = 1
+    actions: DataFrame, segments: int = 8, min_clicks: int = 5, seed: int = 1
 ) -> DataFrame:
     """Assign every user with `min_clicks` category clicks to a `segment` by k-means.
 
     Takes conformed actions. A user's vector holds the share of their clicks in each category, and
-    `distance` is its exact squared distance from their segment's mean. For the clustering itself,
-    categories beyond the `dimensions` most clicked share those dimensions by hash.
+    `distance` is its exact squared distance from their segment's mean. Vectors are sparse, and
+    every category has an axis of its own.
     """
     click_count = F.sum("clicks").over(Window.partitionBy("user_id"))
     shares = materialize(
@@ -30,33 +30,36 @@ def segment_shoppers(
         .withColumn("share", F.col("clicks") / F.col("click_count")),
         "category_shares",
     )
-    assigned = _cluster(shares, segments, dimensions, seed)
+    assigned = _cluster(shares, segments, seed)
     return _with_distances(shares, assigned)
 
 
-def _cluster(shares: DataFrame, segments: int, dimensions: int, seed: int) -> DataFrame:
-    popularity = shares.groupBy("category").agg(F.sum("clicks").alias("clicks"))
-    leaders = top_k(popularity, [F.desc("clicks"), F.asc("category")], dimensions)
-    axes = [row.category for row in leaders.collect()]
-    if not axes:
+def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
+    axis = F.row_number().over(Window.orderBy("category")) - 1
+    axes = materialize(shares.select("category").distinct().withColumn("axis", axis), "axes")
+    dimensions = axes.count()
+    if not dimensions:
         return shares.select("user_id", F.lit(0).alias("segment"))
 
-    own_axis = F.nullif(F.array_position(F.lit(axes), F.col("category")), F.lit(0)) - 1
-    axis = F.coalesce(own_axis, F.pmod(F.xxhash64("category"), F.lit(len(axes))))
-    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "share")))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(len(axes) - 1).cast("bigint")),
-        lambda position: F.coalesce(F.try_element_at("by_axis", position), F.lit(0.0)),
+    # Stored in the layout of MLlib's sparse vectors, these read back as such, without Python.
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(dimensions).alias("size"),
+        F.col("entries.axis").alias("indices"),
+        F.col("entries.share").alias("values"),
     )
+    spark, path = shares.sparkSession, fresh_folder(shares.sparkSession, "category_vectors")
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("entries")
+    by_user = shares.join(axes, "category").groupBy("user_id").agg(entries)
+    by_user.select("user_id", sparse.alias("features")).write.parquet(path)
+    layout = StructType().add("user_id", "long").add("features", VectorUDT())
+
     # K-means samples by position, so a fixed layout makes the segments repeatable.
     vectors = (
-        shares.repartition(width_for(shares.sparkSession, shares.count()), "user_id")
-        .groupBy("user_id", axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id")
-        .agg(by_axis.alias("by_axis"))
+        spark.read.schema(layout)
+        .parquet(path)
+        .repartition(width_for(spark, shares.count()), "user_id")
         .sortWithinPartitions("user_id")
-        .select("user_id", array_to_vector(dense).alias("features"))
     )
     with cached(vectors):
         model = KMeans(k=segments, seed=seed, maxIter=40, predictionCol="segment").fit(vectors)

@@ -84,16 +84,19 @@ def test_product_pagerank_solves_its_equations(spark, request, shop):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("direct_solve_states", [100, 0], ids=["solved", "iterated"])
-def test_reach_probability_handles_loops_dead_ends_and_distant_states(spark, direct_solve_states):
+@pytest.mark.parametrize("crowd", [0, 600])
+def test_reach_probability_handles_loops_dead_ends_and_distant_states(spark, crowd):
     transitions = [(1, 1, 0.5), (1, 7, 0.25), (1, None, 0.25), (7, 2, 1.0)]
     transitions += [(2, 2, 0.5), (2, None, 0.5)]
     expected = {1: 0.5, 7: 1.0, 2: 0.0}
     for distance, (closer, state) in enumerate(pairwise([1, *range(100, 120)]), start=1):
         transitions += [(state, closer, 0.1), (state, None, 0.9)]
         expected[state] = 0.5 * 0.1**distance
+    for state in range(1_000, 1_000 + crowd):
+        transitions += [(state, 1, 0.4), (state, None, 0.6)]
+        expected[state] = 0.2
     chain = spark.createDataFrame(transitions, "state bigint, next_state bigint, chance double")
-    found = dict(tuples(reach_probability(chain, 7, direct_solve_states=direct_solve_states)))
+    found = dict(tuples(reach_probability(chain, 7)))
     assert found == pytest.approx(expected, rel=1e-4, abs=0)
 
 

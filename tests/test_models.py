@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from shoptrail.models.embeddings import embed_products
@@ -226,6 +227,16 @@ def test_the_forecast_follows_a_site_that_has_grown(spark):
     )
 
 
+def test_old_clicks_count_less_but_never_nothing(spark):
+    actions = [
+        action(date=str(MODEL_CUTOFF - timedelta(weeks=weeks)), click_category_id=weeks)
+        for weeks in (1, 5, 500)
+    ]
+    forecast = forecast_category_clicks(conformed(spark, actions), MODEL_CUTOFF, horizon_days=1)
+    by_age = dict(tuples(forecast.select("category_id", "forecast_clicks")))
+    assert by_age[1] == pytest.approx(4 * by_age[5]) and by_age[5] > by_age[500] > 0
+
+
 def category_shares(data_dir):
     clicks = f"{WITH_ACTIONS} SELECT user_id, click_category_id FROM actions WHERE kind = 'click'"
     rows = [row for row in tuples(run_sql(data_dir, clicks)) if row[0] is not None]
@@ -253,9 +264,20 @@ def test_segments_are_tight_and_all_used(spark, sample_shop):
     assert own.sum() <= 0.85 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
-def test_distances_stay_exact_when_categories_share_dimensions(spark, hostile_shop):
-    segments = segment_shoppers(Shop(spark, hostile_shop).actions(), dimensions=4)
-    distances_to_means(segments, hostile_shop)
+def test_distances_are_exact_on_boundary_cases(spark, hostile_shop):
+    distances_to_means(segment_shoppers(Shop(spark, hostile_shop).actions()), hostile_shop)
+
+
+def test_each_of_hundreds_of_categories_has_its_own_axis(spark, monkeypatch):
+    def fit(model, vectors):
+        features.extend(row.features for row in vectors.collect())
+        return original(model, vectors)
+
+    features, original = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", fit)
+    clicks = [action(user_id=str(n // 5), click_category_id=n * 2**33) for n in range(600)]
+    assert segment_shoppers(conformed(spark, clicks)).count() == 120
+    assert sorted(axis for vector in features for axis in vector.indices) == list(range(600))
 
 
 def test_fewer_shoppers_than_segments_are_fine(spark):
