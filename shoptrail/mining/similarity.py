@@ -4,6 +4,9 @@ Sort every set with its rarest items first. Two sets that overlap enough must th
 their first few items, so only those are joined, and popular items, which come last, pair nobody.
 See Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007), and for the longer prefixes
 Wang et al., "Can We Beat the Prefix Filtering?" (2012). Sets stay as rows, so any size will do.
+
+A small set may hold nothing but popular items. It is therefore joined on two prefix items at once,
+which far fewer sets share, and any key that is still crowded is cut into blocks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +14,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.sequences import with_running
+from shoptrail.session import shuffle_width
 from shoptrail.sources.scratch import materialize
 
 LARGE_SET = 50_000
 _BUCKETS = 256
 # A set's prefix, and the matches required in it, grow by one for this many items.
 _ITEMS_PER_EXTRA_MATCH = 10
+# The sets under one key are dealt into blocks of about this many.
+_BLOCK_SETS = 128
 
 
 def similar_sets(
@@ -69,25 +75,61 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
         return F.ceil(threshold / (1 + threshold) * (size + other_size) - 1e-9)
 
     def matches_needed(size: Column) -> Column:
-        return F.least(F.floor(size / _ITEMS_PER_EXTRA_MATCH) + 1, overlap_needed(size, size))
+        wanted = F.greatest(F.floor(size / _ITEMS_PER_EXTRA_MATCH) + 1, F.lit(2))
+        return F.least(wanted, overlap_needed(size, size))
+
+    def items_per_key(size: Column) -> Column:
+        return F.when(size < _ITEMS_PER_EXTRA_MATCH, matches_needed(size)).otherwise(1)
 
-    def prefixes(side: str, smallest_partner: Column) -> DataFrame:
+    def keys(side: str, smallest_partner: Column, in_twos: Column) -> DataFrame:
         length = size - overlap_needed(size, smallest_partner) + matches_needed(size)
         prefix = items.where(F.col("rank") <= length)
-        return prefix.toDF(side, f"{side}_size", "item", f"{side}_rank")
+        singles = prefix.select("owner", "size", "rank", F.xxhash64("item"), F.lit(1))
+        both = singles.union(_item_pairs(prefix.where(in_twos)))
+        return both.toDF(side, f"{side}_size", f"{side}_rank", "key", "items")
 
     size, small_size, large_size = F.col("size"), F.col("small_size"), F.col("large_size")
     slack = matches_needed(small_size) - overlap_needed(small_size, large_size)
     in_order = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
+    small = keys("small", size, items_per_key(size) == 2)
+    large = keys("large", size * threshold, size * threshold < _ITEMS_PER_EXTRA_MATCH)
     return (
-        prefixes("small", size)
-        .join(prefixes("large", size * threshold), "item")
+        _join_in_blocks(small.where(F.col("items") == items_per_key(small_size)), large)
         .where(in_order & (small_size >= overlap_needed(small_size, large_size)))
         .where(F.col("small_rank") <= small_size + slack)
         .where(F.col("large_rank") <= large_size + slack)
         .groupBy("small", "large", small_size, large_size)
-        .agg(F.count("*").alias("matches"))
+        .agg(F.sum("items").alias("matches"))
         .where(F.col("matches") >= matches_needed(small_size))
     )
+
+
+def _item_pairs(prefixes: DataFrame) -> DataFrame:
+    """A key for every two items of each short prefix, with the rank of the later one."""
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "item"))).alias("ranked")
+    return (
+        prefixes.groupBy("owner", "size")
+        .agg(ranked)
+        .select("*", F.inline("ranked"))
+        .withColumn("earlier", F.explode(F.slice("ranked.item", 1, F.col("rank").cast("int") - 1)))
+        .select("owner", "size", "rank", F.xxhash64("earlier", "item"), F.lit(2))
+    )
+
+
+def _join_in_blocks(small: DataFrame, large: DataFrame) -> DataFrame:
+    """Join on `key`, with a crowded key's quadratic output spread over many tasks.
+
+    Adaptive execution would not split it, because it sees only the size of the input.
+    """
+    small = materialize(small, "prefix_keys")
+    widths = small.groupBy("key").agg(F.ceil(F.count("*") / _BLOCK_SETS).alias("blocks"))
+    own_block = F.pmod(F.xxhash64("small"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    on, tasks = ["key", "items", "block"], shuffle_width(small.sparkSession)
+    small, large = (
+        join_lookup(side, widths, ["key"]).withColumn("block", block).repartition(tasks, *on)
+        for side, block in ((small, own_block), (large, every_block))
+    )
+    return small.join(large, on)

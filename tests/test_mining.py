@@ -1,13 +1,13 @@
 """Pattern mining and the similarity join against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.mining import patterns
+from shoptrail.mining import patterns, similarity
 from shoptrail.mining.baskets import product_pairs
 from shoptrail.mining.similarity import similar_sets
 from shoptrail.plans import discovery
@@ -125,3 +125,32 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
     members = [(owner, item) for owner, items in enumerate(sets) for item in items]
     rows = spark.createDataFrame(members * 2, "owner bigint, item bigint")
     assert_rows(similar_sets(rows, threshold, large_set=15), expected)
+
+
+def test_small_sets_of_popular_items_make_few_candidates(spark, monkeypatch):
+    def join(small, large):
+        joined.append(original(small, large))
+        return joined[0]
+
+    joined, original = [], similarity._join_in_blocks
+    monkeypatch.setattr(similarity, "_join_in_blocks", join)
+    chance = random.Random(0)
+    sets = [sorted(chance.sample(range(60), 5)) for _ in range(8_000)]
+    with_four = defaultdict(list)
+    for owner, items in enumerate(sets):
+        for four in combinations(items, 4):
+            with_four[four].append(owner)
+    expected = {pair for owners in with_four.values() for pair in combinations(owners, 2)}
+
+    members = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    found = similar_sets(spark.createDataFrame(members, "owner bigint, item bigint"), 0.5)
+    assert_rows(found.select("owner_a", "owner_b"), expected)
+    # Joined on single items, these sets make 3.66 million candidates.
+    assert joined[0].where("small < large").count() < 3_660_000 / 5
+
+
+def test_a_key_that_all_sets_share_is_cut_into_blocks(spark):
+    keyed = spark.range(1_000).selectExpr("id", "7 AS key", "1 AS items")
+    sides = (keyed.withColumnRenamed("id", side) for side in ("small", "large"))
+    sizes = dict(tuples(similarity._join_in_blocks(*sides).groupBy("block").count())).values()
+    assert sum(sizes) == 1_000_000 and max(sizes) < 200_000
