@@ -12,14 +12,14 @@ from shoptrail.sources.scratch import materialize
 
 
 def shopper_clicks(clicks: DataFrame) -> DataFrame:
-    """The clicks keyed like actions: `user_id` is read as an integer, which may give null.
+    """The clicks whose `user_id` reads as an integer, keyed by that like actions.
 
     `second` is the first whole second that is not before the click, since actions are timed in
     whole seconds.
     """
     return clicks.withColumns(
         {"user_id": as_integer(F.col("user_id")), "second": F.ceil(F.col("ts") / 1_000)}
-    )
+    ).dropna(subset="user_id")
 
 
 def order_moments(actions: DataFrame) -> DataFrame:

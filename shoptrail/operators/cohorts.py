@@ -59,7 +59,7 @@ def within_ages(users: DataFrame, bounds: CohortBounds) -> DataFrame:
 def of_known_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Each action once per row of its user, with `user_id` parsed and no user columns added."""
     keyed = parse_columns(actions, ["user_id"])
-    return join_lookup(keyed, users.select("user_id").dropna(), ["user_id"])
+    return keyed.join(users.select("user_id"), "user_id").select(*keyed.columns)
 
 
 def select_cohort(actions: DataFrame, users: DataFrame, bounds: CohortBounds) -> DataFrame:

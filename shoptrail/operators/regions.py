@@ -28,7 +28,7 @@ def product_clicks(actions: DataFrame) -> DataFrame:
 def with_city_and_product(clicks: DataFrame, cities: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add `city_name`, `area` and `product_name`, once per matching row of either table."""
     names = catalogue.select(F.col("product_id").alias("click_product_id"), "product_name")
-    return join_lookup(join_lookup(clicks, cities, ["city_id"]), names, ["click_product_id"])
+    return clicks.join(cities, "city_id").join(names, "click_product_id")
 
 
 def city_clicks(actions: DataFrame, cities: DataFrame, catalogue: DataFrame) -> DataFrame:

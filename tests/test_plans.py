@@ -39,6 +39,12 @@ def test_the_cohort_bounds_skip_partitions(spark, tiny_shop):
     assert re.search(r"PartitionFilters: .*>= 2019-07-17.*<= 2019-07-25", plan)
 
 
+def test_clicks_without_a_city_never_enter_the_star_join(shop):
+    by_city = regions.city_clicks(shop.raw_actions(), shop.cities(), shop.catalogue())
+    pushed = re.findall(r"PushedFilters: .*click_product_id.*", plan_of(by_city, "formatted"))
+    assert "IsNotNull(city_id)" in pushed[0]
+
+
 def test_conforming_reads_only_the_columns_that_are_used(shop):
     moves = trails.move_rates(trails.page_stops(shop.actions()))
     assert columns_read(moves) == {"session_id", "action_time", "page_id"}
