@@ -75,10 +75,10 @@ def count_by_session(touches: DataFrame) -> DataFrame:
     )
 
 
-def busiest_sessions(counts: DataFrame, k: int) -> DataFrame:
+def busiest_sessions(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows per category of `count_by_session`; ties go to the smaller session id."""
     order = [F.desc("click_count"), F.asc_nulls_first("session_id")]
-    return top_k_per_group(counts, ["category_id"], order, k)
+    return top_k_per_group(counts, [*by, "category_id"], order, k)
 
 
 def top_sessions(actions: DataFrame, chosen: DataFrame, k: int = 10) -> DataFrame:

@@ -12,9 +12,11 @@ from shoptrail.functions.flows import steps_of
 from shoptrail.functions.times import as_date
 from shoptrail.operators.categories import (
     COUNT_COLUMNS,
+    busiest_sessions,
     by_popularity,
     count_by_category,
     summed_counts,
+    touches_of,
 )
 from shoptrail.operators.cohorts import user_weights
 from shoptrail.operators.joins import join_lookup
@@ -23,9 +25,6 @@ from shoptrail.operators.sequences import with_neighbours
 from shoptrail.operators.trails import departure_rates, page_stops, ways_out
 from shoptrail.sources.scratch import materialize
 
-# Dates have four-digit years.
-_LAST_CENTURY = 99
-
 
 def _within(value: str, low: str, high: str) -> Column:
     """Null bounds are open, and a null value fails any bound that is set."""
@@ -34,25 +33,23 @@ def _within(value: str, low: str, high: str) -> Column:
     return above & below
 
 
-def _century(date: str, default: int) -> Column:
-    return F.coalesce(F.floor(F.year(date) / 100), F.lit(default))
-
-
 def _covered_days(conditions: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per condition and date of `rows` within its bounds, with its age bounds."""
-    bounds = conditions.select(
+    """One row per condition and day within its bounds and the span of `rows`, with its age bounds.
+
+    A condition without date bounds also gets a row with a null date, for the undated rows.
+    """
+    span = rows.agg(F.min("date"), F.max("date")).first()
+    earliest, latest = (F.lit(day).cast("date") for day in span)
+    start, end = as_date(F.col("start_date")), as_date(F.col("end_date"))
+    first, last = F.unix_date(F.greatest(start, earliest)), F.unix_date(F.least(end, latest))
+    dated = F.when(earliest.isNotNull() & (first <= last), F.sequence(first, last))
+    undated = F.when(start.isNull() & end.isNull(), F.array(F.lit(None)))
+    days = F.concat(*(F.coalesce(some, F.array()) for some in (dated, undated)))
+    return conditions.withColumn("day", F.explode(days)).select(
         "condition_id",
-        *(as_date(F.col(name)).alias(name) for name in ("start_date", "end_date")),
+        F.date_from_unix_date("day").alias("date"),
         *(F.nullif(name, F.lit(0)).alias(name) for name in ("start_age", "end_age")),
     )
-    centuries = F.sequence(_century("start_date", 0), _century("end_date", _LAST_CENTURY))
-    days = rows.select("date").distinct().withColumn("century", _century("date", 0))
-    return (
-        bounds.withColumn("century", F.explode(centuries))
-        .join(days, "century")
-        .where(_within("date", "start_date", "end_date"))
-        .select("condition_id", "date", "start_age", "end_age")
-    )
 
 
 def _with_ages(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -95,6 +92,26 @@ def top_categories_per_condition(
     return top.select("condition_id", "place", "category_id", *COUNT_COLUMNS)
 
 
+def top_sessions_per_condition(
+    actions: DataFrame, users: DataFrame, conditions: DataFrame, chosen: DataFrame, k: int = 10
+) -> DataFrame:
+    """The `k` busiest sessions of a condition's cohort in each category `chosen` for it."""
+    group = ["condition_id", "category_id"]
+    shared = (
+        touches_of(_with_ages(actions, users), chosen)
+        .groupBy("category_id", "session_id", "date", "age")
+        .agg(F.sum("weight").alias("click_count"))
+    )
+    counts = (
+        _per_condition(shared, conditions)
+        .join(chosen, group, "left_semi")
+        .groupBy(*group, "session_id")
+        .agg(F.sum("click_count").alias("click_count"))
+    )
+    top = busiest_sessions(counts, k, by=["condition_id"])
+    return top.select(*group, "place", "session_id", "click_count")
+
+
 def condition_steps(conditions: DataFrame) -> DataFrame:
     """One row per condition and distinct step of its page flow."""
     return conditions.select("condition_id", F.inline(steps_of(F.col("target_page_flow"))))

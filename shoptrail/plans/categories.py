@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import bans, categories, conditions
 from shoptrail.operators.cohorts import CohortBounds
 from shoptrail.plans.inputs import STANDARD_COHORT, Shop
+from shoptrail.sources.scratch import materialize
 
 
 def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +44,11 @@ def condition_category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading categories of every saved condition's cohort."""
     shop = Shop(spark, data_dir)
     return conditions.top_categories_per_condition(shop.actions(), shop.users(), shop.conditions())
+
+
+def condition_top_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest sessions in each of every saved condition's ten leading categories."""
+    shop = Shop(spark, data_dir)
+    inputs = shop.actions(), shop.users(), shop.conditions()
+    top = materialize(conditions.top_categories_per_condition(*inputs), "top_categories")
+    return conditions.top_sessions_per_condition(*inputs, top)

@@ -60,3 +60,13 @@ SELECT condition_id,
        * EXCLUDE (condition_id)
 FROM (SELECT condition_id, category_id, {KIND_COUNTS} FROM touches {JOIN_CONDITIONS} GROUP BY ALL)
 QUALIFY place <= 10"""
+
+CONDITION_TOP_SESSIONS = f"""{WITH_ACTIONS}
+SELECT condition_id, category_id,
+       row_number() OVER (PARTITION BY condition_id, category_id
+                          ORDER BY count(*) DESC, session_id NULLS FIRST)::INTEGER AS place,
+       session_id, count(*) AS click_count
+FROM distinct_touches {JOIN_CONDITIONS}
+SEMI JOIN ({CONDITION_CATEGORY_TOP10}) USING (condition_id, category_id)
+GROUP BY condition_id, category_id, session_id
+QUALIFY place <= 10"""

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.flows import BUYING_FLOW
-from shoptrail.operators import categories, regions, trails
-from shoptrail.operators.actions import CATEGORY_COLUMNS
+from shoptrail.functions.text import percent
+from shoptrail.operators import categories, conditions, regions, trails
+from shoptrail.operators.actions import CATEGORY_COLUMNS, conform
 from shoptrail.operators.cohorts import CohortBounds, select_cohort, weighted_cohort
+from shoptrail.operators.joins import join_lookup
 from shoptrail.plans.inputs import STANDARD_COHORT, Shop
 from shoptrail.plans.loading import STAR_TABLES
 from shoptrail.session import side_by_side
@@ -29,6 +31,8 @@ TOP_CATEGORIES = "category_top10"
 TOP_SESSIONS = "category_top10_session_count"
 CONVERSION = "page_conversion_rate"
 AREA_PRODUCTS = "area_product_top3"
+# Says which saved condition each task id of a run stands for.
+TASKS = "report_tasks"
 
 # These tables keep their definitions from run to run; the others are dropped and created anew.
 _KEPT_TABLES = (TOP_CATEGORIES, CONVERSION)
@@ -139,14 +143,11 @@ def run_reports(
     cohort = weighted_cohort(actions, warehouse.read("user_info"), bounds)
     cohort = _stored(cohort, *_FOR_CATEGORIES, *_FOR_CONVERSION)
     top = materialize(categories.top_categories(cohort), "top_categories")
-    by_city = regions.city_clicks(
-        actions, warehouse.read("city_info"), warehouse.read("product_info")
-    )
     reports = {
         TOP_CATEGORIES: with_task_id(top, task_id),
         TOP_SESSIONS: with_task_id(categories.top_sessions(cohort, top), task_id),
         CONVERSION: with_task_id(trails.flow_conversion(cohort, flow), task_id),
-        AREA_PRODUCTS: regions.top_products_per_area(by_city),
+        AREA_PRODUCTS: _area_report(warehouse),
     }
     return publish(store, reports)
 
@@ -165,11 +166,70 @@ def offline_report_run(
     The inputs are read by name from `database`. Without one, the tables of `data_dir` are entered
     in a new database, where they lie and without being copied.
     """
-    warehouse = Warehouse.open(spark, database)
+    warehouse = _warehouse(Shop(spark, data_dir), database)
+    return _in_one_table(run_reports(warehouse, store, bounds, flow, task_id))
+
+
+def run_saved_reports(
+    warehouse: Warehouse,
+    store: ReportStore | None,
+    saved: DataFrame,
+    condition_ids: Sequence[int] | None = None,
+    task_id: str | None = None,
+) -> dict[str, DataFrame]:
+    """Make and publish the reports of some or all `saved` conditions, in passes that they share.
+
+    A condition's task id is that of the run followed by its own id, and `TASKS` records which is
+    whose. The area report is made once. An unknown condition id raises `ValueError`.
+    """
+    if condition_ids is not None:
+        saved = saved.where(F.col("condition_id").isin(list(condition_ids)))
+        if unknown := set(condition_ids) - {row.condition_id for row in saved.collect()}:
+            raise ValueError(f"no saved conditions with the ids {sorted(unknown)}")
+    own_id = F.concat_ws("-", F.lit(task_id or str(uuid.uuid4())), "condition_id").alias("task_id")
+    actions = warehouse.read("user_visit_action")
+    inputs = conform(actions), warehouse.read("user_info"), saved
+    top = materialize(conditions.top_categories_per_condition(*inputs), "top_categories")
+    sessions = conditions.top_sessions_per_condition(*inputs, top)
+    steps = conditions.conversion_per_condition(*inputs)
+    reports = {
+        TASKS: saved.select(own_id, "condition_id"),
+        TOP_CATEGORIES: top.select(own_id, "category_id", *categories.COUNT_COLUMNS),
+        TOP_SESSIONS: sessions.select(own_id, "category_id", "session_id", "click_count"),
+        CONVERSION: steps.select(own_id, "page_flow", percent(steps.rate).alias("conversion_rate")),
+        AREA_PRODUCTS: _area_report(warehouse),
+    }
+    return publish(store, reports)
+
+
+def condition_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    condition_ids: Sequence[int] | None = None,
+    database: str | None = None,
+    store: ReportStore | None = None,
+    task_id: str | None = None,
+) -> DataFrame:
+    """Publish the reports of saved conditions, by default all, and list their tables' rows."""
+    shop = Shop(spark, data_dir)
+    warehouse = _warehouse(shop, database)
+    reports = run_saved_reports(warehouse, store, shop.conditions(), condition_ids, task_id)
+    tasks = reports.pop(TASKS)
+    rows = _in_one_table(reports)
+    return join_lookup(rows, tasks, ["task_id"], "left").select("condition_id", *rows.columns)
+
+
+def _warehouse(shop: Shop, database: str | None) -> Warehouse:
+    warehouse = Warehouse.open(shop.spark, database)
     if database is None:
         for table in STAR_TABLES:
-            warehouse.attach(table, Shop(spark, data_dir).path(table))
-    return _in_one_table(run_reports(warehouse, store, bounds, flow, task_id))
+            warehouse.attach(table, shop.path(table))
+    return warehouse
+
+
+def _area_report(warehouse: Warehouse) -> DataFrame:
+    tables = map(warehouse.read, ("user_visit_action", "city_info", "product_info"))
+    return regions.top_products_per_area(regions.city_clicks(*tables))
 
 
 def _in_one_table(reports: dict[str, DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the published reports contain, in DuckDB SQL."""
 
+from shoptrail.plans.categories_sql import CONDITION_CATEGORY_TOP10, CONDITION_TOP_SESSIONS
 from shoptrail.plans.inputs_sql import (
     IN_COHORT_DATES,
     IS_FLOW_STEP,
@@ -9,6 +10,7 @@ from shoptrail.plans.inputs_sql import (
     integer,
     percent,
 )
+from shoptrail.plans.journeys_sql import CONDITION_PAGE_CONVERSION
 
 ACTION_COHORT = f"""
 SELECT actions.*
@@ -48,3 +50,23 @@ FROM ({PAGE_CONVERSION})
 UNION ALL
 SELECT 'area_product_top3', NULL, area, product_name, click_count, NULL, NULL, remark
 FROM ({AREA_PRODUCT_TOP3})"""
+
+CONDITION_REPORT_RUN = f"""
+SELECT condition_id, report, '{TASK_ID}-' || condition_id AS task_id,
+       * EXCLUDE (condition_id, report)
+FROM (
+    SELECT condition_id, 'category_top10' AS report, category_id AS item, NULL::VARCHAR AS detail,
+           click_count, order_count, pay_count, NULL::VARCHAR AS note
+    FROM ({CONDITION_CATEGORY_TOP10})
+    UNION ALL
+    SELECT condition_id, 'category_top10_session_count', category_id, session_id, click_count,
+           NULL, NULL, NULL
+    FROM ({CONDITION_TOP_SESSIONS})
+    UNION ALL
+    SELECT condition_id, 'page_conversion_rate', page_flow, NULL, NULL, NULL, NULL,
+           {percent("rate")}
+    FROM ({CONDITION_PAGE_CONVERSION})
+    UNION ALL
+    SELECT NULL, 'area_product_top3', area, product_name, click_count, NULL, NULL, remark
+    FROM ({AREA_PRODUCT_TOP3})
+)"""

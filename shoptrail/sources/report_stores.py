@@ -1,5 +1,6 @@
 """Choosing where the finished reports are published."""
 
+import logging
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from shoptrail.session import runs_in_one_process
 from shoptrail.sources.jdbc import JdbcDatabase
 from shoptrail.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 class ReportStore(Protocol):
     """Named tables that a report can be published to: a `JdbcDatabase` or a `Warehouse`."""
@@ -25,4 +28,9 @@ def throwaway_store(spark: SparkSession) -> ReportStore:
     An embedded database is invisible to executors in other processes, so a cluster gets catalog
     tables in the shared folder instead.
     """
-    return JdbcDatabase.embedded(spark) if runs_in_one_process(spark) else Warehouse.open(spark)
+    if runs_in_one_process(spark):
+        _log.warning("no store given; publishing to a database that only this process sees")
+        return JdbcDatabase.embedded(spark)
+    warehouse = Warehouse.open(spark)
+    _log.warning("no store given; publishing to the catalog database %s", warehouse.database)
+    return warehouse

@@ -1,18 +1,20 @@
 """The four reports on twelve actions whose figures were worked out by hand."""
 
+import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoptrail.operators.cohorts import CohortBounds, select_cohort
 from shoptrail.operators.regions import city_remarks
-from shoptrail.plans import loading, reports
+from shoptrail.plans import categories, loading, reports
 from shoptrail.plans.inputs import Shop
 from shoptrail.sources.jdbc import JdbcDatabase
 from shoptrail.sources.warehouse import Warehouse
-from tests.support import action, assert_rows, frame, tuples
+from tests.support import action, arrow_table, assert_rows, frame, tuples
 
 AGES = CohortBounds(start_age=20, end_age=50)
 
@@ -135,3 +137,46 @@ def test_reports_also_read_a_conformed_and_partitioned_action_table(spark, tiny_
     warehouse.replace("user_visit_action", Shop(spark, tiny_shop).actions(), ["date"])
     for table, rows in reports.run_reports(warehouse, None, task_id="t").items():
         assert_rows(rows, tuples(from_text[table]))
+
+
+@pytest.fixture
+def shop_with_conditions(tiny_shop, tmp_path):
+    """Condition 1 admits users 1 and 2, condition 2 only user 3, and condition 3 no day."""
+    saved = [
+        {"condition_id": 1, "start_age": 20, "end_age": 50, "target_page_flow": "1,2,3"},
+        {"condition_id": 2, "start_age": 51, "start_date": "0001-01-01", "end_date": "9999-12-31"},
+        {"condition_id": 3, "start_date": "2019-07-21", "target_page_flow": "1,2"},
+    ]
+    folder = shutil.copytree(tiny_shop, tmp_path / "shop")
+    pq.write_table(arrow_table("report_conditions", saved), folder / "report_conditions.parquet")
+    return str(folder)
+
+
+def test_each_saved_condition_has_its_own_top_sessions(spark, shop_with_conditions):
+    assert_rows(
+        categories.condition_top_sessions(spark, shop_with_conditions),
+        [
+            (1, "1", 1, "s1", 3),
+            (1, "2", 1, "s2", 3),
+            (1, "2", 2, "s1", 1),
+            (1, "3", 1, "s2", 1),
+            (2, "3", 1, "s3", 2),
+        ],
+    )
+
+
+def test_a_run_of_saved_conditions_replaces_the_run_before_it(spark, shop_with_conditions):
+    def run(*ids):
+        rows = reports.condition_report_run(spark, shop_with_conditions, ids, store=store)
+        return rows.dropna(subset="task_id").select("condition_id", "item", "detail", "note")
+
+    store = JdbcDatabase.embedded(spark)
+    rates = run(1, 3).dropna(subset="note")
+    assert_rows(rates, [(1, "1->2", None, "66.67%"), (1, "2->3", None, "50.00%")])
+    tasks = dict(tuples(store.read(reports.TASKS)))
+    assert sorted(tasks.values()) == [1, 3]
+
+    assert_rows(run(2, 3), [(2, "3", None, None), (2, "3", "s3", None)])
+    assert not tasks.keys() & dict(tuples(store.read(reports.TASKS))).keys()
+    with pytest.raises(ValueError, match="44"):
+        run(1, 44)
