@@ -18,7 +18,7 @@ from shoptrail.operators.cohorts import CohortBounds
 from shoptrail.plans.index import all_jobs
 from shoptrail.plans.inputs import Shop
 from shoptrail.plans.loading import warehouse_load
-from shoptrail.plans.reports import run_reports
+from shoptrail.plans.reports import run_reports, run_saved_reports
 from shoptrail.session import build_session
 from shoptrail.sources.jdbc import JdbcDatabase
 from shoptrail.sources.report_stores import ReportStore
@@ -48,6 +48,8 @@ JOB_PARAMETERS = {
     "delivery_id": (int, "the number of this delivery; one that was applied is skipped"),
     "threshold": (int, "clicks on one ad in one day that earn a ban"),
     "cutoff": (date.fromisoformat, "a model learns only from before this day"),
+    "first_open_day": (date.fromisoformat, "compaction leaves this day and later ones alone"),
+    "target_bytes": (int, "the file size that compaction aims at"),
 }
 
 
@@ -84,10 +86,19 @@ def _load(options: argparse.Namespace) -> None:
 
 def _reports(options: argparse.Namespace) -> None:
     """Make the four reports from the warehouse and publish them."""
-    spark = _session(options)
     bounds = CohortBounds(options.start_date, options.end_date, options.start_age, options.end_age)
+    if options.condition_ids and not options.conditions:
+        raise SystemExit("--condition-ids needs --conditions")
+    if options.conditions and (bounds != CohortBounds() or options.flow != BUYING_FLOW):
+        raise SystemExit("saved conditions bring their own bounds and flow")
+    spark = _session(options)
     warehouse, store = Warehouse(spark, options.database), _report_store(spark, options)
-    for table, rows in run_reports(warehouse, store, bounds, options.flow, options.task_id).items():
+    if options.conditions:
+        saved = spark.read.schema(schemas.CONDITIONS).parquet(options.conditions)
+        tables = run_saved_reports(warehouse, store, saved, options.condition_ids, options.task_id)
+    else:
+        tables = run_reports(warehouse, store, bounds, options.flow, options.task_id)
+    for table, rows in tables.items():
         print(f"{table}: {rows.count()} rows")
 
 
@@ -123,6 +134,8 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _follow_topic(job: StreamJob, options: argparse.Namespace) -> None:
+    if options.database:
+        job.create_views(Warehouse.open(job.spark, options.database))
     messages = _topic(job.spark, options).subscribe(job.work_dir, options.start)
     if options.once:
         job.catch_up(messages)
@@ -153,8 +166,8 @@ def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
-def _page_flow(text: str) -> list[int]:
-    return [int(page) for page in text.split(",")]
+def _numbers(text: str) -> list[int]:
+    return [int(number) for number in text.split(",")]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -207,7 +220,9 @@ def _add_report_arguments(command: argparse.ArgumentParser) -> None:
     for bound in ("start", "end"):
         command.add_argument(f"--{bound}-date", type=date.fromisoformat, help="inclusive")
         command.add_argument(f"--{bound}-age", type=int, help="inclusive")
-    command.add_argument("--flow", type=_page_flow, default=BUYING_FLOW, help="such as 1,2,3")
+    command.add_argument("--flow", type=_numbers, default=BUYING_FLOW, help="such as 1,2,3")
+    command.add_argument("--conditions", help="Parquet path of saved conditions to run instead")
+    command.add_argument("--condition-ids", type=_numbers, help="such as 3,8; by default, all")
     command.add_argument("--task-id", help="by default, a new one")
 
 
@@ -224,6 +239,7 @@ def _add_topic_arguments(command: argparse.ArgumentParser) -> None:
 def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
     _add_topic_arguments(command)
     command.add_argument("--work-dir", required=True, help="keeps the job's position and tables")
+    command.add_argument("--database", help="the catalog database for views of the job's tables")
     command.add_argument("--start", choices=("latest", "earliest"), default="latest")
     command.add_argument("--interval", default="2 seconds", help="time between micro-batches")
     command.add_argument("--once", action="store_true", help="stop after catching up")

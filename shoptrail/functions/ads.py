@@ -60,6 +60,13 @@ def counter_key() -> Column:
     return F.concat_ws(":", "user_id", "day", "ad_id")
 
 
+def counter_fields(key: Column) -> dict[str, Column]:
+    """Split a text key at its first day, so that `counter_key` gives it back. Any text will do."""
+    parts = F.split(key, r":(?=\d{4}-\d\d-\d\d:)", 2)
+    rest = F.get(parts, 1)
+    return {"user_id": parts[0], "day": F.left(rest, F.lit(10)), "ad_id": F.substr(rest, F.lit(12))}
+
+
 def place_key() -> Column:
     """The export key `day:area:city:ad`. It is not escaped, so group by the real columns."""
     return F.concat_ws(":", "day", "area", "city", "ad_id")

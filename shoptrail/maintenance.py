@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.ads import counter_key
 from shoptrail.functions.times import as_date
 from shoptrail.operators.categories import COUNT_COLUMNS, count_by_category, summed_counts
-from shoptrail.sources.batch_tables import SEED_BATCH, KeyedTable
+from shoptrail.sources.batch_tables import SEED_BATCH, AppendTable, KeyedTable
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.warehouse import Warehouse
 
@@ -54,27 +54,31 @@ def daily_category_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_new_dates(table: KeyedTable, actions: DataFrame, deliveries: int = 3) -> None:
     """Add to a `daily_category_table` the conformed actions filed under dates it has not seen.
 
-    They are applied in up to `deliveries` groups of whole dates, oldest first. A delivery is stored
-    under the ordinal of its last date, so the table itself records how far it has got.
+    They are applied in up to `deliveries` groups of whole dates, oldest first. A delivery's dates
+    are logged before its counts are stored, so one that was cut short is finished by the next run.
     """
-    delivered, day = F.col("last_delivered"), F.col("action_time").cast("date")
-    applied = table.batches()
-    if applied:
-        actions = actions.where(F.col("date") > date.fromordinal(applied[-1]))
-    pending = count_by_category(actions, [day.alias("day"), F.col("date").alias("last_delivered")])
-    pending = materialize(pending, "deliveries").dropna()
-
-    dates = sorted(row.last_delivered for row in pending.select(delivered).distinct().collect())
+    log = AppendTable(table.spark, f"{table.path}/_deliveries", "date date, delivery bigint")
+    number = table.next_batch()
+    unseen = actions.join(log.read(before=number), "date", "left_anti")
+    day = F.col("action_time").cast("date").alias("day")
+    pending = materialize(count_by_category(unseen, [day, "date"]), "deliveries").dropna()
+
+    unlogged = pending.select("date").distinct().join(log.read(), "date", "left_anti")
+    dates = sorted(row.date for row in unlogged.collect())
     size = max(math.ceil(len(dates) / deliveries), 1)
-    for start in range(0, len(dates), size):
-        covered = dates[start : start + size]
-        delivery = pending.where(delivered.between(covered[0], covered[-1]))
+    for delivery, start in enumerate(range(0, len(dates), size), log.next_batch()):
+        covered = unlogged.where(F.col("date").isin(dates[start : start + size]))
+        log.append(covered.withColumn("delivery", F.lit(delivery).cast("bigint")), delivery)
+
+    for delivery in range(number, log.next_batch()):
+        covered = log.read().where(F.col("delivery") == delivery)
+        new = pending.join(covered, "date", "left_semi").withColumnRenamed("date", "last_delivered")
         merged = (
-            delivery.unionByName(table.lookup(delivery.select(*table.keys)))
+            new.unionByName(table.lookup(new.select(*table.keys)))
             .groupBy(*table.keys)
-            .agg(*summed_counts(), F.max(delivered).alias("last_delivered"))
+            .agg(*summed_counts(), F.max("last_delivered").alias("last_delivered"))
         )
-        table.upsert(merged, covered[-1].toordinal())
+        table.upsert(merged, delivery)
 
 
 def open_counter_store(spark: SparkSession, path: str, stored_counters: DataFrame) -> KeyedTable:

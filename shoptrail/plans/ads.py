@@ -1,5 +1,7 @@
 """Batch jobs on the stored ad log: validation, replay, counters, bans and attribution."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from shoptrail import maintenance
 from shoptrail.operators import ad_log, advertising, bans
 from shoptrail.operators.joins import with_membership
 from shoptrail.plans.inputs import Shop
+from shoptrail.sources.day_tables import TARGET_FILE_BYTES
 from shoptrail.sources.scratch import fresh_folder, materialize
 from shoptrail.sources.topics import FolderTopic, Topic
 from shoptrail.sources.warehouse import Warehouse
+from shoptrail.streaming.ad_ingest import ClickIngest, click_table
 from shoptrail.streaming.blacklist import add_bans, blacklist_table, manual_entries
+from shoptrail.streaming.replay import Replay
 
 
 def ad_log_rejects(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -26,6 +31,40 @@ def ad_log_publish(spark: SparkSession, data_dir: str, topic: Topic | None = Non
     return topic.read().groupBy("value").agg(F.count("*").alias("copies"))
 
 
+def ad_click_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str | None = None,
+    first_open_day: date = date(2019, 7, 28),
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Merge the small files of the landed click table's closed days, and account for every day.
+
+    Without `table_path`, the stored ad log is landed first, in a few deliveries.
+    """
+    table = click_table(spark, table_path or _land_clicks(Shop(spark, data_dir)))
+    before = table.compact(first_open_day, target_bytes)
+    days = table.read().groupBy("day").agg(
+        F.count("*").alias("click_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.min("message_id").alias("min_message_id"),
+        F.max("message_id").alias("max_message_id"),
+        (F.col("day") < first_open_day.isoformat()).alias("closed"),
+    )
+    for name, listing in (("files_before", before), ("files_after", table.data_files())):
+        days = days.join(listing.groupBy("day").agg(F.count("*").alias(name)), "day")
+    return days
+
+
+def _land_clicks(shop: Shop, deliveries: int = 4) -> str:
+    job = ClickIngest(shop.spark)
+    replay = Replay.stage(shop.ad_messages(), job.work_dir, deliveries)
+    with job.kept_running(replay.stream()) as catch_up:
+        for _ in replay.deliveries():
+            catch_up()
+    return job.table.path
+
+
 def ad_counter_upsert(
     spark: SparkSession, data_dir: str, table_path: str | None = None, delivery_id: int = 0
 ) -> DataFrame:

@@ -77,3 +77,10 @@ SELECT area, city,
             ELSE 'unknown_city' END AS status,
        count(*) AS click_count
 FROM clicks GROUP BY area, city"""
+
+# The compaction's result without the numbers of files, which depend on the deliveries.
+CLICKS_PER_DAY = f"""{WITH_CLICKS}
+SELECT day, count(*) AS click_count, count(DISTINCT user_id) AS user_count,
+       min(message_id) AS min_message_id, max(message_id) AS max_message_id,
+       day < '2019-07-28' AS closed
+FROM clicks GROUP BY day"""

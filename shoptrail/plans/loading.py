@@ -22,9 +22,14 @@ STAR_TABLES = ("user_visit_action", "user_info", "product_info", "city_info")
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Replace the action table and its three dimensions, and profile each column read back."""
+    """Replace the action table and its three dimensions, and profile each column read back.
+
+    The actions are clustered by date, so that a report on some days skips the others' data.
+    """
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, database)
     inputs = {table: shop.read_checked(table) for table in STAR_TABLES}
+    by_date = inputs["user_visit_action"].hint("rebalance", "date").sortWithinPartitions("date")
+    inputs["user_visit_action"] = by_date
     profiles = [
         quality.column_profile(stored).select(F.lit(table).alias("table_name"), "*")
         for table, stored in side_by_side(warehouse.replace, inputs).items()

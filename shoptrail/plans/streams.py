@@ -1,8 +1,10 @@
 """Running the streaming jobs over the stored logs, to backfill their tables or rehearse a change.
 
 Each function runs real streaming queries until the log is used up and returns the job's table.
-Those with a `work_dir` read the log's files in place; calling them again with the same folder
-processes only the files added since. Those with `deliveries` play the log back in order of arrival.
+Called again with the same `work_dir`, it goes on where it stopped. Most read the log's files in
+place, in bounded batches, and take up files added since. Those whose result depends on the order of
+arrival first copy the log into that order. A `database` gets the job's views for outside readers;
+without one, they go to a new database.
 """
 
 from datetime import UTC, datetime
@@ -10,63 +12,107 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail import schemas
-from shoptrail.functions.ads import counter_key
 from shoptrail.operators.bans import BAN_THRESHOLD
 from shoptrail.operators.cohorts import CohortBounds
 from shoptrail.operators.joins import with_membership
 from shoptrail.plans.inputs import STANDARD_COHORT, Shop
-from shoptrail.sources.batch_tables import AppendTable
 from shoptrail.sources.scratch import fresh_folder
 from shoptrail.sources.topics import FolderTopic
-from shoptrail.streaming import ad_ingest, ad_totals, live_reports, replay
+from shoptrail.sources.warehouse import Warehouse
+from shoptrail.streaming import ad_ingest, ad_totals, live_reports
 from shoptrail.streaming.blacklist import BanLoop
 from shoptrail.streaming.bursts import ClickBursts
 from shoptrail.streaming.conversions import AdConversions
+from shoptrail.streaming.replay import Replay
 
 LIVE_COHORT = CohortBounds(start_age=STANDARD_COHORT.start_age, end_age=STANDARD_COHORT.end_age)
 
 
-def _play_live(job: BanLoop, shop: Shop, deliveries: int) -> None:
-    with replay.live_feed(job) as feed:
-        for messages in replay.message_deliveries(shop.ad_messages(), deliveries):
-            feed(messages)
-
-
 def ad_blacklist_stream(
-    spark: SparkSession, data_dir: str, threshold: int = BAN_THRESHOLD, deliveries: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    threshold: int = BAN_THRESHOLD,
+    database: str | None = None,
 ) -> DataFrame:
     """The blacklist that the ban loop ends with, when it starts from the staff's list."""
     shop = Shop(spark, data_dir)
-    job = BanLoop(spark, threshold=threshold, manual_bans=shop.manual_bans)
-    _play_live(job, shop, deliveries)
+    job = BanLoop(spark, work_dir, threshold, shop.manual_bans)
+    job.create_views(Warehouse.open(spark, database))
+    job.catch_up(shop.stream("ads_log"))
     return job.blacklist.read().select("user_id", "origin")
 
 
 def ad_blacklist_restart(
-    spark: SparkSession, data_dir: str, threshold: int = BAN_THRESHOLD, deliveries: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    threshold: int = BAN_THRESHOLD,
+    database: str | None = None,
+    deliveries: int = 2,
 ) -> DataFrame:
     """Continue the ban loop from stored counters, with restarts, and account for every click."""
     shop = Shop(spark, data_dir)
-    job = BanLoop(
-        spark,
-        threshold=threshold,
-        manual_bans=shop.manual_bans,
-        stored_counters=shop.stored_counters(),
-    )
-    replay.feed_with_restarts(job, replay.message_deliveries(shop.ad_messages(), deliveries))
+    job = BanLoop(spark, work_dir, threshold, shop.manual_bans, shop.stored_counters())
+    job.create_views(Warehouse.open(spark, database))
+    replay = Replay.stage(shop.ad_messages(), job.work_dir, deliveries)
+    for _ in replay.deliveries():
+        job.catch_up(replay.stream())
     return job.user_accounts()
 
 
 def stream_ban_feedback(
-    spark: SparkSession, data_dir: str, threshold: int = BAN_THRESHOLD, deliveries: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    threshold: int = BAN_THRESHOLD,
+    database: str | None = None,
+    deliveries: int = 2,
 ) -> DataFrame:
     """The counters that the ban loop ends with; they stop growing once their user is banned."""
-    job = BanLoop(spark, threshold=threshold)
-    _play_live(job, Shop(spark, data_dir), deliveries)
+    job = BanLoop(spark, work_dir, threshold)
+    job.create_views(Warehouse.open(spark, database))
+    replay = Replay.stage(Shop(spark, data_dir).ad_messages(), job.work_dir, deliveries)
+    with job.kept_running(replay.stream()) as catch_up:
+        for _ in replay.deliveries():
+            catch_up()
     return with_membership(job.counters(), job.blacklist.read().select("user_id"), "banned")
 
 
+def ad_blacklist_live_tables(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    threshold: int = BAN_THRESHOLD,
+    database: str | None = None,
+    amnesty: datetime = datetime(2019, 7, 22, tzinfo=UTC),
+) -> DataFrame:
+    """The counters and bans that outside readers see, after the staff have added and lifted bans.
+
+    Each staff entry applies from when it was added. At the `amnesty`, the staff withdraw all that
+    have an earlier time; bans earned by clicking stay.
+    """
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, database)
+    work_dir = work_dir or fresh_folder(spark, "live_tables")
+    replay = Replay.stage(shop.ad_messages(), work_dir, 1, also_at=[amnesty])
+
+    def staff_list() -> DataFrame:
+        withdrawn = (F.col("added_at") < amnesty) & F.lit(replay.has_reached(amnesty))
+        return shop.manual_bans().where(F.col("added_at").isNull() | ~withdrawn)
+
+    stored = shop.stored_counters()
+    job = BanLoop(spark, work_dir, threshold, staff_list, stored, from_added_at=True)
+    job.create_views(warehouse)
+    with job.kept_running(replay.stream()) as catch_up:
+        for _ in replay.deliveries():
+            catch_up()
+    return spark.sql(
+        f"""SELECT 'counter' AS record, counter_key AS item, click_count, string(NULL) AS origin
+        FROM {warehouse.qualified("ad_counters")}
+        UNION ALL SELECT 'ban', user_id, NULL, origin FROM {warehouse.qualified("ad_blacklist")}"""
+    )
+
+
 def stream_threshold_bans(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, threshold: int = BAN_THRESHOLD
 ) -> DataFrame:
@@ -76,20 +122,13 @@ def stream_threshold_bans(
     return job.users.read()
 
 
-def stream_manual_ban_filter(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The clicks that pass the staff's blacklist, which grows while the job is running."""
+def stream_manual_ban_filter(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The clicks that pass the staff's blacklist, which is read anew for every batch."""
     shop = Shop(spark, data_dir)
-    cuts = replay.arrival_cuts(shop.ad_messages(), deliveries)
-    timeline = zip(
-        replay.split_at(shop.manual_bans(), "added_at", cuts),
-        replay.split_at(shop.ad_messages(), "received_at", cuts),
-    )
-    staff_list = AppendTable(spark, fresh_folder(spark, "staff_list"), schemas.MANUAL_BANS.toDDL())
-    job = ad_ingest.ManualBanFilter(spark, staff_list.read)
-    with replay.live_feed(job) as feed:
-        for number, (entries, messages) in enumerate(timeline):
-            staff_list.append(entries, number)
-            feed(messages)
+    job = ad_ingest.ManualBanFilter(spark, shop.manual_bans, work_dir)
+    job.catch_up(shop.stream("ads_log"))
     return job.clicks.read()
 
 
@@ -103,51 +142,62 @@ def ad_log_source(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def stream_ad_subscribe(
     spark: SparkSession,
     data_dir: str,
+    work_dir: str | None = None,
     first_start: datetime = datetime(2019, 7, 17, tzinfo=UTC),
     outage_from: datetime = datetime(2019, 7, 22, tzinfo=UTC),
     topic: FolderTopic | None = None,
 ) -> DataFrame:
-    """What a new subscriber reads: none of the backlog, and all the rest despite an outage."""
-    topic = topic or FolderTopic(spark, fresh_folder(spark, "topic"))
-    job = ad_ingest.MessageArchive(spark)
-    cuts = [F.lit(first_start), F.lit(outage_from)]
-    for messages in replay.split_at(Shop(spark, data_dir).ad_messages(), "received_at", cuts):
-        topic.deliver(messages)
+    """What a new subscriber reads: none of the backlog, and all the rest despite an outage.
+
+    The log becomes the first three segments of the `topic`, unless it has them already.
+    """
+    job = ad_ingest.MessageArchive(spark, work_dir)
+    topic = topic or FolderTopic(spark, job.folder("topic"))
+    started, stopped = (F.col("received_at") >= moment for moment in (first_start, outage_from))
+    for segment, period in enumerate([~started, started & ~stopped, started & stopped]):
+        if topic.segment_count() == segment:
+            topic.deliver(Shop(spark, data_dir).ad_messages().where(period))
         job.catch_up(topic.subscribe(job.work_dir, start="latest"))
     return job.messages().select("message_id", "value")
 
 
-def stream_ad_ingest(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The typed click table that the ingest job lands, restarted between deliveries."""
-    job = ad_ingest.ClickIngest(spark)
-    messages = Shop(spark, data_dir).ad_messages()
-    replay.feed_with_restarts(job, replay.message_deliveries(messages, deliveries))
+def stream_ad_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The typed click table that the ingest job lands."""
+    job = ad_ingest.ClickIngest(spark, work_dir)
+    job.catch_up(Shop(spark, data_dir).stream("ads_log"))
     return job.clicks()
 
 
-def stream_ad_resend_filter(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_ad_resend_filter(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The billable clicks: each once, even if its copy comes after a restart."""
-    job = ad_ingest.ResendFilter(spark)
-    messages = Shop(spark, data_dir).ad_messages()
-    replay.feed_with_restarts(job, replay.message_deliveries(messages, deliveries))
+    job = ad_ingest.ResendFilter(spark, work_dir)
+    job.catch_up(Shop(spark, data_dir).stream("ads_log"))
     return job.clicks.read()
 
 
+def _published_daily_counts(shop: Shop, work_dir: str | None, database: str | None) -> DataFrame:
+    warehouse = Warehouse.open(shop.spark, database)
+    job = ad_totals.DailyClickCounts(shop.spark, work_dir)
+    job.create_views(warehouse)
+    job.catch_up(shop.stream("ads_log"))
+    return warehouse.read("daily_ad_counts")
+
+
 def stream_daily_ad_counts(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """The running click count per user, day and ad."""
-    job = ad_totals.DailyClickCounts(spark, work_dir)
-    job.catch_up(Shop(spark, data_dir).stream("ads_log"))
-    return job.counters.read()
+    return _published_daily_counts(Shop(spark, data_dir), work_dir, database).drop("counter_key")
 
 
-def ad_counter_sink(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The counters after several upserts, under the `user:day:ad` keys that outside readers use."""
-    job = ad_totals.DailyClickCounts(spark)
-    messages = Shop(spark, data_dir).ad_messages()
-    replay.feed_with_restarts(job, replay.message_deliveries(messages, deliveries))
-    return job.counters.read().select(counter_key().alias("counter_key"), "click_count")
+def ad_counter_sink(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """The running click counts under the `user:day:ad` keys that outside readers use."""
+    counters = _published_daily_counts(Shop(spark, data_dir), work_dir, database)
+    return counters.groupBy("counter_key").agg(F.sum("click_count").alias("click_count"))
 
 
 def stream_city_ad_counts(
@@ -207,19 +257,22 @@ def stream_ad_conversions(
 
 
 def stream_category_top10(
-    spark: SparkSession, data_dir: str, bounds: CohortBounds = LIVE_COHORT, deliveries: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    bounds: CohortBounds = LIVE_COHORT,
 ) -> DataFrame:
-    """The live board of the ten leading categories, restarted between deliveries."""
+    """The live board of the ten leading categories."""
     shop = Shop(spark, data_dir)
-    job = live_reports.CategoryBoard(spark, shop.users(), bounds)
-    raw_actions = shop.raw_actions().select(*job.INPUT_COLUMNS)
-    replay.feed_with_restarts(job, replay.action_deliveries(raw_actions, deliveries))
+    job = live_reports.CategoryBoard(spark, shop.users(), bounds, work_dir)
+    job.catch_up(shop.stream("user_visit_action"))
     return job.board.read()
 
 
-def stream_page_conversion(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_page_conversion(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The live step conversion of the buying flow, corrected for actions that came late."""
-    job = live_reports.LivePageConversion(spark)
-    raw_actions = Shop(spark, data_dir).raw_actions().select("date", *job.INPUT_COLUMNS)
-    replay.feed_with_restarts(job, replay.action_deliveries(raw_actions, deliveries))
+    job = live_reports.LivePageConversion(spark, work_dir)
+    job.catch_up(Shop(spark, data_dir).stream("user_visit_action"))
     return job.rates.read()

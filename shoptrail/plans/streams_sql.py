@@ -38,6 +38,37 @@ FROM clicks LEFT JOIN bans USING (user_id)
 WHERE banned_at IS NULL OR tick <= banned_at
 GROUP BY ALL"""
 
+AD_BLACKLIST_LIVE_TABLES = f"""{WITH_CLICKS},
+staff AS (
+    SELECT user_id, make_timestamp(epoch_us(added_at)) AS since,
+           if(since < TIMESTAMP '2019-07-22', TIMESTAMP '2019-07-22', NULL) AS until
+    FROM manual_bans
+),
+allowed AS (
+    FROM clicks WHERE NOT EXISTS (
+        FROM staff WHERE staff.user_id = clicks.user_id
+        AND (since IS NULL OR since <= tick) AND (until IS NULL OR tick < until))
+),
+bans AS (
+    SELECT user_id, min(tick) AS banned_at
+    FROM (FROM allowed LEFT JOIN ad_counter_store USING (counter_key)
+          QUALIFY coalesce(stored_count, 0)
+                  + count(*) OVER (PARTITION BY counter_key ORDER BY tick) >= 100)
+    GROUP BY user_id
+)
+SELECT 'counter' AS record, counter_key AS item, sum(stored_count)::BIGINT AS click_count,
+       NULL::VARCHAR AS origin
+FROM (FROM ad_counter_store
+      UNION ALL
+      SELECT counter_key, 1 FROM allowed LEFT JOIN bans USING (user_id)
+      WHERE banned_at IS NULL OR tick <= banned_at)
+GROUP BY counter_key
+UNION ALL
+SELECT 'ban', user_id, NULL, 'threshold' FROM bans
+UNION ALL
+SELECT 'ban', user_id, NULL, 'manual' FROM staff ANTI JOIN bans USING (user_id)
+WHERE until IS NULL"""
+
 STREAM_THRESHOLD_BANS = f"{WITH_CLICKS} SELECT * FROM offenders"
 
 STREAM_MANUAL_BAN_FILTER = f"""{WITH_CLICKS}

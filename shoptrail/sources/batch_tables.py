@@ -8,28 +8,28 @@ streaming checkpoints, this needs atomic renames and one writer per table.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources import files
 from shoptrail.sources.scratch import unique_name
+from shoptrail.sources.warehouse import Warehouse, identifier
 
 _log = logging.getLogger(__name__)
 
 # The number for rows that a table starts with, before the first micro-batch.
 SEED_BATCH = -1
 
-# A folder `mergedK=N` stands for the folders of the tier below it, up to batch N.
-_TIERS = ("batch", "merged1", "merged2", "merged3")
+# A folder `batch=N_K` of tier K stands for the folders of the tier below it, up to batch N.
+_TOP_TIER = 3
 
 
-def write_atomically(rows: DataFrame, parent: str, name: str, **options: str) -> None:
-    """Write a new Parquet folder that appears under `parent` complete or not at all."""
-    pending = f"{parent}/{unique_name('_pending')}"
-    rows.write.options(**options).parquet(pending)
-    files.rename(rows.sparkSession, pending, f"{parent}/{name}")
+def write_atomically(writer: DataFrameWriter, spark: SparkSession, path: str) -> None:
+    """Write a new Parquet folder that appears complete or not at all."""
+    pending = f"{path.rpartition('/')[0]}/{unique_name('_pending')}"
+    writer.parquet(pending)
+    files.rename(spark, pending, path)
 
 
 @dataclass(frozen=True)
@@ -41,21 +41,48 @@ class BatchTable:
     schema: str
 
     def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the stored batches, ascending; with `before`, only the earlier ones."""
-        return _numbers(files.entry_names(self.spark, self.path), "batch", before)
+        """The batches that have their own folder, ascending; with `before`, the earlier ones."""
+        return [number for number, tier in self._folders(before) if tier == 0]
+
+    def next_batch(self) -> int:
+        """The number after the last batch's, for a table that no stream numbers."""
+        return max(self.batches(), default=SEED_BATCH) + 1
 
     def has(self, batch_id: int) -> bool:
-        """Tell whether a batch is stored."""
-        return files.exists(self.spark, f"{self.path}/batch={batch_id}")
+        """Tell whether a batch has its own folder, as the latest ones always do."""
+        return files.exists(self.spark, self._path_of(batch_id))
+
+    def _folders(self, before: int | None = None) -> list[tuple[int, int]]:
+        """The last batch and the tier of each folder, ascending."""
+        names = [name for name in files.entry_names(self.spark, self.path) if "=" in name]
+        parts = (name.removeprefix("batch=").partition("_") for name in names)
+        folders = sorted((int(number), int(tier or 0)) for number, _, tier in parts)
+        return [folder for folder in folders if before is None or folder[0] < before]
+
+    def _path_of(self, batch_id: int, tier: int = 0) -> str:
+        return f"{self.path}/batch={batch_id}" + (f"_{tier}" if tier else "")
+
+    def _write_once(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.has(batch_id):
+            write_atomically(rows.write, self.spark, self._path_of(batch_id))
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+    def _scan(self, folders: Sequence[tuple[int, int]], schema: str) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return self.spark.read.schema(schema).parquet(*(self._path_of(*each) for each in folders))
 
 
-def _numbers(names: Sequence[str], label: str, before: int | None) -> list[int]:
-    return [number for number in files.numbers(names, label) if before is None or number < before]
+@dataclass(frozen=True)
+class AppendTable(BatchTable):
+    """A table that only gains rows. Any Parquet reader gets them from `path`."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add `rows`, unless this batch is stored already."""
+        self._write_once(rows, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current content; with `before`, the content that batch found."""
+        return self._scan(self._folders(before), self.schema)
 
 
 @dataclass(frozen=True)
@@ -64,76 +91,95 @@ class SnapshotTable(BatchTable):
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Publish `rows` as the table's content, unless this batch is stored already."""
-        if not self.has(batch_id):
-            write_atomically(rows, self.path, f"batch={batch_id}")
+        self._write_once(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest content; with `before`, the content that batch found."""
-        return self._scan([f"batch={number}" for number in self.batches(before)[-1:]], self.schema)
+        return self._scan(self._folders(before)[-1:], self.schema)
+
+
+def _live(folders: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The folders that no later one of a higher tier stands for."""
+    live = []
+    for number, tier in reversed(folders):
+        if not live or tier >= live[-1][1]:
+            live.append((number, tier))
+    return live[::-1]
 
 
 @dataclass(frozen=True, kw_only=True)
 class _GrowingTable(BatchTable):
     """A table of changes. Every `fan_in` folders of a tier are merged into one of the next.
 
-    So a read opens few folders, and no row is written more than once per tier. Merged folders are
-    sorted by `sort_by`, which lets a filter on its first column skip most of their files.
+    So a read opens few folders, and no row is written more than once per tier. Folders are sorted
+    by `sort_by`, which lets a filter on its first column skip most of their data. Those that were
+    merged `grace_batches` ago are retired, so the table's listing stays short.
     """
 
     fan_in: int = 32
-    sort_by: Sequence[str] = ()
+    grace_batches: int = 128
+    sort_by: Sequence[str | Column] = ()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current content; with `before`, the content that batch found."""
-        return self._content(self._live_folders(before))
+    def read(self, before: int | None = None, among: Column | None = None) -> DataFrame:
+        """The current content; with `before`, the content that batch found.
+
+        `among` filters the stored changes. Once it holds for a key, it must go on holding.
+        """
+        return self._content(_live(self._folders(before)), among)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._content([f"batch={batch_id}"])
+        return self._content([(batch_id, 0)])
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with a row of `wanted` in all its columns, nulls included.
 
         In a table with keys, those columns must be among the keys.
         """
-        return self._content(self._live_folders(before), wanted)
+        return self._content(_live(self._folders(before)), wanted)
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
-        stored = self.batches()
-        if batch_id in stored:
+        folders = self._folders()
+        batches = [number for number, tier in folders if tier == 0]
+        merged_long_ago = len(batches) < len(folders) and batch_id < batches[0]
+        if batch_id in batches or merged_long_ago:
             _log.info("skipping batch %d, which %s has already", batch_id, self.path)
             return
-        if stored and stored[-1] > batch_id:
+        if batches and batches[-1] > batch_id:
             raise ValueError(f"batch {batch_id} comes after a later one in {self.path}")
-        stamped = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        write_atomically(stamped, self.path, f"batch={batch_id}")
-        for tier, next_tier in pairwise(_TIERS):
-            folders = [name for name in self._live_folders() if name.startswith(tier)]
-            if len(folders) < self.fan_in:
-                break
-            merged = self._fold(self._changes(folders))
-            if self.sort_by:
-                merged = merged.orderBy(*self.sort_by)
-            write_atomically(merged, self.path, f"{next_tier}={batch_id}")
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        names = files.entry_names(self.spark, self.path)
-        live, covered = [], float("-inf")
-        for tier in reversed(_TIERS):
-            for number in _numbers(names, tier, before):
-                if number > covered:
-                    live.append(f"{tier}={number}")
-                    covered = number
-        return live
-
-    def _changes(self, folders: Sequence[str]) -> DataFrame:
+        stamps = {"_batch": F.lit(batch_id).cast("bigint")}
+        if "_removed" not in changes.columns:
+            stamps["_removed"] = F.lit(None).cast("boolean")
+        ordered = changes.sortWithinPartitions(*self.sort_by) if self.sort_by else changes
+        self._write_once(ordered.withColumns(stamps), batch_id)
+        self._merge([*folders, (batch_id, 0)])
+
+        if len(batches) > self.grace_batches:
+            old = [folder for folder in folders if folder[0] < batches[-self.grace_batches]]
+            for folder in sorted(set(old) - set(_live(old))):
+                files.retire(self.spark, self._path_of(*folder))
+
+    def _merge(self, folders: list[tuple[int, int]]) -> None:
+        batch_id, tier = folders[-1]
+        peers = [folder for folder in _live(folders) if folder[1] == tier]
+        if tier < _TOP_TIER and len(peers) >= self.fan_in:
+            merged = self._fold(self._changes(peers))
+            ordered = merged.orderBy(*self.sort_by) if self.sort_by else merged
+            write_atomically(ordered.write, self.spark, self._path_of(batch_id, tier + 1))
+            self._merge([*folders, (batch_id, tier + 1)])
+
+    def _changes(self, folders: Sequence[tuple[int, int]]) -> DataFrame:
         return self._scan(folders, f"{self.schema}, _batch bigint, _removed boolean")
 
-    def _content(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+    def _content(
+        self, folders: Sequence[tuple[int, int]], wanted: DataFrame | Column | None = None
+    ) -> DataFrame:
         rows = self._changes(folders)
-        if wanted is not None:
+        if isinstance(wanted, DataFrame):
             same = [rows[name].eqNullSafe(wanted[name]) for name in wanted.columns]
             rows = rows.join(wanted, same, "left_semi")
+        elif wanted is not None:
+            rows = rows.where(wanted)
         if len(folders) > 1:
             rows = self._fold(rows)
         return rows.where(F.col("_removed").isNull()).drop("_batch", "_removed")
@@ -143,8 +189,8 @@ class _GrowingTable(BatchTable):
 
 
 @dataclass(frozen=True)
-class AppendTable(_GrowingTable):
-    """A table that only gains rows."""
+class HistoryTable(_GrowingTable):
+    """The rows that a job has seen, kept for the job itself to look back at."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add `rows`, unless this batch is stored already."""
@@ -179,6 +225,24 @@ class KeyedTable(_OneRowPerKey):
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self._store(rows, batch_id)
 
+    def upsert_or_remove(self, rows: DataFrame, batch_id: int, removes: Column) -> None:
+        """Like `upsert`, but the rows that meet a condition remove their keys instead."""
+        self._store(rows.withColumn("_removed", F.when(removes, True)), batch_id)
+
+    def create_view(self, warehouse: Warehouse, name: str, condition: str = "true") -> None:
+        """Name a view, in plain SQL over the folder, that has the current rows at any time."""
+        nothing = self._content([])
+        if not self.batches():
+            self.upsert(nothing, SEED_BATCH)
+        warehouse.create_view(
+            name,
+            f"""SELECT {", ".join(nothing.columns)}
+            FROM (SELECT *, row_number() OVER (
+                      PARTITION BY {", ".join(self.keys)} ORDER BY _batch DESC) AS _recency
+                  FROM parquet.{identifier(self.path)})
+            WHERE _recency = 1 AND _removed IS NULL AND {condition}""",
+        )
+
 
 @dataclass(frozen=True)
 class TallyTable(_OneRowPerKey):

@@ -4,6 +4,7 @@ They go through Hadoop, so they work on every store that Spark itself can reach.
 """
 
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -33,15 +34,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is not taken yet, in one step."""
+    """Move a file or folder to a path that is not taken yet, in one step."""
     file_system, old = _locate(spark, source)
     _, new = _locate(spark, target)
     if file_system.exists(new):
         raise FileExistsError(target)
+    file_system.mkdirs(new.getParent())
     if not file_system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def retire(spark: SparkSession, path: str) -> None:
+    """Keep a folder that is no longer in use out of readers' sight, under `_retired` beside it."""
+    parent, _, name = path.rpartition("/")
+    rename(spark, path, f"{parent}/_retired/{name}-{uuid.uuid4().hex[:16]}")
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

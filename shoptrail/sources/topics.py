@@ -15,12 +15,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shoptrail import schemas
 from shoptrail.sources import files
 from shoptrail.sources.batch_tables import write_atomically
+from shoptrail.sources.parquet import STREAM_BYTES_PER_CORE
 
 StartPosition = Literal["earliest", "latest"]
 
 # A micro-batch may be a few files, which only small row groups let all cores share.
 SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
 
+# Where a micro-batch is bounded by messages rather than bytes, it takes so many per core.
+MESSAGES_PER_CORE = 2_000_000
+
 # A Kafka message id is its offset, with the partition number in the low bits.
 _PARTITION_BITS = 16
 
@@ -65,8 +69,15 @@ class KafkaTopic:
 
     def subscribe(self, work_dir: str, start: StartPosition = "latest") -> DataFrame:
         """The stream of messages. The connector saves its offsets in the job's own checkpoint."""
-        options = self.connector_options(subscribe=self.name, startingOffsets=start)
-        return kafka_messages(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format("kafka")
+        return kafka_messages(reader.options(**self.subscription_options(start)).load())
+
+    def subscription_options(self, start: StartPosition) -> dict[str, str]:
+        """The connector's options for a stream. A backlog is taken in batches of bounded size."""
+        limit = str(MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        return self.connector_options(
+            subscribe=self.name, startingOffsets=start, maxOffsetsPerTrigger=limit
+        )
 
     def connector_options(self, **specific: str) -> dict[str, str]:
         """The connector's options for one use of the topic."""
@@ -84,17 +95,20 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder that gains one numbered segment of Parquet files per `publish`, for one producer."""
+    """A folder that gains one numbered segment of Parquet files per `publish`, for one producer.
+
+    A micro-batch takes whole files up to `batch_bytes_per_core`; the rest wait their turn.
+    """
 
     spark: SparkSession
     path: str
+    batch_bytes_per_core: int = STREAM_BYTES_PER_CORE
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the messages, giving them new ids and the current time."""
-        latest_id = self.read().agg(F.max("message_id")).first()[0] or 0
+        """Send the messages with the current time, and ids that follow the newest segment's."""
         self.deliver(
             messages.select(
-                (F.monotonically_increasing_id() + latest_id + 1).alias("message_id"),
+                (F.monotonically_increasing_id() + self._latest_id() + 1).alias("message_id"),
                 F.current_timestamp().alias("received_at"),
                 "value",
             )
@@ -102,9 +116,8 @@ class FolderTopic:
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages that keep their ids and arrival times. They become visible together."""
-        segment = f"segment={self._next_segment()}"
-        rows = messages.select(*schemas.MESSAGES.names)
-        write_atomically(rows, self.path, segment, **SMALL_ROW_GROUPS)
+        writer = messages.select(*schemas.MESSAGES.names).write.options(**SMALL_ROW_GROUPS)
+        write_atomically(writer, self.spark, f"{self.path}/segment={self.segment_count()}")
 
     def read(self) -> DataFrame:
         """All messages in the folder."""
@@ -116,16 +129,26 @@ class FolderTopic:
         if saved:
             first = saved[0]
         else:
-            first = self._next_segment() if start == "latest" else 0
+            first = self.segment_count() if start == "latest" else 0
             files.make_folder(self.spark, f"{work_dir}/first_segment={first}")
-        segments = self._segments(self.spark.readStream)
+        limit = self.batch_bytes_per_core * self.spark.sparkContext.defaultParallelism
+        segments = self._segments(self.spark.readStream.option("maxBytesPerTrigger", limit))
         return segments.where(F.col("segment") >= first).drop("segment")
 
+    def segment_count(self) -> int:
+        """How many segments have been added so far."""
+        segments = files.numbers(files.entry_names(self.spark, self.path), "segment")
+        return max(segments, default=-1) + 1
+
     def _segments(self, reader) -> DataFrame:
         files.make_folder(self.spark, self.path)
         layout = StructType([*schemas.MESSAGES, StructField("segment", LongType())])
         return reader.schema(layout).parquet(self.path)
 
-    def _next_segment(self) -> int:
-        segments = files.numbers(files.entry_names(self.spark, self.path), "segment")
-        return max(segments, default=-1) + 1
+    def _latest_id(self) -> int:
+        reader = self.spark.read.schema(schemas.MESSAGES)
+        for number in reversed(range(self.segment_count())):
+            segment = reader.parquet(f"{self.path}/segment={number}")
+            if (latest := segment.agg(F.max("message_id")).first()[0]) is not None:
+                return latest
+        return 0

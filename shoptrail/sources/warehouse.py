@@ -1,16 +1,22 @@
 """Managed tables in one database of Spark's catalog."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.session import overridden
+from shoptrail.sources import files
 from shoptrail.sources.scratch import shared_folder, unique_name
 
+_log = logging.getLogger(__name__)
 
-def _identifier(name: str) -> str:
+
+def identifier(name: str) -> str:
+    """Any name, quoted for SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -34,12 +40,12 @@ class Warehouse:
             database = unique_name("shop")
             location = location or f"{shared_folder(spark)}/{database}"
         place = f" LOCATION {_text_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}{place}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{place}")
         return cls(spark, database)
 
     def qualified(self, table: str) -> str:
         """The name under which SQL finds a table, whatever the current database is."""
-        return f"{_identifier(self.database)}.{_identifier(table)}"
+        return f"{identifier(self.database)}.{identifier(table)}"
 
     def has(self, table: str) -> bool:
         """Tell whether the database has a table or view of that name."""
@@ -49,12 +55,17 @@ class Warehouse:
         """Enter existing Parquet data as an external table. The data stays its owner's."""
         self.spark.catalog.createTable(self.qualified(table), path=path, source="parquet")
 
+    def create_view(self, view: str, query: str) -> None:
+        """Store a SQL query under a name, in place of any older view of that name."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+
     def read(self, table: str) -> DataFrame:
         """Scan a table or view by name."""
         return self.spark.table(self.qualified(table))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store `rows` in place of any older table of that name, and return the stored table."""
+        self._retire_forgotten(table)
         writer = _in_even_files(rows, partition_by).write.partitionBy(*partition_by)
         writer.format("parquet").mode("overwrite").saveAsTable(self.qualified(table))
         return self.read(table).select(*rows.columns)
@@ -72,10 +83,18 @@ class Warehouse:
 
     def drop_days(self, table: str, column: str, days: Iterable[date]) -> None:
         """Take whole days out of a table that is partitioned by a date column."""
-        partitions = ", ".join(f"PARTITION ({_identifier(column)} = '{day}')" for day in days)
+        partitions = ", ".join(f"PARTITION ({identifier(column)} = '{day}')" for day in days)
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {partitions}")
 
+    def _retire_forgotten(self, table: str) -> None:
+        """Set aside a table folder that outlived its catalog, as it does without a metastore."""
+        home = unquote(self.spark.catalog.getDatabase(identifier(self.database)).locationUri)
+        folder = f"{home.rstrip('/')}/{table.lower()}"
+        if files.exists(self.spark, folder) and not self.has(table):
+            _log.warning("retiring %s, which the catalog no longer knows", folder)
+            files.retire(self.spark, folder)
+
     def _overwrite(self, table: str, rows: DataFrame, mode: str) -> None:
         in_table_order = rows.select(*self.read(table).columns)
         with overridden(self.spark, {"spark.sql.sources.partitionOverwriteMode": mode}):

@@ -11,12 +11,18 @@ from shoptrail.functions.ads import CLICK_FIELDS, arrival_tick
 from shoptrail.operators.ad_log import REJECT_SCHEMA, parse_clicks, rejected_messages
 from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.batch_tables import AppendTable
+from shoptrail.sources.day_tables import DayTable
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.sinks import appending, once_per_batch, read_appended
 
 CLICK_SCHEMA = "ts bigint, area string, city string, user_id string, ad_id string"
 
 
+def click_table(spark: SparkSession, path: str) -> DayTable:
+    """The table of landed clicks."""
+    return DayTable(spark, path, f"message_id bigint, {CLICK_SCHEMA}, day string")
+
+
 class MessageArchive(StreamJob):
     """Keeps every message of a subscription, unparsed."""
 
@@ -31,17 +37,20 @@ class MessageArchive(StreamJob):
 class ClickIngest(StreamJob):
     """Lands valid clicks in a table divided by day, and the other messages in a quarantine."""
 
+    def __init__(self, spark: SparkSession, work_dir: str | None = None) -> None:
+        super().__init__(spark, work_dir)
+        self.table = click_table(spark, self.folder("clicks"))
+
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         clicks = parse_clicks(messages).drop("received_at")
         return {
-            "clicks": appending(clicks, self.folder("clicks")).partitionBy("day"),
+            "clicks": clicks.writeStream.foreachBatch(self.table.append),
             "quarantine": appending(rejected_messages(messages), self.folder("quarantine")),
         }
 
     def clicks(self) -> DataFrame:
         """The clicks landed so far."""
-        schema = f"message_id bigint, {CLICK_SCHEMA}, day string"
-        return read_appended(self.spark, self.folder("clicks"), schema)
+        return self.table.read()
 
     def quarantine(self) -> DataFrame:
         """The unusable messages so far, with their reasons."""

@@ -4,27 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.ads import place_key
+from shoptrail.functions.ads import counter_key, place_key
 from shoptrail.functions.times import DAY_MILLIS, HOUR_MILLIS, period
 from shoptrail.operators.ad_log import parse_clicks
 from shoptrail.operators.bans import BAN_THRESHOLD, daily_counters, over_threshold
 from shoptrail.operators.ranking import top_k_with_ties
-from shoptrail.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable
+from shoptrail.sources.batch_tables import KeyedTable
+from shoptrail.sources.scratch import cached_summary
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.lookups import join_static
-from shoptrail.streaming.sinks import (
-    appending,
-    once_per_batch,
-    read_appended,
-    republishing,
-    upserting,
-)
+from shoptrail.streaming.sinks import appending, once_per_batch, read_appended, updating, upserting
 
 
 def counter_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of click counts per user, day and ad, laid out by day."""
-    schema = "user_id string, day string, ad_id string, click_count bigint"
-    return KeyedTable(spark, path, schema, ["day", "user_id", "ad_id"])
+    """The table of click counts per user, day and ad, with their text keys, laid out by day."""
+    schema = "counter_key string, user_id string, day string, ad_id string, click_count bigint"
+    return KeyedTable(spark, path, schema, ["day", "user_id", "ad_id"], sort_by=["day", "user_id"])
 
 
 def _count_by(clicks: DataFrame, *keys: str | Column) -> DataFrame:
@@ -39,7 +35,12 @@ class DailyClickCounts(StreamJob):
         self.counters = counter_table(spark, self.folder("counters"))
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"counters": upserting(daily_counters(parse_clicks(messages)), self.counters)}
+        counters = daily_counters(parse_clicks(messages)).withColumn("counter_key", counter_key())
+        return {"counters": upserting(counters, self.counters)}
+
+    def create_views(self, warehouse: Warehouse) -> None:
+        """Let plain SQL read the current `daily_ad_counts` after any batch."""
+        self.counters.create_view(warehouse, "daily_ad_counts")
 
 
 class ThresholdAlerts(StreamJob):
@@ -50,7 +51,7 @@ class ThresholdAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, work_dir)
         self.threshold = threshold
-        self.users = AppendTable(spark, self.folder("users"), "user_id string")
+        self.users = KeyedTable(spark, self.folder("users"), "user_id string", ["user_id"])
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         writer = daily_counters(parse_clicks(messages)).writeStream.outputMode("update")
@@ -58,7 +59,7 @@ class ThresholdAlerts(StreamJob):
 
     def _list_new_users(self, counters: DataFrame, batch_id: int) -> None:
         caught = over_threshold(counters, self.threshold)
-        self.users.append(caught.subtract(self.users.read(before=batch_id)), batch_id)
+        self.users.upsert(caught.subtract(self.users.read(before=batch_id)), batch_id)
 
 
 class CityClickCounts(StreamJob):
@@ -84,21 +85,33 @@ class CityClickCounts(StreamJob):
 class AreaAdBoard(StreamJob):
     """Keeps in `board` each day's `k` most clicked ads per area, ties included.
 
-    The state has one row per day, area and ad, however many clicks there are.
+    The state has one row per day, area and ad, however many clicks there are. Counts only grow, so
+    a batch ranks just the counts that it changed against the old leaders of their day and area.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str | None = None, k: int = 3) -> None:
         super().__init__(spark, work_dir)
         self.k = k
         schema = "day string, area string, ad_id string, click_count bigint, click_rank int"
-        self.board = SnapshotTable(spark, self.folder("board"), schema)
+        keys = ["day", "area", "ad_id"]
+        self.board = KeyedTable(spark, self.folder("board"), schema, keys, sort_by=["day"])
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        totals = _count_by(parse_clicks(messages), "day", "area", "ad_id")
-        return {"board": republishing(totals, self.board, self._leaders)}
-
-    def _leaders(self, totals: DataFrame) -> DataFrame:
-        return top_k_with_ties(totals, ["day", "area"], "click_count", self.k, "click_rank")
+        totals = _count_by(parse_clicks(messages), *self.board.keys)
+        return {"board": updating(totals, self._rerank)}
+
+    def create_views(self, warehouse: Warehouse) -> None:
+        """Let plain SQL read the current `area_ad_board` after any batch."""
+        self.board.create_view(warehouse, "area_ad_board")
+
+    def _rerank(self, changed: DataFrame, batch_id: int) -> None:
+        with cached_summary(changed, F.collect_set("day")) as (days,):
+            old = self.board.lookup(changed.select("day", "area"), before=batch_id)
+            old = old.where(F.col("day").isin(days)).drop("click_rank")
+            contenders = changed.unionByName(old).groupBy(*self.board.keys)
+            totals = contenders.agg(F.max("click_count").alias("click_count"))
+            leaders = top_k_with_ties(totals, ["day", "area"], "click_count", self.k, "click_rank")
+            self.board.upsert(leaders, batch_id, superseded=old)
 
 
 class SlidingHourCounts(StreamJob):

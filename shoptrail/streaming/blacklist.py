@@ -1,51 +1,53 @@
 """The ban loop: count ad clicks, ban users at a threshold, and ignore them from then on.
 
-A streaming plan cannot read its own output, and it need not. Up to a user's ban none of their
-clicks is dropped, so a plain running count of all clicks, kept in Spark's state store, tells when
-the ban is due. The bans then decide which of the batch's clicks go into the published counters.
-A batch never reads those counters, so its cost does not grow with the clicks before it.
+A streaming plan cannot read its own output, and it need not. Spark's state store keeps a plain
+running count of all clicks that arrive for a counter. The counter's value is that count less the
+clicks dropped, and only banned users have any of those. So a batch looks up just their counters,
+on just its own days, and its cost does not grow with the clicks before it.
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoptrail.functions.ads import arrival_tick, counter_key
+from shoptrail import schemas
+from shoptrail.functions.ads import arrival_tick, counter_fields, counter_key
 from shoptrail.operators.ad_log import REJECT_SCHEMA, parse_clicks, rejected_messages
-from shoptrail.operators.bans import BAN_THRESHOLD, COUNTER_KEYS, daily_counters, without_banned
+from shoptrail.operators.bans import BAN_THRESHOLD, COUNTER_KEYS, without_banned
 from shoptrail.operators.joins import join_lookup
-from shoptrail.session import overridden
-from shoptrail.sources.batch_tables import SEED_BATCH, AppendTable, TallyTable
-from shoptrail.sources.scratch import cached
+from shoptrail.session import side_by_side
+from shoptrail.sources import files
+from shoptrail.sources.batch_tables import KeyedTable, TallyTable, write_atomically
+from shoptrail.sources.scratch import cached_summary
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.job import StreamJob
-from shoptrail.streaming.sinks import appending, once_per_batch, read_appended
+from shoptrail.streaming.sinks import appending, read_appended, updating
 
+# What a counter would stand at after a batch if no click had ever been dropped.
+_ALL_ARRIVED = "coalesce(inherited, 0) + arrived"
+_MAY_EARN_BAN = "counted > 0 AND origin IS DISTINCT FROM 'threshold'"
 
-def blacklist_table(spark: SparkSession, path: str) -> AppendTable:
-    """The table of banned users. `banned_at` is null for a ban that did not come from clicks."""
-    return AppendTable(spark, path, "user_id string, origin string, banned_at timestamp")
 
+def blacklist_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of banned users. `banned_at` is null for a ban that applies to any time."""
+    schema = "user_id string, origin string, banned_at timestamp"
+    return KeyedTable(spark, path, schema, ["user_id"])
 
-def manual_entries(manual_bans: DataFrame) -> DataFrame:
-    """The staff's list as blacklist entries."""
-    return manual_bans.select(
-        "user_id", F.lit("manual").alias("origin"), F.lit(None).cast("timestamp").alias("banned_at")
-    )
 
+def manual_entries(manual_bans: DataFrame, from_added_at: bool = False) -> DataFrame:
+    """The staff's list as blacklist entries."""
+    since = F.col("added_at") if from_added_at else F.lit(None).cast("timestamp")
+    return manual_bans.select("user_id", F.lit("manual").alias("origin"), since.alias("banned_at"))
 
-def add_bans(blacklist: AppendTable, entries: DataFrame, batch_id: int | None = None) -> None:
-    """Append the users who are not listed yet, each once; of several entries the earliest counts.
 
-    Without `batch_id` they become the table's next batch, which suits a table that no stream owns.
-    """
-    if batch_id is None:
-        batch_id = max(blacklist.batches(), default=SEED_BATCH) + 1
-    new = without_banned(entries, blacklist.read(before=batch_id))
+def add_bans(blacklist: KeyedTable, entries: DataFrame) -> None:
+    """Add the users who are not listed yet to a table that no stream owns, each at the earliest."""
+    new = without_banned(entries, blacklist.read())
     earliest = new.groupBy("user_id").agg(F.min(F.struct("banned_at", "origin")).alias("entry"))
-    blacklist.append(earliest.select("user_id", "entry.origin", "entry.banned_at"), batch_id)
+    rows = earliest.select("user_id", "entry.origin", "entry.banned_at")
+    blacklist.upsert(rows, blacklist.next_batch())
 
 
 class BanLoop(StreamJob):
@@ -55,10 +57,14 @@ class BanLoop(StreamJob):
     user reaches the threshold still count, and later ones are dropped, so the result does not
     depend on how the input is cut into micro-batches.
 
-    `manual_bans` is called for every batch and its users are banned at once. `stored_counters`
-    (`counter_key`, `stored_count`) are counts inherited from another system; they ban nobody until
-    the next click. The job keeps a `blacklist`, a quarantine, and the `tallies` of counted and
-    dropped clicks per user, day and ad.
+    `manual_bans` is called for every batch. Its users are banned for as long as they are on it: at
+    once, or with `from_added_at` in the ticks from that time on.
+
+    `stored_counters` (`counter_key`, `stored_count`) are inherited from another system, once, at
+    the first start. They ban nobody until the next click. Such a system knows a counter by its text
+    key alone, so from then on clicks with the same key share a counter.
+
+    The job keeps a `blacklist`, the `totals` of the counters, the `accounts` and a quarantine.
     """
 
     def __init__(
@@ -68,94 +74,172 @@ class BanLoop(StreamJob):
         threshold: int = BAN_THRESHOLD,
         manual_bans: Callable[[], DataFrame] | None = None,
         stored_counters: DataFrame | None = None,
+        from_added_at: bool = False,
     ) -> None:
         super().__init__(spark, work_dir)
         self.threshold = threshold
         self.manual_bans = manual_bans
         self.stored_counters = stored_counters
+        self.from_added_at = from_added_at
         self.blacklist = blacklist_table(spark, self.folder("blacklist"))
-        self.tallies = TallyTable(
+        self.totals = KeyedTable(
             spark,
             self.folder("counters"),
-            "user_id string, day string, ad_id string, click_count bigint, dropped_clicks bigint",
+            "counter_key string, user_id string, day string, ad_id string, click_count bigint,"
+            " dropped_clicks bigint",
             COUNTER_KEYS,
+            sort_by=[F.col("dropped_clicks") > 0, "day", "user_id"],
+        )
+        self.accounts = TallyTable(
+            spark,
+            self.folder("accounts"),
+            "user_id string, counted_clicks bigint, dropped_clicks bigint",
+            ["user_id"],
         )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        if self.manual_bans and not self.blacklist.batches():
-            add_bans(self.blacklist, manual_entries(self.manual_bans()), SEED_BATCH)
-        tick = arrival_tick(F.col("received_at")).alias("tick")
-        clicks = parse_clicks(messages).select(*COUNTER_KEYS, tick)
-        totals = self._with_inherited(daily_counters(clicks))
-        clicks_and_full_counters = clicks.unionByName(
-            totals.where(F.col("click_count") >= self.threshold), allowMissingColumns=True
+        clicks = parse_clicks(messages).select(
+            *COUNTER_KEYS,
+            F.col("user_id").alias("clicker"),
+            arrival_tick(F.col("received_at")).alias("tick"),
+        )
+        if (inherited := self._inherited()) is None:
+            arrivals = clicks.withColumn("stored_count", F.lit(None).cast("bigint"))
+        else:
+            clicks = clicks.withColumns(counter_fields(counter_key()))
+            arrivals = clicks.unionByName(inherited, allowMissingColumns=True)
+        running = arrivals.groupBy(*COUNTER_KEYS).agg(
+            F.count("tick").alias("arrived"), F.max("stored_count").alias("inherited")
         )
-        sink = once_per_batch(self.tallies, self._apply)
         return {
-            "bans": clicks_and_full_counters.writeStream.outputMode("update").foreachBatch(sink),
+            "bans": updating(clicks.unionByName(running, allowMissingColumns=True), self._apply),
             "quarantine": appending(rejected_messages(messages), self.folder("quarantine")),
         }
 
+    def create_views(self, warehouse: Warehouse) -> None:
+        """Let plain SQL read the current `ad_counters` and `ad_blacklist` after any batch."""
+        self.totals.create_view(warehouse, "ad_counters", "click_count IS NOT NULL")
+        self.blacklist.create_view(warehouse, "ad_blacklist")
+
     def counters(self) -> DataFrame:
-        """The current value of every counter that this job has added a click to."""
-        counted = self.tallies.read().where(F.col("click_count") > 0)
-        return self._with_inherited(counted.drop("dropped_clicks"))
+        """The current value of every counter that was inherited or has a counted click."""
+        return self.totals.read().dropna(subset="click_count").select(*COUNTER_KEYS, "click_count")
 
     def user_accounts(self) -> DataFrame:
         """For every user with a valid click: the clicks counted and dropped, and `banned_at`."""
-        totals = self.tallies.read().groupBy("user_id").agg(
-            F.sum("click_count").alias("counted_clicks"),
-            F.sum("dropped_clicks").alias("dropped_clicks"),
-        )
-        return totals.join(self.blacklist.read().drop("origin"), "user_id", "left")
+        earned = self.blacklist.read().where(F.col("origin") == "threshold").drop("origin")
+        return self.accounts.read().join(earned, "user_id", "left")
 
     def quarantine(self) -> DataFrame:
         """The unusable messages so far, with their reasons."""
         return read_appended(self.spark, self.folder("quarantine"), REJECT_SCHEMA)
 
-    def _with_inherited(self, counters: DataFrame) -> DataFrame:
-        if self.stored_counters is None:
-            return counters
-        total = F.col("click_count") + F.coalesce("stored_count", F.lit(0))
-        return (
-            counters.withColumn("counter_key", counter_key())
-            .join(self.stored_counters, "counter_key", "left")
-            .select(*COUNTER_KEYS, total.alias("click_count"))
-        )
+    def _inherited(self) -> DataFrame | None:
+        """The stored counters as a stream that brings them all with the first batch."""
+        path = self.folder("inherited")
+        if not files.exists(self.spark, path):
+            if self.stored_counters is None:
+                return None
+            if files.exists(self.spark, self.folder("checkpoints")):
+                raise ValueError("stored counters can be inherited only at the first start")
+            write_atomically(self.stored_counters.write, self.spark, path)
+        stored = self.spark.readStream.schema(schemas.STORED_COUNTERS).parquet(path)
+        return stored.withColumns(counter_fields(F.col("counter_key"))).drop("counter_key")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take a batch's clicks and, without a `tick`, the counters it left at the threshold."""
-        # Spark turns adaptive execution off for a stateful query, but these are plain batch jobs.
-        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
-            clicks = batch.where(F.col("tick").isNotNull()).drop("click_count")
-            full = batch.where(F.col("tick").isNull()).drop("tick")
-            with cached(without_banned(full, self.blacklist.read(before=batch_id))) as due:
-                entries = [] if due.isEmpty() else [self._earned_bans(clicks, due)]
-                if self.manual_bans:
-                    entries.append(manual_entries(self.manual_bans()))
-                if entries:
-                    add_bans(self.blacklist, reduce(DataFrame.unionByName, entries), batch_id)
-            self.tallies.add(_tally(clicks, self.blacklist.read(before=batch_id + 1)), batch_id)
-
-    def _earned_bans(self, clicks: DataFrame, full_counters: DataFrame) -> DataFrame:
-        """An entry for each tick at whose end a counter was full, counting back from its total."""
-        # A counter has one row per tick here, however fast its user clicks.
-        backwards = Window.partitionBy(*COUNTER_KEYS).orderBy(F.desc("tick"))
-        later_clicks = F.sum("count").over(backwards) - F.col("count")
+        standing = self._standing_bans(batch_id)
+        with cached_summary(standing, F.bool_or("changed")) as (edited,):
+            ticks = _judge(_per_tick(batch), standing)
+            suspect = F.expr(_MAY_EARN_BAN) & (F.expr(_ALL_ARRIVED) >= self.threshold)
+            with cached_summary(ticks, F.collect_set("day"), F.bool_or(suspect)) as (days, due):
+                dropped = (F.col("dropped_clicks") > 0) & F.col("day").isin(days)
+                losses = self.totals.read(batch_id, dropped).select(*COUNTER_KEYS, "dropped_clicks")
+                judged = ticks.join(losses, list(COUNTER_KEYS), "left").fillna(0, "dropped_clicks")
+                if edited or due:
+                    edits = standing.where("changed").drop("changed")
+                    earned = self._update_blacklist(judged, edits, batch_id)
+                    judged = _judge(judged.drop("origin", "banned_at"), earned)
+                store = {"totals": self.totals.upsert, "accounts": self.accounts.add}
+                side_by_side(
+                    lambda name, rows: store[name](rows, batch_id),
+                    {"totals": _new_totals(judged), "accounts": _per_user(judged)},
+                )
+
+    def _standing_bans(self, batch_id: int) -> DataFrame:
+        """The blacklist with the staff's edits marked `changed`. A lifted ban has no `origin`."""
+        listed = self.blacklist.read(before=batch_id)
+        if not self.manual_bans:
+            return listed.withColumn("changed", F.lit(False))
+        entry = F.struct("origin", "banned_at")
+        staff = manual_entries(self.manual_bans(), self.from_added_at)
+        current = F.when(F.col("old.origin") == "threshold", F.col("old")).otherwise(F.col("new"))
         return (
-            join_lookup(clicks, full_counters, COUNTER_KEYS)
-            .groupBy(*COUNTER_KEYS, "click_count", "tick")
-            .count()
-            .withColumn("reached", F.col("click_count") - later_clicks)
-            .where(F.col("reached") >= self.threshold)
-            .select("user_id", F.lit("threshold").alias("origin"), F.col("tick").alias("banned_at"))
+            listed.select("user_id", entry.alias("old"))
+            .unionByName(staff.select("user_id", entry.alias("new")), allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(F.min("old").alias("old"), F.min("new").alias("new"))
+            .withColumn("now", current)
+            .select("user_id", "now.*", (~F.col("now").eqNullSafe(F.col("old"))).alias("changed"))
         )
 
+    def _update_blacklist(self, judged: DataFrame, edits: DataFrame, batch_id: int) -> DataFrame:
+        """Store the staff's edits and the bans that the batch earns, and return the latter."""
+        counter = Window.partitionBy(*COUNTER_KEYS)
+        if_all_count = F.expr(f"{_ALL_ARRIVED} - dropped_clicks")
+        at_start = if_all_count - F.sum("clicks").over(counter)
+        earned = (
+            judged.where(if_all_count >= self.threshold)
+            .withColumn("reached", at_start + F.sum("counted").over(counter.orderBy("tick")))
+            .where(F.expr(_MAY_EARN_BAN) & (F.col("reached") >= self.threshold))
+            .selectExpr("clicker AS user_id", "'threshold' AS origin", "tick AS banned_at")
+        )
+        strongest = F.expr("min(struct(origin IS DISTINCT FROM 'threshold', banned_at, origin))")
+        changes = earned.unionByName(edits).groupBy("user_id").agg(strongest.alias("ban"))
+        entries = changes.select("user_id", "ban.origin", "ban.banned_at")
+        self.blacklist.upsert_or_remove(entries, batch_id, F.col("origin").isNull())
+        return self.blacklist.read_batch(batch_id).where("origin = 'threshold'")
 
-def _tally(clicks: DataFrame, bans: DataFrame) -> DataFrame:
-    counted = F.count_if(F.col("origin").isNull() | (F.col("tick") <= F.col("banned_at")))
+
+def _per_tick(batch: DataFrame) -> DataFrame:
+    """Merge a batch's clicks by counter, user and tick, and add their counter's running counts.
+
+    A counter thus has one row per tick however fast its user clicks, or one without any clicks if
+    it has just been inherited.
+    """
+    counter, running = Window.partitionBy(*COUNTER_KEYS), ("arrived", "inherited")
     return (
-        join_lookup(clicks, bans, ["user_id"], "left")
-        .groupBy(*COUNTER_KEYS)
-        .agg(counted.alias("click_count"), (F.count("*") - counted).alias("dropped_clicks"))
+        batch.groupBy(*COUNTER_KEYS, "clicker", "tick")
+        .agg(F.count("tick").alias("clicks"), *(F.max(name).alias(name) for name in running))
+        .withColumns({name: F.max(name).over(counter) for name in running})
+        .where("clicks > 0 OR arrived = 0")
+        .withColumn("counted", F.col("clicks"))
+    )
+
+
+def _judge(ticks: DataFrame, bans: DataFrame) -> DataFrame:
+    """Add each user's ban, and set `counted` to 0 in the ticks where it is in force."""
+    free = "origin IS NULL OR if(origin = 'manual', tick < banned_at, tick <= banned_at)"
+    by_clicker = bans.selectExpr("user_id AS clicker", "origin", "banned_at")
+    counted = F.expr(f"if({free}, counted, 0)")
+    return join_lookup(ticks, by_clicker, ["clicker"], "left").withColumn("counted", counted)
+
+
+def _new_totals(judged: DataFrame) -> DataFrame:
+    """The counters after a batch. One that has had nothing but dropped clicks has no count."""
+    exists = F.expr("inherited IS NOT NULL OR arrived > dropped_clicks")
+    return (
+        judged.groupBy(*COUNTER_KEYS, "arrived", "inherited")
+        .agg(F.expr("max(dropped_clicks) + sum(clicks - counted) AS dropped_clicks"))
+        .select(
+            counter_key().alias("counter_key"),
+            *COUNTER_KEYS,
+            F.when(exists, F.expr(f"{_ALL_ARRIVED} - dropped_clicks")).alias("click_count"),
+            "dropped_clicks",
+        )
+    )
+
+
+def _per_user(judged: DataFrame) -> DataFrame:
+    return judged.where("clicks > 0").groupBy(F.col("clicker").alias("user_id")).agg(
+        F.expr("sum(counted) AS counted_clicks"), F.expr("sum(clicks - counted) AS dropped_clicks")
     )

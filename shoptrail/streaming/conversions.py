@@ -9,7 +9,7 @@ from shoptrail.operators.actions import conform
 from shoptrail.operators.ad_log import parse_clicks
 from shoptrail.operators.advertising import order_moments, shopper_clicks
 from shoptrail.operators.sequences import asof_join
-from shoptrail.sources.batch_tables import AppendTable, KeyedTable
+from shoptrail.sources.batch_tables import HistoryTable, KeyedTable
 from shoptrail.sources.scratch import cached
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.lookups import on_days_of
@@ -29,7 +29,7 @@ class AdConversions(StreamJob):
         super().__init__(spark, work_dir)
         self.within_seconds = within_seconds
         click = "message_id bigint, user_id bigint, ad_id string"
-        self.events = AppendTable(
+        self.events = HistoryTable(
             spark,
             self.folder("events"),
             f"{click}, ts bigint, second bigint, stretch bigint",

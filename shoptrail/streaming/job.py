@@ -1,7 +1,7 @@
 """What all streaming jobs share: a work folder, triggers and ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.session import SHUFFLE_SETTING, overridden, shuffle_width
 from shoptrail.sources.scratch import fresh_folder
+from shoptrail.sources.warehouse import Warehouse
 
 Trigger = Mapping[str, str | bool]
 
@@ -32,6 +33,9 @@ class StreamJob(ABC):
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, not started yet."""
 
+    def create_views(self, warehouse: Warehouse) -> None:
+        """Name the tables that other programs look things up in, if the job has any."""
+
     def folder(self, name: str) -> str:
         """The path of one of the job's tables."""
         return f"{self.work_dir}/{name}"
@@ -48,6 +52,17 @@ class StreamJob(ABC):
                 stack.callback(queries[-1].stop)
             yield queries
 
+    @contextmanager
+    def kept_running(self, *streams: DataFrame) -> Iterator[Callable[[], None]]:
+        """Run without pause during a block, and yield a function that waits until caught up."""
+        with self.running(*streams, trigger=WITHOUT_PAUSE) as queries:
+
+            def wait() -> None:
+                for query in queries:
+                    query.processAllAvailable()
+
+            yield wait
+
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
         with self.running(*streams, trigger=UNTIL_CAUGHT_UP) as queries:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.flows import BUYING_FLOW
+from shoptrail.functions.times import HOUR_SECONDS, period
 from shoptrail.operators.actions import CATEGORY_COLUMNS, conform, parse_columns
 from shoptrail.operators.categories import COUNT_COLUMNS, by_popularity, count_by_category
 from shoptrail.operators.cohorts import CohortBounds, user_weights, within_ages, within_dates
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.trails import departure_rates, departures, on_flow, on_pages, page_stops
-from shoptrail.sources.batch_tables import AppendTable, SnapshotTable, TallyTable
+from shoptrail.sources.batch_tables import HistoryTable, SnapshotTable, TallyTable
 from shoptrail.sources.scratch import cached
 from shoptrail.streaming.job import StreamJob
-from shoptrail.streaming.lookups import join_static
-from shoptrail.streaming.sinks import republishing
+from shoptrail.streaming.lookups import join_static, on_days_of
+from shoptrail.streaming.sinks import republishing, updating
 
 
 class CategoryBoard(StreamJob):
@@ -58,6 +59,9 @@ class LivePageConversion(StreamJob):
     A late action lands between two stored ones and undoes their move. So each batch takes the
     stored stretch of every trail that it touches, counts the moves there with and without the new
     actions, and adds the difference to the running `tallies`.
+
+    The stops are stored by time, and Spark's state store knows in which hours each session has any.
+    So a batch reads only the hours around its own actions, however long the history.
     """
 
     INPUT_COLUMNS = ("session_id", "action_time", "page_id")
@@ -67,10 +71,11 @@ class LivePageConversion(StreamJob):
     ) -> None:
         super().__init__(spark, work_dir)
         self.flow = flow
-        self.stops = AppendTable(
+        self.stops = HistoryTable(
             spark,
             self.folder("stops"),
             "session_id string, second bigint, page_id bigint, copies bigint",
+            sort_by=["second", "session_id"],
         )
         self.tallies = TallyTable(
             spark,
@@ -86,13 +91,19 @@ class LivePageConversion(StreamJob):
 
     def writers(self, raw_actions: DataFrame) -> dict[str, DataStreamWriter]:
         actions = parse_columns(raw_actions.select(*self.INPUT_COLUMNS), ["action_time"])
-        return {"rates": actions.writeStream.foreachBatch(self.apply)}
-
-    def apply(self, actions: DataFrame, batch_id: int) -> None:
-        """Fit one micro-batch into the stored trails and publish the new rates."""
-        self.stops.append(page_stops(actions), batch_id)
-        new = self.stops.read_batch(batch_id)
-        with cached(_surroundings(self.stops.read(before=batch_id), new)) as old:
+        stops = page_stops(actions)
+        hour = period(F.col("second"), HOUR_SECONDS) * HOUR_SECONDS
+        active = stops.groupBy("session_id").agg(F.collect_set(hour).alias("hours"))
+        return {"rates": updating(stops.unionByName(active, allowMissingColumns=True), self._apply)}
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Fit a batch's stops into the stored trails, given the `hours` of their sessions."""
+        with cached(batch):
+            self.stops.append(batch.where(F.col("hours").isNull()).drop("hours"), batch_id)
+            new = self.stops.read_batch(batch_id)
+            hours = _hours_around(new, batch.dropna(subset="hours").select("session_id", "hours"))
+            nearby = on_days_of(hours, "second", "second", HOUR_SECONDS, ranges=32)
+        with cached(_surroundings(self.stops.read(batch_id, among=nearby), new)) as old:
             changes = on_pages(_changed_departures(old, new), self.flow).groupBy(*self.tallies.keys)
             self.tallies.add(changes.agg(F.sum("rows").alias("rows")), batch_id)
         standing = self.tallies.read(before=batch_id + 1).where(F.col("rows") != 0)
@@ -100,15 +111,31 @@ class LivePageConversion(StreamJob):
         self.rates.replace(rates.drop("page_id", "next_page_id"), batch_id)
 
 
+def _spans(stops: DataFrame) -> DataFrame:
+    timed = stops.dropna(subset="second").groupBy("session_id")
+    return timed.agg(F.min("second").alias("first"), F.max("second").alias("last"))
+
+
+def _hours_around(new: DataFrame, active: DataFrame) -> DataFrame:
+    """Each session's active hours within the span of its new stops, and the next on either side."""
+    first, last = F.col("first") - HOUR_SECONDS, F.col("last")
+    before = F.array_max(F.filter("hours", lambda hour: hour <= first))
+    after = F.array_min(F.filter("hours", lambda hour: hour > last))
+    wanted = F.filter(
+        "hours", lambda hour: hour.between(F.coalesce(before, first), F.coalesce(after, last))
+    )
+    spanned = join_lookup(active, _spans(new), ["session_id"])
+    return spanned.select(F.explode(wanted).alias("start")).withColumn("end", F.col("start"))
+
+
 def _surroundings(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The stored stops within the time span of each session's new ones, and one on either side."""
     second = F.col("second")
-    spans = new.groupBy("session_id").agg(F.min(second).alias("first"), F.max(second).alias("last"))
     is_before, is_after = second < F.col("first"), second > F.col("last")
     position = F.struct("second", "page_id")
     nearest = F.when(F.col("before"), F.col("latest")).otherwise(F.col("earliest"))
     return (
-        join_lookup(stored.dropna(subset="second"), spans.dropna(subset="first"), ["session_id"])
+        join_lookup(stored.dropna(subset="second"), _spans(new), ["session_id"])
         .groupBy("session_id", is_before.alias("before"), F.when(~is_before & ~is_after, position))
         .agg(
             F.min(position).alias("earliest"),

@@ -1,71 +1,83 @@
-"""Playing a stored log back to a streaming job, in order of arrival and in several deliveries."""
+"""Playing a stored message log back in order of arrival, for the jobs that depend on that order."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import as_date
-from shoptrail.sources.scratch import fresh_folder
-from shoptrail.sources.topics import SMALL_ROW_GROUPS, FolderTopic
-from shoptrail.streaming.job import WITHOUT_PAUSE, StreamJob
-
-
-def split_at(rows: DataFrame, column: str, cuts: Sequence[Column]) -> list[DataFrame]:
-    """Divide all rows at ascending values of a column. Nulls go with the first part."""
-    parts = []
-    for cut in cuts:
-        parts.append(rows.where(F.col(column).isNull() | (F.col(column) < cut)))
-        rows = rows.where(F.col(column) >= cut)
-    return [*parts, rows]
-
-
-def _even_cuts(rows: DataFrame, clock: Column, parts: int) -> list[int]:
+from shoptrail import schemas
+from shoptrail.sources import files
+from shoptrail.sources.scratch import unique_name
+from shoptrail.sources.topics import MESSAGES_PER_CORE, SMALL_ROW_GROUPS
+
+_SLICE = "from_second"
+_EARLIEST_SECOND = -(2**62)
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A log cut into slices of arrival time, which move one by one from a backlog to an inbox."""
+
+    spark: SparkSession
+    backlog: str
+    inbox: str
+
+    @classmethod
+    def stage(
+        cls, messages: DataFrame, work_dir: str, deliveries: int, also_at: Sequence[datetime] = ()
+    ) -> "Replay":
+        """Copy a log into a job's folder, unless an earlier run has done so.
+
+        It is cut into `deliveries` even slices, or as many as it takes to keep each within the size
+        of a micro-batch. A slice, if only an empty one, starts `also_at` some given times.
+        """
+        spark = messages.sparkSession
+        replay = cls(spark, f"{work_dir}/backlog", f"{work_dir}/inbox")
+        if not files.exists(spark, replay.backlog):
+            given = [int(moment.timestamp()) for moment in also_at]
+            cuts = F.lit([_EARLIEST_SECOND, *_even_cuts(messages, deliveries), *given])
+            start = F.array_max(F.filter(cuts, lambda cut: cut <= F.unix_seconds("received_at")))
+            pending = f"{work_dir}/{unique_name('_pending')}"
+            writer = messages.withColumn(_SLICE, start).write.options(**SMALL_ROW_GROUPS)
+            writer.partitionBy(_SLICE).parquet(pending)
+            for second in given:
+                messages.limit(0).write.mode("ignore").parquet(f"{pending}/{_SLICE}={second}")
+            files.rename(spark, pending, replay.backlog)
+        files.make_folder(spark, replay.inbox)
+        return replay
+
+    def has_reached(self, moment: datetime) -> bool:
+        """Tell whether a slice from that time or a later one has been delivered."""
+        return any(second >= moment.timestamp() for second in self._slices(self.inbox))
+
+    def stream(self) -> DataFrame:
+        """The delivered messages."""
+        layout = f"{schemas.MESSAGES.toDDL()}, {_SLICE} bigint"
+        return self.spark.readStream.schema(layout).parquet(self.inbox).drop(_SLICE)
+
+    def deliveries(self) -> Iterator[int]:
+        """Deliver each slice in turn and yield its first second, for the caller to process it.
+
+        After a stop, the last delivered slice comes again, since it may be unfinished.
+        """
+        yield from self._slices(self.inbox)[-1:]
+        for second in self._slices(self.backlog):
+            name = f"{_SLICE}={second}"
+            files.rename(self.spark, f"{self.backlog}/{name}", f"{self.inbox}/{name}")
+            yield second
+
+    def _slices(self, folder: str) -> list[int]:
+        return files.numbers(files.entry_names(self.spark, folder), _SLICE)
+
+
+def _even_cuts(messages: DataFrame, deliveries: int) -> list[int]:
+    batch_size = MESSAGES_PER_CORE * messages.sparkSession.sparkContext.defaultParallelism
+    parts = max(deliveries, math.ceil(messages.count() / batch_size))
     if parts == 1:
         return []
     shares = [part / parts for part in range(1, parts)]
-    return sorted(set(rows.agg(F.percentile_approx(clock, shares, 100)).first()[0] or []))
-
-
-def arrival_cuts(messages: DataFrame, parts: int) -> list[Column]:
-    """The arrival times that divide a message log into parts of about equal size."""
-    cuts = _even_cuts(messages, F.unix_seconds("received_at"), parts)
-    return [F.timestamp_seconds(F.lit(cut)) for cut in cuts]
-
-
-def message_deliveries(messages: DataFrame, parts: int) -> list[DataFrame]:
-    """A message log in consecutive parts by time of arrival."""
-    return split_at(messages, "received_at", arrival_cuts(messages, parts))
-
-
-def action_deliveries(raw_actions: DataFrame, parts: int) -> list[DataFrame]:
-    """The action log in consecutive parts by the date its rows were filed under."""
-    cuts = _even_cuts(raw_actions, F.unix_date(as_date(F.col("date"))), parts)
-    days = [F.date_from_unix_date(F.lit(cut)).cast("string") for cut in cuts]
-    return split_at(raw_actions, "date", days)
-
-
-def feed_with_restarts(job: StreamJob, deliveries: Sequence[DataFrame]) -> None:
-    """Start a new job once per delivery, as a scheduler would; it resumes from its checkpoint."""
-    inbox = fresh_folder(job.spark, "inbox")
-    for delivery in deliveries:
-        delivery.write.options(**SMALL_ROW_GROUPS).mode("append").parquet(inbox)
-        job.catch_up(job.spark.readStream.schema(delivery.schema).parquet(inbox))
-
-
-@contextmanager
-def live_feed(job: StreamJob) -> Iterator[Callable[[DataFrame], None]]:
-    """Keep a new job running on a topic of its own, and yield a function that feeds it messages.
-
-    The function returns when the job has processed them.
-    """
-    topic = FolderTopic(job.spark, fresh_folder(job.spark, "topic"))
-    with job.running(topic.subscribe(job.work_dir), trigger=WITHOUT_PAUSE) as queries:
-
-        def feed(messages: DataFrame) -> None:
-            topic.deliver(messages)
-            for query in queries:
-                query.processAllAvailable()
-
-        yield feed
+    cuts = F.percentile_approx(F.unix_seconds("received_at"), shares, 50 * parts)
+    return messages.agg(cuts).first()[0] or []

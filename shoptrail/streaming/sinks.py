@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shoptrail.session import overridden
 from shoptrail.sources import files
 from shoptrail.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
 
@@ -28,6 +29,17 @@ def upserting(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return writer.foreachBatch(once_per_batch(table, table.upsert))
 
 
+def updating(stream: DataFrame, apply: BatchSink) -> DataStreamWriter:
+    """Hand what each batch of a stateful query changed to `apply`, which must read it just once."""
+
+    def sink(rows: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stateful query, but these are plain batch jobs.
+        with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply(rows, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(sink)
+
+
 def republishing(
     aggregate: DataFrame, table: SnapshotTable, select: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,9 +10,10 @@ from shoptrail.plans import streams, streams_sql
 from shoptrail.session import LARGE_STATE_SETTINGS, overridden
 from shoptrail.sources.batch_tables import TallyTable
 from shoptrail.sources.topics import FolderTopic
-from shoptrail.streaming import replay
+from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.blacklist import BanLoop
-from tests.support import NOON, assert_matches_sql, assert_rows, frame, line, messages
+from tests.rehearsal import forget_last_commits, live_feed
+from tests.support import NOON, assert_matches_sql, assert_rows, frame, line, messages, write_shop
 
 TODAY, TOMORROW = "2019-07-20", "2019-07-21"
 MIDNIGHT = 12 * 3_600_000
@@ -23,7 +25,7 @@ def delivery(spark, second, lines):
 
 def test_the_crossing_tick_counts_in_full_and_later_ones_not_at_all(spark):
     job = BanLoop(spark, threshold=3)
-    with replay.live_feed(job) as feed:
+    with live_feed(job) as feed:
         feed(delivery(spark, 0, [line("a"), line("b", millis=MIDNIGHT - 1), line("c")] * 2))
         assert job.blacklist.read().isEmpty()
         second_tick = [line("a")] * 2 + [line("a", "2"), line("b", millis=MIDNIGHT), line("c", "2")]
@@ -51,14 +53,14 @@ def test_the_crossing_tick_counts_in_full_and_later_ones_not_at_all(spark):
 
 def test_the_hundredth_click_bans_and_the_ninety_ninth_does_not(spark):
     job = BanLoop(spark)
-    with replay.live_feed(job) as feed:
+    with live_feed(job) as feed:
         feed(delivery(spark, 0, [line("a")] * 100 + [line("b")] * 99 + [line("b", "2")]))
     assert_rows(job.blacklist.read().select("user_id"), [("a",)])
 
 
 def test_a_tick_that_is_split_over_two_batches_still_counts_in_full(spark):
     job = BanLoop(spark, threshold=2)
-    with replay.live_feed(job) as feed:
+    with live_feed(job) as feed:
         for second in [0, 1, 2]:
             feed(delivery(spark, second, [line("a")] * 2))
     assert_rows(job.user_accounts(), [("a", 4, 2, NOON.replace(tzinfo=None))])
@@ -66,7 +68,7 @@ def test_a_tick_that_is_split_over_two_batches_still_counts_in_full(spark):
 
 def test_a_lagging_partition_does_not_bring_dropped_clicks_back(spark):
     job = BanLoop(spark, threshold=2)
-    with replay.live_feed(job) as feed:
+    with live_feed(job) as feed:
         for second in [10, 20, 0]:
             feed(delivery(spark, second, [line("a")] * 2))
     assert_rows(job.counters(), [("a", TODAY, "1", 4)])
@@ -75,10 +77,13 @@ def test_a_lagging_partition_does_not_bring_dropped_clicks_back(spark):
 def test_a_stored_count_bans_only_with_the_next_click(spark):
     stored = [(f"a:{TODAY}:1", 500), (f"b:{TODAY}:1", 500), (f"c:{TODAY}:1", 98)]
     job = BanLoop(spark, stored_counters=frame(spark, "ad_counter_store", stored))
-    with replay.live_feed(job) as feed:
+    with live_feed(job) as feed:
         feed(delivery(spark, 0, [line("a"), line("b", "2"), line("c")]))
         feed(delivery(spark, 3, [line("a"), line("c")]))
-    assert_rows(job.counters().drop("day"), [("a", "1", 501), ("b", "2", 1), ("c", "1", 100)])
+    assert_rows(
+        job.counters().drop("day"),
+        [("a", "1", 501), ("b", "1", 500), ("b", "2", 1), ("c", "1", 100)],
+    )
     noon = NOON.replace(tzinfo=None)
     assert_rows(
         job.user_accounts(),
@@ -89,7 +94,7 @@ def test_a_stored_count_bans_only_with_the_next_click(spark):
 def test_staff_entries_take_effect_while_the_job_runs(spark):
     staff_list = [("early", None)]
     job = BanLoop(spark, threshold=2, manual_bans=lambda: frame(spark, "manual_bans", staff_list))
-    with replay.live_feed(job) as feed:
+    with live_feed(job) as feed:
         feed(delivery(spark, 0, [line("early"), line("late"), line("cheat"), line("cheat")]))
         staff_list += [("late", NOON), ("cheat", NOON)]
         feed(delivery(spark, 2, [line("late")]))
@@ -135,3 +140,98 @@ def test_the_loop_also_resumes_from_the_state_store_that_clusters_use(spark, hos
     with overridden(spark, LARGE_STATE_SETTINGS):
         accounts = streams.ad_blacklist_restart(spark, hostile_shop)
     assert_matches_sql(accounts, hostile_shop, streams_sql.AD_BLACKLIST_RESTART)
+
+
+def test_outside_readers_get_one_current_row_per_key(spark):
+    def read_from_outside():
+        return spark.newSession().sql(
+            f"""SELECT counter_key, click_count FROM {database}.ad_counters
+            UNION ALL SELECT user_id, NULL FROM {database}.ad_blacklist"""
+        )
+
+    stored = [(f"a:{TODAY}:1", 50), (f"idle:{TODAY}:1", 7), ("no day", 0)]
+    job = BanLoop(spark, threshold=80, stored_counters=frame(spark, "ad_counter_store", stored))
+    database = Warehouse.open(spark).database
+    job.create_views(Warehouse(spark, database))
+    assert read_from_outside().isEmpty()
+    with live_feed(job) as feed:
+        for number in range(40):
+            feed(delivery(spark, 2 * number, [line("a"), line("b")]))
+            if number == 1:
+                early = [(f"a:{TODAY}:1", 52), (f"b:{TODAY}:1", 2), *stored[1:]]
+                assert_rows(read_from_outside(), early)
+    forget_last_commits(job.work_dir)
+    with live_feed(BanLoop(spark, job.work_dir, threshold=80)) as feed:
+        feed(delivery(spark, 80, [line("a", "2"), line("b")]))
+
+    counters = [(f"a:{TODAY}:1", 80), (f"b:{TODAY}:1", 41), *stored[1:]]
+    assert_rows(read_from_outside(), [*counters, ("a", None)])
+    highest = duckdb.sql(
+        f"""SELECT counter_key, max(click_count) FROM '{job.totals.path}/batch=*/*.parquet'
+        WHERE click_count IS NOT NULL GROUP BY ALL"""
+    )
+    assert sorted(highest.fetchall()) == counters
+
+
+def test_clicks_with_one_text_key_share_an_inherited_counter(spark):
+    job = BanLoop(spark, stored_counters=frame(spark, "ad_counter_store", []))
+    with live_feed(job) as feed:
+        feed(delivery(spark, 0, [line("a", f"{TOMORROW}:x")] * 60))
+        feed(delivery(spark, 2, [line(f"a:{TODAY}", "x", MIDNIGHT)] * 60))
+    assert_rows(job.blacklist.read().select("user_id"), [(f"a:{TODAY}",)])
+    assert_rows(job.user_accounts().drop("banned_at"), [("a", 60, 0), (f"a:{TODAY}", 60, 0)])
+    assert_rows(job.totals.read()["counter_key", "click_count"], [(f"a:{TODAY}:{TOMORROW}:x", 120)])
+
+
+def test_a_withdrawn_entry_stops_applying_but_an_earned_ban_does_not(spark):
+    staff_list = [("typo", None)]
+    job = BanLoop(spark, threshold=3, manual_bans=lambda: frame(spark, "manual_bans", staff_list))
+    with live_feed(job) as feed:
+        feed(delivery(spark, 0, [line("typo"), line("cheat")] * 5))
+        staff_list[:] = [("cheat", None)]
+        feed(delivery(spark, 2, [line("typo")] * 2))
+        assert_rows(job.blacklist.read().drop("banned_at"), [("cheat", "threshold")])
+        staff_list.clear()
+        feed(delivery(spark, 4, [line("typo"), line("cheat")]))
+    assert_rows(job.counters(), [("typo", TODAY, "1", 3), ("cheat", TODAY, "1", 5)])
+    assert_rows(job.blacklist.read().select("origin"), [("threshold",)] * 2)
+
+
+@pytest.mark.parametrize("amnesty_second", [10, 1_000], ids=["among the clicks", "after them"])
+def test_staff_entries_apply_from_their_time_until_the_amnesty(spark, tmp_path, amnesty_second):
+    def at(second):
+        return NOON + timedelta(seconds=second)
+
+    users = ["always", "pardoned", "later", "cheat"]
+    log = messages([line("cheat")] * 9)
+    for second in (0, 4, 10, 14):
+        log += messages(map(line, users), second, first_id=100 + 10 * second)
+    staff_list = list(zip(users, [None, at(3), at(13), at(3)]))
+    data_dir = write_shop(tmp_path, ads_log=log, manual_bans=staff_list)
+    published = streams.ad_blacklist_live_tables(
+        spark, data_dir, threshold=10, amnesty=at(amnesty_second)
+    )
+    counts = {"pardoned": 3 if amnesty_second == 10 else 1, "later": 3, "cheat": 10}
+    bans = [("always", "manual"), ("cheat", "threshold")]
+    bans += [("later", "manual")] * (amnesty_second == 10)
+    assert_rows(
+        published,
+        [("counter", f"{user}:{TODAY}:1", count, None) for user, count in counts.items()]
+        + [("ban", user, None, origin) for user, origin in bans],
+    )
+
+
+def test_a_replay_that_was_cut_short_goes_on_in_the_same_folder(
+    spark, hostile_shop, tmp_path, monkeypatch
+):
+    add = TallyTable.add
+
+    def fail_in_the_second_batch(table, rows, batch_id):
+        assert batch_id != 1, "failure, made up for the test"
+        add(table, rows, batch_id)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TallyTable, "add", fail_in_the_second_batch)
+        streams.ad_blacklist_restart(spark, hostile_shop, str(tmp_path), deliveries=3)
+    accounts = streams.ad_blacklist_restart(spark, hostile_shop, str(tmp_path))
+    assert_matches_sql(accounts, hostile_shop, streams_sql.AD_BLACKLIST_RESTART)

@@ -35,17 +35,23 @@ def test_loading_and_publishing_the_reports(spark, hostile_shop, tmp_path, capsy
     published = database.read("page_conversion_rate")
     assert_matches_sql(published, hostile_shop, reports_sql.PAGE_CONVERSION)
 
+    run(
+        "reports --database from_cli --report-database from_cli"
+        f" --conditions {hostile_shop}/report_conditions.parquet --condition-ids 1,2"
+    )
+    assert "report_tasks: 2 rows" in capsys.readouterr().out
+
 
 def test_publishing_clicks_and_banning_their_users(spark, hostile_shop, tmp_path):
     topic, work_dir = tmp_path / "topic", tmp_path / "job"
     ban = (
-        f"blacklist --topic-folder {topic} --work-dir {work_dir} --once"
+        f"blacklist --topic-folder {topic} --work-dir {work_dir} --once --database bans"
         f" --manual-bans {hostile_shop}/manual_bans.parquet"
     )
     run(ban)
     run(f"publish --data-dir {hostile_shop} --topic-folder {topic}")
     run(ban)
-    blacklist = BanLoop(spark, str(work_dir)).blacklist.read().drop("banned_at")
+    blacklist = spark.table("bans.ad_blacklist").drop("banned_at")
     assert_matches_sql(blacklist, hostile_shop, streams_sql.AD_BLACKLIST_STREAM)
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import maintenance
@@ -10,7 +11,16 @@ from shoptrail.plans import ads, ads_sql, loading, loading_sql, streams_sql
 from shoptrail.plans.inputs import Shop
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.blacklist import blacklist_table
-from tests.support import action, assert_matches_sql, assert_rows, bag, frame, line, messages
+from tests.support import (
+    action,
+    assert_matches_sql,
+    assert_rows,
+    bag,
+    conformed,
+    frame,
+    line,
+    messages,
+)
 
 
 def test_a_reload_rewrites_only_its_own_days(spark):
@@ -48,6 +58,21 @@ def test_the_daily_merge_resumes_and_repeats_nothing(spark, hostile_shop, tmp_pa
         assert len(table.batches()) == 4
 
 
+def test_no_date_is_lost_for_coming_after_a_later_one(spark, tmp_path, monkeypatch):
+    def merge(*dates):
+        clicks = [action(date=text, click_category_id=1) for text in dates]
+        maintenance.merge_new_dates(table, conformed(spark, clicks))
+
+    table = maintenance.daily_category_table(spark, str(tmp_path))
+    merge("2019-07-20", "2091-07-20")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(type(table), "upsert")
+        merge("2019-07-21")
+    merge("2019-07-20", "2019-07-21", "2019-07-21", "2019-07-01")
+    merge("2019-07-21", "2091-07-20")
+    assert_rows(table.read(), [(date(2019, 7, 20), "1", 5, 0, 0, date(2091, 7, 20))])
+
+
 def test_a_delivery_of_clicks_counts_once(spark, hostile_shop, tmp_path):
     for _ in range(2):
         counters = ads.ad_counter_upsert(spark, hostile_shop, str(tmp_path))

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,8 +14,15 @@ from shoptrail.operators.actions import conform, encode
 from shoptrail.operators.ad_log import encode_clicks, parse_clicks
 from shoptrail.plans import loading
 from shoptrail.plans.inputs import Shop
+from shoptrail.session import overridden
 from shoptrail.sources import scratch
-from shoptrail.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable, TallyTable
+from shoptrail.sources.batch_tables import (
+    AppendTable,
+    HistoryTable,
+    KeyedTable,
+    SnapshotTable,
+    TallyTable,
+)
 from shoptrail.sources.jdbc import JdbcDatabase
 from shoptrail.sources.topics import FolderTopic, KafkaTopic, kafka_messages
 from shoptrail.sources.warehouse import Warehouse
@@ -36,6 +44,31 @@ def test_loading_replaces_a_table_of_another_shape(spark, tiny_shop, tmp_path):
     assert bag(spark.sql("SELECT * FROM reloaded.user_info")) == bag(Shop(spark, tiny_shop).users())
 
 
+def test_a_session_whose_catalog_is_new_can_load_again(spark, tiny_shop, tmp_path):
+    # A database that knows nothing of the tables in its folder is what a new session starts with.
+    profiles = []
+    for database in ("first_session", "second_session"):
+        Warehouse.open(spark, database, str(tmp_path / "the warehouse"))
+        profiles.append(bag(loading.warehouse_load(spark, tiny_shop, database)))
+    assert profiles[0] == profiles[1]
+    assert spark.catalog.getTable("second_session.user_info").tableType == "MANAGED"
+
+
+def test_a_cohort_of_nine_days_can_skip_the_other_days_of_the_loaded_table(spark, sample_shop):
+    warehouse = Warehouse.open(spark)
+    scaled_down = {"parquet.block.row.count.limit": "500"}
+    with overridden(spark, scaled_down):
+        loading.warehouse_load(spark, sample_shop, warehouse.database)
+    actions, to_read = warehouse.read("user_visit_action"), 0
+    for file in actions.inputFiles():
+        metadata = pq.read_metadata(file)
+        for group in map(metadata.row_group, range(metadata.num_row_groups)):
+            dates = group.column(0).statistics
+            if dates.has_min_max and dates.min <= "2019-07-25" and dates.max >= "2019-07-17":
+                to_read += group.num_rows
+    assert to_read <= 1.2 * actions.where("date BETWEEN '2019-07-17' AND '2019-07-25'").count()
+
+
 def test_a_table_without_its_declared_columns_is_refused(spark, tiny_shop, tmp_path):
     changed = Shop(spark, tiny_shop).raw_actions().drop("city_id").withColumn("page_id", F.lit("1"))
     changed.write.parquet(str(tmp_path / "user_visit_action.parquet"))
@@ -100,6 +133,26 @@ def test_the_start_position_applies_only_to_the_first_run(spark, tmp_path, start
     assert_rows(job.messages().select("value"), [(value,) for value in expected])
 
 
+def test_publishing_reads_only_the_newest_segment_with_messages(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    for values in ("a", "b", ""):
+        topic.publish(spark.createDataFrame([(value,) for value in values], "value string"))
+    for file in tmp_path.glob("segment=0/part-*"):
+        file.write_text("deliberately corrupted for the test")
+    topic.publish(spark.createDataFrame([("c",)], "value string"))
+    newer = spark.read.parquet(f"{tmp_path}/segment=[13]").orderBy("message_id")
+    assert [row.value for row in newer.collect()] == ["b", "c"]
+
+
+def test_both_topics_take_a_backlog_in_bounded_batches(spark, tmp_path):
+    topic, job = FolderTopic(spark, str(tmp_path), batch_bytes_per_core=1), MessageArchive(spark)
+    topic.publish(spark.range(30, numPartitions=3).selectExpr("string(id) AS value"))
+    job.catch_up(topic.subscribe(job.work_dir, "earliest"))
+    assert job.messages().count() == 30
+    assert Path(job.folder("checkpoints/messages/commits/2")).exists()
+    assert "maxOffsetsPerTrigger" in KafkaTopic(spark, "", "clicks").subscription_options("latest")
+
+
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     now = datetime(2019, 7, 20, tzinfo=UTC)
     records = spark.createDataFrame(
@@ -134,7 +187,7 @@ def test_a_keyed_table_upserts_removes_and_ignores_replays(spark, tmp_path, fan_
     assert_rows(table.read(before=3), [("a", None), (None, 3)])
     assert_rows(table.read(before=1), [("a", 1), ("b", 1), (None, 1)])
     assert_rows(table.lookup(pairs(spark, (None, 0), ("z", 0)).select("name")), [(None, 3)])
-    assert any(tmp_path.glob("merged2=*")) == (fan_in == 2)
+    assert any(tmp_path.glob("batch=*_2")) == (fan_in == 2)
 
 
 def test_a_removed_key_stays_removed_when_only_newer_batches_are_merged(spark, tmp_path):
@@ -143,7 +196,7 @@ def test_a_removed_key_stays_removed_when_only_newer_batches_are_merged(spark, t
         table.upsert(pairs(spark, ("old", batch_id)), batch_id)
     table.upsert(pairs(spark), 4, superseded=pairs(spark, ("old", 3)))
     table.upsert(pairs(spark, ("new", 5)), 5)
-    assert (tmp_path / "merged1=5").is_dir()
+    assert (tmp_path / "batch=5_1").is_dir()
     assert_rows(table.read(), [("new", 5)])
 
 
@@ -155,16 +208,36 @@ def test_a_tally_table_adds_each_batch_once(spark, tmp_path):
     assert_rows(table.read(before=3), [("a", 3), (None, 3)])
 
 
-def test_an_append_table_reads_few_folders_however_many_batches_it_has(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), PAIRS, fan_in=3)
+def test_a_history_reads_few_folders_however_many_batches_it_has(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), PAIRS, fan_in=3)
     for batch_id in range(9):
         table.append(pairs(spark, ("same", batch_id // 2)), batch_id)
     assert_rows(table.read(), [("same", batch_id // 2) for batch_id in range(9)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
-def test_a_batch_that_was_skipped_cannot_be_added_later(spark, tmp_path):
+def test_merged_folders_leave_the_listing_and_a_view_stays_current(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], fan_in=3, grace_batches=2)
+    warehouse = Warehouse.open(spark)
+    table.create_view(warehouse, "current")
+    for batch_id in [*range(14), 3]:
+        rows = pairs(spark, ("always", batch_id), (f"only {batch_id}", 1))
+        table.upsert(rows, batch_id, superseded=pairs(spark, (f"only {batch_id - 1}", 1)))
+    for current in (table.read(), warehouse.read("current")):
+        assert_rows(current, [("always", 13), ("only 13", 1)])
+    assert len(list(tmp_path.glob("batch=*"))) <= 8
+
+
+def test_any_reader_gets_the_rows_of_an_append_table(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
+    for batch_id in [0, 1, 1, 2]:
+        table.append(pairs(spark, ("same", batch_id // 2)), batch_id)
+    for rows in (table.read(), pq.read_table(tmp_path, columns=["name", "amount"])):
+        assert_rows(rows, [("same", 0), ("same", 0), ("same", 1)])
+
+
+def test_a_batch_that_was_skipped_cannot_be_added_later(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), PAIRS)
     table.append(pairs(spark), 5)
     with pytest.raises(ValueError, match="later one"):
         table.append(pairs(spark), 4)

@@ -1,18 +1,21 @@
 """The streaming jobs end with the same tables whatever the order, the batches and the failures."""
 
+import inspect
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.plans import streams, streams_sql
+from shoptrail.plans.index import all_jobs
 from shoptrail.plans.inputs import Shop
 from shoptrail.sources.batch_tables import KeyedTable
-from shoptrail.streaming import ad_ingest, ad_totals, live_reports, replay
+from shoptrail.streaming import ad_ingest, ad_totals, live_reports
 from shoptrail.streaming.blacklist import BanLoop
 from shoptrail.streaming.bursts import ClickBursts
 from shoptrail.streaming.conversions import AdConversions
 from shoptrail.streaming.lookups import join_static, on_days_of
+from tests.rehearsal import feed_with_restarts, forget_last_commits, live_feed
 from tests.support import (
     NOON_MILLIS,
     action,
@@ -57,7 +60,7 @@ JOBS = {
     "STREAM_DAILY_AD_COUNTS": (
         [ADS],
         lambda shop, folder: ad_totals.DailyClickCounts(shop.spark, folder),
-        lambda job: job.counters.read(),
+        lambda job: job.counters.read().drop("counter_key"),
     ),
     "STREAM_CITY_AD_COUNTS": (
         [ADS],
@@ -104,14 +107,6 @@ JOBS = {
 }
 
 
-def forget_last_commits(work_dir):
-    """Leave a job as if it had died after writing its last batch but before recording that."""
-    for commits in Path(work_dir).glob("checkpoints/*/commits"):
-        last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("statement", JOBS)
 def test_shuffled_batches_restarts_and_replays(spark, hostile_shop, tmp_path, statement):
     logs, make_job, read_result = JOBS[statement]
@@ -132,7 +127,7 @@ def test_shuffled_batches_restarts_and_replays(spark, hostile_shop, tmp_path, st
 
 def test_an_overtaken_ad_leaves_the_board(spark):
     job = ad_totals.AreaAdBoard(spark, k=1)
-    with replay.live_feed(job) as feed:
+    with live_feed(job) as feed:
         feed(frame(spark, ADS, messages([line("u", "old")])))
         assert_rows(job.board.read().select("ad_id"), [("old",)])
         feed(frame(spark, ADS, messages([line("u", "new"), line("u", "tied")] * 2)))
@@ -144,7 +139,7 @@ def test_a_late_click_joins_two_alerts_into_one(spark):
         return frame(spark, ADS, messages([line("u", str(millis), millis) for millis in moments]))
 
     job = ClickBursts(spark, gap_millis=10, min_clicks=2)
-    with replay.live_feed(job) as feed:
+    with live_feed(job) as feed:
         feed(clicks_at(0, 10, 30, 40, 51))
         assert job.alerts.read().count() == 2
         feed(clicks_at(20))
@@ -154,7 +149,7 @@ def test_a_late_click_joins_two_alerts_into_one(spark):
 def test_a_late_action_undoes_a_move(spark):
     job = live_reports.LivePageConversion(spark)
     deliveries = [[action(0, page_id=1), action(9_000, page_id=2)], [action(4_000, page_id=9)]]
-    replay.feed_with_restarts(job, [frame(spark, ACTIONS, rows) for rows in deliveries])
+    feed_with_restarts(job, [frame(spark, ACTIONS, rows) for rows in deliveries])
     assert_rows(job.rates.read(before=1), [("1->2", 1, 1, 1.0)])
     assert job.rates.read().isEmpty()
 
@@ -189,3 +184,48 @@ def test_a_batch_reads_only_the_history_around_its_own_days(spark, tmp_path, ran
     found = table.read().where(on_days_of(wanted, "hour", "hour", 24, ranges))
     assert_rows(found, [(24 * day + hour, 1) for day in days for hour in range(24)])
     assert "PushedFilters: [Or(" in plan_of(found)
+
+
+def test_every_stream_can_be_given_a_folder_to_resume_from():
+    jobs = [job for job in all_jobs().values() if job.__module__ == streams.__name__]
+    assert all("work_dir" in inspect.signature(job).parameters for job in jobs)
+
+
+@pytest.mark.parametrize("name", ["stream_ad_ingest", "stream_ad_subscribe"])
+def test_a_second_run_in_the_same_folder_repeats_nothing(spark, hostile_shop, tmp_path, name):
+    for _ in range(2):
+        result = getattr(streams, name)(spark, hostile_shop, str(tmp_path))
+    assert_matches_sql(result, hostile_shop, getattr(streams_sql, name.upper()))
+
+
+def test_a_batch_reranks_only_its_own_day_and_area(spark):
+    job = ad_totals.AreaAdBoard(spark, k=2)
+    history = [
+        line("u", ad, day * 86_400_000, area)
+        for day in range(30)
+        for area in "xy"
+        for ad in "aaabbc"
+    ]
+    with live_feed(job) as feed:
+        feed(frame(spark, ADS, messages(history)))
+        feed(frame(spark, ADS, messages([line("u", "c", area="x")] * 3)))
+    written = job.board.read_batch(1)
+    assert_rows(written, [("2019-07-20", "x", "c", 4, 1), ("2019-07-20", "x", "a", 3, 2)])
+    assert job.board.read().count() == 30 * 2 * 2
+
+
+@pytest.mark.parametrize("days", [3, 30])
+def test_fitting_a_batch_in_reads_the_same_however_long_the_history(spark, monkeypatch, days):
+    def surroundings(stored, new):
+        read.append((stored.count(), "PushedFilters: [Or(" in plan_of(stored)))
+        return original(stored, new)
+
+    read, original = [], live_reports._surroundings
+    monkeypatch.setattr(live_reports, "_surroundings", surroundings)
+    history = [action(-3_600 * hours, page_id=1) for hours in range(1, 24 * days)]
+    history += [action(-3_600 * 50, session_id="paused", page_id=2)]
+    batch = [action(0, page_id=2), action(0, session_id="paused", page_id=3)]
+    job = live_reports.LivePageConversion(spark)
+    feed_with_restarts(job, [frame(spark, ACTIONS, rows) for rows in (history, batch)])
+    assert read[-1] == (3, True)
+    assert_rows(job.rates.read().select("page_flow", "moves"), [("1->2", 1), ("2->3", 1)])
