@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.frames import WORD, computed_once, doc_id, whole_text
 from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -28,8 +29,8 @@ log = logging.getLogger(__name__)
 # Newton's method stops at this relative error; the rounding makes up for what is left.
 TOLERANCE = 1e-4
 MAX_NEWTON_STEPS = 100
-# Each source's priorities are counted in this many ranges, of which only one is sorted.
-PRIORITY_RANGES = 4096
+# Priorities are whole numbers of so many bits. A pass settles one digit of every threshold.
+PRIORITY_BITS, DIGIT_BITS = 48, 8
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
@@ -104,10 +105,11 @@ def _rated(sizes: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _priority() -> Column:
-    """The order in which rates are rounded up. It is below 1/2 as often as their fraction says."""
+    """The order of rounding up. A rate is in the lower half as often as its fraction says."""
     fraction, draw = F.col("rate") % 1, F.col("draw")
     against = draw * (1 - fraction)
-    return F.when(fraction > 0, against / (against + fraction * (1 - draw)))
+    share = against / (against + fraction * (1 - draw))
+    return F.when(fraction > 0, F.floor(share * (2**PRIORITY_BITS - 1)))
 
 
 def _capped_share(sources: DataFrame, scale: float, max_copies: int) -> Column:
@@ -163,34 +165,31 @@ def _newton_step(evaluated: DataFrame, unsolved: Column) -> DataFrame:
 
 
 def _with_thresholds(sizes: DataFrame, tilts: DataFrame) -> DataFrame:
-    """Find per source the priority up to which rounding up brings it nearest to its target."""
+    """Find per source the priority up to which rounding up brings it nearest to its target.
+
+    This is a radix selection, so nothing is sorted but each source's sums by digit.
+    """
     rated = _rated(sizes, tilts).withColumn("priority", _priority())
-    rated = rated.withColumn("range", F.floor(F.col("priority") * PRIORITY_RANGES))
-    ranges = rated.groupBy("source", "target", "range").agg(
-        F.sum(F.floor("rate") * F.col("size")).alias("certain"),
-        F.sum(F.when(F.col("priority").isNotNull(), F.col("size"))).alias("optional"),
-    )
-    source = Window.partitionBy("source")
-
-    def earlier(order: str) -> Column:
-        return F.sum("optional").over(source.orderBy(order)) - F.col("optional")
-
-    missing = F.col("target") - F.sum("certain").over(source) - earlier("range")
-    last_ranges = materialize(
-        ranges.withColumn("missing", missing)
-        .where((F.col("missing") > 0) & F.col("range").isNotNull())
-        .groupBy("source")
-        .agg(F.max("range").alias("range"), F.min("missing").alias("missing")),
-        "last_ranges",
-    )
-    helps = earlier("priority") + F.col("optional") / 2 < F.col("missing")
-    reached = F.when(helps, F.col("priority")).otherwise(F.col("range") / PRIORITY_RANGES)
-    thresholds = (
-        join_lookup(rated, last_ranges, ["source", "range"])
-        .groupBy("source", "range", "missing", "priority")
-        .agg(F.sum("size").alias("optional"))
-        .withColumn("reached", reached)
-        .groupBy("source")
-        .agg(F.max("reached").alias("threshold"))
+    search = rated.groupBy("source").agg(
+        F.expr("max(target) - sum(floor(rate) * size) AS missing"), F.lit(0).alias("prefix")
     )
+    earlier = F.sum("words").over(Window.partitionBy("source").orderBy("prefix")) - F.col("words")
+    for bits in range(PRIORITY_BITS, 0, -DIGIT_BITS):
+        prefixed = rated.withColumn("prefix", F.shiftright("priority", bits))
+        longer = F.shiftright("priority", bits - DIGIT_BITS).alias("prefix")
+        needed = (
+            join_lookup(prefixed, search, ["source", "prefix"])
+            .groupBy("source", "missing", longer)
+            .agg(
+                F.sum("size").alias("words"),
+                F.min("priority").alias("low"),
+                F.max("priority").alias("high"),
+            )
+            .withColumn("missing", F.col("missing") - earlier)
+            .where(F.col("missing") > 0)
+        )
+        search = materialize(top_k_per_group(needed, ["source"], [F.desc("prefix")], 1), "digits")
+        if search.where(F.col("low") < F.col("high")).isEmpty():
+            break
+    thresholds = search.selectExpr("source", "if(words / 2 < missing, low, low - 1) AS threshold")
     return materialize(join_lookup(tilts, thresholds, ["source"], "left"), "mix_plan")
