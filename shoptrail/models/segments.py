@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.ranking import with_position
 from shoptrail.session import width_for
 from shoptrail.sources.scratch import cached, fresh_folder, materialize
 
@@ -35,8 +36,7 @@ def segment_shoppers(
 
 
 def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
-    axis = F.row_number().over(Window.orderBy("category")) - 1
-    axes = materialize(shares.select("category").distinct().withColumn("axis", axis), "axes")
+    axes = with_position(shares.select("category").distinct(), ["category"], "axis")
     dimensions = axes.count()
     if not dimensions:
         return shares.select("user_id", F.lit(0).alias("segment"))
@@ -45,7 +45,7 @@ def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     sparse = F.struct(
         F.lit(0).cast("byte").alias("type"),
         F.lit(dimensions).alias("size"),
-        F.col("entries.axis").alias("indices"),
+        F.col("entries.axis").cast("array<int>").alias("indices"),
         F.col("entries.share").alias("values"),
     )
     spark, path = shares.sparkSession, fresh_folder(shares.sparkSession, "category_vectors")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_lookup
+from shoptrail.sources.scratch import materialize
 
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -50,3 +51,19 @@ def with_rank(rows: DataFrame, groups: Sequence[str], count: str, name: str) ->
         .select(*groups, count, rank.cast("int").alias(name))
     )
     return join_lookup(rows, ranks, [*groups, count])
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 in some order. Only one count per partition meets in a single task."""
+    placed = rows.orderBy(*order).withColumns(
+        {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    )
+    placed = materialize(placed, "ordered_rows")
+    earlier = F.sum("rows").over(Window.orderBy("_part")) - F.col("rows")
+    shifts = (
+        placed.groupBy("_part")
+        .agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
+        .select("_part", (earlier - F.col("first")).alias("_shift"))
+    )
+    position = (F.col("_id") + F.col("_shift")).alias(name)
+    return placed.join(shifts, "_part").select(*rows.columns, position)

@@ -9,10 +9,11 @@ from shoptrail.graphs import propagation
 from shoptrail.operators import bans, categories, regions, trails
 from shoptrail.operators.cohorts import within_dates
 from shoptrail.operators.joins import join_lookup
+from shoptrail.operators.ranking import with_position
 from shoptrail.plans.inputs import STANDARD_COHORT, Shop
 from shoptrail.session import SHUFFLE_SETTING, overridden
 from shoptrail.sources.warehouse import Warehouse
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -65,6 +66,13 @@ def test_top_lists_are_cut_before_the_shuffle(shop):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(bans.first_crossings(shop.ad_clicks())))
 
 
+def test_rows_are_numbered_across_many_partitions(spark):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_position(spark.range(500), [F.desc("id")], "position")
+    assert len(numbered.inputFiles()) > 1
+    assert_rows(numbered, [(number, 499 - number) for number in range(500)])
+
+
 def test_tables_that_can_grow_are_never_forced_into_a_broadcast(spark, shop):
     with overridden(spark, NO_BROADCASTS):
         for rows in (
