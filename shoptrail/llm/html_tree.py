@@ -53,6 +53,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SERIAL_NUMBER = re.compile(r"[-_]\d{3,}|\d{5,}")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 
 
@@ -120,7 +121,7 @@ def _read_attributes(attributes: str, is_container: bool) -> tuple[str, frozense
     """An element's label, the words of its class, id and role, and whether it is hidden."""
     values = defaultdict(str)
     values.update((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(attributes))
-    label = values["class"] or (values["id"] if is_container else "")
+    label = _SERIAL_NUMBER.sub("", values["class"] or (values["id"] if is_container else ""))
     words = re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", "{class} {id} {role}".format_map(values))
     hidden = "hidden" in values or "display:none" in values["style"].replace(" ", "")
     return label, frozenset(word.lower().rstrip(string.digits) for word in words), hidden
