@@ -1,8 +1,9 @@
 """The corpus operators as jobs over a data folder, with their production parameters."""
 
 import os
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import (
@@ -15,7 +16,9 @@ from shoptrail.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    tool_calls,
 )
+from shoptrail.operators.ranking import with_position
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # The sources, in code point order with null last, take these weights in turn.
@@ -75,10 +78,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_mix(sizes: DataFrame) -> DataFrame:
     """The plan for 150% of all words, with `SOURCE_WEIGHTS` and at most two copies."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[turn % len(SOURCE_WEIGHTS)]
-    weights = sizes.select("source").distinct().withColumn("weight", weight)
-    return mixing.plan_mix(sizes, weights, scale=1.5, max_copies=2)
+    sources = with_position(sizes.select("source").distinct(), [F.asc_nulls_last("source")], "turn")
+    weight = F.lit(list(SOURCE_WEIGHTS))[(F.col("turn") % len(SOURCE_WEIGHTS)).cast("int")]
+    return mixing.plan_mix(sizes, sources.withColumn("weight", weight), scale=1.5, max_copies=2)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +98,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.cut_pieces(documents, tokenizer_file)
+
+
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece goes in sequences of 1024 tokens, with a checksum in place of its ids."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_pieces(documents, tokenizer_file)
+    pieces = _pieces(documents, tokenizer_dir)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -110,6 +116,21 @@ def packed_pieces(
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All documents as packed sequences of token ids."""
+    pieces = _pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
+
+
+def formatted_chats(
+    spark: SparkSession, data_dir: str, tools: Mapping[str, tool_calls.Schema] | None = None
+) -> DataFrame:
+    """Each conversation as canonical JSON, with its calls of `tools` linked and checked."""
+    return tool_calls.format_chats(read_table(spark, data_dir, "conversations"), tools or {})
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
