@@ -9,8 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.session import overridden, runs_in_one_process
 
@@ -69,18 +68,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
     They are computed at once, so that joins in the block are planned from their real size.
     """
-    with cached_summary(rows, F.count("*")):
+    with cached_on_first_use(rows):
+        rows.count()
         yield rows
 
 
 @contextmanager
-def cached_summary(rows: DataFrame, *aggregates: Column) -> Iterator[Row]:
-    """Like `cached`, but yield some aggregates, which the same pass computes."""
+def cached_on_first_use(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, for a block whose first action reads all rows anyway."""
     # Otherwise Spark would neither merge small partitions nor split skewed ones in the last stage.
     adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     with overridden(rows.sparkSession, adaptive):
         rows.persist()
     try:
-        yield rows.agg(*aggregates).first()
+        yield rows
     finally:
         rows.unpersist()

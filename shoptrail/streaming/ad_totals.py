@@ -10,7 +10,7 @@ from shoptrail.operators.ad_log import parse_clicks
 from shoptrail.operators.bans import BAN_THRESHOLD, daily_counters, over_threshold
 from shoptrail.operators.ranking import top_k_with_ties
 from shoptrail.sources.batch_tables import KeyedTable
-from shoptrail.sources.scratch import cached_summary
+from shoptrail.sources.scratch import cached_on_first_use
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.lookups import join_static
@@ -105,7 +105,8 @@ class AreaAdBoard(StreamJob):
         self.board.create_view(warehouse, "area_ad_board")
 
     def _rerank(self, changed: DataFrame, batch_id: int) -> None:
-        with cached_summary(changed, F.collect_set("day")) as (days,):
+        with cached_on_first_use(changed):
+            days = changed.agg(F.collect_set("day")).first()[0]
             old = self.board.lookup(changed.select("day", "area"), before=batch_id)
             old = old.where(F.col("day").isin(days)).drop("click_rank")
             contenders = changed.unionByName(old).groupBy(*self.board.keys)

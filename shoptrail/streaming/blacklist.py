@@ -20,7 +20,7 @@ from shoptrail.operators.joins import join_lookup
 from shoptrail.session import side_by_side
 from shoptrail.sources import files
 from shoptrail.sources.batch_tables import KeyedTable, TallyTable, write_atomically
-from shoptrail.sources.scratch import cached_summary
+from shoptrail.sources.scratch import cached_on_first_use
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.sinks import appending, read_appended, updating
@@ -147,39 +147,45 @@ class BanLoop(StreamJob):
         return stored.withColumns(counter_fields(F.col("counter_key"))).drop("counter_key")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        standing = self._standing_bans(batch_id)
-        with cached_summary(standing, F.bool_or("changed")) as (edited,):
-            ticks = _judge(_per_tick(batch), standing)
-            suspect = F.expr(_MAY_EARN_BAN) & (F.expr(_ALL_ARRIVED) >= self.threshold)
-            with cached_summary(ticks, F.collect_set("day"), F.bool_or(suspect)) as (days, due):
-                dropped = (F.col("dropped_clicks") > 0) & F.col("day").isin(days)
-                losses = self.totals.read(batch_id, dropped).select(*COUNTER_KEYS, "dropped_clicks")
-                judged = ticks.join(losses, list(COUNTER_KEYS), "left").fillna(0, "dropped_clicks")
-                if edited or due:
-                    edits = standing.where("changed").drop("changed")
-                    earned = self._update_blacklist(judged, edits, batch_id)
-                    judged = _judge(judged.drop("origin", "banned_at"), earned)
-                store = {"totals": self.totals.upsert, "accounts": self.accounts.add}
-                side_by_side(
-                    lambda name, rows: store[name](rows, batch_id),
-                    {"totals": _new_totals(judged), "accounts": _per_user(judged)},
-                )
+        with (
+            cached_on_first_use(self._standing_bans(batch_id)) as standing,
+            cached_on_first_use(_judge(_per_tick(batch), standing)) as ticks,
+        ):
+            edits = standing.where("changed")
+            days, may_change_bans = (
+                ticks.selectExpr("day", f"{_MAY_EARN_BAN} AND {_ALL_ARRIVED} >= {self.threshold}")
+                .union(edits.selectExpr("NULL", "changed"))
+                .toDF("day", "due")
+                .selectExpr("collect_set(day)", "bool_or(due)")
+                .first()
+            )
+            dropped = F.expr("dropped_clicks > 0") & F.col("day").isin(days)
+            losses = self.totals.read(batch_id, dropped).drop("counter_key", "click_count")
+            judged = ticks.join(losses, list(COUNTER_KEYS), "left").fillna(0, "dropped_clicks")
+            if may_change_bans:
+                earned = self._update_blacklist(judged, edits.drop("changed"), batch_id)
+                judged = _judge(judged.drop("origin", "banned_at"), earned)
+            store = {
+                "totals": lambda rows: self.totals.upsert(_new_totals(rows), batch_id),
+                "accounts": lambda rows: self.accounts.add(_per_user(rows), batch_id),
+            }
+            side_by_side(lambda name, rows: store[name](rows), dict.fromkeys(store, judged))
 
     def _standing_bans(self, batch_id: int) -> DataFrame:
         """The blacklist with the staff's edits marked `changed`. A lifted ban has no `origin`."""
         listed = self.blacklist.read(before=batch_id)
         if not self.manual_bans:
             return listed.withColumn("changed", F.lit(False))
-        entry = F.struct("origin", "banned_at")
         staff = manual_entries(self.manual_bans(), self.from_added_at)
-        current = F.when(F.col("old.origin") == "threshold", F.col("old")).otherwise(F.col("new"))
         return (
-            listed.select("user_id", entry.alias("old"))
-            .unionByName(staff.select("user_id", entry.alias("new")), allowMissingColumns=True)
+            listed.selectExpr("user_id", "struct(origin, banned_at) AS old", "NULL AS new")
+            .union(staff.selectExpr("user_id", "NULL", "struct(origin, banned_at)"))
             .groupBy("user_id")
-            .agg(F.min("old").alias("old"), F.min("new").alias("new"))
-            .withColumn("now", current)
-            .select("user_id", "now.*", (~F.col("now").eqNullSafe(F.col("old"))).alias("changed"))
+            .agg(
+                F.expr("min(old) AS old"),
+                F.expr("if(min(old).origin = 'threshold', min(old), min(new)) AS now"),
+            )
+            .selectExpr("user_id", "now.*", "now IS DISTINCT FROM old AS changed")
         )
 
     def _update_blacklist(self, judged: DataFrame, edits: DataFrame, batch_id: int) -> DataFrame:
@@ -206,13 +212,17 @@ def _per_tick(batch: DataFrame) -> DataFrame:
     A counter thus has one row per tick however fast its user clicks, or one without any clicks if
     it has just been inherited.
     """
-    counter, running = Window.partitionBy(*COUNTER_KEYS), ("arrived", "inherited")
+    over_counter = f"OVER (PARTITION BY {', '.join(COUNTER_KEYS)})"
     return (
-        batch.groupBy(*COUNTER_KEYS, "clicker", "tick")
-        .agg(F.count("tick").alias("clicks"), *(F.max(name).alias(name) for name in running))
-        .withColumns({name: F.max(name).over(counter) for name in running})
+        batch.groupBy(*batch.columns)
+        .agg(F.expr("count(tick) AS clicks"))
+        .selectExpr(
+            "* EXCEPT (arrived, inherited)",
+            f"max(arrived) {over_counter} AS arrived",
+            f"max(inherited) {over_counter} AS inherited",
+            "clicks AS counted",
+        )
         .where("clicks > 0 OR arrived = 0")
-        .withColumn("counted", F.col("clicks"))
     )
 
 
