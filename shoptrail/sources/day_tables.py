@@ -44,10 +44,12 @@ class DayTable:
     def data_files(self) -> DataFrame:
         """The `day`, `name` and `length` of each data file, as a stored table."""
         files.make_folder(self.spark, self.path)
-        layout = "path string, modificationTime timestamp, length long, content binary, day string"
-        listing = self.spark.read.format("binaryFile").schema(layout).load(self.path)
-        name = F.substring_index("path", "/", -1).alias("name")
-        return materialize(listing.select("day", name, "length"), "data_files")
+        listing = self.spark.read.format("binaryFile").load(self.path).select(
+            F.regexp_extract("path", "/day=([^/]+)/[^/]+$", 1).alias("day"),
+            F.substring_index("path", "/", -1).alias("name"),
+            "length",
+        )
+        return materialize(listing, "data_files")
 
     def compact(self, first_open_day: date, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         """Rewrite the earlier days that have more files than their size calls for.
