@@ -7,7 +7,8 @@ a node of that depth in any tree.
 Candidates are never listed as pairs. Each text has one *home*, its most crowded node, and a home is
 cut into blocks of bounded size. A *tile* is two blocks, or one block with itself, and holds those
 of their texts that share a node with the other's home. So every candidate pair lies in exactly
-one tile, however many trees propose it.
+one tile, however many trees propose it. Texts that are known to form a *clique* have that as their
+home instead, and no tile brings them together.
 """
 
 from dataclasses import dataclass
@@ -23,12 +24,13 @@ from shoptrail.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Forest:
-    """The shape of a forest, and the expected size of a block in texts or in shingles."""
+    """The shape of a forest, the expected size of a block, and how many texts make a crowd."""
 
     trees: int = 32
     depth: int = 8
     block_texts: int = 1024
     block_shingles: int = 1_000_000
+    crowd: int = 128
 
     def chance(self, similarity: float, depth: int) -> float:
         """How likely two texts of some similarity are to be candidates at a depth."""
@@ -57,21 +59,42 @@ class Forest:
         in_company = leaves.join(broadcast_if_small(shared), "node", "semi").drop("node")
         return materialize(in_company.orderBy("tree", "path", "text_id"), "forest")
 
-    def tiles(self, tries: DataFrame, depth: int, texts: DataFrame) -> DataFrame:
+    def anchors(self, tries: DataFrame, depth: int) -> DataFrame:
+        """For each text under a node with more than a `crowd`, the most central text around it.
+
+        A text is central if its nodes are large. Near copies share most of their nodes with their
+        original, so they all choose that, or the same copy, as their `anchor`.
+        """
+        leaves = tries.select("text_id", "salt", _node(depth))
+        crowded = _shared_nodes(leaves).where(F.col("members") > self.crowd)
+        visits = materialize(join_lookup(leaves, crowded, ["node"]), "crowded_leaves")
+        centrality = visits.groupBy("text_id").agg(F.sum("members").alias("centrality"))
+        leaders = (
+            visits.join(centrality, "text_id")
+            .groupBy("node")
+            .agg(F.max(F.struct("centrality", "salt", "text_id")).alias("leader"))
+        )
+        led = join_lookup(visits, leaders, ["node"])
+        return led.groupBy("text_id").agg(F.max("leader").text_id.alias("anchor"))
+
+    def tiles(
+        self, tries: DataFrame, depth: int, texts: DataFrame, cliques: DataFrame
+    ) -> DataFrame:
         """Repeat `texts` for each tile (`low`, `high`) they are in, with their own `block`."""
         leaves = tries.select("text_id", "salt", "n_shingles", _node(depth))
-        homes = self._homes(leaves)
+        homes = self._homes(leaves, cliques)
         visits = leaves.select("text_id", "node").join(homes, "text_id")
         guests = visits.groupBy("node").agg(F.collect_set("home").alias("homes"))
         met = (
             join_lookup(visits, guests, ["node"])
-            .groupBy("text_id", "block")
+            .groupBy("text_id", "block", "clique")
             .agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
         )
         other = F.xxhash64("home.node", "part")
         return (
             texts.join(met, "text_id")
             .withColumn("home", F.explode("homes"))
+            .where(~F.col("home.node").eqNullSafe(F.col("clique")))
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("home.parts") - 1)))
             .select(
                 F.least("block", other).alias("low"),
@@ -81,20 +104,24 @@ class Forest:
             )
         )
 
-    def _homes(self, leaves: DataFrame) -> DataFrame:
-        """Each candidate's `home` and `block`.
+    def _homes(self, leaves: DataFrame, cliques: DataFrame) -> DataFrame:
+        """Each candidate's `home` and `block`, given the `root` of the texts in cliques.
 
-        A home is at least as crowded as every node its texts visit, so no node sees more homes
-        than the square root of the number of leaves.
+        A home is at least as crowded as every node its texts visit, so besides cliques, no node
+        sees more homes than the square root of the number of leaves.
         """
-        crowded = join_lookup(leaves, _shared_nodes(leaves), ["node"])
-        settled = crowded.groupBy("text_id", "salt", "n_shingles").agg(
-            F.max(F.struct("members", "node")).node.alias("node")
+        settled = (
+            join_lookup(leaves, _shared_nodes(leaves), ["node"])
+            .groupBy("text_id", "salt", "n_shingles")
+            .agg(F.max(F.struct("members", "node")).node.alias("node"))
+            .join(cliques.select("text_id", F.xxhash64("root").alias("clique")), "text_id", "left")
+            .withColumn("node", F.coalesce("clique", "node"))
         )
         load = 1 / self.block_texts + F.col("n_shingles") / self.block_shingles
         widths = settled.groupBy("node").agg(F.ceil(F.sum(F.least(load, F.lit(1)))).alias("parts"))
         homes = join_lookup(settled, widths, ["node"]).select(
             "text_id",
+            "clique",
             F.struct("node", "parts").alias("home"),
             F.xxhash64("node", F.pmod("salt", "parts")).alias("block"),
         )

@@ -5,8 +5,9 @@ there is verified exactly, tile by tile. The search starts with whole paths. The
 tell how many it is likely to have missed, and the prefixes are shortened until that estimate
 reaches the target recall.
 
-A tile returns link counts and a spanning forest, never pairs. A group of near copies therefore
-yields one row per member and tile, although counting its links compares all its members.
+A tile returns link counts and a spanning forest, never pairs. In a large group of near copies, each
+member is first compared with one anchor. Jaccard distance is a metric, so those within half the
+allowed distance are all linked to each other, and only the rest need tiles.
 """
 
 import logging
@@ -28,8 +29,8 @@ from shoptrail.llm.batches import (
 )
 from shoptrail.llm.frames import Batches, broadcast_if_small, doc_id, map_batches, whole_text
 from shoptrail.llm.lsh_forest import Forest
-from shoptrail.llm.shingles import jaccard_matrix, minhash_labels, shingle_hashes
-from shoptrail.operators.joins import join_lookup
+from shoptrail.llm.shingles import jaccard, jaccard_matrix, minhash_labels, shingle_hashes
+from shoptrail.operators.joins import join_lookup, with_group_totals
 from shoptrail.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -43,12 +44,14 @@ def jaccard_classes(
     shingle_words: int = 5,
     target_recall: float = 0.9999,
     forest: Forest = Forest(),
+    count_links: bool = True,
 ) -> DataFrame:
     """Link rows whose similarity is `threshold` or more, and group them through chains of links.
 
     Returns per input row `doc_id`, `class_id` (the least id of its class), `n_links` (the other
     rows it is linked to, exact copies included), `class_size`, the text's `digest`, and
-    `is_first`, which marks the one id and text that stand for the class.
+    `is_first`, which marks the one id and text that stand for the class. Without `count_links`
+    there is no `n_links`, and texts linked to the same anchor need not be compared at all.
 
     Words are lower-cased and split at ASCII white space, over the whole text however long. A text
     with too few words is one shingle, and null, empty and blank texts are all linked. Repeated rows
@@ -76,16 +79,20 @@ def jaccard_classes(
     shortest = forest.depth_for(target_recall, {threshold: 1})
     tries = forest.plant(distinct.withColumn("salt", F.xxhash64("digest")), shortest)
     candidates = _shingle_sets(keyed, texts.join(tries, "text_id", "semi"), shingle_words)
+    closeness = (1 + threshold) / 2 if count_links else threshold
+    cliques = _cliques(candidates, forest.anchors(tries, shortest), closeness)
 
     depth = forest.depth
     while True:
-        links = _verify(forest.tiles(tries, depth, candidates), threshold)
+        links = _verify(forest.tiles(tries, depth, candidates, cliques), threshold)
         expected = _expected_links(links, forest, depth, threshold)
         needed = max(forest.depth_for(target_recall, expected), shortest)
         log.info("searched prefixes of %d labels; the target recall needs %d", depth, needed)
         if needed >= depth:
-            return _classify(rows, texts, links)
+            break
         depth = needed
+    classes = _classify(rows, texts, links.drop("weakest").unionByName(_clique_links(cliques)))
+    return classes if count_links else classes.drop("n_links")
 
 
 def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
@@ -138,6 +145,30 @@ def _shingle_sets(keyed: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return materialize(map_batches(once, distinct_shingles, schema), "shingle_sets")
 
 
+def _cliques(candidates: DataFrame, anchors: DataFrame, closeness: float) -> DataFrame:
+    """The texts that are more similar than `closeness` to their anchor, which is their `root`."""
+
+    def keep_close(batches: Batches) -> Batches:
+        for batch in batches:
+            close = [
+                jaccard(*(np.frombuffer(some.as_buffer(), np.uint64) for some in pair)) > closeness
+                for pair in zip(batch["shingles"], batch["centre"])
+            ]
+            yield batch.select(["text_id", "root", "copies"]).filter(pa.array(close, pa.bool_()))
+
+    anchors = materialize(anchors.withColumnRenamed("anchor", "root"), "anchors")
+    centres = candidates.selectExpr("text_id AS root", "shingles AS centre")
+    centres = centres.join(anchors.select("root").distinct(), "root")
+    pairs = join_lookup(candidates.join(anchors, "text_id"), centres, ["root"])
+    close = map_batches(pairs, keep_close, "text_id long, root long, copies long")
+    return materialize(close.repartition("text_id"), "cliques")
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    sized = with_group_totals(cliques, ["root"], total="copies")
+    return sized.selectExpr("text_id", "root", "total - copies AS links")
+
+
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
     def verify_tiles(batches: Batches) -> Batches:
         found = []

@@ -45,6 +45,12 @@ def minhash_labels(hashes: np.ndarray, sizes: np.ndarray, permutations: int) ->
     return (least.T >> 1).astype(LABEL, order="C")
 
 
+def jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    """The exact similarity of two sets of shingles."""
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared / (len(one) + len(other) - shared)
+
+
 def jaccard_matrix(
     shingles: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:

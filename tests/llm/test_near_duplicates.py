@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptrail.llm import queries
+from shoptrail.llm import frames, near_duplicates, queries
 from shoptrail.llm.lsh_forest import Forest
 from shoptrail.llm.near_duplicates import jaccard_classes, keep_one_per_class
 from shoptrail.llm.shingles import minhash_labels, shingle_hashes
+from shoptrail.session import overridden
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, sample_rows, with_clashes
-from tests.support import assert_rows, bag
+from tests.support import assert_rows, bag, plan_of
 
 
 def shingles_of(text):
@@ -82,13 +83,29 @@ def test_crowded_nodes_are_cut_into_blocks_without_losing_a_link(spark, caplog):
     rows = [(n, edited(prose("base", 200), n, n % 5)) for n in range(150)]
     rows += [(200 + n, f"{prose('passage', 90)} {prose(n, 8 + n % 30)}") for n in range(150)]
     with caplog.at_level(logging.INFO, "shoptrail.llm.near_duplicates"):
-        forest = Forest(depth=16, block_texts=16)
+        forest = Forest(depth=16, block_texts=16, crowd=16)
         classes = jaccard_classes(documents(spark, rows), target_recall=0.999999, forest=forest)
     assert_rows(classes.select("doc_id", "class_id", "n_links"), classes_by_all_pairs(rows)[0])
     searched = [record.args[0] for record in caplog.records if "prefixes" in record.msg]
     assert searched[0] == 16 > searched[-1]
 
 
+@pytest.mark.parametrize(("edits", "count_links"), [(1, True), (3, False)])
+def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch, edits, count_links):
+    def verify(tiles, threshold):
+        compared.append(tiles.count())
+        return original(tiles, threshold)
+
+    compared, original = [], near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", verify)
+    rows = [(n, edited(prose("base", 150), n, edits if n else 0)) for n in range(4000)]
+    forest = Forest(block_texts=100)
+    classes = jaccard_classes(documents(spark, rows), forest=forest, count_links=count_links)
+    summary = (0, 3999, 4000) if count_links else (0, 4000)
+    assert bag(classes.drop("doc_id", "is_first", "digest")) == {summary: 4000}
+    assert max(compared) < len(rows)
+
+
 def test_a_lower_threshold_takes_shorter_prefixes(spark):
     rows = [(n, edited(prose(n // 3, 120), n, 2 + n % 7)) for n in range(90)]
     classes = jaccard_classes(documents(spark, rows), threshold=0.5)
@@ -104,3 +121,12 @@ def test_no_documents_give_no_classes(spark):
 def test_the_job_finds_every_link_of_the_sample(spark, sample_shop):
     expected, _ = classes_by_all_pairs(sample_rows(sample_shop, "documents", "doc_id", "text"))
     assert_rows(queries.duplicate_classes(spark, sample_shop), expected)
+
+
+def test_the_join_also_works_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+    rows = [(n, edited(prose(n % 20, 150), n, n % 2)) for n in range(50)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = keep_one_per_class(documents(spark, rows), jaccard_classes(documents(spark, rows)))
+        assert "Broadcast" not in plan_of(kept)
+        assert_rows(kept.select("doc_id", "text"), rows[:20])
