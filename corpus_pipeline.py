@@ -23,7 +23,8 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id from each group of exact and near copies."""
-    return near_duplicates.keep_one_per_class(docs, near_duplicates.jaccard_classes(docs))
+    classes = near_duplicates.jaccard_classes(docs, count_links=False)
+    return near_duplicates.keep_one_per_class(docs, classes)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
