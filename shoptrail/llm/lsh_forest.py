@@ -26,7 +26,7 @@ from shoptrail.sources.scratch import materialize
 class Forest:
     """The shape of a forest, the expected size of a block, and how many texts make a crowd."""
 
-    trees: int = 32
+    trees: int = 40
     depth: int = 8
     block_texts: int = 1024
     block_shingles: int = 1_000_000

@@ -42,7 +42,7 @@ def jaccard_classes(
     documents: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    target_recall: float = 0.9999,
+    target_recall: float = 0.99999,
     forest: Forest = Forest(),
     count_links: bool = True,
 ) -> DataFrame:
