@@ -13,7 +13,7 @@ from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.batch_tables import AppendTable
 from shoptrail.sources.day_tables import DayTable
 from shoptrail.streaming.job import StreamJob
-from shoptrail.streaming.sinks import appending, once_per_batch, read_appended
+from shoptrail.streaming.sinks import appending, once_per_batch, read_appended, updating
 
 CLICK_SCHEMA = "ts bigint, area string, city string, user_id string, ad_id string"
 
@@ -66,17 +66,16 @@ class ResendFilter(StreamJob):
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         # `dropDuplicates` would send a flood of copies to one task; an aggregate merges them before
-        # the shuffle. In a stream, the current time is that of the batch, also when it is replayed.
-        first_sightings = (
-            parse_clicks(messages)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*CLICK_FIELDS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        writer = first_sightings.writeStream.outputMode("update")
-        return {"clicks": writer.foreachBatch(once_per_batch(self.clicks, self.clicks.append))}
+        # the shuffle.
+        clicks = parse_clicks(messages).select(*CLICK_FIELDS)
+        so_far = clicks.groupBy(*CLICK_FIELDS).agg(F.count("*").alias("copies"))
+        balance = so_far.unionByName(clicks.withColumn("copies", F.lit(-1)))
+        return {"clicks": updating(balance, once_per_batch(self.clicks, self._append_new))}
+
+    def _append_new(self, balance: DataFrame, batch_id: int) -> None:
+        """A click is new if its copies so far, less those of this batch, come to nothing."""
+        earlier = balance.groupBy(*CLICK_FIELDS).agg(F.sum("copies").alias("copies"))
+        self.clicks.append(earlier.where("copies = 0").drop("copies"), batch_id)
 
 
 class ManualBanFilter(StreamJob):

@@ -1,15 +1,17 @@
 """The streaming jobs end with the same tables whatever the order, the batches and the failures."""
 
 import inspect
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoptrail.plans import streams, streams_sql
 from shoptrail.plans.index import all_jobs
 from shoptrail.plans.inputs import Shop
-from shoptrail.sources.batch_tables import KeyedTable
+from shoptrail.sources.batch_tables import AppendTable, KeyedTable
 from shoptrail.streaming import ad_ingest, ad_totals, live_reports
 from shoptrail.streaming.blacklist import BanLoop
 from shoptrail.streaming.bursts import ClickBursts
@@ -125,6 +127,28 @@ def test_shuffled_batches_restarts_and_replays(spark, hostile_shop, tmp_path, st
     assert_matches_sql(result, hostile_shop, getattr(streams_sql, statement))
 
 
+def test_a_resend_is_caught_when_two_batches_have_the_same_time(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("the table is out of reach")
+
+    def delivery(*ads):
+        return frame(spark, ADS, messages([line("u", ad) for ad in ads]))
+
+    job = ad_ingest.ResendFilter(spark, str(tmp_path))
+    feed_with_restarts(job, [delivery("old", "old")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(AppendTable, "append", fail)
+        feed_with_restarts(job, [delivery("old", "new", "new")])
+
+    # The unfinished batch is taken up again with the time that its checkpoint records.
+    offsets, stamp = tmp_path / "checkpoints/clicks/offsets", re.compile(r'"batchTimestampMs":\d+')
+    first, second = ((offsets / batch).read_text() for batch in "01")
+    (offsets / "1").write_text(stamp.sub(stamp.search(first)[0], second))
+    (offsets / ".1.crc").unlink(missing_ok=True)
+    feed_with_restarts(job, [delivery("new")])
+    assert_rows(job.clicks.read().select("ad_id"), [("old",), ("new",)])
+
+
 def test_an_overtaken_ad_leaves_the_board(spark):
     job = ad_totals.AreaAdBoard(spark, k=1)
     with live_feed(job) as feed:
