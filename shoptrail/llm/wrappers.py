@@ -9,6 +9,7 @@ too, since those often vary like content.
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from shoptrail.llm.html_tree import (
 
 # Siblings of one shape are a repeated item. Nameless containers are told apart up to this many.
 DISTINCT_NAMELESS = 4
+# Two very long lists of siblings are matched in runs of this many, which keeps the time linear.
+SIBLINGS_AT_ONCE = 64
 # A text recurs if half of the pages have it in the same slot, or this many do.
 RECURRING_PAGES = 5
 # A slot is constant if this share of its blocks recur, and so is a text on this share of the pages.
@@ -101,19 +104,32 @@ def extract_articles(pages: list[Page]) -> list[str]:
 def match_trees(slot: Slot, shape: Shape) -> tuple[int, dict[int, int]]:
     """The best top-down, order-keeping matching: its score, and the slot of each matched child.
 
-    Nodes match by tag. Equal labels count extra, which decides between look-alike siblings.
+    Nodes match by tag. Equal labels count extra, which decides between look-alike siblings. Among
+    very many siblings, one whose partner lies in another run may stay unmatched.
     """
     if slot.tag != shape.tag:
         return 0, {}
-    best = [[0] * (len(shape.children) + 1)]
-    for old in slot.children:
+    score, pairs = 1 + 2 * (slot.label == shape.label), {}
+    if shorter := min(len(slot.children), len(shape.children)):
+        # The last run takes all that is left of both lists, so their ends meet too.
+        starts = range(0, max(shorter - SIBLINGS_AT_ONCE // 2, 1), SIBLINGS_AT_ONCE)
+        for start, end in pairwise([*starts, None]):
+            gained, matched = _match_siblings(slot.children[start:end], shape.children[start:end])
+            score += gained
+            pairs.update((start + new, start + old) for new, old in matched.items())
+    return score, pairs
+
+
+def _match_siblings(slots: Sequence[Slot], shapes: Sequence[Shape]) -> tuple[int, dict[int, int]]:
+    best = [[0] * (len(shapes) + 1)]
+    for old in slots:
         row = [0]
-        for column, new in enumerate(shape.children):
+        for column, new in enumerate(shapes):
             paired = best[-1][column] + match_trees(old, new)[0]
             row.append(max(paired, row[-1], best[-1][column + 1]))
         best.append(row)
 
-    pairs, row, column = {}, len(slot.children), len(shape.children)
+    pairs, row, column = {}, len(slots), len(shapes)
     while row and column:
         if best[row][column] == best[row - 1][column]:
             row -= 1
@@ -122,7 +138,7 @@ def match_trees(slot: Slot, shape: Shape) -> tuple[int, dict[int, int]]:
         else:
             row, column = row - 1, column - 1
             pairs[column] = row
-    return best[-1][-1] + 1 + 2 * (slot.label == shape.label), pairs
+    return best[-1][-1], pairs
 
 
 class Template:
@@ -196,7 +212,7 @@ class _Layout:
         # A form, or a class such as "has-sidebar", may well wrap the whole article.
         wrappers = around_main | (around_headline & _ancestors(_leads(page.blocks)))
 
-        root = page.elements[0]
+        root, paragraphs = page.elements[0], _paragraph_divisions(page)
         self._slots = slots
         self._holders, self._declared = {root: root}, {root: None}
         for element in page.elements[1:]:
@@ -210,7 +226,7 @@ class _Layout:
                 if not (declared and element in around_headline):
                     continue
             self._declared[element] = element if element.tag in ("article", "main") else declared
-            holds = element.tag in CONTAINERS and not _is_paragraph(element)
+            holds = element.tag in CONTAINERS and element not in paragraphs
             self._holders[element] = element if holds else self._holders[element.parent]
         self.blocks = [block for block in page.blocks if block.element in self._holders]
         self._under_headline = {self._holders[element] for element in _leads(self.blocks)}
@@ -293,14 +309,8 @@ def _is_nameless(element: Element) -> bool:
     return element.tag in ("div", "td") and not element.label
 
 
-def _is_paragraph(element: Element) -> bool:
-    """Whether a <div> is used like <p>: it holds only text, as does a look-alike sibling."""
-    return (
-        element.tag == "div"
-        and not element.children
-        and any(
-            (other.tag, other.label) == ("div", element.label) and not other.children
-            for other in element.parent.children
-            if other is not element
-        )
-    )
+def _paragraph_divisions(page: Page) -> set[Element]:
+    """Each <div> that is used like <p>: it holds only text, as does a look-alike sibling."""
+    leaves = [element for element in page.elements if element.tag == "div" and not element.children]
+    alike = Counter((leaf.parent, leaf.label) for leaf in leaves)
+    return {leaf for leaf in leaves if alike[leaf.parent, leaf.label] > 1}

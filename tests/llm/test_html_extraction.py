@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shoptrail.llm import queries
+from shoptrail.llm import queries, wrappers
 from shoptrail.llm.html_extraction import extract_main_text
 from shoptrail.llm.html_tree import read_page
 from shoptrail.llm.wrappers import Shape, Slot, extract_articles, match_trees
@@ -134,6 +134,23 @@ def test_tree_matching_keeps_order_and_prefers_larger_subtrees():
     assert score == 3 * 5 and pairs[2] == 3 and len(pairs) == 2
 
 
+def test_thousands_of_unlike_siblings_are_aligned_in_linear_time(monkeypatch):
+    def counted(slot, shape):
+        nonlocal comparisons
+        comparisons += 1
+        return match_trees(slot, shape)
+
+    comparisons, sizes = 0, (1500, 900, 1200)
+    monkeypatch.setattr(wrappers, "match_trees", counted)
+    articles = [[f"line {n} of {size}" for n in range(size)] for size in sizes]
+    pages = [
+        "".join(f"<p class='{line}'>{line}" for line in lines) + "<div class=z>small print</div>"
+        for lines in articles
+    ]
+    assert extracted([f"<article>{page}" for page in pages]) == list(map("\n".join, articles))
+    assert comparisons < 200 * sum(sizes)
+
+
 def test_odd_rows_and_a_host_that_is_split(spark):
     rows, expected = [], []
 
