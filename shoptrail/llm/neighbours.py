@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import offsets_of, ranges
+from shoptrail.llm.batches import binaries, offsets_of, ranges
 from shoptrail.llm.frames import Batches, map_batches, map_groups
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.sources.scratch import materialize
@@ -116,7 +116,7 @@ def tune_effort(
     query_ids, vectors = asked["vec_id"].to_numpy(), _matrix(asked["vector"])
 
     def true_neighbours(entries: pa.Table) -> pa.Table:
-        shard, found = _Shard(entries), []
+        shard, found = _Shard(_findable(entries, k)), []
         since_first = entries["shard"][0].as_py() - pivots.first_shards
         leads_here = (since_first >= 0) & (since_first < pivots.shard_counts)
         for query_id, vector, order in zip(query_ids, vectors, pivots.order_for(vectors)):
@@ -163,7 +163,7 @@ def search_index(
     def search(entries: pa.Table, asked: pa.Table) -> pa.Table:
         found = []
         if entries.num_rows and asked.num_rows:
-            shard = _Shard(entries)
+            shard = _Shard(_findable(entries, k))
             wanted = max(math.ceil(effort.share * shard.size), MIN_CANDIDATES_PER_NEIGHBOUR * k)
             last = min(wanted, shard.size) - 1
             vectors, prefixes = _matrix(asked["vector"]), _matrix(asked["prefix"])
@@ -224,6 +224,19 @@ class _Shard:
         }
 
 
+def _findable(entries: pa.Table, k: int) -> pa.Table:
+    """The entries that can be among a query's `k` nearest.
+
+    Ties go to the smaller id, so of equal vectors those are the first `k`, and one more for a query
+    that is one of them. A flood of copies thus costs a visit no more than a few rows do.
+    """
+    vectors = _matrix(entries["vector"])
+    whole = binaries(vectors, np.arange(len(vectors) + 1) * vectors.shape[1])
+    kinds = whole.dictionary_encode().indices.to_numpy()
+    order, copies = np.lexsort((entries["vec_id"].to_numpy(), kinds)), np.bincount(kinds)
+    return entries.take(order[ranges(offsets_of(copies)[:-1], np.minimum(copies, k + 1))])
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")

@@ -7,7 +7,14 @@ import pyarrow as pa
 import pytest
 
 from shoptrail.llm import queries
-from shoptrail.llm.neighbours import Effort, _Shard, build_index, search_index, tune_effort
+from shoptrail.llm.neighbours import (
+    Effort,
+    _findable,
+    _Shard,
+    build_index,
+    search_index,
+    tune_effort,
+)
 from tests.llm.support import sample_rows, table, with_clashes
 from tests.support import assert_rows, tuples
 
@@ -44,6 +51,17 @@ def test_the_inverted_files_give_the_footrule_distance():
     ]
 
 
+def test_a_flood_of_copies_is_searched_as_a_few_rows_with_the_same_result():
+    ids = np.random.default_rng(0).permutation(90).tolist()
+    vectors = {n: [1.0, 1.0] if n % 3 else [n / 50, 2.0] for n in ids}
+    entries = _findable(pa.table({"vec_id": ids, "vector": list(vectors.values())}), k=10)
+    kept = dict(zip(*entries.to_pydict().values()))
+    assert len(kept) == 30 + 11
+    for query in ids:
+        among_kept = true_neighbours(kept | {query: vectors[query]}, [query])
+        assert list(among_kept) == list(true_neighbours(vectors, [query]))
+
+
 @pytest.mark.parametrize("clusters", [1, 40])
 def test_the_tuned_effort_reaches_its_recall_on_other_queries(spark, clusters):
     random = np.random.default_rng(clusters)
