@@ -32,9 +32,14 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
+def is_small(keys: DataFrame) -> bool:
+    """Whether a count shows that a stored table of fixed-width columns may be broadcast."""
+    return keys.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Broadcast a stored table of fixed-width columns if a count allows; else let it shuffle."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+    """Broadcast a table that `is_small`, and let any other shuffle."""
+    return F.broadcast(keys) if is_small(keys) else keys
 
 
 def agreed_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -12,7 +12,7 @@ repeated 8-word windows. The other rules have cutoffs, chosen per stratum by Lea
    correction. The error probability is split over strata and families by Bonferroni.
 4. Among the certified candidates, the one that sorts the holdout best is used.
 
-Everything here is DataFrame code; no row reaches Python.
+Everything here is DataFrame code; no row reaches Python, and no text is shuffled.
 """
 
 import math
@@ -24,14 +24,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.frames import (
-    WORD,
-    agreed_labels,
-    broadcast_if_small,
-    computed_once,
-    doc_id,
-    whole_text,
-)
+from shoptrail.llm.frames import WORD, agreed_labels, computed_once, doc_id, is_small, whole_text
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.sources.scratch import materialize
 
@@ -42,6 +35,7 @@ WINDOW_WORDS = 2**WINDOW_DOUBLINGS
 LEVELS = 32
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+VERDICT = ("doc_id", *MEASURES, "base_failed", "kept", "failed_rules")
 
 
 @dataclass(frozen=True)
@@ -90,31 +84,15 @@ def calibrate_cutoffs(
     `good_rejected`, `bad_rejected` and `p_value`. Null is a stratum like any other. One with too
     few labels to certify anything, or with nothing to gain, has no row.
     """
-    if not (0 < risk < 1 and 0 < error_probability < 0.5):
-        raise ValueError("risk must lie in (0, 1) and error_probability in (0, 0.5)")
-    known = broadcast_if_small(materialize(agreed_labels(labels, "quality"), "quality_labels"))
-    labelled = documents.select(doc_id(), _stratum(stratum), whole_text()).join(known, "doc_id")
-    holdout = _measure(labelled).where(~F.col("base_failed"))
-    outcomes = materialize(_candidate_outcomes(holdout, rules), "rule_outcomes")
-
-    sequences = outcomes.where(F.col("level") == 0).count()
-    gain = F.col("bad_rejected") - F.col("good_rejected")
-    tested = computed_once(
-        # From the mean on, the tail holds half of the probability and is not worth summing.
-        outcomes.where((gain > 0) & (F.col("good_rejected") < risk * F.col("n_good"))),
-        p_value=binomial_cdf(F.col("good_rejected"), F.col("n_good"), risk),
-    )
-    certified = tested.where(F.col("p_value") * sequences <= error_probability)
-    preference = [gain.desc(), *map(F.asc, ("good_rejected", "level", "off"))]
-    best = top_k_per_group(certified, ["stratum"], preference, 1)
-    cutoffs = [
-        F.when(F.col("off") != rule.name, rule.cutoff(F.col("level"))).alias(rule.name)
-        for rule in rules
-    ]
-    evidence = ("n_good", "good_rejected", "bad_rejected", "p_value")
-    return materialize(
-        best.select("stratum", F.struct(*cutoffs).alias("cutoffs"), *evidence), "rule_cutoffs"
-    )
+    _require_probabilities(risk, error_probability)
+    known = materialize(agreed_labels(labels, "quality"), "quality_labels")
+    rows = documents.select(doc_id(), _stratum(stratum), whole_text())
+    # Few labels are sent to the texts. With many, it is cheaper to measure all and move figures.
+    if is_small(known):
+        labelled = _measure(rows.join(F.broadcast(known), "doc_id"))
+    else:
+        labelled = _measure(rows).join(known, "doc_id")
+    return _certify(labelled, risk, error_probability, rules)
 
 
 def judge_documents(
@@ -127,9 +105,27 @@ def judge_documents(
     rules. Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     rows = documents.select(doc_id(), _stratum(stratum), whole_text())
-    return _judge(rows, cutoffs, rules).select(
-        "doc_id", *MEASURES, "base_failed", "kept", "failed_rules"
-    )
+    return _judge(_measure(rows), cutoffs, rules).select(*VERDICT)
+
+
+def calibrate_and_judge(
+    documents: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    risk: float = 0.05,
+    error_probability: float = 0.05,
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
+    """`judge_documents` under the `calibrate_cutoffs` of the same documents, in one pass.
+
+    Each text is read and measured once, and both steps work on the stored figures.
+    """
+    _require_probabilities(risk, error_probability)
+    rows = documents.select(doc_id(), _stratum(stratum), whole_text())
+    measured = materialize(_measure(rows), "quality_measures")
+    labelled = measured.join(agreed_labels(labels, "quality"), "doc_id")
+    cutoffs = _certify(labelled, risk, error_probability, rules)
+    return _judge(measured, cutoffs, rules).select(*VERDICT)
 
 
 def keep_passing(
@@ -137,7 +133,7 @@ def keep_passing(
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns."""
     rows = documents.select(F.struct("*").alias("document"), _stratum(stratum), whole_text())
-    return _judge(rows, cutoffs, rules).where("kept").select("document.*")
+    return _judge(_measure(rows), cutoffs, rules).where("kept").select("document.*")
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
@@ -166,19 +162,50 @@ def _stratum(column: str) -> Column:
     return F.col(column).cast("string").alias("stratum")
 
 
-def _judge(rows: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _require_probabilities(risk: float, error_probability: float) -> None:
+    if not (0 < risk < 1 and 0 < error_probability < 0.5):
+        raise ValueError("risk must lie in (0, 1) and error_probability in (0, 0.5)")
+
+
+def _certify(
+    labelled: DataFrame, risk: float, error_probability: float, rules: Sequence[Rule]
+) -> DataFrame:
+    """Test all candidates on measured documents with a `label`, and store each stratum's best."""
+    holdout = labelled.where(~F.col("base_failed"))
+    outcomes = materialize(_candidate_outcomes(holdout, rules), "rule_outcomes")
+
+    sequences = outcomes.where(F.col("level") == 0).count()
+    gain = F.col("bad_rejected") - F.col("good_rejected")
+    tested = computed_once(
+        # From the mean on, the tail holds half of the probability and is not worth summing.
+        outcomes.where((gain > 0) & (F.col("good_rejected") < risk * F.col("n_good"))),
+        p_value=binomial_cdf(F.col("good_rejected"), F.col("n_good"), risk),
+    )
+    certified = tested.where(F.col("p_value") * sequences <= error_probability)
+    preference = [gain.desc(), *map(F.asc, ("good_rejected", "level", "off"))]
+    best = top_k_per_group(certified, ["stratum"], preference, 1)
+    cutoffs = [
+        F.when(F.col("off") != rule.name, rule.cutoff(F.col("level"))).alias(rule.name)
+        for rule in rules
+    ]
+    evidence = ("n_good", "good_rejected", "bad_rejected", "p_value")
+    return materialize(
+        best.select("stratum", F.struct(*cutoffs).alias("cutoffs"), *evidence), "rule_cutoffs"
+    )
+
+
+def _judge(measured: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     limits = cutoffs.select(F.col("stratum").alias("calibrated"), "cutoffs")
     fired = [F.when(rule.fires(F.col("cutoffs")[rule.name]), rule.name) for rule in rules]
     return (
-        _measure(rows)
-        .join(limits, F.col("stratum").eqNullSafe(F.col("calibrated")), "left")
+        measured.join(limits, F.col("stratum").eqNullSafe(F.col("calibrated")), "left")
         .withColumn("failed_rules", F.concat_ws(",", *fired))
         .withColumn("kept", ~F.col("base_failed") & (F.col("failed_rules") == ""))
     )
 
 
 def _measure(rows: DataFrame) -> DataFrame:
-    """Add the measures of `text`, and `base_failed`."""
+    """Replace `text` by its measures and `base_failed`."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = rows.withColumns(
         {
@@ -202,7 +229,8 @@ def _measure(rows: DataFrame) -> DataFrame:
     }
     measured = computed_once(parts, **{name: size.cast("long") for name, size in measures.items()})
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+    figures = measured.drop("text", "words", "lines", "windows")
+    return figures.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -55,8 +55,9 @@ def rule_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether the rules keep it."""
-    documents = read_table(spark, data_dir, "documents")
-    return quality_rules.judge_documents(documents, rule_cutoffs(spark, data_dir))
+    return quality_rules.calibrate_and_judge(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
 
 
 def quality_network(spark: SparkSession, data_dir: str) -> quality_classifier.ByteNetwork:

@@ -9,14 +9,16 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.llm import queries
+from shoptrail.llm import frames, quality_rules, queries
 from shoptrail.llm.quality_rules import (
     MEASURES,
     binomial_cdf,
+    calibrate_and_judge,
     calibrate_cutoffs,
     judge_documents,
     keep_passing,
 )
+from shoptrail.session import overridden
 from tests.llm.support import (
     LABELS,
     ODD_DOCUMENTS,
@@ -59,7 +61,7 @@ def share_in_code(seed):
 
 
 @pytest.fixture(scope="module")
-def calibrated(spark):
+def labelled_corpus(spark):
     """Symbols mark junk in `en` and the null stratum, are normal in `code`; `rare` is tiny."""
     rows, labels = [], []
     for lang, count in (("en", 400), (None, 400), ("code", 400), ("rare", 20)):
@@ -69,7 +71,12 @@ def calibrated(spark):
             rows.append((doc_id, with_symbols(doc_id, share), lang))
             labels.append((doc_id, int(good)))
     labels += [(None, 1), (0, None), (1, 1), (2, 0), (77_777, 1)]
-    return calibrate_cutoffs(documents(spark, rows), table(spark, labels, LABELS))
+    return documents(spark, rows), table(spark, labels, LABELS)
+
+
+@pytest.fixture(scope="module")
+def calibrated(labelled_corpus):
+    return calibrate_cutoffs(*labelled_corpus)
 
 
 def test_measures_match_brute_force_on_odd_rows(spark, calibrated):
@@ -125,6 +132,7 @@ def test_the_binomial_tail_is_exact(spark):
 def test_empty_tables_give_no_cutoffs_and_no_rows(spark):
     nothing = calibrate_cutoffs(documents(spark, []), table(spark, [], LABELS))
     assert judge_documents(documents(spark, []), nothing).collect() == []
+    assert calibrate_and_judge(documents(spark, []), table(spark, [], LABELS)).collect() == []
     assert keep_passing(documents(spark, [(1, prose(1)), (2, "short")]), nothing).count() == 1
 
 
@@ -142,3 +150,25 @@ def test_the_job_drops_only_junk_and_runs_no_python(spark, sample_shop):
 def test_filtering_splits_each_text_into_words_once(spark, calibrated):
     plan = plan_of(keep_passing(documents(spark, ODD_DOCUMENTS), calibrated), "formatted")
     assert plan.count("regexp_extract_all") == 1
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_one_pass_gives_the_verdicts_of_two(spark, labelled_corpus, calibrated):
+    corpus, labels = labelled_corpus
+    rows = with_clashes(corpus.union(documents(spark, ODD_DOCUMENTS)), "label", "kept", "stratum")
+    assert_rows(calibrate_and_judge(rows, labels), tuples(judge_documents(rows, calibrated)))
+
+
+def test_too_many_labels_to_broadcast_move_no_text(spark, labelled_corpus, calibrated, monkeypatch):
+    def certify(labelled, *settings):
+        plans.append(plan_of(labelled, "formatted"))
+        return original(labelled, *settings)
+
+    plans, original = [], quality_rules._certify
+    monkeypatch.setattr(quality_rules, "_certify", certify)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert set(calibrate_cutoffs(*labelled_corpus).collect()) == set(calibrated.collect())
+    moved = re.findall(r"Exchange\nInput .*: (.*)\nArguments: hashpartitioning", plans[0])
+    assert any("n_words#" in columns for columns in moved)
+    assert not any("text#" in columns for columns in moved)
