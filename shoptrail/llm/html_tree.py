@@ -54,7 +54,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SERIAL_NUMBER = re.compile(r"[-_]\d{3,}|\d{5,}")
-_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+_RAW_TEXT_TAGS = {tag: re.compile(rf"<(?:{tag}\b|(/){tag}\b[^>]*+>?)", re.I) for tag in RAW_TEXT}
 
 
 @dataclass(eq=False, slots=True)
@@ -105,10 +107,10 @@ def read_page(html: str) -> Page:
             builder.end_block()
         elif closes:
             builder.close(tag)
+        elif tag in RAW_TEXT:
+            position = _raw_text_end(html, position, tag, attributes.endswith("/"))
         elif attributes.endswith("/") and tag not in BLOCKS and tag != "a":
             continue
-        elif tag in RAW_TEXT:
-            position = _RAW_TEXT_ENDS[tag].search(html, position).end()
         else:
             builder.open(tag, *_read_attributes(attributes, tag in CONTAINERS))
     builder.text(html[position:])
@@ -116,6 +118,31 @@ def read_page(html: str) -> Page:
     return builder.page
 
 
+def _raw_text_end(html: str, start: int, tag: str, self_closed: bool) -> int:
+    """Where a script or the like ends. Only templates nest, and "/>" yields to an end tag."""
+    depth = 1
+    for found in _RAW_TEXT_TAGS[tag].finditer(html, start):
+        if found[1]:
+            depth -= 1
+            if not depth:
+                return found.end()
+        elif self_closed:
+            break
+        elif tag == "template":
+            depth += 1
+    return start if self_closed else len(html)
+
+
+def _decode(raw: str) -> str:
+    """Decode character references, even those with more digits than `int` accepts.
+
+    Eight significant digits are beyond Unicode already, so further ones change nothing.
+    """
+    if "&" not in raw:
+        return raw
+    return unescape(_LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], raw))
+
+
 @lru_cache(maxsize=256)
 def _read_attributes(attributes: str, is_container: bool) -> tuple[str, frozenset[str], bool]:
     """An element's label, the words of its class, id and role, and whether it is hidden."""
@@ -123,7 +150,7 @@ def _read_attributes(attributes: str, is_container: bool) -> tuple[str, frozense
     values.update((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(attributes))
     label = _SERIAL_NUMBER.sub("", values["class"] or (values["id"] if is_container else ""))
     words = re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", "{class} {id} {role}".format_map(values))
-    hidden = "hidden" in values or "display:none" in values["style"].replace(" ", "")
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values["style"]))
     return label, frozenset(word.lower().rstrip(string.digits) for word in words), hidden
 
 
@@ -136,7 +163,7 @@ class _Builder:
 
     def text(self, raw: str) -> None:
         if raw and not self._stack[-1].muted:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(_decode(raw))
             if self._stack[-1].linked:
                 self._link_chars += len(self._pieces[-1].strip())
 
@@ -169,7 +196,7 @@ class _Builder:
         if not self._places[tag]:
             return
         place = self._places[tag][-1]
-        if tag in BLOCKS or self._stack[place].element is self._stack[-1].element:
+        if tag in BLOCKS or tag in WIDGETS or self._stack[place].element is self._stack[-1].element:
             while len(self._stack) > place:
                 if self._stack[-1].tag in BLOCKS:
                     self.end_block()

@@ -113,6 +113,14 @@ def test_a_line_that_many_articles_share_is_kept():
         ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
         ("plain text", "plain text"),
         ('<p>kept<a href="never closed', "kept"),
+        ("<p>a<script src=js/>no</script> b<iframe src='x'/>no</iframe>", "a b"),
+        ("<p>a<script src='x'/> b<script>no</script> c<style/> d", "a b c d"),
+        ("<p>a<script>write('<script>')</script> b", "a b"),
+        ("<p>a<template><template>no</template>no</template> b", "a b"),
+        ("<p>a<i style='DISPLAY: None'>no</i><i style='top:0;visibility:hidden'>no</i>", "a"),
+        ("<p style='backface-visibility: hidden'>shown", "shown"),
+        ("<article><p>a</p><video><p>no player</video><p>b</article>", "a\nb"),
+        pytest.param(f"&#{'1' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000}", "� A �", id="digits"),
         pytest.param("<article>" + "<div>x" * 3000, "\n".join("x" * 3000), id="deep"),
         pytest.param("<main>" + "<div>x</div><p>y" * 9000, "\n".join("xy" * 9000), id="wide"),
     ],
