@@ -1,6 +1,8 @@
 """The chance that a random walk ever reaches a goal."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.graphs.propagation import propagator
@@ -13,8 +15,9 @@ def reach_probability(transitions: DataFrame, goal: int, tolerance: float = 1e-6
     """For every `state`, the `probability` of getting to `goal` before leaving the chain.
 
     `transitions` has `state`, `next_state` (null for leaving) and `chance`, and every state can
-    eventually leave. The iteration tracks the chance of having `arrived` after k steps and that of
-    `walking` still. The latter bounds the error, and has to fall below the relative `tolerance`.
+    eventually leave. The iteration tracks the chance of having `arrived` after k steps, that of
+    `arriving` in just the last of them, and that of `walking` still. The latter two enclose what
+    is yet to arrive, and the iteration ends once that is known to the relative `tolerance`.
     """
     chain = materialize(transitions, "transitions")
     stays = F.col("next_state").isNotNull()
@@ -24,17 +27,40 @@ def reach_probability(transitions: DataFrame, goal: int, tolerance: float = 1e-6
         F.when(stays, F.col("chance")).otherwise(0.0).alias("weight"),
     )
     at_goal = F.col("node") == goal
-    arrived, walking = F.col("arrived"), F.col("walking")
+    arrived = F.col("arrived")
     updates = {
         "arrived": F.when(at_goal, 1.0).otherwise(arrived),
-        "walking": F.when(at_goal, 0.0).otherwise(walking),
+        "arriving": F.when(at_goal, 0.0).otherwise(F.col("arriving")),
+        "walking": F.when(at_goal, 0.0).otherwise(F.col("walking")),
     }
     just_reached = F.col("previous_arrived") == 0
-    unsettled = (arrived > 0) & (just_reached | (walking > tolerance * arrived))
 
     with propagator(backwards) as graph:
-        chances = graph.start(arrived=F.lit(0.0), walking=F.lit(1.0)).withColumns(updates)
+        there = at_goal.cast("double")
+        chances = graph.start(arrived=there, arriving=there, walking=1 - there)
         while True:
             chances = graph.advance(chances, updates, _STEPS_PER_CHECK)
+            least, most = _yet_to_arrive(chances)
+            unsettled = (arrived > 0) & (just_reached | (most - least > tolerance * arrived))
             if chances.where(unsettled).isEmpty():
-                return chances.select(F.col("node").alias("state"), arrived.alias("probability"))
+                probability = F.least(arrived + least, F.lit(1.0)).alias("probability")
+                return chances.select(F.col("node").alias("state"), probability)
+
+
+def _yet_to_arrive(chances: DataFrame) -> tuple[Column, Column]:
+    """Bounds on each state's chance of arriving in a later step (Porteus, 1975).
+
+    If the last step multiplied every state's arrivals by a factor within some range, so does each
+    further step, and two geometric series enclose the rest. The range narrows as walks forget where
+    they began, which is usually long before they end.
+    """
+    arriving, before = F.col("arriving"), F.col("previous_arriving")
+    factor = F.when(before > 0, arriving / before).when(arriving > 0, math.inf)
+    lowest, highest = chances.agg(F.min(factor), F.max(factor)).first()
+
+    def series(ratio: float | None) -> Column:
+        """The sum of all later arrivals at a ratio; null, and so no bound, if it diverges."""
+        ratio = ratio or 0.0
+        return arriving * F.lit(ratio / (1 - ratio) if ratio < 1 else None)
+
+    return F.coalesce(series(lowest), F.lit(0.0)), F.least(series(highest), "walking")

@@ -11,6 +11,7 @@ from shoptrail.graphs.absorption import reach_probability
 from shoptrail.graphs.communities import find_communities
 from shoptrail.graphs.components import connected_groups
 from shoptrail.graphs.pagerank import pagerank
+from shoptrail.graphs.propagation import Propagator
 from shoptrail.plans import discovery
 from shoptrail.plans.inputs_sql import WITH_ACTIONS
 from tests.support import assert_rows, run_sql, tuples
@@ -100,6 +101,25 @@ def test_reach_probability_handles_loops_dead_ends_and_distant_states(spark, cro
     assert found == pytest.approx(expected, rel=1e-4, abs=0)
 
 
+def test_walks_of_thousands_of_moves_are_solved_in_a_few_steps(spark, monkeypatch):
+    def counted(graph, vector, updates, steps):
+        taken.append(steps)
+        assert sum(taken) <= 32
+        return advance(graph, vector, updates, steps)
+
+    taken, advance = [], Propagator.advance
+    monkeypatch.setattr(Propagator, "advance", counted)
+    chances = np.random.default_rng(0).random((12, 12))
+    chances[:, 0] /= 1000
+    chances *= 0.999 / chances.sum(axis=1, keepdims=True)
+    moves = [(*pair, float(chance)) for pair, chance in np.ndenumerate(chances)]
+    exits = [(state, None, 0.001) for state in range(12)]
+    chain = spark.createDataFrame(moves + exits, "state bigint, next_state bigint, chance double")
+    solved = np.linalg.solve(np.eye(11) - chances[1:, 1:], chances[1:, 0])
+    found = dict(tuples(reach_probability(chain, 0)))
+    assert found == pytest.approx(dict(enumerate([1, *solved])), rel=1e-6, abs=0)
+
+
 @pytest.mark.parametrize("goal", [7, 555])
 def test_page_goal_probability_is_the_limit_of_the_walk(spark, hostile_shop, goal):
     statement = f"{WITH_ACTIONS} SELECT page_id, next_page_id FROM trails"
