@@ -27,8 +27,8 @@ from shoptrail.sources.scratch import materialize
 VECTORS_AT_ONCE = 1024
 # Whatever the tuning says, a visit to a shard reranks this many candidates per neighbour wanted.
 MIN_CANDIDATES_PER_NEIGHBOUR = 4
-
-LISTED = "vec_id long, vector array<double>, prefix array<int>"
+# A pivot's number is stored in 16 bits.
+MAX_PIVOTS = 2**15 - 1
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Pivots:
     def order_for(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all pivots from the nearest to the farthest."""
         nearness = (self.vectors**2).sum(axis=1) - 2 * vectors @ self.vectors.T
-        return np.argsort(nearness, axis=1, kind="stable").astype(np.int32)
+        return np.argsort(nearness, axis=1, kind="stable").astype(np.int16)
 
     def prefixes(self, orders: np.ndarray) -> pa.Array:
         """The leading pivots of each order, as an Arrow column."""
@@ -77,6 +77,8 @@ def build_index(
     length, or has a null or non-finite component. Of rows with one id, the least vector counts.
     Other columns are ignored, and no rows give an index that finds nothing.
     """
+    if not 0 < pivot_count <= MAX_PIVOTS:
+        raise ValueError(f"pivot_count must lie from 1 to {MAX_PIVOTS}")
     usable = _usable(embeddings)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
@@ -89,10 +91,10 @@ def build_index(
 
     def list_pivots(batches: Batches) -> Batches:
         for batch in _slices(batches):
-            orders = pivots.order_for(_matrix(batch["vector"]))
+            orders = pivots.order_for(_vectors(batch))
             yield batch.append_column("prefix", pivots.prefixes(orders))
 
-    listed = materialize(map_batches(vectors, list_pivots, LISTED), "pivot_lists")
+    listed = materialize(map_batches(vectors, list_pivots, _with_prefix(vectors)), "pivot_lists")
     return _cut_into_shards(listed, pivots, shard_rows)
 
 
@@ -113,7 +115,7 @@ def tune_effort(
     asked = sample.toArrow()
     if not asked.num_rows:
         return Effort(1, 0.0)
-    query_ids, vectors = asked["vec_id"].to_numpy(), _matrix(asked["vector"])
+    query_ids, vectors = asked["vec_id"].to_numpy(), _vectors(asked)
 
     def true_neighbours(entries: pa.Table) -> pa.Table:
         shard, found = _Shard(_findable(entries, k)), []
@@ -151,7 +153,7 @@ def search_index(
 
     def route(batches: Batches) -> Batches:
         for batch in _slices(batches, max(1, VECTORS_AT_ONCE // effort.probes)):
-            orders = pivots.order_for(_matrix(batch["vector"]))
+            orders = pivots.order_for(_vectors(batch))
             shards = [
                 np.unique(ranges(pivots.first_shards[cells], pivots.shard_counts[cells]))
                 for cells in orders[:, : effort.probes]
@@ -166,7 +168,7 @@ def search_index(
             shard = _Shard(_findable(entries, k))
             wanted = max(math.ceil(effort.share * shard.size), MIN_CANDIDATES_PER_NEIGHBOUR * k)
             last = min(wanted, shard.size) - 1
-            vectors, prefixes = _matrix(asked["vector"]), _matrix(asked["prefix"])
+            vectors, prefixes = _vectors(asked), _matrix(asked["prefix"])
             for query_id, vector, prefix in zip(asked["vec_id"].to_numpy(), vectors, prefixes):
                 footrules = shard.footrules(prefix)
                 candidates = np.flatnonzero(footrules <= np.partition(footrules, last)[last])
@@ -174,7 +176,8 @@ def search_index(
         schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
         return pa.Table.from_batches(found, schema).combine_chunks()
 
-    routed = map_batches(_queries(index, queries), route, f"{LISTED}, shard long")
+    usable = _queries(index, queries)
+    routed = map_batches(usable, route, f"{_with_prefix(usable)}, shard long")
     visits = materialize(routed, "shard_visits")
     blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     blocks = materialize(blocks, "query_blocks")
@@ -194,7 +197,7 @@ class _Shard:
     """The vectors of one shard, and their inverted files."""
 
     def __init__(self, entries: pa.Table):
-        self._ids, self._vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"])
+        self._ids, self._vectors = entries["vec_id"].to_numpy(), _vectors(entries)
         prefixes = _matrix(entries["prefix"])
         self.size, self._length = prefixes.shape
         order = np.argsort(prefixes.ravel(), kind="stable")
@@ -238,14 +241,21 @@ def _findable(entries: pa.Table, k: int) -> pa.Table:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
+    """The rows that take part. Single precision stays so until a task computes with it."""
+    given = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    is_single = dict(given.dtypes)["vector"] == "array<float>"
+    rows = given.withColumn(
+        "vector", F.col("vector").cast("array<float>" if is_single else "array<double>")
     )
     # Spark sorts NaN above infinity.
     finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return rows.where(rows.vec_id.isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
+def _with_prefix(vectors: DataFrame) -> str:
+    return f"vec_id long, vector {dict(vectors.dtypes)['vector']}, prefix array<short>"
+
+
 def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
     fitting = usable.where(F.size("vector") == dimension)
     return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
@@ -284,5 +294,9 @@ def _slices(batches: Batches, rows: int = VECTORS_AT_ONCE) -> Batches:
             yield batch.slice(start, rows)
 
 
+def _vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return _matrix(rows["vector"]).astype(np.float64, copy=False)
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)

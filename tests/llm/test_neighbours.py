@@ -88,6 +88,17 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert index.entries.groupBy("shard").count().where("count > 40").isEmpty()
 
 
+def test_single_precision_is_stored_as_such_and_measured_in_double(spark):
+    # The squares of these components are too large for single precision.
+    drawn = np.random.default_rng(0).normal(0, 1e30, (40, 6)).astype(np.float32)
+    vectors = dict(enumerate(drawn.tolist()))
+    rows = [*vectors.items(), (40, [math.inf] * 6), (41, [math.nan] * 6), (42, [0.0] * 6)]
+    index = build_index(table(spark, rows, "vec_id long, embedding array<float>"))
+    assert dict(index.entries.dtypes)["vector"] == "array<float>"
+    found = search_index(index, table(spark, rows, EMBEDDINGS), Effort(probes=512, share=1))
+    assert recall_of(found, vectors, range(40)) == 1
+
+
 @pytest.mark.parametrize("count", [0, 1, 4])
 def test_a_small_table_returns_all_its_candidates(spark, count):
     vectors = {n: [n + 1.0] for n in range(count)}
