@@ -1,26 +1,39 @@
-"""Extracting the articles of web pages with wrappers induced from pages of the same host.
+"""Extracting the articles of web pages with one wrapper per host, induced from all its pages.
 
-A host's pages are dealt at random into groups of bounded size. Each group induces a wrapper from
-all its pages and applies it to them, so a page is shuffled once and parsed once, and the largest
-host is spread over as many tasks as its size needs.
+Pages are reduced to outlines, which hold hashes and lengths in place of texts. A host's distinct
+shapes are aligned into one template, and Spark sums up its slots over all distinct pages. From
+these totals each outline chooses its blocks, whose texts a second reading of the page supplies.
+The result is that of `wrappers.extract_articles` on the whole host, yet no task holds its pages.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from shoptrail.llm import wrappers
+from shoptrail.llm.batches import sorted_groups, spans
 from shoptrail.llm.frames import Batches, broadcast_if_small, map_batches
 from shoptrail.llm.html_tree import read_page
-from shoptrail.llm.wrappers import extract_articles
+from shoptrail.llm.page_outlines import align_shapes, article_blocks, outline
+from shoptrail.operators.joins import join_lookup
 from shoptrail.sources.scratch import materialize
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 # What a page counts for in a group besides its HTML, which bounds the number of pages too.
 PAGE_BYTES = 16 << 10
 
-_ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_OUTLINES = (
+    "host long, page binary, shape string, skeleton string, wording binary, size long, "
+    "nodes array<int>, blocks array<struct<node int, holder int, text long, chars int, links int>>"
+)
+_TEMPLATES = "host long, shape_id long, slots array<int>, slot int, parent int, tag string"
+_COUNTS = ("occurrences", "chars", "link_chars", "recurring_chars", "blocks", "recurring_blocks")
 
 
 def extract_main_text(pages: DataFrame, group_bytes: int = 4 << 20) -> DataFrame:
@@ -33,48 +46,194 @@ def extract_main_text(pages: DataFrame, group_bytes: int = 4 << 20) -> DataFrame
     A page whose URL names no host, like the only page of a host, is judged by its own markup.
     Repeated pages each get their row but count once towards the template, and of two equally
     promising regions the earlier wins. Other columns are ignored, and no rows give no rows.
+    A task works on about `group_bytes` of pages at a time, which has no effect on the result.
     """
-    url = F.col("url").cast("string")
-    host = F.nullif(F.regexp_extract(F.lower(url), HOST, 1), F.lit(""))
-    rows = pages.select(
-        F.col("page_id").cast("long"),
-        F.make_valid_utf8(url).alias("url"),
-        F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit(""))).alias("html"),
-        host.isNull().alias("alone"),
-        F.xxhash64(host).alias("host"),
-    )
-    parts = F.ceil(F.sum(F.octet_length("html") + PAGE_BYTES) / group_bytes).alias("parts")
-    large = materialize(rows.groupBy("host").agg(parts).where(F.col("parts") > 1), "large_hosts")
-    grouped = (
-        rows.join(broadcast_if_small(large), "host", "left")
-        .withColumn("salt", F.xxhash64("page_id", "url", "html"))
-        .withColumn("group", F.xxhash64("host", F.pmod("salt", "parts")))
-        .repartition("group")
-        .sortWithinPartitions("group", "salt")
-        .select("group", "alone", "page_id", "url", "html")
+    url = F.make_valid_utf8(F.col("url").cast("string"))
+    html = F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit("")))
+    host = F.nullif(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
+    rows = (
+        pages.select(F.col("page_id").cast("long"), url.alias("url"), html.alias("html"))
+        .withColumn("page", F.unhex(F.md5(F.concat_ws("/", F.md5("html"), host))))
+        .withColumn("host", F.xxhash64(F.coalesce(host.cast("binary"), "page")))
     )
 
-    def extract(batches: Batches) -> Batches:
-        for group in _groups(batches, 2 * group_bytes):
-            texts = extract_articles([read_page(page["html"]) for page in group])
-            articles = [page | {"text": text} for page, text in zip(group, texts)]
-            yield pa.RecordBatch.from_pylist(articles, _ARTICLES)
+    def describe(row: dict) -> dict:
+        return outline(read_page(row["html"]))
+
+    def choose(row: dict) -> dict:
+        return {"kept": article_blocks(row["skeleton"], row["totals"], row["constant"] or [])}
+
+    def extract(row: dict) -> dict:
+        blocks = read_page(row["html"]).blocks
+        return {"text": "\n".join(blocks[number].text for number in row["kept"])}
 
-    articles = map_batches(grouped, extract, "page_id long, url string, text string")
+    outlines = _map_pages(rows.drop("page_id", "url"), "html", group_bytes, describe, _OUTLINES)
+    ids = {"row_id": F.monotonically_increasing_id(), "shape_id": F.xxhash64("host", "shape")}
+    wrapped = _with_wrappers(materialize(outlines.withColumns(ids), "page_outlines"))
+    chosen = _map_pages(wrapped, "skeleton", group_bytes, choose, "page binary, kept array<int>")
+    marked = rows.join(materialize(chosen, "article_blocks"), "page").drop("host", "page")
+    schema = "page_id long, url string, text string"
+    articles = _map_pages(marked, "html", group_bytes, extract, schema)
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _groups(batches: Batches, max_bytes: int) -> Iterator[list[dict]]:
-    """The groups of a sorted partition. One that chance or repeats made too large is cut."""
-    group, size = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, 64):
-            for page in batch.slice(start, 64).to_pylist():
-                ends = group and (page["group"] != group[0]["group"] or page["alone"])
-                if ends or size > max_bytes:
-                    yield group
-                    group, size = [], 0
-                group.append(page)
-                size += len(page["html"]) + PAGE_BYTES
-    if group:
-        yield group
+def _map_pages(
+    rows: DataFrame, bulk: str, group_bytes: int, function: Callable[[dict], dict], schema: str
+) -> DataFrame:
+    """Give each row the values of `function`, for about `group_bytes` of `bulk` at a time."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            sizes = pc.binary_length(batch[bulk]).to_numpy() + PAGE_BYTES
+            for start, end in spans(sizes, group_bytes):
+                group = batch.slice(start, end - start).to_pylist()
+                yield pa.RecordBatch.from_pylist([row | function(row) for row in group], layout)
+
+    return map_batches(rows, apply, schema)
+
+
+def _with_wrappers(outlines: DataFrame) -> DataFrame:
+    """Each distinct `page` with its `skeleton`, its slots' `totals` and its `constant` blocks."""
+    templates = _templates(outlines)
+    shapes = templates.where(F.col("shape_id").isNotNull()).select("host", "shape_id", "slots")
+    placed = outlines.join(shapes.drop("host"), "shape_id")
+    witnesses = placed.join(broadcast_if_small(_witnesses(outlines)), "row_id")
+    recurring = _recurring_texts(witnesses)
+    totals = _slot_totals(witnesses, recurring)
+
+    constant = join_lookup(recurring, totals, ["host", "slot"]).where(
+        F.col("everywhere")
+        | (F.col("recurring_blocks") >= wrappers.CONSTANT_SHARE * F.col("blocks"))
+    )
+    constant = materialize(constant.select("host", "slot", "text"), "constant_texts")
+    firsts = outlines.groupBy("page").agg(F.min("row_id").alias("row_id")).drop("page")
+    distinct = placed.join(broadcast_if_small(materialize(firsts, "distinct_pages")), "row_id")
+    places = (
+        _blocks(distinct, "row_id")
+        .join(broadcast_if_small(constant), ["host", "slot", "text"], "semi")
+        .groupBy("row_id")
+        .agg(F.collect_list("place").alias("constant"))
+    )
+    return (
+        distinct.join(materialize(places, "constant_blocks"), "row_id", "left")
+        .join(_shape_totals(shapes, templates, totals), "shape_id")
+        .select("page", "skeleton", "totals", "constant")
+    )
+
+
+def _templates(outlines: DataFrame) -> DataFrame:
+    """Per host, rows with the `slots` of a shape and rows with the `parent` and `tag` of a slot."""
+    layout = to_arrow_schema(StructType.fromDDL(_TEMPLATES))
+
+    def aligned(batches: Batches) -> Iterator[dict]:
+        for (host,), parts in sorted_groups(batches, ["host"]):
+            shapes = ((row["shape_id"], row["shape"]) for part in parts for row in part.to_pylist())
+            yield from (row | {"host": host} for row in align_shapes(shapes))
+
+    def align(batches: Batches) -> Batches:
+        rows = aligned(batches)
+        while some := list(islice(rows, 1024)):
+            yield pa.RecordBatch.from_pylist(some, layout)
+
+    shapes = outlines.select("host", "shape_id", "shape").distinct().repartition("host")
+    # The largest tree is the seed, as it has a slot for most parts of the others.
+    ordered = shapes.sortWithinPartitions("host", F.length("shape").desc(), "shape")
+    return materialize(map_batches(ordered, align, _TEMPLATES), "templates")
+
+
+def _witnesses(outlines: DataFrame) -> DataFrame:
+    """One `row_id` per wording of a host, with its `weight` and the host's number of them."""
+    wordings = outlines.groupBy("host", "wording", "size").agg(
+        F.min(F.struct("page", "row_id")).row_id.alias("row_id")
+    )
+    hosts = wordings.groupBy("host").agg(
+        F.count("*").alias("witnesses"), F.median(F.nullif("size", F.lit(0))).alias("usual")
+    )
+    size = F.greatest("size", F.lit(1))
+    share = F.least(F.lit(1), wrappers.OUTSIZED_FROM * F.col("usual") / size)
+    weighted = join_lookup(wordings, hosts, ["host"]).select(
+        "row_id", "witnesses", F.ceil(wrappers.FULL_WEIGHT * share).alias("weight")
+    )
+    return materialize(weighted, "witnesses")
+
+
+def _blocks(placed: DataFrame, *columns: str) -> DataFrame:
+    """One row per block, with its `place`, its `slot` and the slot of its `holder`."""
+
+    def in_slots(block: Column) -> Column:
+        slots = F.col("slots")
+        return block.withField("slot", slots[block.node]).withField("holder", slots[block.holder])
+
+    blocks = F.posexplode(F.transform("blocks", in_slots)).alias("place", "block")
+    return placed.select("host", *columns, blocks).select("host", *columns, "place", "block.*")
+
+
+def _recurring_texts(witnesses: DataFrame) -> DataFrame:
+    """The texts that recur in a slot of their host, and whether they are nearly `everywhere`."""
+    keys = F.transform(
+        "blocks", lambda b: F.struct(F.col("slots")[b.node].alias("slot"), b.text.alias("text"))
+    )
+    held = witnesses.select("host", "witnesses", F.inline(F.array_distinct(keys)))
+    pages, total, enough = F.col("count"), F.col("witnesses"), F.lit(wrappers.RECURRING_PAGES)
+    recurring = (
+        held.groupBy("host", "witnesses", "slot", "text")
+        .count()
+        .where(pages >= F.least(enough, F.greatest(F.lit(2), F.ceil(total / 2))))
+        .withColumn("everywhere", pages >= F.greatest(enough, wrappers.CONSTANT_SHARE * total))
+    )
+    return materialize(recurring.drop("witnesses", "count"), "recurring_texts")
+
+
+def _slot_totals(witnesses: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The sums of `Layout.add_to_slots` for every slot of every host."""
+    blocks = _blocks(witnesses, "weight").join(
+        broadcast_if_small(recurring), ["host", "slot", "text"], "left"
+    )
+    recurs, prose = F.col("everywhere").isNotNull().cast("int"), F.col("chars") - F.col("links")
+
+    def shares(slot: str, **values: Column) -> Column:
+        names = (*_COUNTS, "fresh_prose", "recurring_prose")
+        weighted = ((F.col("weight") * values.get(name, 0)).alias(name) for name in names)
+        return F.struct(F.col(slot).alias("slot"), *weighted)
+
+    own = shares(
+        "slot",
+        blocks=F.lit(1),
+        chars=F.col("chars"),
+        link_chars=F.col("links"),
+        recurring_blocks=recurs,
+        recurring_chars=recurs * F.col("chars"),
+    )
+    held = shares("holder", fresh_prose=(1 - recurs) * prose, recurring_prose=recurs * prose)
+    present = shares("slot", occurrences=F.lit(1))
+    slots = F.explode(F.transform("nodes", lambda node: F.col("slots")[node])).alias("slot")
+    elements = witnesses.select("host", "weight", slots).select("host", F.inline(F.array(present)))
+    parts = blocks.select("host", F.inline(F.array(own, held))).unionByName(elements)
+    held_prose = F.sum("fresh_prose") + wrappers.RECURRING_WEIGHT * F.sum("recurring_prose")
+    totals = parts.groupBy("host", "slot").agg(
+        held_prose.alias("held_prose"), *(F.sum(name).alias(name) for name in _COUNTS)
+    )
+    return materialize(totals, "slot_totals")
+
+
+def _shape_totals(shapes: DataFrame, templates: DataFrame, totals: DataFrame) -> DataFrame:
+    """For each `shape_id`, the `totals` of its nodes' slots. They are null for mere furniture."""
+    is_short = F.col("tag").isin(*wrappers.FIELD_TAGS) & (
+        F.col("chars") < wrappers.SHORT_FIELD_CHARS * F.col("blocks")
+    )
+    fields = (
+        templates.where(F.col("slot").isNotNull())
+        .join(totals, ["host", "slot"], "left")
+        .groupBy("host", "parent")
+        .agg(((F.count("*") > 1) & F.bool_or(is_short)).alias("has_fields"))
+        .withColumnRenamed("parent", "slot")
+    )
+    node = F.struct("node", F.struct("held_prose", "has_fields", *_COUNTS).alias("totals"))
+    by_shape = (
+        shapes.select("host", "shape_id", F.posexplode("slots").alias("node", "slot"))
+        .join(totals.join(fields, ["host", "slot"], "left"), ["host", "slot"], "left")
+        .groupBy("shape_id")
+        .agg(F.sort_array(F.collect_list(node)).totals.alias("totals"))
+    )
+    return materialize(by_shape, "shape_totals")

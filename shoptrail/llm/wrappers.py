@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
+from statistics import median
 from typing import NamedTuple
 
 from shoptrail.llm.html_tree import (
@@ -37,9 +38,13 @@ VERSIONS_SHARE = 2 / 3
 MENU_LINK_SHARE = 0.7
 # A repeated container is a record, such as a comment, if it has a field shorter than this.
 SHORT_FIELD_CHARS = 40
+FIELD_TAGS = ("div", "p")
 # What text counts for in the search for the article: if it recurs, if its container comes right
 # under a headline, and if it is inside <article> or <main>.
 RECURRING_WEIGHT, HEADLINE_WEIGHT, DECLARED_WEIGHT = 0.1, 3, 4
+# A page with over this many times its site's median text weighs less in proportion, so that it
+# cannot outvote the others. Weights are whole numbers, whose sums do not depend on their order.
+OUTSIZED_FROM, FULL_WEIGHT = 2, 1 << 20
 
 
 class Shape(NamedTuple):
@@ -64,32 +69,41 @@ class Slot:
     recurring_chars: int = 0
     blocks: int = 0
     recurring_blocks: int = 0
+    has_fields: bool = False
 
     def is_record_in(self, parent: "Slot") -> bool:
         """Whether this repeats, and pairs its text with a name or a date rather than a heading."""
         return (
             self.tag in ("div", "li", "article")
             and self.occurrences > parent.occurrences
-            and len(self.children) > 1
-            and any(
-                child.tag in ("div", "p") and 0 < child.chars < SHORT_FIELD_CHARS * child.blocks
-                for child in self.children
-            )
+            and self.has_fields
         )
 
+    def find_fields(self) -> None:
+        """Mark the slots from here down that have several children, one of them a short field."""
+        self.has_fields = len(self.children) > 1 and any(
+            child.tag in FIELD_TAGS and child.chars < SHORT_FIELD_CHARS * child.blocks
+            for child in self.children
+        )
+        for child in self.children:
+            child.find_fields()
+
 
 def extract_articles(pages: list[Page]) -> list[str]:
     """Induce a wrapper from pages of one site, and return each page's article."""
     template = Template()
-    layouts = [_Layout(page, template.align(page)) for page in pages]
+    layouts = [Layout(page, template.align(page)) for page in pages]
     witnesses = {tuple(block.text for block in layout.blocks): layout for layout in layouts}
     pages_with = Counter(
         key for layout in witnesses.values() for key in set(map(layout.key, layout.blocks))
     )
     recurs_from = min(RECURRING_PAGES, max(2, math.ceil(len(witnesses) / 2)))
     recurring = {key for key, count in pages_with.items() if count >= recurs_from}
+    usual = median([layout.size() for layout in witnesses.values() if layout.blocks] or [1])
     for layout in witnesses.values():
-        layout.add_to_slots(recurring)
+        share = min(1, OUTSIZED_FROM * usual / max(layout.size(), 1))
+        layout.add_to_slots(recurring, math.ceil(FULL_WEIGHT * share))
+    template.root.find_fields()
 
     everywhere = max(RECURRING_PAGES, CONSTANT_SHARE * len(witnesses))
     constant = {
@@ -145,19 +159,20 @@ class Template:
     """The union of the trees aligned so far."""
 
     def __init__(self):
-        self._root = Slot("body", "")
+        self.root = Slot("body", "")
         self._placements: dict[Shape, tuple] = {}
 
     def align(self, page: Page) -> dict[Element, Slot]:
         """Find each element's slot, adding slots as needed. Pages of one shape share the work."""
-        shapes, places = _fold(page)
-        root = page.elements[0]
-        if shapes[root] not in self._placements:
-            self._placements[shapes[root]] = self._merge(self._root, shapes[root])
-        placements = {root: self._placements[shapes[root]]}
-        for element in page.elements[1:]:
-            placements[element] = placements[element.parent][1][places[element]]
-        return {element: slot for element, (slot, _) in placements.items()}
+        shapes, places = fold(page)
+        shape = shapes[page.elements[0]]
+        if shape not in self._placements:
+            self._placements[shape] = self.place(shape)
+        return spread(page, places, self._placements[shape])
+
+    def place(self, shape: Shape) -> tuple[Slot, list]:
+        """Align a new shape. Its *placement* is its slot and the placements of its children."""
+        return self._merge(self.root, shape)
 
     def _merge(self, slot: Slot, shape: Shape) -> tuple[Slot, list]:
         matched = {new: slot.children[old] for new, old in match_trees(slot, shape)[1].items()}
@@ -172,7 +187,7 @@ class Template:
         return slot, placements
 
 
-def _fold(page: Page) -> tuple[dict[Element, Shape], dict[Element, int]]:
+def fold(page: Page) -> tuple[dict[Element, Shape], dict[Element, int]]:
     """Each element's shape, and its place among the children of its parent's shape."""
     shapes, places = {}, {}
     for element in reversed(page.elements):
@@ -186,6 +201,14 @@ def _fold(page: Page) -> tuple[dict[Element, Shape], dict[Element, int]]:
     return shapes, places
 
 
+def spread(page: Page, places: dict[Element, int], placement: tuple) -> dict:
+    """Give each element what the placement of the page's shape holds for it."""
+    placements = {page.elements[0]: placement}
+    for element in page.elements[1:]:
+        placements[element] = placements[element.parent][1][places[element]]
+    return {element: held for element, (held, _) in placements.items()}
+
+
 def _ancestors(elements) -> set[Element]:
     found = set()
     for element in elements:
@@ -201,7 +224,7 @@ def _leads(blocks: list[Block]) -> list[Element]:
     return [element for before, element in pairwise(prose) if before.tag == "h1"]
 
 
-class _Layout:
+class Layout:
     """One aligned page, without the parts that its markup names as furniture."""
 
     def __init__(self, page: Page, slots: dict[Element, Slot]):
@@ -214,9 +237,9 @@ class _Layout:
 
         root, paragraphs = page.elements[0], _paragraph_divisions(page)
         self._slots = slots
-        self._holders, self._declared = {root: root}, {root: None}
+        self.holders, self._declared = {root: root}, {root: None}
         for element in page.elements[1:]:
-            if element.parent not in self._holders or element.tag in FURNITURE_TAGS:
+            if element.parent not in self.holders or element.tag in FURNITURE_TAGS:
                 continue
             named = element.tag == "form" or element.names & FURNITURE_WORDS
             if named and element not in wrappers:
@@ -227,29 +250,32 @@ class _Layout:
                     continue
             self._declared[element] = element if element.tag in ("article", "main") else declared
             holds = element.tag in CONTAINERS and element not in paragraphs
-            self._holders[element] = element if holds else self._holders[element.parent]
-        self.blocks = [block for block in page.blocks if block.element in self._holders]
-        self._under_headline = {self._holders[element] for element in _leads(self.blocks)}
+            self.holders[element] = element if holds else self.holders[element.parent]
+        self.blocks = [block for block in page.blocks if block.element in self.holders]
+        self._under_headline = {self.holders[element] for element in _leads(self.blocks)}
 
     def key(self, block: Block) -> tuple[Slot, str]:
         return self._slots[block.element], block.text
 
-    def add_to_slots(self, recurring: set[tuple[Slot, str]]) -> None:
-        for element in self._holders:
-            self._slots[element].occurrences += 1
+    def size(self) -> int:
+        return sum(len(block.text) for block in self.blocks)
+
+    def add_to_slots(self, recurring: set[tuple[Slot, str]], weight: int) -> None:
+        for element in self.holders:
+            self._slots[element].occurrences += weight
         for element, text, link_chars in self.blocks:
             slot = self._slots[element]
             recurs = (slot, text) in recurring
-            slot.blocks += 1
-            slot.chars += len(text)
-            slot.link_chars += link_chars
-            slot.recurring_blocks += recurs
-            slot.recurring_chars += recurs * len(text)
+            slot.blocks += weight
+            slot.chars += weight * len(text)
+            slot.link_chars += weight * link_chars
+            slot.recurring_blocks += weight * recurs
+            slot.recurring_chars += weight * recurs * len(text)
             prose = (len(text) - link_chars) * (RECURRING_WEIGHT if recurs else 1)
-            self._slots[self._holders[element]].held_prose += prose
+            self._slots[self.holders[element]].held_prose += weight * prose
 
     def article(self, constant: set[tuple[Slot, str]]) -> list[Block]:
-        best = max(self._holders, key=self._promise)
+        best = max(self.holders, key=self._promise)
         if self._declared[best] and self._declared[best].tag == "article":
             best = self._declared[best]
         region = self._region(best)
@@ -270,7 +296,7 @@ class _Layout:
     def _region(self, best: Element) -> set[Element]:
         """The element and its repeats, with everything in them but lists of records."""
         region, slots = set(), self._slots
-        for element in self._holders:
+        for element in self.holders:
             if element.parent in region:
                 belongs = not slots[element].is_record_in(slots[element.parent])
             elif element.parent is best.parent and not _is_nameless(best):
@@ -296,11 +322,11 @@ class _Layout:
             return []
         headlines = [place for place in range(inside[0] + 1) if blocks[place].element.tag == "h1"]
         first = headlines[-1] if headlines else inside[0]
-        beside = {self._holders.get(parent), self._holders[blocks[first].element]}
+        beside = {self.holders.get(parent), self.holders[blocks[first].element]}
         return [
             block
             for block in blocks[first : inside[-1] + 1]
-            if block.element in region or self._holders[block.element] in beside
+            if block.element in region or self.holders[block.element] in beside
         ]
 
 

@@ -179,6 +179,36 @@ def test_odd_rows_and_a_host_that_is_split(spark):
     assert_rows(extract_main_text(pages, group_bytes=600_000), expected)
 
 
+def test_a_huge_page_or_a_flood_of_copies_changes_no_other_page(spark):
+    extras = {
+        "plain": [],
+        "huge": [f"<p>{prose(1, 200_000)}"],
+        "flooded": ["", "<h1>Not found</h1>"] * 300,
+    }
+    pages, articles = zip(*site("obscure", pages=10))
+    rows = [
+        (n, f"//{host}.example", page)
+        for host, extra in extras.items()
+        for n, page in enumerate([*pages, *extra])
+    ]
+    found = extract_main_text(table(spark, rows, PAGES), group_bytes=250_000)
+    expected = [(n, url, articles[n]) for n, url, _ in rows if n < 10]
+    assert_rows(found.where("page_id < 10").drop("n_chars"), expected)
+
+
+def test_every_host_has_one_wrapper_however_few_pages_a_task_holds(spark):
+    sites = {f"{layout}.{body}": [*site(layout, body)] for layout in LAYOUTS for body in BODIES}
+    page, article = sites["semantic.paragraphs"][-1]
+    sites["versions"] = [
+        (page.replace("</article>", f"<p>version {n}</article>"), f"{article}\nversion {n}")
+        for n in range(8)
+    ]
+    sites["mixed"] = [*site("named", pages=20)][10:] + [*site("obscure", pages=10)]
+    rows = [(n, f"//{host}.example", *pair) for host in sites for n, pair in enumerate(sites[host])]
+    found = extract_main_text(table(spark, [row[:3] for row in rows], PAGES), group_bytes=1)
+    assert_rows(found.drop("n_chars"), [(n, url, text) for n, url, _, text in rows])
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
