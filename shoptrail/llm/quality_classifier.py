@@ -4,14 +4,15 @@ The network is fitted on a bounded sample of labelled documents and then applied
 every text, in one pass without a shuffle. It sees nothing but the text.
 """
 
-from functools import partial
+import tempfile
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import binaries, flat_bytes, offsets_of, portions
+from shoptrail.llm.batches import flat_bytes, offsets_of, portions
 from shoptrail.llm.byte_network import (
     CHUNK_BYTES,
     ByteNetwork,
@@ -19,16 +20,12 @@ from shoptrail.llm.byte_network import (
     cut_chunks,
     train_network,
 )
-from shoptrail.llm.frames import (
-    Batches,
-    agreed_labels,
-    doc_id,
-    map_batches,
-    share_import_path,
-    whole_text,
-)
+from shoptrail.llm.frames import agreed_labels, doc_id, share_import_path, whole_text
+from shoptrail.sources.scratch import materialize
 
 ACCEPTED_FROM = 0.7
+# Training texts are fetched about this many bytes at a time.
+FETCH_BYTES = 16 << 20
 
 
 def fit_classifier(
@@ -36,26 +33,41 @@ def fit_classifier(
     labels: DataFrame,
     label_column: str = "quality",
     max_examples: int = 8192,
-    max_example_chunks: int = 16,
     steps: int = 400,
 ) -> ByteNetwork:
     """Learn to tell the documents labelled 1 from those labelled 0.
 
-    The sample is bounded: `max_examples` labelled rows, picked by a hash of their id, each as at
-    most `max_example_chunks` chunks spread over its whole text (32 MB by default). Null and
-    contradictory labels are left out. With no example at all, every text scores 0.8.
+    The sample is bounded: `max_examples` labelled rows, picked by a hash of their id. Each is
+    learned from whole, in the same overlapping chunks that scoring reads. These wait in a temporary
+    file, so only one step's texts need to fit in memory. Null and contradictory labels are left
+    out. With no example at all, every text scores 0.8.
     """
     order = F.xxhash64("doc_id")
     present = agreed_labels(labels, label_column).join(documents.select(doc_id()), "doc_id", "semi")
     sample = present.orderBy(order, "doc_id").limit(max_examples)
-    examples = map_batches(
-        documents.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id"),
-        partial(_cut_examples, max_chunks=max_example_chunks),
-        "doc_id long, label int, chunks binary",
+    labelled = documents.select(doc_id(), whole_text()).join(F.broadcast(sample), "doc_id")
+    examples = materialize(
+        labelled.withColumn("row_id", F.monotonically_increasing_id()), "training_texts"
+    )
+    chosen = (
+        examples.groupBy("doc_id", "label", F.md5("text").alias("digest"))
+        .agg(F.min("row_id").alias("row_id"), F.max(F.octet_length("text")).alias("size"))
+        .orderBy(order, "doc_id", "digest")
+        .limit(max_examples)
+        .collect()
     )
-    rows = examples.distinct().orderBy(order, "doc_id", "chunks").limit(max_examples).collect()
-    texts = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in rows]
-    return train_network(texts, np.array([row.label for row in rows], float), steps)
+    if not chosen:
+        return train_network([], np.empty(0), steps)
+
+    sizes = np.array([row.size for row in chosen])
+    counts = chunk_counts(sizes)
+    with tempfile.TemporaryFile() as spool:
+        chunks = np.memmap(spool, np.uint8, "w+", shape=(counts.sum(), CHUNK_BYTES))
+        texts = np.split(np.asarray(chunks), offsets_of(counts)[1:-1])
+        for place, text in _fetch(examples, [row.row_id for row in chosen], sizes):
+            data = np.frombuffer(text, np.uint8)
+            texts[place][:] = cut_chunks(data, offsets_of(sizes[[place]]), counts[[place]])
+        return train_network(texts, np.array([row.label for row in chosen], float), steps)
 
 
 def score_documents(documents: DataFrame, network: ByteNetwork) -> DataFrame:
@@ -90,9 +102,9 @@ def _score(network: ByteNetwork) -> Column:
     return quality_score(whole_text())
 
 
-def _cut_examples(batches: Batches, max_chunks: int) -> Batches:
-    for batch in portions(batches):
-        data, offsets = flat_bytes(batch["text"])
-        counts = np.minimum(chunk_counts(np.diff(offsets)), max_chunks)
-        chunks = binaries(cut_chunks(data, offsets, counts), offsets_of(counts) * CHUNK_BYTES)
-        yield batch.select(["doc_id", "label"]).append_column("chunks", chunks)
+def _fetch(examples: DataFrame, row_ids: list[int], sizes: np.ndarray) -> Iterator[Row]:
+    """Each wanted example's place among `row_ids` and its text as bytes, in any order."""
+    places = pa.table({"row_id": row_ids, "place": np.arange(len(row_ids))})
+    wanted = examples.join(F.broadcast(examples.sparkSession.createDataFrame(places)), "row_id")
+    texts = wanted.select("place", F.col("text").cast("binary"))
+    return texts.repartition(int(sizes.sum()) // FETCH_BYTES + 1, "place").toLocalIterator()

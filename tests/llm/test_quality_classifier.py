@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoptrail.llm import queries
+from shoptrail.llm import quality_classifier, queries
 from shoptrail.llm.batches import flat_bytes
 from shoptrail.llm.byte_network import FILTER_WIDTH, ByteNetwork, chunk_counts, cut_chunks
 from shoptrail.llm.quality_classifier import fit_classifier, keep_accepted, score_documents
@@ -74,6 +74,28 @@ def test_a_fault_at_the_end_of_a_long_text_is_seen(spark, network):
     assert scores[1] > 0.7 > scores[2]
 
 
+def test_one_local_fault_in_long_training_texts_is_learned(spark):
+    def text(n):
+        # The spam phrase is made up for the test.
+        clean = prose(n // 2, 2000).encode("ascii", "ignore").decode()[:8000]
+        return clean[:380] + "$$ WIN $$" + clean[389:] if n % 2 else clean
+
+    rows, labels = [(n, text(n)) for n in range(120)], [(n, 1 - n % 2) for n in range(120)]
+    fitted = fit_classifier(documents(spark, rows), table(spark, labels, LABELS))
+    scores = fitted.probabilities(*chunked([text(n) for n in range(200, 220)]))
+    assert scores[::2].min() > 0.7 > scores[1::2].max()
+
+
+def test_every_sampled_text_is_trained_on_whole_and_once(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "train_network", lambda texts, labels, steps: texts)
+    monkeypatch.setattr(quality_classifier, "FETCH_BYTES", 50_000, raising=False)
+    labels = table(spark, [(row[0], 1) for row in ODD_DOCUMENTS], LABELS)
+    texts = fit_classifier(documents(spark, ODD_DOCUMENTS), labels)
+    examples = {row[:2] for row in ODD_DOCUMENTS if row[0] is not None}
+    expected = [chunked([text or ""])[0].tobytes() for _, text in examples]
+    assert sorted(zlib.crc32(text.tobytes()) for text in texts) == sorted(map(zlib.crc32, expected))
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, network):
     clashing = with_clashes(documents(spark, ODD_DOCUMENTS), "score", "label", "chunks")
     scores = score_documents(clashing, network)
