@@ -11,6 +11,7 @@ one tile, however many trees propose it. Texts that are known to form a *clique*
 home instead, and no tile brings them together.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,11 +37,10 @@ class Forest:
         """How likely two texts of some similarity are to be candidates at a depth."""
         return 1 - (1 - similarity**depth) ** self.trees
 
-    def depth_for(self, recall: float, similarities: dict[float, float]) -> int:
-        """The longest prefix that finds this share of pairs, counted by their similarity."""
+    def depth_for(self, recall: float, similarities: Collection[float]) -> int:
+        """The longest prefix that finds this share of the pairs at each of the similarities."""
         for depth in range(self.depth, 1, -1):
-            found = sum(pairs * self.chance(value, depth) for value, pairs in similarities.items())
-            if found >= recall * sum(similarities.values()):
+            if all(self.chance(value, depth) >= recall for value in similarities):
                 return depth
         return 1
 

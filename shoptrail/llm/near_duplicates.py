@@ -1,9 +1,9 @@
 """Joining documents by the Jaccard similarity of their word shingles.
 
 Exact copies are collapsed first. The distinct texts go into a MinHash LSH forest, and what meets
-there is verified exactly, tile by tile. The search starts with whole paths. The links it finds
-tell how many it is likely to have missed, and the prefixes are shortened until that estimate
-reaches the target recall.
+there is verified exactly, tile by tile. The search starts with whole paths, and the prefixes are
+shortened until pairs of every similarity reach the target recall, also those right at the
+threshold. So whether a pair is found does not depend on how many closer pairs the corpus has.
 
 A tile returns link counts and a spanning forest, never pairs. In a large group of near copies, each
 member is first compared with one anchor. Jaccard distance is a metric, so those within half the
@@ -76,7 +76,7 @@ def jaccard_classes(
         "distinct_texts",
     )
     distinct = rows.join(broadcast_if_small(texts.select("text_id")), "text_id", "semi")
-    shortest = forest.depth_for(target_recall, {threshold: 1})
+    shortest = forest.depth_for(target_recall, [threshold])
     tries = forest.plant(distinct.withColumn("salt", F.xxhash64("digest")), shortest)
     candidates = _shingle_sets(keyed, texts.join(tries, "text_id", "semi"), shingle_words)
     closeness = (1 + threshold) / 2 if count_links else threshold
@@ -85,8 +85,7 @@ def jaccard_classes(
     depth = forest.depth
     while True:
         links = _verify(forest.tiles(tries, depth, candidates, cliques), threshold)
-        expected = _expected_links(links, forest, depth, threshold)
-        needed = max(forest.depth_for(target_recall, expected), shortest)
+        needed = forest.depth_for(target_recall, _similarities(links, threshold))
         log.info("searched prefixes of %d labels; the target recall needs %d", depth, needed)
         if needed >= depth:
             break
@@ -209,20 +208,10 @@ def _tile_links(tile: pa.RecordBatch, low: int, high: int, threshold: float) ->
     return pa.record_batch({name: values[links > 0] for name, values in columns.items()})
 
 
-def _expected_links(
-    links: DataFrame, forest: Forest, depth: int, threshold: float
-) -> dict[float, float]:
-    """Estimate the links that exist, by similarity, weighting those found by their rarity.
-
-    Each text counts once, with its weakest link, so a large group of close copies cannot hide the
-    losses elsewhere. One link right at the threshold is always assumed.
-    """
-    percents = links.groupBy("text_id").agg(F.floor(F.min("weakest") * 100).alias("percent"))
-    expected = {threshold: 1.0}
-    for percent, texts in percents.groupBy("percent").count().collect():
-        value = max(percent / 100, threshold)
-        expected[value] = expected.get(value, 0) + texts / max(forest.chance(value, depth), 1e-12)
-    return expected
+def _similarities(links: DataFrame, threshold: float) -> set[float]:
+    """The similarities of the weakest links found, in whole percents, and always the threshold."""
+    percents = links.select(F.floor(F.col("weakest") * 100)).distinct().collect()
+    return {threshold} | {max(percent / 100, threshold) for (percent,) in percents}
 
 
 def _classify(rows: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:

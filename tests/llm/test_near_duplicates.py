@@ -112,6 +112,15 @@ def test_a_lower_threshold_takes_shorter_prefixes(spark):
     assert_rows(classes.select("doc_id", "class_id", "n_links"), classes_by_all_pairs(rows, 0.5)[0])
 
 
+def test_many_close_copies_do_not_end_the_search_for_borderline_pairs(spark, caplog):
+    rows = [(n, prose(n // 2, 150) + " end" * (n % 2)) for n in range(600)]
+    with caplog.at_level(logging.INFO, "shoptrail.llm.near_duplicates"):
+        classes = jaccard_classes(documents(spark, rows))
+    assert_rows(classes.select("doc_id", "class_id", "n_links"), classes_by_all_pairs(rows)[0])
+    searched = [record.args[0] for record in caplog.records if "prefixes" in record.msg]
+    assert Forest().chance(0.8, searched[-1]) >= 0.99999
+
+
 def test_no_documents_give_no_classes(spark):
     nothing = documents(spark, [])
     classes = jaccard_classes(nothing)
