@@ -9,10 +9,13 @@ too, since those often vary like content.
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import pairwise
 from statistics import median
+
+import numpy as np
 from typing import NamedTuple
 
 from shoptrail.llm.html_tree import (
@@ -26,8 +29,8 @@ from shoptrail.llm.html_tree import (
 
 # Siblings of one shape are a repeated item. Nameless containers are told apart up to this many.
 DISTINCT_NAMELESS = 4
-# Two very long lists of siblings are matched in runs of this many, which keeps the time linear.
-SIBLINGS_AT_ONCE = 64
+# Lists of more siblings than this are matched with arrays, which gives the same result sooner.
+FEW_SIBLINGS = 32
 # A text recurs if half of the pages have it in the same slot, or this many do.
 RECURRING_PAGES = 5
 # A slot is constant if this share of its blocks recur, and so is a text on this share of the pages.
@@ -118,20 +121,15 @@ def extract_articles(pages: list[Page]) -> list[str]:
 def match_trees(slot: Slot, shape: Shape) -> tuple[int, dict[int, int]]:
     """The best top-down, order-keeping matching: its score, and the slot of each matched child.
 
-    Nodes match by tag. Equal labels count extra, which decides between look-alike siblings. Among
-    very many siblings, one whose partner lies in another run may stay unmatched.
+    Nodes match by tag. Equal labels count extra, which decides between look-alike siblings.
     """
     if slot.tag != shape.tag:
         return 0, {}
-    score, pairs = 1 + 2 * (slot.label == shape.label), {}
+    gained, pairs = 0, {}
     if shorter := min(len(slot.children), len(shape.children)):
-        # The last run takes all that is left of both lists, so their ends meet too.
-        starts = range(0, max(shorter - SIBLINGS_AT_ONCE // 2, 1), SIBLINGS_AT_ONCE)
-        for start, end in pairwise([*starts, None]):
-            gained, matched = _match_siblings(slot.children[start:end], shape.children[start:end])
-            score += gained
-            pairs.update((start + new, start + old) for new, old in matched.items())
-    return score, pairs
+        match = _match_siblings if shorter <= FEW_SIBLINGS else _match_many_siblings
+        gained, pairs = match(slot.children, shape.children)
+    return 1 + 2 * (slot.label == shape.label) + gained, pairs
 
 
 def _match_siblings(slots: Sequence[Slot], shapes: Sequence[Shape]) -> tuple[int, dict[int, int]]:
@@ -155,6 +153,73 @@ def _match_siblings(slots: Sequence[Slot], shapes: Sequence[Shape]) -> tuple[int
     return best[-1][-1], pairs
 
 
+def _match_many_siblings(
+    slots: Sequence[Slot], shapes: Sequence[Shape]
+) -> tuple[int, dict[int, int]]:
+    """`_match_siblings` row by row. Few rows are kept; the others are redone on the way back."""
+
+    def rows_from(start: int, first: np.ndarray) -> list[np.ndarray]:
+        best = [first]
+        for row in range(start, min(start + step, len(slots))):
+            reached = np.maximum(best[-1][:-1] + scores(row), best[-1][1:])
+            best.append(np.concatenate([first[:1], np.maximum.accumulate(reached)]))
+        return best
+
+    scores, step = _pair_scores(slots, shapes), math.isqrt(len(slots))
+    kept, last = {}, np.zeros(len(shapes) + 1, np.int32)
+    for start in range(0, len(slots), step):
+        kept[start], last = last, rows_from(start, last)[-1]
+
+    pairs, column = {}, len(shapes)
+    for start, first in reversed(kept.items()):
+        best = rows_from(start, first)
+        row = len(best) - 1
+        while row and column:
+            if best[row][column] == best[row - 1][column]:
+                row -= 1
+            elif best[row][column] == best[row][column - 1]:
+                column -= 1
+            else:
+                row, column = row - 1, column - 1
+                pairs[column] = start + row
+    return int(last[-1]), pairs
+
+
+def _pair_scores(slots: Sequence[Slot], shapes: Sequence[Shape]) -> Callable[[int], np.ndarray]:
+    """A function from the place of a slot to its scores with all shapes.
+
+    Siblings are of one *kind* if they differ only in their own label, and in inner labels that the
+    other side lacks. Two kinds need to be matched only once.
+    """
+
+    def inner_labels(nodes) -> set[str]:
+        children = [child for node in nodes for child in node.children]
+        return {child.label for child in children} | inner_labels(children) if children else set()
+
+    def kind(node, side: str, label: str = "") -> Shape:
+        children = (
+            kind(child, side, f"={child.label}" if child.label in shared else side)
+            for child in node.children
+        )
+        return Shape(node.tag, label, tuple(children))
+
+    shared, kinds, names = inner_labels(slots) & inner_labels(shapes), {}, {}
+    kind_of = np.array([kinds.setdefault(kind(shape, "new"), len(kinds)) for shape in shapes])
+    name_of = np.array([names.setdefault(shape[:2], len(names)) for shape in shapes])
+
+    @lru_cache(maxsize=256)
+    def with_equal_labels(old: Shape) -> np.ndarray:
+        return np.array([match_trees(old, new)[0] for new in kinds], np.int32)
+
+    def scores(row: int) -> np.ndarray:
+        slot = slots[row]
+        found = np.maximum(with_equal_labels(kind(slot, "old")) - 2, 0)[kind_of]
+        found[name_of == names.get((slot.tag, slot.label), -1)] += 2
+        return found
+
+    return scores
+
+
 class Template:
     """The union of the trees aligned so far."""
 

@@ -159,6 +159,30 @@ def test_thousands_of_unlike_siblings_are_aligned_in_linear_time(monkeypatch):
     assert comparisons < 200 * sum(sizes)
 
 
+def test_a_constant_block_is_found_at_any_place_among_many_siblings():
+    articles = [[f"line {n} of {place}" for n in range(150)] for place in (60, 70)]
+    pages = [[f"<p class='{line}'>{line}" for line in lines] for lines in articles]
+    for page, place in zip(pages, (60, 70)):
+        page.insert(place, "<div class=z>" + "".join(f"<p class=k{n}>note {n}" for n in range(5)))
+        page.insert(place + 1, "</div>")
+    found = extracted(["<article>" + "".join(page) for page in pages])
+    assert found == list(map("\n".join, articles))
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_long_lists_of_siblings_get_the_best_matching(seed):
+    def nodes(number, depth):
+        for _ in range(number):
+            label = chance.choice(["", "a", "b", str(chance.random())])
+            children = tuple(nodes(chance.randrange(3), depth - 1)) if depth else ()
+            yield Shape(chance.choice(["p", "div", "ul"]), label, children)
+
+    chance = random.Random(seed)
+    old, new = (Shape("body", "", tuple(nodes(chance.randrange(100, 180), 2))) for _ in range(2))
+    score, pairs = wrappers._match_siblings(old.children, new.children)
+    assert match_trees(old, new) == (3 + score, pairs)
+
+
 def test_odd_rows_and_a_host_that_is_split(spark):
     rows, expected = [], []
 
