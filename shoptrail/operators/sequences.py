@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR_SECONDS, period
 from shoptrail.operators.joins import join_lookup
-from shoptrail.operators.skew import by_key_size, merge_copies
+from shoptrail.operators.skew import Treatment, by_key_size, merge_copies, unchanged
 from shoptrail.sources.scratch import materialize
 
 
@@ -24,6 +24,7 @@ def with_neighbours(
     neighbours: Mapping[str, tuple[str, int]],
     slice_length: int = HOUR_SECONDS,
     sized_by: DataFrame | None = None,
+    per_key: Treatment = unchanged,
 ) -> DataFrame:
     """Add values of nearby rows of the same key, as `lead` and `lag` do.
 
@@ -31,6 +32,9 @@ def with_neighbours(
     equal rows may be merged. `neighbours` maps each new column to a source column, which must not
     be null, and an offset: 1 is the next row and -1 the previous one. `order` starts with an
     integer clock. Rows without one are kept, but have no neighbours and are nobody's neighbour.
+
+    `per_key` is a further step that never combines rows of different keys, such as a count per key.
+    Given here, it runs in the tasks that sorted the keys, and only busy keys are shuffled for it.
     """
     is_timed = F.col(order[0]).isNotNull()
     in_key = Window.partitionBy(*keys).orderBy(*order)
@@ -42,7 +46,7 @@ def with_neighbours(
         }
 
     def at_once(part: DataFrame) -> DataFrame:
-        return part.withColumns(seen_within(in_key))
+        return per_key(part.withColumns(seen_within(in_key)))
 
     def in_slices(part: DataFrame) -> DataFrame:
         reach = max(abs(offset) for _, offset in neighbours.values())
@@ -57,7 +61,8 @@ def with_neighbours(
         # A neighbour in another slice is reached through rows that all lie near a cut.
         across = {name: F.coalesce(name, value) for name, value in seen_within(in_key).items()}
         stitched = sliced.where("_at_cut").withColumns(across)
-        return sliced.where(~F.col("_at_cut")).unionByName(stitched).drop("_slice", "_at_cut")
+        linked = sliced.where(~F.col("_at_cut")).unionByName(stitched)
+        return per_key(linked.drop("_slice", "_at_cut"))
 
     return by_key_size(rows, keys, at_once, in_slices, sized_by)
 

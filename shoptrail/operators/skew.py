@@ -6,6 +6,7 @@ window, so it is done only for the keys that need it.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,13 @@ SAMPLE_SHARE = 0.01
 NEVER_BUSY_BELOW = 2_000
 ALWAYS_BUSY_FROM = 1_000_000
 MOST_BUSY_KEYS = 10_000
+# The rows of the other keys are dealt to tasks of about this size.
+ROWS_PER_SORT = 500_000
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The treatment that does nothing."""
+    return rows
 
 
 def by_key_size(
@@ -38,15 +46,29 @@ def by_key_size(
     the keys' sizes affects the running time but never the result. It takes one pass over the keys
     of `rows`, or of `sized_by` if that is given as a cheaper source of the same keys.
     """
-    hashes = _busy_hashes(rows if sized_by is None else sized_by, keys)
+    hashes, usual_size = _key_sizes(rows if sized_by is None else sized_by, keys)
     if not hashes:
-        return usual(rows)
+        return usual(_spread(rows, keys, usual_size))
     _log.info("splitting %d busy values of %s", len(hashes), ", ".join(keys))
     is_busy = F.xxhash64(*keys).isin(hashes)
-    return usual(rows.where(~is_busy)).unionByName(busy(rows.where(is_busy)))
+    usual_rows = _spread(rows.where(~is_busy), keys, usual_size)
+    return usual(usual_rows).unionByName(busy(rows.where(is_busy)))
+
+
+def _spread(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Deal about `size` rows by key to small tasks. Windows and groups by key reuse this shuffle.
+
+    Left alone, Spark merges partitions by their compressed bytes, down to one per core, and a log
+    takes some twenty times those bytes once it is sorted and counted.
+    """
+    width = math.ceil(size / ROWS_PER_SORT)
+    if width <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(width, *keys)
 
 
-def _busy_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _key_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], float]:
+    """The hashes of the busy keys, and about how many rows all other keys have together."""
     sizes = (
         rows.sample(SAMPLE_SHARE, seed=1)
         .select(F.xxhash64(*keys).alias("hash"))
@@ -57,10 +79,11 @@ def _busy_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         .take(MOST_BUSY_KEYS + 1)
     )
     if not sizes:
-        return []
+        return [], 0
     total, *largest = sizes
     limit = min(total.size / shuffle_width(rows.sparkSession) / 2, ALWAYS_BUSY_FROM)
-    return [key.hash for key in largest if key.size >= limit]
+    busy = [key for key in largest if key.size >= limit]
+    return [key.hash for key in busy], total.size - sum(key.size for key in busy)
 
 
 def merge_copies(rows: DataFrame) -> DataFrame:

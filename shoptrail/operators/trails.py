@@ -20,7 +20,7 @@ from shoptrail.functions.times import HOUR_SECONDS, period
 from shoptrail.operators.actions import row_weight
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.sequences import with_neighbours
-from shoptrail.operators.skew import by_key_size, merge_copies
+from shoptrail.operators.skew import Treatment, by_key_size, merge_copies, unchanged
 
 PATH_COLUMNS = ("first_page", "second_page", "third_page")
 
@@ -32,10 +32,14 @@ def page_stops(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def along_trail(
-    stops: DataFrame, neighbours: Mapping[str, tuple[str, int]], by: Sequence[str] = ()
+    stops: DataFrame,
+    neighbours: Mapping[str, tuple[str, int]],
+    by: Sequence[str] = (),
+    per_trail: Treatment = unchanged,
 ) -> DataFrame:
     """Add values of nearby stops of the same trail; see `with_neighbours`."""
-    return with_neighbours(stops, [*by, "session_id"], ["second", "page_id"], neighbours)
+    keys = [*by, "session_id"]
+    return with_neighbours(stops, keys, ["second", "page_id"], neighbours, per_key=per_trail)
 
 
 def departures(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -137,13 +141,18 @@ def top_paths(actions: DataFrame, k: int = 100) -> DataFrame:
     leaving = path(next_page, beyond, F.lit(1))
     lingering = [path(page, next_page, F.lit(1)), path(page, page, copies - 2)]
     paths = F.when(copies > 1, F.array(leaving, *lingering)).otherwise(F.array(leaving))
+
+    def count_paths(linked: DataFrame) -> DataFrame:
+        return (
+            linked.where(F.col("second").isNotNull())
+            .select("session_id", F.inline(paths))
+            .where(F.col("third_page").isNotNull() & (F.col("times") > 0))
+            .groupBy(*PATH_COLUMNS, "session_id")
+            .agg(F.sum("times").alias("times"))
+        )
+
     counts = (
-        along_trail(page_stops(actions), ahead)
-        .where(F.col("second").isNotNull())
-        .select("session_id", F.inline(paths))
-        .where(F.col("third_page").isNotNull() & (F.col("times") > 0))
-        .groupBy(*PATH_COLUMNS, "session_id")
-        .agg(F.sum("times").alias("times"))
+        along_trail(page_stops(actions), ahead, per_trail=count_paths)
         .groupBy(*PATH_COLUMNS)
         .agg(F.sum("times").alias("path_count"), F.count("*").alias("session_count"))
     )

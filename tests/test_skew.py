@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import sequences, skew
+from shoptrail.functions.times import time_at
+from shoptrail.operators import sequences, skew, trails
 from shoptrail.session import overridden
 from tests.support import assert_rows
 
@@ -61,3 +62,42 @@ def test_no_task_gets_all_rows_of_a_busy_key(spark, busy_clock):
     assert linked.agg(F.sum("copies")).first()[0] == matched.count() == ROWS
     assert largest_task(linked) < ROWS / 5
     assert largest_task(matched) < ROWS / 5
+
+
+def page_log(spark):
+    """Conformed actions: a robot stays on page 9, and all other sessions go from page 0 to 3."""
+    number = F.col("id")
+    is_robot = number < ROWS // 3
+    session = F.when(is_robot, "robot").otherwise(F.floor(number / 4).cast("string"))
+    return spark.range(ROWS, numPartitions=8).select(
+        session.alias("session_id"),
+        time_at(number).alias("action_time"),
+        F.when(is_robot, 9).otherwise(number % 4).alias("page_id"),
+    )
+
+
+@pytest.fixture
+def small_sorts(spark, monkeypatch):
+    """The rows per task, lowered until the logs above need several tasks per core."""
+    rows = ROWS // (8 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(skew, "ROWS_PER_SORT", rows)
+    return rows
+
+
+@pytest.mark.parametrize("kept", ["true", "key != 'robot'"], ids=["one busy", "none busy"])
+def test_a_long_log_is_sorted_in_small_tasks(spark, small_sorts, kept):
+    rows = log(spark, "robot", F.col("id")).where(kept)
+    linked = sequences.with_neighbours(rows, ["key"], ["clock"], {"next": ("clock", 1)})
+    tasks = linked.groupBy(F.spark_partition_id()).agg(
+        F.count_if(F.col("key") != "robot"), F.max("next")
+    )
+    sizes = [size for _, size, _ in tasks.collect()]
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 1.5 * small_sorts
+
+
+def test_paths_are_counted_exactly_in_small_tasks(spark, small_sorts):
+    assert_rows(
+        trails.top_paths(page_log(spark)),
+        [(9, 9, 9, 99_998, 1), (0, 1, 2, 50_000, 50_000), (1, 2, 3, 50_000, 50_000)],
+    )
