@@ -42,10 +42,19 @@ def along_trail(
     return with_neighbours(stops, keys, ["second", "page_id"], neighbours, per_key=per_trail)
 
 
-def departures(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many `rows` of each stop go to which `next_page_id`, which is null for nowhere."""
-    linked = along_trail(stops, {"_following": ("page_id", 1)}, by)
-    return linked.select(*by, "session_id", "second", "page_id", ways_out(F.col("_following")))
+def departures(
+    stops: DataFrame, by: Sequence[str] = (), per_trail: Treatment = unchanged
+) -> DataFrame:
+    """How many `rows` of each stop go to which `next_page_id`, which is null for nowhere.
+
+    `per_trail` is a further step on each trail's departures, run where the trail was sorted.
+    """
+
+    def depart(linked: DataFrame) -> DataFrame:
+        ways = ways_out(F.col("_following"))
+        return per_trail(linked.select(*by, "session_id", "second", "page_id", ways))
+
+    return along_trail(stops, {"_following": ("page_id", 1)}, by, depart)
 
 
 def ways_out(following_page: Column) -> Column:
@@ -61,12 +70,15 @@ def ways_out(following_page: Column) -> Column:
 
 def session_moves(stops: DataFrame) -> DataFrame:
     """How often each session moved from one page straight to another."""
-    return (
-        departures(stops)
-        .where(F.col("next_page_id").isNotNull())
-        .groupBy("session_id", "page_id", "next_page_id")
-        .agg(F.sum("rows").alias("moves"))
-    )
+
+    def count_moves(ways: DataFrame) -> DataFrame:
+        return (
+            ways.where(F.col("next_page_id").isNotNull())
+            .groupBy("session_id", "page_id", "next_page_id")
+            .agg(F.sum("rows").alias("moves"))
+        )
+
+    return departures(stops, per_trail=count_moves)
 
 
 def move_rates(stops: DataFrame) -> DataFrame:

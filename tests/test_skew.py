@@ -101,3 +101,11 @@ def test_paths_are_counted_exactly_in_small_tasks(spark, small_sorts):
         trails.top_paths(page_log(spark)),
         [(9, 9, 9, 99_998, 1), (0, 1, 2, 50_000, 50_000), (1, 2, 3, 50_000, 50_000)],
     )
+
+
+def test_moves_are_counted_in_the_tasks_that_sorted_the_sessions(spark, small_sorts):
+    moves = trails.session_moves(trails.page_stops(page_log(spark)))
+    tasks = moves.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("moves")).collect()
+    assert sum(size for _, size, _ in tasks) == 150_001
+    assert sum(total for *_, total in tasks) == 150_000 + 99_999
+    assert max(size for _, size, _ in tasks) < 1.5 * small_sorts
