@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import time_at
 from shoptrail.operators import sequences, skew, trails
+from shoptrail.plans import steps
 from shoptrail.session import overridden
 from tests.support import assert_rows
 
@@ -109,3 +110,15 @@ def test_moves_are_counted_in_the_tasks_that_sorted_the_sessions(spark, small_so
     assert sum(size for _, size, _ in tasks) == 150_001
     assert sum(total for *_, total in tasks) == 150_000 + 99_999
     assert max(size for _, size, _ in tasks) < 1.5 * small_sorts
+
+
+def test_steps_are_labelled_in_small_tasks(spark, small_sorts, tmp_path):
+    stored = page_log(spark).withColumn("action_time", F.col("action_time").cast("string"))
+    stored.write.parquet(str(tmp_path / "user_visit_action.parquet"))
+    labels = steps.step_labels(spark, str(tmp_path))
+    assert_rows(
+        labels.groupBy("page_flow", "source_page_id").sum("moves"),
+        [("0->1", 0, 50_000), ("1->2", 1, 50_000), ("2->3", 2, 50_000), ("9->9", 9, 99_999)],
+    )
+    tasks = labels.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) < 1.5 * small_sorts
