@@ -1,16 +1,22 @@
 """Product vectors learned from what is clicked close together."""
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.models.placement import place_products
 from shoptrail.operators.joins import join_lookup
 from shoptrail.operators.products import click_stops
 from shoptrail.operators.sequences import with_neighbours
-from shoptrail.operators.skew import merge_copies
-from shoptrail.session import width_for
 from shoptrail.sources.scratch import enable_checkpoints, materialize
 
+# ALS packs a rating into 12 bytes, and every further block is sent its own copies of vectors.
+RATINGS_PER_BLOCK = 8_000_000
+# With fewer ratings, placing related products together costs more than it saves.
+PLACED_FROM = 1_000_000
+
 
 def embed_products(
     actions: DataFrame, dimensions: int = 32, window: int = 2, iterations: int = 6, seed: int = 1
@@ -24,15 +30,23 @@ def embed_products(
     """
     spark = actions.sparkSession
     pairs = materialize(_context_counts(actions, window), "product_contexts")
-    blocks = width_for(spark, pairs.count())
-    vocabulary = materialize(_vocabulary(pairs, blocks), "product_vocabulary")
-    if vocabulary.isEmpty():
+    products = materialize(_product_totals(pairs), "product_totals")
+    rating_count = products.agg(F.sum("ratings")).first()[0]
+    if not rating_count:
         nothing = F.lit(None).cast("array<float>")
-        return vocabulary.select("product_id", "context_count", nothing.alias("embedding"))
+        return products.select("product_id", "context_count", nothing.alias("embedding"))
+
+    blocks = max(math.ceil(rating_count / RATINGS_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    if rating_count >= PLACED_FROM:
+        placed = place_products(products, pairs, actions, blocks)
+    else:
+        placed = products.withColumn("block", F.pmod(F.hash("product_id"), F.lit(blocks)))
+    vocabulary = materialize(_vocabulary(placed, blocks), "product_vocabulary")
 
     numbers = vocabulary.select("product_id", "id")
     ratings = join_lookup(pairs, numbers.toDF("product_id", "user"), ["product_id"])
     ratings = join_lookup(ratings, numbers.toDF("context", "item"), ["context"])
+    ratings = _both_ways(ratings, "user", "item")
     enable_checkpoints(spark)
     model = ALS(
         rank=dimensions,
@@ -55,28 +69,45 @@ def embed_products(
 
 
 def _context_counts(actions: DataFrame, window: int) -> DataFrame:
-    """How often each `context` product was near each product. A product is its own context once."""
-    offsets = [offset for offset in range(-window, window + 1) if offset]
-    nearby = {f"_near_{index}": ("product_id", offset) for index, offset in enumerate(offsets)}
-    stops = merge_copies(click_stops(actions))
+    """How often two products were near each other. A product is its own context once.
+
+    Nearness is mutual, so each pair is listed once, with the larger id as its `context`.
+    """
+    ahead = {f"_ahead_{offset}": ("product_id", offset) for offset in range(1, window + 1)}
+    order = ["second", "product_id"]
     linked = with_neighbours(
-        stops, ["session_id"], ["second", "product_id"], nearby, sized_by=actions
+        click_stops(actions), ["session_id"], order, ahead, sized_by=actions, always_merge=True
     )
+    pair = ("product_id", "near")
     is_own = F.col("product_id") == F.col("context")
     return (
-        linked.select("product_id", F.explode(F.array("product_id", *nearby)).alias("context"))
+        linked.select("product_id", F.explode(F.array("product_id", *ahead)).alias("near"))
         .dropna()
+        .select(F.least(*pair).alias("product_id"), F.greatest(*pair).alias("context"))
         .groupBy("product_id", "context")
         .agg(F.when(is_own, 1).otherwise(F.count("*")).alias("times"))
     )
 
 
-def _vocabulary(pairs: DataFrame, buckets: int) -> DataFrame:
-    """Give each product the 32-bit `id` that ALS needs, numbering hash buckets side by side."""
-    bucket = F.pmod(F.hash("product_id"), F.lit(buckets))
-    number = F.row_number().over(Window.partitionBy(bucket).orderBy("product_id"))
+def _both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Each pair with its `times`, and its mirror image unless it pairs a product with itself."""
+    given = F.struct(one, other)
+    mirrored = F.struct(F.col(other).alias(one), F.col(one).alias(other))
+    ways = F.when(F.col(one) == F.col(other), F.array(given)).otherwise(F.array(given, mirrored))
+    return pairs.select(F.inline(ways), "times")
+
+
+def _product_totals(pairs: DataFrame) -> DataFrame:
+    """Each product's `context_count`, and its number of distinct contexts as `ratings`."""
     return (
-        pairs.groupBy("product_id")
-        .agg((F.sum("times") - 1).alias("context_count"))
-        .withColumn("id", number * buckets + bucket)
+        _both_ways(pairs, "product_id", "context")
+        .groupBy("product_id")
+        .agg((F.sum("times") - 1).alias("context_count"), F.count("*").alias("ratings"))
     )
+
+
+def _vocabulary(placed: DataFrame, blocks: int) -> DataFrame:
+    """Give each product the 32-bit `id` that ALS needs. ALS takes its remainder as the block."""
+    number = F.row_number().over(Window.partitionBy("block").orderBy("product_id"))
+    numbered = placed.withColumn("id", number * blocks + F.col("block"))
+    return numbered.select("product_id", "context_count", "id")

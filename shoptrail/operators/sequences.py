@@ -25,6 +25,7 @@ def with_neighbours(
     slice_length: int = HOUR_SECONDS,
     sized_by: DataFrame | None = None,
     per_key: Treatment = unchanged,
+    always_merge: bool = False,
 ) -> DataFrame:
     """Add values of nearby rows of the same key, as `lead` and `lag` do.
 
@@ -35,6 +36,7 @@ def with_neighbours(
 
     `per_key` is a further step that never combines rows of different keys, such as a count per key.
     Given here, it runs in the tasks that sorted the keys, and only busy keys are shuffled for it.
+    With `always_merge`, the equal rows of every key are merged first, and count as one neighbour.
     """
     is_timed = F.col(order[0]).isNotNull()
     in_key = Window.partitionBy(*keys).orderBy(*order)
@@ -46,6 +48,8 @@ def with_neighbours(
         }
 
     def at_once(part: DataFrame) -> DataFrame:
+        if always_merge:
+            part = merge_copies(part)
         return per_key(part.withColumns(seen_within(in_key)))
 
     def in_slices(part: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from shoptrail.models.embeddings import embed_products
@@ -313,6 +314,56 @@ def test_every_clicked_product_gets_a_unit_vector(spark, hostile_shop):
         assert np.linalg.norm(vector) == pytest.approx(1, abs=1e-5)
 
 
+def browsing_sessions():
+    """Sessions of six clicks, each within one of 64 groups of twenty products."""
+    chance = random.Random(0)
+    return [[at % 64 * 20 + chance.randrange(20) for _ in range(6)] for at in range(1_920)]
+
+
+def embedding_ratings(spark, monkeypatch, category_of):
+    """Embed the sessions above as a large log. Returns the result, ALS's input and its blocks."""
+    seen, fit = [], ALS.fit
+
+    def watched_fit(als, ratings):
+        seen.extend([tuples(ratings), als.getNumItemBlocks()])
+        return fit(als, ratings)
+
+    monkeypatch.setattr(ALS, "fit", watched_fit)
+    monkeypatch.setattr("shoptrail.models.embeddings.PLACED_FROM", 1)
+    clicks = [
+        action(at, session_id=str(name), click_product_id=item, click_category_id=category_of(item))
+        for name, session in enumerate(browsing_sessions())
+        for at, item in enumerate(session)
+    ]
+    resent = clicks[::7]
+    return embed_products(conformed(spark, clicks + resent), iterations=1), *seen
+
+
+def test_products_browsed_together_are_trained_in_the_same_block(spark, monkeypatch):
+    # Every group consists of two categories whose ids are far apart.
+    _, ratings, blocks = embedding_ratings(spark, monkeypatch, lambda at: at // 20 + at % 2 * 64)
+    sent = {(user, item % blocks) for user, item, _ in ratings}
+    assert len(sent) < 1.2 * (64 + blocks) * 20
+
+
+def test_products_without_categories_fill_blocks_evenly_and_keep_all_contexts(spark, monkeypatch):
+    result, ratings, blocks = embedding_ratings(spark, monkeypatch, lambda _: None)
+    times = Counter(
+        (product, near)
+        for session in browsing_sessions()
+        for at, product in enumerate(session)
+        for near in session[max(at - 2, 0) : at + 3]
+        if near != product
+    )
+    totals = Counter(product for product, _ in times.elements())
+    assert_rows(result.select("product_id", "context_count"), list(totals.items()))
+    expected = np.log1p(sorted([*times.values(), *[1] * len(totals)]))
+    assert np.allclose(sorted(rating for *_, rating in ratings), expected)
+    assert set(ratings) == {(item, user, rating) for user, item, rating in ratings}
+    loads = Counter(user % blocks for user, *_ in ratings)
+    assert max(loads.values()) < 2 * len(ratings) / blocks
+
+
 def test_surges_are_flagged_but_a_site_wide_peak_is_not(spark, tmp_path):
     chance, hour = random.Random(0), 3_600_000
     lines = [
